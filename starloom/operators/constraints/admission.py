@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.constraints.checks import orphans, shared_values
+from starloom.operators.constraints.checks import own_faults, shared_values, stored_cells
 from starloom.operators.constraints.declaration import Schema
-from starloom.operators.constraints.records import cells_of, own_fault, typed_table
+from starloom.operators.constraints.records import cells_of, typed_table
 from starloom.operators.joins import union_all
 from starloom.sources.scratch import materialize
 
@@ -26,43 +26,46 @@ class Admission:
 
     def __init__(self, records: DataFrame, schema: Schema) -> None:
         self._schema = schema
-        own_key = F.get(F.filter("cells", lambda cell: cell["role"] == "primary_key"), 0)["key"]
-        marked = records.withColumns({"status": own_fault(), "own_key": own_key})
         # Sorted by entity, so that reading one table skips the pages of the others.
-        self._records = materialize(marked.sortWithinPartitions("entity"))
-        self._refusals = _refusals(self._records.where("status IS NULL"))
+        self._records = materialize(records.sortWithinPartitions("entity"))
+        cells = stored_cells(cells_of(self._records, schema))
+        unfit = materialize(_faulty_or_repeated(cells))
+        self._refusals = unfit.unionByName(_cut_off(cells.join(unfit, "record_id", "left_anti")))
 
     def read(self, table: str) -> DataFrame:
         """The admitted rows of one table, under its declared types."""
-        sound = self._records.where("status IS NULL")
-        return typed_table(sound.join(self._refusals, _RECORD, "left_anti"), self._schema[table])
+        admitted = self._records.join(self._refusals, _RECORD, "left_anti")
+        return typed_table(admitted, self._schema[table])
 
     def refused(self) -> DataFrame:
         """The records that were not admitted, as they came, with their ``status``."""
-        records = self._records.drop("cells", "own_key")
-        by_others = records.drop("status").join(self._refusals, _RECORD)
-        return records.where("status IS NOT NULL").unionByName(by_others)
-
-
-def _refusals(sound: DataFrame) -> DataFrame:
-    """The ``status`` of the faultless records that other records, or their absence, keep out."""
-    cells = cells_of(sound, "own_key").where("key IS NOT NULL")
-    later = shared_values(cells).where("record_id > first_record")
-    duplicates = materialize(later.select(_RECORD).distinct())
-    candidates = cells.join(duplicates, _RECORD, "left_anti")
-
-    # One large join finds the links to absent parents. From there only refusals travel down.
-    identity = [*_RECORD, "own_key"]
-    waves = [materialize(orphans(candidates).select(identity).distinct())]
-    while not waves[-1].isEmpty():
-        lost_parents = waves[-1].selectExpr("entity AS parent", "own_key AS key")
-        children = cells.join(lost_parents, ["parent", "key"], "left_semi").select(identity)
-        refused = union_all([duplicates, *waves])
-        waves.append(materialize(children.distinct().join(refused, _RECORD, "left_anti")))
-
-    return union_all(
-        [
-            duplicates.withColumn("status", F.lit("duplicate")),
-            union_all(waves).select(_RECORD).withColumn("status", F.lit("foreign_key")),
-        ]
+        return self._records.drop("members").join(self._refusals.drop("entity"), "record_id")
+
+
+def _faulty_or_repeated(cells: DataFrame) -> DataFrame:
+    faulty = own_faults(cells)
+    shared = shared_values(cells.join(faulty, "record_id", "left_anti"))
+    repeats = shared.where("record_id > first_record").select(_RECORD).distinct()
+    return faulty.unionByName(repeats.withColumn("status", F.lit("duplicate")))
+
+
+def _cut_off(candidates: DataFrame) -> DataFrame:
+    """The records with a link to no candidate, and everything that hangs on them.
+
+    One large join resolves every link to its parent's record. From there only refusals travel
+    down, one generation per pass.
+    """
+    parents = candidates.where("role = 'primary_key'").selectExpr(
+        "entity AS parent", "key", "record_id AS parent_record"
     )
+    resolved = candidates.where("parent IS NOT NULL").join(parents, ["parent", "key"], "left")
+    links = materialize(resolved.select(*_RECORD, "parent_record"))
+
+    refused = wave = materialize(links.where("parent_record IS NULL").select(_RECORD).distinct())
+    while True:
+        lost = wave.selectExpr("record_id AS parent_record")
+        children = links.join(lost, "parent_record", "left_semi").select(_RECORD).distinct()
+        wave = materialize(children.join(refused, _RECORD, "left_anti"))
+        if wave.isEmpty():
+            return refused.withColumn("status", F.lit("foreign_key"))
+        refused = union_all([refused, wave])

@@ -1,8 +1,8 @@
-"""Each kind of constraint as a list of the records that break it.
+"""Each kind of constraint as a list of the records that break it, found from their cells.
 
 The rules are independent: a record that breaks one still counts for the others, as a sharer or as a
 parent. A value that does not fit its type breaks the type rule only. The checks that compare
-records with each other read their input twice, so give them stored records.
+records with each other read their input twice, so give them :func:`stored_cells`.
 """
 
 from __future__ import annotations
@@ -10,79 +10,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.conditions import any_of
+from starloom.functions.conditions import any_of, first_that_applies
 from starloom.operators.constraints.declaration import Kind, Schema
-from starloom.operators.constraints.records import cells_of
 from starloom.operators.joins import lookup, union_all
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import literal_rows
 
+# Picks one cell of every record: its primary key, or the only cell of an unreadable one.
+ONE_PER_RECORD = "role = 'primary_key' OR fault = 'unreadable'"
+
 # Under these names an audit reports on the records that belong to no table.
 _READABLE = {"entity": "all", "rule": "readable", "field": "payload"}
 
 
-def type_faults(records: DataFrame, schema: Schema) -> DataFrame:
+def stored_cells(cells: DataFrame) -> DataFrame:
+    """Store just what the comparing checks need: the faults and the keys."""
+    needed = cells.where("coalesce(fault, key) IS NOT NULL")
+    return materialize(needed.drop("kind", "text", "omitted"))
+
+
+def type_faults(cells: DataFrame, schema: Schema) -> DataFrame:
     """The values that are ``too_long`` or ``invalid``, and one row per unreadable record."""
-    cells = records.select("record_id", "entity", F.inline_outer("cells"))
-    texts = [f"{t.name}.{f.name}" for t in schema for f in t.fields if f.kind is Kind.TEXT]
-    unknown, unreadable = ~F.col("entity").isin(schema.names), F.isnull("field")
-    field = F.when(unknown, "entity").when(unreadable, "payload").otherwise(F.col("field"))
-    problem = (
-        F.when(unknown, "unknown")
-        .when(unreadable, "unreadable")
-        .when(F.concat_ws(".", "entity", "field").isin(texts), "too_long")
-        .otherwise("invalid")
-    )
-    return cells.where(unreadable | (F.col("fault") == "type")).select(
+    unknown = ~F.col("entity").isin(schema.names)
+    problems = {
+        "unknown": unknown,
+        "unreadable": F.isnull("field"),
+        "too_long": F.col("kind") == Kind.TEXT.name,
+    }
+    return cells.where("fault IN ('unreadable', 'type')").select(
         "record_id",
         "entity",
-        field.alias("field"),
-        problem.alias("problem"),
+        F.coalesce("field", F.when(unknown, "entity").otherwise("payload")).alias("field"),
+        first_that_applies(problems, otherwise="invalid").alias("problem"),
         F.col("text").alias("field_value"),
     )
 
 
-def defaulted_fields(records: DataFrame, schema: Schema) -> DataFrame:
+def defaulted_fields(cells: DataFrame, schema: Schema) -> DataFrame:
     """The value that each field with a default ends up with, and whether it was omitted."""
-    has_default = any_of(
-        (F.col("entity") == table.name) & (F.col("field") == field.name)
-        for table in schema
-        for field in table.fields
-        if field.default is not None or field.defaults_to_today
-    )
-    return (
-        cells_of(records)
-        .where(has_default)
-        .selectExpr("record_id", "entity", "field", "text AS field_value", "omitted AS was_omitted")
+    wanted = [(table.name, f.name) for table in schema for f in table.fields if f.has_default]
+    listed = any_of((F.col("entity") == table) & (F.col("field") == name) for table, name in wanted)
+    # The first filter reaches the scan, so the records of other entities are never parsed.
+    chosen = cells.where(F.col("entity").isin([table for table, _ in wanted])).where(listed)
+    return chosen.selectExpr(
+        "record_id", "entity", "field", "text AS field_value", "omitted AS was_omitted"
     )
 
 
-def missing_values(records: DataFrame) -> DataFrame:
+def missing_values(cells: DataFrame) -> DataFrame:
     """The required fields that are null, with the ``cause``. Primary keys have their own check."""
-    missing = cells_of(records).where("fault = 'not_null' AND NOT role <=> 'primary_key'")
+    missing = cells.where("fault = 'not_null' AND NOT role <=> 'primary_key'")
     cause = F.when(F.col("omitted"), "omitted").otherwise("explicit")
     return missing.select("record_id", "entity", "field", cause.alias("cause"))
 
 
-def failed_conditions(records: DataFrame) -> DataFrame:
+def failed_conditions(cells: DataFrame) -> DataFrame:
     """The numbers below their bound and the dates in the future."""
-    is_date = F.col("text").rlike(Kind.DATE.pattern)
-    return (
-        cells_of(records)
-        .where("fault = 'condition'")
-        .select(
-            "entity",
-            "record_id",
-            "field",
-            F.col("text").try_cast(Kind.MONEY.spark_type).alias("number_value"),
-            F.when(is_date, F.col("text").try_cast("date")).alias("date_value"),
-        )
+    text, is_date = F.col("text"), F.col("kind") == Kind.DATE.name
+    return cells.where("fault = 'condition'").select(
+        "entity",
+        "record_id",
+        "field",
+        F.when(~is_date, text.try_cast(Kind.MONEY.spark_type)).alias("number_value"),
+        F.when(is_date, text.try_cast("date")).alias("date_value"),
     )
 
 
-def compared_cells(records: DataFrame) -> DataFrame:
-    """The well-typed cells of primary keys, unique fields and foreign keys."""
-    cells = cells_of(records).where("coalesce(role, parent) IS NOT NULL AND NOT fault <=> 'type'")
-    return cells.select("record_id", "entity", "field", "role", "parent", "key")
+def own_faults(cells: DataFrame) -> DataFrame:
+    """The records with a fault that needs no other record to be seen, the gravest as ``status``."""
+    by_gravity = ("unreadable", "type", "not_null", "condition")
+    status = first_that_applies({name: F.bool_or(F.col("fault") == name) for name in by_gravity})
+    faulty = cells.where("fault IS NOT NULL")
+    return faulty.groupBy("entity", "record_id").agg(status.alias("status"))
 
 
 def shared_values(cells: DataFrame) -> DataFrame:
@@ -104,8 +103,8 @@ def primary_key_faults(cells: DataFrame) -> DataFrame:
     repeated = shared_values(keys).selectExpr(
         "record_id", "entity", "bigint(key) AS row_id", "'repeated' AS problem", "sharers"
     )
-    missing = keys.where("key IS NULL").selectExpr("record_id", "entity", "'null' AS problem")
-    return union_all([repeated, missing])
+    missing = keys.where("fault = 'not_null'")
+    return union_all([repeated, missing.selectExpr("record_id", "entity", "'null' AS problem")])
 
 
 def unique_faults(cells: DataFrame) -> DataFrame:
@@ -121,35 +120,31 @@ def orphans(cells: DataFrame) -> DataFrame:
     return lookup(links, known, ["parent", "key"], "left_anti")
 
 
-def violations(records: DataFrame) -> DataFrame:
-    """One row per ``record_id`` and broken ``rule``, with the ``entity`` and ``field``."""
-    named = ["record_id", "entity", "field"]
+def violations(cells: DataFrame) -> DataFrame:
+    """Each cell once per ``rule`` that it breaks. Unreadable records are listed as entity ``all``."""
     null_key = "fault = 'not_null' AND role = 'primary_key'"
-    faulty, compared = cells_of(records).where("fault IS NOT NULL"), compared_cells(records)
-    unreadable = records.where("cells IS NULL").select("record_id")
+    faulty = cells.where("fault != 'unreadable'")
+    unreadable = cells.where("fault = 'unreadable'")
     return union_all(
         [
-            faulty.selectExpr(*named, f"if({null_key}, role, fault) AS rule"),
-            shared_values(compared).selectExpr(*named, "role AS rule"),
-            orphans(compared).selectExpr(*named, "'foreign_key' AS rule"),
+            faulty.selectExpr("*", f"if({null_key}, role, fault) AS rule"),
+            shared_values(cells).selectExpr(*cells.columns, "role AS rule"),
+            orphans(cells).selectExpr("*", "'foreign_key' AS rule"),
             unreadable.withColumns({name: F.lit(value) for name, value in _READABLE.items()}),
         ]
     )
 
 
-def audit(records: DataFrame, schema: Schema) -> DataFrame:
+def audit(cells: DataFrame, schema: Schema) -> DataFrame:
     """One row per declared rule: how many records were ``checked``, and the ``violations``."""
     declared = [(t.name, rule, f.name) for t in schema for f in t.fields for rule in f.rules]
     rules = literal_rows(
-        records.sparkSession,
+        cells.sparkSession,
         [*declared, tuple(_READABLE.values())],
         "entity string, rule string, field string",
     )
-    counted_for = F.array(F.lit(_READABLE["entity"]), F.when(F.isnotnull("cells"), F.col("entity")))
-    checked = records.select(F.explode(counted_for).alias("entity")).groupBy("entity").count()
-    broken = violations(records).groupBy(rules.columns).count()
-    return (
-        rules.join(checked.withColumnRenamed("count", "checked"), "entity", "left")
-        .join(broken.withColumnRenamed("count", "violations"), rules.columns, "left")
-        .fillna(0)
-    )
+    counts_for = F.array(F.lit(_READABLE["entity"]), F.when(F.isnotnull("field"), F.col("entity")))
+    records = cells.where(ONE_PER_RECORD).select(F.explode(counts_for).alias("entity"))
+    checked = records.groupBy("entity").agg(F.count("*").alias("checked"))
+    broken = violations(cells).groupBy(rules.columns).agg(F.count("*").alias("violations"))
+    return rules.join(checked, "entity", "left").join(broken, rules.columns, "left").fillna(0)

@@ -57,6 +57,11 @@ class Field:
     at_most_today: bool = False
     parent: str | None = None
 
+    @property
+    def has_default(self) -> bool:
+        """Whether an omitted value becomes something other than null."""
+        return self.default is not None or self.defaults_to_today
+
     @property
     def rules(self) -> list[str]:
         """The names of the rules that an audit checks for this field."""

@@ -1,20 +1,9 @@
-"""Reading the rows of many tables into one shape, so that each check is one job for all of them.
+"""Bringing the rows of many tables into one shape, so that each check is one job for all of them.
 
 A *record* has a ``record_id``, the ``entity`` (table) it is meant for, the time it was
-``entered_at`` and its ``cells``, which are null if it is unreadable. There is one cell per declared
-field, in declared order:
-
-=============== =====================================================================
-``field``       the field's name
-``text``        its value with the default applied and trailing spaces dropped
-``omitted``     whether the record lacked the field
-``fault``       ``type``, ``not_null`` or ``condition`` if the value alone breaks a rule
-``role``        ``primary_key`` or ``unique`` if the value must not repeat
-``parent``      the table that the value points at
-``key``         for those two, the value in the one spelling by which it is compared
-=============== =====================================================================
-
-The declaration enters the plan as one constant, so the plan's size doesn't grow with the schema.
+``entered_at`` and its ``members``: a map from field name to text, null if it is unreadable. Checks
+work on *cells*, one per record and declared field. The declaration enters the plan as a single
+constant, so the plan does not grow with the schema.
 """
 
 from __future__ import annotations
@@ -27,129 +16,105 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conditions import first_that_applies
-from starloom.operators.constraints.declaration import Kind, Schema, Table
+from starloom.functions.payloads import json_members
+from starloom.operators.constraints.declaration import Field, Kind, Schema, Table
 from starloom.operators.joins import aliased, union_all
 
 LINEAGE = ("record_id", "entered_at")
 
-_FIELDS_TYPE = """map<string, array<struct<
+_DECLARATION_TYPE = """map<string, array<struct<
     name: string, kind: string, max_length: int, primary_key: boolean, required: boolean,
     `unique`: boolean, `default`: string, defaults_to_today: boolean, at_least: bigint,
     at_most_today: boolean, parent: string>>>"""
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?"
-# Everything up to the next member whose value is a bare fraction, and that fraction.
-_UP_TO_FRACTION = (
-    rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+{_JSON_FRACTION}))*+:\s*+)({_JSON_FRACTION})'
-)
+_TODAY = "string(date(entered_at))"
 
 
-def read_feed(feed: DataFrame, schema: Schema) -> DataFrame:
-    """Add ``cells`` to a feed whose ``payload`` is a flat JSON object.
-
-    A record is unreadable unless its entity is declared and its payload is one complete object.
-    Undeclared members are ignored.
-    """
-    return _with_cells(feed, _json_members(F.col("payload")), schema)
+def read_feed(feed: DataFrame) -> DataFrame:
+    """The records of a feed whose ``payload`` should be a flat JSON object."""
+    return _computed_once(feed, "members", json_members(F.col("payload")))
 
 
-def read_tables(tables: Mapping[str, DataFrame], schema: Schema) -> DataFrame:
-    """Typed tables as records, so that they face the same checks as a feed.
+def read_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Typed tables as records, so that they face the same defaults and checks as a feed.
 
-    A declared column that a table lacks counts as omitted. Without the :data:`LINEAGE` columns a
-    row has no record id and counts as entered now.
+    Without the :data:`LINEAGE` columns a row has no record id and counts as entered now.
     """
 
-    def as_members(name: str, rows: DataFrame) -> DataFrame:
-        present = [field.name for field in schema[name].fields if field.name in rows.columns]
-        members = ", ".join(f"'{field}', string(`{field}`)" for field in present)
+    def as_records(entity: str, rows: DataFrame) -> DataFrame:
+        members = (f"'{name}', string(`{name}`)" for name in rows.columns if name not in LINEAGE)
         return rows.selectExpr(
             "record_id" if "record_id" in rows.columns else "bigint(NULL) AS record_id",
             "entered_at" if "entered_at" in rows.columns else "localtimestamp() AS entered_at",
-            f"'{name}' AS entity",
-            f"map({members}) AS members",
+            f"'{entity}' AS entity",
+            f"map({', '.join(members)}) AS members",
         )
 
-    rows = union_all([as_members(name, table) for name, table in tables.items()])
-    return _with_cells(rows, F.col("members"), schema).drop("members")
+    return union_all([as_records(entity, rows) for entity, rows in tables.items()])
 
 
-def cells_of(records: DataFrame, *kept: str) -> DataFrame:
-    """One row per cell of each readable record, with its ``record_id`` and ``entity``."""
-    return records.select("record_id", "entity", *kept, F.inline("cells"))
+def cells_of(records: DataFrame, schema: Schema, *kept: str) -> DataFrame:
+    """One row per record and declared field, after ``record_id``, ``entity`` and ``kept``.
 
+    * ``field`` and ``kind``: as declared.
+    * ``text``: the value without trailing spaces, or the default if it was ``omitted``.
+    * ``fault``: ``type``, ``not_null`` or ``condition`` if the value alone breaks a rule.
+    * ``role``: ``primary_key`` or ``unique`` if the value must not repeat.
+    * ``parent``: the table that the value points at.
+    * ``key``: for a role or a parent, the value in the one spelling by which it is compared.
 
-def typed_table(records: DataFrame, table: Table) -> DataFrame:
-    """One entity's records under the declared types. They must be free of type faults."""
-    columns = [
-        f"CAST(cells.text[{place}] AS {field.kind.spark_type}) AS `{field.name}`"
-        for place, field in enumerate(table.fields)
-    ]
-    return records.where(F.col("entity") == table.name).selectExpr(*columns, *LINEAGE)
+    A record without members, or of an undeclared entity, has one cell with the fault
+    ``unreadable`` and no field.
+    """
+    declaration = {
+        table.name: [asdict(field) | {"kind": field.kind.name} for field in table.fields]
+        for table in schema
+    }
+    fields = F.from_json(F.lit(json.dumps(declaration)), _DECLARATION_TYPE)[F.col("entity")]
+    rows = records.withColumn("declared", F.explode_outer(F.when(F.isnotnull("members"), fields)))
+
+    field, text, value = F.col("declared"), F.col("text"), F.col("value")
+    default = F.when(field["defaults_to_today"], F.expr(_TODAY)).otherwise(field["default"])
+    rows = _computed_once(rows, "text", _text(field["name"], default))
+    rows = _computed_once(rows, "value", _normal_form(field, text))
+
+    role = first_that_applies({name: field[name] for name in ("primary_key", "unique")})
+    cell = {
+        "field": field["name"],
+        "kind": field["kind"],
+        "text": text,
+        "omitted": _omitted(field["name"]),
+        "fault": _fault(field, text, value),
+        "role": role,
+        "parent": field["parent"],
+        "key": F.when(role.isNotNull() | field["parent"].isNotNull(), value),
+    }
+    return rows.select("record_id", "entity", *kept, *aliased(cell))
 
 
-def own_fault() -> Column:
-    """A record's first fault of those that need no other record to be seen; null if it has none."""
-    found = {name: F.array_contains("cells.fault", name) for name in ("type", "not_null", "condition")}
-    return first_that_applies({"unreadable": F.isnull("cells"), **found})
+def typed_table(records: DataFrame, table: Table) -> DataFrame:
+    """An entity's readable records with defaults, as declared types; a misfit becomes null."""
 
+    def column(field: Field) -> Column:
+        default = F.expr(_TODAY) if field.defaults_to_today else F.lit(field.default)
+        return _text(F.lit(field.name), default).try_cast(field.kind.spark_type).alias(field.name)
 
-def _json_members(payload: Column) -> Column:
-    """A JSON object's members as text; null unless the payload is exactly one object.
+    readable = records.where((F.col("entity") == table.name) & F.isnotnull("members"))
+    return readable.select(*map(column, table.fields), *LINEAGE)
 
-    Spark's parser ignores whatever follows the first value, so the payload is parsed inside an
-    envelope whose last member is reached only if nothing does. The parser also passes a bare
-    fraction through a double, so fractions are quoted first to keep their digits.
-    """
-    exact = F.regexp_replace(payload, _UP_TO_FRACTION, '$1"$2"')
-    seal = F.crc32(payload.cast("binary"))
-    envelope = F.concat(F.lit('{"body":'), exact, F.lit(',"seal":'), seal, F.lit("}"))
-    parsed = F.from_json(envelope, "body map<string,string>, seal bigint", _STRICT_JSON)
-    opened = F.transform(F.array(parsed), lambda it: F.when(it["seal"] == seal, it["body"]))
-    return opened[0]
 
+def _omitted(name: Column) -> Column:
+    return ~F.map_contains_key("members", name)
 
-def _with_cells(rows: DataFrame, members: Column, schema: Schema) -> DataFrame:
-    declared = {
-        table.name: [asdict(field) | {"kind": field.kind.name} for field in table.fields]
-        for table in schema
-    }
-    fields = F.from_json(F.lit(json.dumps(declared)), _FIELDS_TYPE)[F.col("entity")]
-    given, today = F.col("_members"), F.col("entered_at").cast("date").cast("string")
-
-    def supplied(field: Column) -> Column:
-        omitted = ~F.map_contains_key(given, field["name"])
-        default = F.when(field["defaults_to_today"], today).otherwise(field["default"])
-        text = F.when(omitted, default).otherwise(F.rtrim(given[field["name"]]))
-        return F.struct(aliased({"text": text, "omitted": omitted}))
-
-    def typed(field: Column, cell: Column) -> Column:
-        return cell.withField("value", _normal_form(field, cell["text"]))
-
-    def judged(field: Column, cell: Column) -> Column:
-        role = first_that_applies({name: field[name] for name in ("primary_key", "unique")})
-        compared = role.isNotNull() | field["parent"].isNotNull()
-        columns = {
-            "field": field["name"],
-            "text": cell["text"],
-            "omitted": cell["omitted"],
-            "fault": _fault(field, cell["text"], cell["value"], today),
-            "role": role,
-            "parent": field["parent"],
-            "key": F.when(compared, cell["value"]),
-        }
-        return F.struct(aliased(columns))
-
-    cells = F.zip_with(fields, F.zip_with(fields, F.transform(fields, supplied), typed), judged)
-    parsed = _computed_once(rows, "_members", members)
-    return _computed_once(parsed, "cells", F.when(given.isNotNull(), cells)).drop("_members")
+
+def _text(name: Column, default: Column) -> Column:
+    return F.when(_omitted(name), default).otherwise(F.rtrim(F.col("members")[name]))
 
 
 def _normal_form(field: Column, text: Column) -> Column:
     """The text as its type would print it; null if it does not fit the type."""
-    form = F.when(field["kind"] == Kind.TEXT.name, F.when(F.length(text) <= field["max_length"], text))
+    short_enough = F.length(text) <= field["max_length"]
+    form = F.when(field["kind"] == Kind.TEXT.name, F.when(short_enough, text))
     for kind in Kind:
         if kind.pattern:
             printed = text.try_cast(kind.spark_type).cast("string")
@@ -158,11 +123,12 @@ def _normal_form(field: Column, text: Column) -> Column:
     return form
 
 
-def _fault(field: Column, text: Column, value: Column, today: Column) -> Column:
+def _fault(field: Column, text: Column, value: Column) -> Column:
     too_low = field["at_least"].isNotNull() & (value.try_cast("decimal(23,4)") < field["at_least"])
-    too_late = field["at_most_today"] & (value > today)
+    too_late = field["at_most_today"] & (value > F.expr(_TODAY))
     return (
-        F.when(text.isNull(), F.when(field["required"] | field["primary_key"], "not_null"))
+        F.when(field.isNull(), "unreadable")
+        .when(text.isNull(), F.when(field["required"] | field["primary_key"], "not_null"))
         .when(value.isNull(), "type")
         .when(too_low | too_late, "condition")
     )

@@ -1,16 +1,31 @@
-"""Filters that let a join with a small batch skip most files of a large table."""
+"""Narrowing a large table to what a small batch can match, before anything is shuffled."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million ids are 8 MB of values, which is in line with Spark's own broadcast limit.
+_MAX_BROADCAST_IDS = 1_000_000
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """A condition that holds for every value of an integer column that occurs in the batch.
 
-    Its bounds are constants, so Parquet statistics can skip by it. That pays where ids rise over
-    time, and loses no row where they don't.
-    """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return F.lit(False) if lowest is None else F.col(column).between(lowest, highest)
+class BatchIds:
+    """The values that a batch has in one integer column."""
+
+    def __init__(self, batch: DataFrame, column: str) -> None:
+        self._ids, self._column = batch.select(column), column
+        summary = batch.agg(F.min(column), F.max(column), F.count(column)).first()
+        self._lowest, self._highest, self._count = summary
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The table's rows with one of the batch's ids, and perhaps others.
+
+        The batch's id range becomes a constant filter, by which Parquet skips most files where
+        ids rise over time. The ids of a batch counted as small are broadcast to filter exactly.
+        """
+        if self._count == 0:
+            return table.limit(0)
+        in_range = table.where(F.col(self._column).between(self._lowest, self._highest))
+        if self._count > _MAX_BROADCAST_IDS:
+            return in_range
+        return in_range.join(F.broadcast(self._ids), self._column, "left_semi").select(table.columns)

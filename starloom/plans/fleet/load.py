@@ -9,12 +9,11 @@ from starloom.concurrency import run_for_each, run_together
 from starloom.errors import IntegrityError
 from starloom.operators.constraints import checks
 from starloom.operators.constraints.admission import LOADED, Admission
-from starloom.operators.constraints.records import read_feed, read_tables
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.constraints.records import cells_of, read_feed, read_tables
+from starloom.operators.joins import union_all
 from starloom.plans.fleet.schema import FLEET
-from starloom.sources.schemas import SCHEMAS
 from starloom.sources.scratch import materialize
-from starloom.sources.tables import scan_table
+from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
 
 QUARANTINE = "fleet_quarantine"
@@ -26,14 +25,14 @@ REFUSED_BATCHES = "refused_batches"
 def admit(feed: DataFrame, *tables: str) -> Admission:
     """What a load would put into the named tables. Only they and their ancestors are parsed."""
     schema = FLEET.needed_for(tables)
-    records = read_feed(feed.where(F.col("entity").isin(schema.names)), schema)
+    records = read_feed(feed.where(F.col("entity").isin(schema.names)))
     return Admission(records.drop("payload"), schema)
 
 
-def load_fleet_at(spark: SparkSession, feed_path: str, target_folder: str) -> Warehouse:
-    """:func:`load_fleet` from the Parquet files of a feed into the warehouse in a folder."""
+def load_fleet_at(spark: SparkSession, source_folder: str, target_folder: str) -> Warehouse:
+    """:func:`load_fleet` from the feed in one folder into the warehouse in another."""
     warehouse = Warehouse(spark, target_folder)
-    load_fleet(scan_table(spark, feed_path, SCHEMAS["fleet_records"]), warehouse)
+    load_fleet(Source.from_folder(spark, source_folder).read("fleet_records"), warehouse)
     return warehouse
 
 
@@ -44,7 +43,7 @@ def load_fleet(feed: DataFrame, warehouse: Warehouse) -> None:
     published, all at once. A rerun, or a restart after a stop, so gives the same tables.
     """
     spark = warehouse.spark
-    admission = Admission(read_feed(feed, FLEET), FLEET)
+    admission = Admission(read_feed(feed), FLEET)
     with warehouse.load() as load:
         for generation in FLEET.generations():
             names = [table.name for table in generation]
@@ -59,7 +58,8 @@ def load_fleet(feed: DataFrame, warehouse: Warehouse) -> None:
 
 def require_no_violation(tables: dict[str, DataFrame]) -> None:
     """Raise if the typed fleet tables break any declared rule."""
-    if broken := checks.violations(materialize(read_tables(tables, FLEET))).first():
+    found = checks.violations(checks.stored_cells(cells_of(read_tables(tables), FLEET)))
+    if broken := found.agg(F.min(F.struct("record_id", "entity", "field", "rule"))).first()[0]:
         raise IntegrityError(
             f"{broken.entity}.{broken.field} breaks its {broken.rule} rule"
             f" in record {broken.record_id}"
@@ -77,8 +77,8 @@ def record_statuses(warehouse: Warehouse) -> DataFrame:
 
 def audit_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Count the violations of every declared rule, store the report and return it."""
-    records = materialize(read_feed(feed, FLEET).drop("payload"))
-    return warehouse.store(AUDIT_REPORT, checks.audit(records, FLEET))
+    cells = checks.stored_cells(cells_of(read_feed(feed), FLEET))
+    return warehouse.store(AUDIT_REPORT, checks.audit(cells, FLEET))
 
 
 def write_sound_batches(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -87,20 +87,24 @@ def write_sound_batches(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Records are checked against the whole feed, so refusing one batch changes no other verdict.
     Returns one row per batch, with the number of its records found in the target afterwards.
     """
-    records = materialize(read_feed(feed, FLEET).drop("payload"))
-    bad = checks.violations(records).select("record_id").distinct().withColumn("bad", F.lit(True))
-    batches = materialize(
-        records.join(bad, "record_id", "left")
-        .groupBy("batch_id")
-        .agg(F.count("*").alias("record_count"), F.count("bad").alias("bad_count"))
-        .withColumn("status", F.when(F.col("bad_count") == 0, "written").otherwise("refused"))
-    )
-    refused = batches.where("bad_count > 0")
+    cells = checks.stored_cells(cells_of(read_feed(feed), FLEET, "batch_id"))
+    bad_records = checks.violations(cells).select("batch_id", "record_id").distinct()
+    refused = materialize(_per_batch(bad_records, "bad_count"))
     with warehouse.load() as load:
-        run_together(
-            warehouse.spark,
-            lambda: load.replace(SOUND_BATCHES, feed.join(refused, "batch_id", "left_anti")),
-            lambda: load.replace(REFUSED_BATCHES, feed.join(refused, "batch_id", "left_semi")),
+        load.replace_all(
+            {
+                SOUND_BATCHES: feed.join(refused, "batch_id", "left_anti"),
+                REFUSED_BATCHES: feed.join(refused, "batch_id", "left_semi"),
+            }
         )
-    stored = warehouse.read(SOUND_BATCHES).groupBy("batch_id").count()
-    return lookup(batches, stored.withColumnRenamed("count", "stored_count"), ["batch_id"]).fillna(0)
+    return (
+        _per_batch(feed, "record_count")
+        .join(refused, "batch_id", "left")
+        .withColumn("status", F.when(F.isnull("bad_count"), "written").otherwise("refused"))
+        .join(_per_batch(warehouse.read(SOUND_BATCHES), "stored_count"), "batch_id", "left")
+        .fillna(0)
+    )
+
+
+def _per_batch(records: DataFrame, name: str) -> DataFrame:
+    return records.groupBy("batch_id").agg(F.count("*").alias(name))

@@ -92,14 +92,13 @@ def rejects_of(assessed: DataFrame) -> DataFrame:
 
 
 def require_known_keys(facts: DataFrame, star: Tables) -> None:
-    """Raise if a fact points at a missing dimension row. One scan, and only distinct keys move."""
-    keys = list(KEY_OF_TABLE.values())
-    used = facts.select(F.posexplode(F.array(keys)).alias("dimension", "key")).distinct()
-    known = union_all(
-        [
-            star.read(table).selectExpr(f"{number} AS dimension", f"bigint({key}) AS key")
-            for number, (table, key) in enumerate(KEY_OF_TABLE.items())
-        ]
-    )
-    if orphan := used.join(known, ["dimension", "key"], "left_anti").first():
-        raise IntegrityError(f"a fact has the unknown {keys[orphan.dimension]} {orphan.key}")
+    """Raise if a fact points at a missing dimension row. Only distinct keys are shuffled."""
+    unknown = [
+        facts.select(key)
+        .distinct()
+        .join(star.read(table), key, "left_anti")
+        .select(F.concat_ws(" ", F.lit(key), key).alias("key"))
+        for table, key in KEY_OF_TABLE.items()
+    ]
+    if example := union_all(unknown).agg(F.min("key")).first()[0]:
+        raise IntegrityError(f"a fact has the unknown {example}")

@@ -56,10 +56,21 @@ def changed_rows(source: Source, table: str, compared: Sequence[str]) -> DataFra
     )
 
 
+def named_rows(source: Source) -> DataFrame:
+    """The ``member_kind``, ``name`` and date of every customer, item and supplier row."""
+    tables, names = zip(*NAMED_MEMBERS.values())
+    return union_all(
+        [
+            rows.selectExpr(f"'{kind}' AS member_kind", f"{name} AS name", "snapshot_date")
+            for kind, rows, name in zip(NAMED_MEMBERS, source.read_all(*tables), names)
+        ]
+    )
+
+
 def member_churn(source: Source) -> DataFrame:
     """Per kind of member and snapshot, how many are new, returning, kept and vanished."""
     # Null names stay in until the count, so that a snapshot with no named member is still listed.
-    sightings = _named_rows(source).distinct()
+    sightings = named_rows(source).distinct()
     of_member = Window.partitionBy("member_kind", "name").orderBy("snapshot_date")
     by_last_sighting = (
         sightings.withColumn("last_seen", F.lag("snapshot_date").over(of_member))
@@ -90,7 +101,7 @@ def member_churn(source: Source) -> DataFrame:
 def name_variants(source: Source) -> DataFrame:
     """The spellings that would become one member if case and trailing spaces were ignored."""
     spellings = (
-        _named_rows(source)
+        named_rows(source)
         .where(F.isnotnull("name"))
         .groupBy("member_kind", F.col("name").alias("spelling"))
         .agg(F.count("*").alias("row_count"), F.min("snapshot_date").alias("first_seen"))
@@ -144,12 +155,8 @@ def orders_point_in_time(source: Source) -> DataFrame:
     now = current_rows(versions, CUSTOMER).selectExpr(
         "customer_name", "category_name AS category_now"
     )
-    customers = (
-        source.read("customer_snapshots")
-        .select("customer_id", "snapshot_date", "customer_name")
-        .join(then, valid, "left")
-        .join(now, "customer_name", "left")
-    )
+    named = source.read("customer_snapshots").select("customer_id", "snapshot_date", "customer_name")
+    customers = lookup(named.join(then, valid, "left"), now, ["customer_name"])
 
     headers = source.read("order_headers").where(F.isnotnull("order_date"))
     orders = headers.select("order_id", "order_date", "customer_id").distinct()
@@ -167,13 +174,3 @@ def _with_snapshot_date(orders: DataFrame, dates: Sequence[date]) -> DataFrame:
     latest = date_literal(max(dates, default=None))
     chosen = F.when(F.col("order_date") >= latest, latest).otherwise(F.col("snapshot_date"))
     return orders.join(covered, "order_date", "left").withColumn("snapshot_date", chosen)
-
-
-def _named_rows(source: Source) -> DataFrame:
-    tables = source.read_all(*(table for table, _ in NAMED_MEMBERS.values()))
-    return union_all(
-        [
-            rows.select(F.lit(kind).alias("member_kind"), F.col(name).alias("name"), "snapshot_date")
-            for rows, (kind, (_, name)) in zip(tables, NAMED_MEMBERS.items())
-        ]
-    )

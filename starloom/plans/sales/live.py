@@ -55,7 +55,7 @@ class LiveStar:
 
     def _members(self, dimension: Dimension) -> DataFrame:
         stage = STAGE_OF[dimension]
-        staged = on_snapshot_date(stage.extract(self._source), self._dates[stage.source_table])
+        staged = on_snapshot_date(stage.extract(self._source), self._dates[stage])
         if dimension is SALESPERSON:
             staged = one_per_key(staged, ORDER_NAMES[dimension], dimension.precedence)
         members = members_of(offers_to(dimension, staged), dimension)

@@ -23,7 +23,7 @@ from starloom.plans.sales.orders import (
     business_names,
     extract_orders,
 )
-from starloom.plans.sales.star import FACT_SCHEMA, FACTS, REJECTS, STAGE_OF, offers_to
+from starloom.plans.sales.star import DIMENSIONS, FACT_SCHEMA, FACTS, REJECTS, STAGE_OF, offers_to
 from starloom.sources.tables import Source, on_snapshot_date
 from starloom.sources.warehouse import Warehouse
 
@@ -120,54 +120,51 @@ class Mart:
         return days
 
     def _refresh(self, run_date: date | None, is_done: Callable[[str], bool]) -> None:
+        """All stages come first, so that an empty extract leaves every dimension untouched."""
         spark, warehouse = self.warehouse.spark, self.warehouse
 
-        def refresh_from(stage: Stage) -> date:
+        def extract(stage: Stage) -> date:
             if is_done(stage.table):
-                day = date.fromisoformat(warehouse.partitions(stage.table)[-1])
-            else:
-                day = run_date or self.source.latest_date(stage.source_table)
-                extracted = on_snapshot_date(stage.extract(self.source), day)
-                write_stage(warehouse, stage.table, extracted)
-            staged = on_snapshot_date(warehouse.read(stage.table), day)
-
-            def refresh(dimension: Dimension) -> None:
-                if not is_done(dimension.table):
-                    refresh_dimension(warehouse, dimension, offers_to(dimension, staged), day)
-
-            run_for_each(spark, refresh, [d for d, fed_by in STAGE_OF.items() if fed_by is stage])
+                return date.fromisoformat(warehouse.partitions(stage.table)[-1])
+            day = run_date or self.source.latest_date(stage.source_table)
+            write_stage(warehouse, stage.table, on_snapshot_date(stage.extract(self.source), day))
             return day
 
-        days = run_for_each(spark, refresh_from, MEMBER_STAGES)
+        days = dict(zip(MEMBER_STAGES, run_for_each(spark, extract, MEMBER_STAGES)))
+
+        def refresh(dimension: Dimension) -> None:
+            stage = STAGE_OF[dimension]
+            staged = on_snapshot_date(self.read(stage.table), days[stage])
+            refresh_dimension(warehouse, dimension, offers_to(dimension, staged), days[stage])
+
+        run_for_each(spark, refresh, [d for d in DIMENSIONS if not is_done(d.table)])
         if not all(map(is_done, KEY_MAPS.values())):
-            self._store_key_maps({s.source_table: day for s, day in zip(MEMBER_STAGES, days)})
+            self._store_key_maps(days)
 
-    def _store_key_maps(self, dates: SnapshotDates) -> None:
-        staged = self.read(SALESPERSON_STAGE.table)
-        salespeople = on_snapshot_date(staged, dates[SALESPERSON_STAGE.source_table])
-        lookups = facts.keyed_lookups(business_names(self.source, dates), self, salespeople)
+    def _store_key_maps(self, days: SnapshotDates) -> None:
+        salespeople = on_snapshot_date(self.read(SALESPERSON_STAGE.table), days[SALESPERSON_STAGE])
+        lookups = facts.keyed_lookups(business_names(self.source, days), self, salespeople)
         with self.warehouse.load() as load:
-            run_for_each(
-                self.warehouse.spark,
-                lambda part: load.replace(KEY_MAPS[part], getattr(lookups, part)),
-                KEY_MAPS,
-            )
+            load.replace_all({table: getattr(lookups, part) for part, table in KEY_MAPS.items()})
 
     def _load_orders(
         self, feed: OrderFeed, replaced: Iterable[date], marks: Mapping[str, str]
     ) -> None:
+        """The facts are published last: after their calendar rows, and if their keys all exist."""
         warehouse = self.warehouse
-        staged = write_stage(warehouse, ORDER_STAGE, extract_orders(feed, self.key_maps())).rows
-        assessed = facts.assess(staged)
+        assessed = facts.assess(extract_orders(feed, self.key_maps()))
+        staged = write_stage(warehouse, ORDER_STAGE, assessed).rows
+        new_facts, rejects = facts.facts_of(staged), facts.rejects_of(staged)
         keys = [key_of_day(day) for day in replaced]
         with warehouse.load() as load:
-            new_facts, _, _ = run_together(
+            run_together(
                 warehouse.spark,
-                lambda: load.replace_partitions(FACTS, facts.facts_of(assessed), "date_key", keys),
-                lambda: load.replace_partitions(
-                    REJECTS, facts.rejects_of(assessed), "date_key", keys
-                ),
-                lambda: extend_calendar(warehouse, *date_span(staged, "order_date")),
+                lambda: load.replace_partitions(REJECTS, rejects, "date_key", also_empty=keys),
+                lambda: load.replace_partitions(FACTS, new_facts, "date_key", also_empty=keys),
+                lambda: self._prepare_for(staged),
             )
-            facts.require_known_keys(new_facts.rows, self)
             load.marks |= marks
+
+    def _prepare_for(self, staged: DataFrame) -> None:
+        extend_calendar(self.warehouse, *date_span(staged, "order_date"))
+        facts.require_known_keys(facts.facts_of(staged), self)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_for_each
 from starloom.functions.dates import date_literal, moment_literal
 from starloom.operators.joins import attach
-from starloom.operators.pruning import within_range_of
-from starloom.plans.sales.extracts import MEMBER_STAGES, flatten_geography
+from starloom.operators.pruning import BatchIds
+from starloom.plans.sales import extracts
 from starloom.sources.tables import Source, on_snapshot_date
 
 ORDER_STAGE = "stage_orders"
@@ -21,7 +21,7 @@ MEASURES = ("quantity", "unit_price", "tax_rate")
 CITY_NAMES = ("city_name", "state_name", "country_name")
 BUSINESS_NAMES = ("customer_name", *CITY_NAMES, "item_name", "logon_name", "supplier_name")
 
-SnapshotDates = Mapping[str, date | None]
+SnapshotDates = Mapping[extracts.Stage, date | None]
 
 
 @dataclass(frozen=True)
@@ -82,9 +82,9 @@ class OrderFeed:
         return sorted(row.order_date for row in days)
 
     def _of_orders(self, condition: Column) -> OrderFeed:
-        """Lines carry no date, so they are narrowed by the id range of the chosen orders."""
+        """Lines carry no date, so they are narrowed by the ids of the chosen orders."""
         headers = self.headers.where(condition)
-        return OrderFeed(headers, self.lines.where(within_range_of(headers, "order_id")))
+        return OrderFeed(headers, BatchIds(headers, "order_id").narrow(self.lines))
 
 
 @dataclass(frozen=True)
@@ -103,9 +103,9 @@ class OrderLookups:
 
 
 def latest_snapshot_dates(source: Source) -> SnapshotDates:
-    """The latest date of each snapshot table that feeds a dimension."""
-    tables = [stage.source_table for stage in MEMBER_STAGES]
-    return dict(zip(tables, run_for_each(source.spark, source.latest_date, tables)))
+    """For each stage, the date of its source table's latest snapshot."""
+    tables = [stage.source_table for stage in extracts.MEMBER_STAGES]
+    return dict(zip(extracts.MEMBER_STAGES, run_for_each(source.spark, source.latest_date, tables)))
 
 
 def business_names(source: Source, dates: SnapshotDates) -> OrderLookups:
@@ -115,18 +115,19 @@ def business_names(source: Source, dates: SnapshotDates) -> OrderLookups:
     instead of seven.
     """
 
-    def snapshot(table: str) -> DataFrame:
-        return on_snapshot_date(source.read(table), dates[table])
+    def snapshot(stage: extracts.Stage) -> DataFrame:
+        return on_snapshot_date(source.read(stage.source_table), dates[stage])
 
-    cities = flatten_geography(source.read("place_snapshots"))
-    customers = snapshot("customer_snapshots").withColumnRenamed("delivery_city_id", "city_id")
+    cities = extracts.flatten_geography(source.read("place_snapshots"))
+    customers = snapshot(extracts.CUSTOMER_STAGE).withColumnRenamed("delivery_city_id", "city_id")
     customers = customers.join(cities, ["snapshot_date", "city_id"], "left")
-    items, suppliers = snapshot("stock_item_snapshots"), snapshot("supplier_snapshots")
+    people = snapshot(extracts.SALESPERSON_STAGE)
+    items, suppliers = snapshot(extracts.PRODUCT_STAGE), snapshot(extracts.SUPPLIER_STAGE)
     items = attach(items, "supplier_id", suppliers, "supplier_id", supplier_name="supplier_name")
     return OrderLookups(
         customers.select("customer_id", "customer_name", *CITY_NAMES),
         items.select("item_id", "item_name", "supplier_name"),
-        snapshot("people_snapshots").selectExpr("person_id AS salesperson_id", "logon_name"),
+        people.selectExpr("person_id AS salesperson_id", "logon_name"),
     )
 
 

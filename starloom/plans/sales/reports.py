@@ -1,7 +1,7 @@
 """Summary reports over a star, stored or live.
 
-Facts are totalled by their keys before any dimension is joined. Members are then told apart by
-name, since one with a history has several keys.
+Facts are totalled by a dimension's key before it is joined, wherever that shrinks them. Members are
+then told apart by name, since one with a history has several keys.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_of_key
 from starloom.functions.money import AMOUNT_SUM, share
 from starloom.operators.calendar import CALENDAR
-from starloom.operators.dimensions import Dimension
 from starloom.operators.windows import with_rank
 from starloom.plans.sales.star import (
     CITY,
@@ -41,7 +40,7 @@ def daily_totals(star: Tables) -> DataFrame:
 def sales_rollup_geography(star: Tables) -> DataFrame:
     """Monthly sales per delivery city, with subtotals per state and country and a grand total."""
     places = ["country_name", "state_name", "city_name"]
-    totals = _totals_by(star, CITY, CUSTOMER, monthly=True)
+    totals = _totals(_monthly_facts(star), "month_start", CITY.key, CUSTOMER.key)
     rows = describe(totals, star, {CUSTOMER: ["customer_name"], CITY: places})
     levels = [["month_start", *places[:depth]] for depth in range(len(places) + 1)]
     level = (
@@ -64,11 +63,10 @@ def sales_rollup_geography(star: Tables) -> DataFrame:
 
 def sales_by_supplier_category(star: Tables) -> DataFrame:
     """Sales per supplier category and customer category, with the share within the latter."""
-    details = {
-        CUSTOMER: ["category_name AS customer_category"],
-        SUPPLIER: ["supplier_name", "category_name AS supplier_category"],
-    }
-    rows = describe(_totals_by(star, CUSTOMER, SUPPLIER), star, details)
+    facts = describe(star.read(FACTS), star, {CUSTOMER: ["category_name AS customer_category"]})
+    totals = _totals(facts, "customer_category", SUPPLIER.key)
+    details = {SUPPLIER: ["supplier_name", "category_name AS supplier_category"]}
+    rows = describe(totals, star, details)
     pairs = rows.groupBy("supplier_category", "customer_category").agg(
         F.sum("fact_count").alias("fact_count"),
         F.count_distinct("supplier_name").alias("supplier_count"),
@@ -85,8 +83,9 @@ def top_products_per_category(star: Tables, top: int = 10) -> DataFrame:
     Spark applies the rank limit on the map side too, so a large category is cut down before its
     rows meet.
     """
-    details = {CUSTOMER: ["category_name"], PRODUCT: ["item_name"]}
-    rows = describe(_totals_by(star, CUSTOMER, PRODUCT, monthly=True), star, details)
+    facts = describe(_monthly_facts(star), star, {CUSTOMER: ["category_name"]})
+    totals = _totals(facts, "month_start", "category_name", PRODUCT.key)
+    rows = describe(totals, star, {PRODUCT: ["item_name"]})
     products = rows.groupBy("month_start", "category_name", "item_name").agg(
         _amount("total_before_tax", "revenue"), F.sum("quantity").alias("quantity")
     )
@@ -98,7 +97,8 @@ def top_products_per_category(star: Tables, top: int = 10) -> DataFrame:
 
 def salesperson_monthly_ranking(star: Tables) -> DataFrame:
     """Each logon's monthly revenue after tax, its rank, the month before and the running total."""
-    rows = describe(_totals_by(star, SALESPERSON, monthly=True), star, {SALESPERSON: ["logon_name"]})
+    totals = _totals(_monthly_facts(star), "month_start", SALESPERSON.key)
+    rows = describe(totals, star, {SALESPERSON: ["logon_name"]})
     months = rows.groupBy("logon_name", "month_start").agg(
         F.sum("fact_count").alias("fact_count"), _amount("total_after_tax", "revenue")
     )
@@ -115,13 +115,13 @@ def salesperson_monthly_ranking(star: Tables) -> DataFrame:
     )
 
 
-def _totals_by(star: Tables, *dimensions: Dimension, monthly: bool = False) -> DataFrame:
-    keys = [F.col(dimension.key) for dimension in dimensions]
-    if monthly:
-        keys.append(month_of_key("date_key").alias("month_start"))
-    measures = ("quantity", "total_before_tax", "total_after_tax")
-    sums = [F.sum(name).alias(name) for name in measures]
-    return star.read(FACTS).groupBy(*keys).agg(F.count("*").alias("fact_count"), *sums)
+def _monthly_facts(star: Tables) -> DataFrame:
+    return star.read(FACTS).withColumn("month_start", month_of_key("date_key"))
+
+
+def _totals(facts: DataFrame, *keys: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("quantity", "total_before_tax", "total_after_tax")]
+    return facts.groupBy(*keys).agg(F.count("*").alias("fact_count"), *sums)
 
 
 def _amount(column: str, name: str | None = None) -> Column:

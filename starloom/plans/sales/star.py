@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.calendar import CALENDAR
 from starloom.operators.dimensions import Dimension
+from starloom.operators.joins import lookup
 from starloom.plans.sales import extracts
 from starloom.plans.sales.orders import CITY_NAMES
 from starloom.sources.warehouse import Tables
@@ -104,5 +105,5 @@ def describe(rows: DataFrame, star: Tables, wanted: Mapping[Dimension, Sequence[
     """
     for dimension, columns in wanted.items():
         members = star.read(dimension.table).selectExpr(dimension.key, *columns)
-        rows = rows.join(members, dimension.key)
+        rows = lookup(rows, members, [dimension.key], "inner")
     return rows

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 
+# The views hold no null names. As in ``lookup``, ``<=>`` lets Spark split a name in great demand.
 _SQL_FUNCTIONS = (
     """
     CREATE OR REPLACE TEMPORARY FUNCTION find_department_id(wanted_name STRING) RETURNS BIGINT
-    RETURN SELECT max(department_id) FROM lookup_departments WHERE department_name = wanted_name
+    RETURN SELECT max(department_id) FROM lookup_departments WHERE department_name <=> wanted_name
     """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION find_employee_id(wanted_first STRING, wanted_last STRING)
     RETURNS BIGINT
     RETURN SELECT max(employee_id) FROM lookup_employees
-           WHERE first_name = wanted_first AND last_name = wanted_last
+           WHERE first_name <=> wanted_first AND last_name <=> wanted_last
     """,
 )
 
@@ -48,7 +49,7 @@ def register_lookups(departments: DataFrame, employees: DataFrame) -> None:
 
     Spark inlines both and runs each call as one aggregation and one join, not row by row.
     """
-    departments.createOrReplaceTempView("lookup_departments")
-    employees.createOrReplaceTempView("lookup_employees")
+    departments.dropna(subset="department_name").createOrReplaceTempView("lookup_departments")
+    employees.dropna(subset=["first_name", "last_name"]).createOrReplaceTempView("lookup_employees")
     for statement in _SQL_FUNCTIONS:
         employees.sparkSession.sql(statement)

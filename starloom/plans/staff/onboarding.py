@@ -24,7 +24,7 @@ from starloom.functions.money import PAY
 from starloom.functions.text import concat_skip_null
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.keys import highest_key
-from starloom.operators.pruning import within_range_of
+from starloom.operators.pruning import BatchIds
 from starloom.operators.windows import max_before, number_rows, sliced_window
 from starloom.plans.staff.lookups import highest_ids
 from starloom.plans.staff.schema import DEPARTMENTS, EMPLOYEES, REFUSED_REQUESTS, REQUEST_OUTCOMES
@@ -119,7 +119,7 @@ def apply_requests(load: Load, requests: DataFrame) -> None:
 def _undecided(load: Load, requests: DataFrame) -> DataFrame:
     if not load.warehouse.has(REQUEST_OUTCOMES):
         return requests
-    decided = load.warehouse.read(REQUEST_OUTCOMES).where(within_range_of(requests, "request_id"))
+    decided = BatchIds(requests, "request_id").narrow(load.warehouse.read(REQUEST_OUTCOMES))
     return requests if decided.isEmpty() else requests.join(decided, "request_id", "left_anti")
 
 

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.concurrency import run_together
 from starloom.operators.calendar import CALENDAR, date_span, extend_calendar
 from starloom.operators.dimensions import Dimension, refresh_dimension
 from starloom.operators.keys import register_names
@@ -35,37 +36,35 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd1_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city dimension after a run for each snapshot of the customers' delivery cities."""
-    return _after_every_snapshot(Source.from_folder(spark, data_dir), CITY)
+    return states_of(Source.from_folder(spark, data_dir), CITY)[-1]
 
 
 def scd1_salespeople(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salesperson dimension after a run for each snapshot."""
-    return _after_every_snapshot(Source.from_folder(spark, data_dir), SALESPERSON)
+    return states_of(Source.from_folder(spark, data_dir), SALESPERSON)[-1]
 
 
 def scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of each customer after a run for each snapshot."""
-    return _after_every_snapshot(Source.from_folder(spark, data_dir), CUSTOMER)
+    return states_of(Source.from_folder(spark, data_dir), CUSTOMER)[-1]
 
 
 def scd2_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of each product after a run for each snapshot."""
-    return _after_every_snapshot(Source.from_folder(spark, data_dir), PRODUCT)
+    return states_of(Source.from_folder(spark, data_dir), PRODUCT)[-1]
 
 
 def scd2_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of each supplier after a run for each snapshot."""
-    return _after_every_snapshot(Source.from_folder(spark, data_dir), SUPPLIER)
+    return states_of(Source.from_folder(spark, data_dir), SUPPLIER)[-1]
 
 
 def scd2_same_day_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier versions when the latest snapshot corrects the run before it, on that day."""
     source = Source.from_folder(spark, data_dir)
     days = source.snapshot_dates("supplier_snapshots")
-    run_dates = {day: day for day in days}
-    if len(days) > 1:
-        run_dates[days[-1]] = days[-2]
-    return _after_runs(source, SUPPLIER, run_dates)
+    corrects = {days[-1]: days[-2]} if len(days) > 1 else {}
+    return states_of(source, SUPPLIER, corrects)[-1]
 
 
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +102,22 @@ def orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.orders_point_in_time(Source.from_folder(spark, data_dir))
 
 
-def _after_every_snapshot(source: Source, dimension: Dimension) -> DataFrame:
-    days = source.snapshot_dates(STAGE_OF[dimension].source_table)
-    return _after_runs(source, dimension, {day: day for day in days})
-
-
-def _after_runs(source: Source, dimension: Dimension, run_dates: Mapping[date, date]) -> DataFrame:
-    """Apply each snapshot, on the run date it is mapped to, to a dimension that starts empty."""
-    warehouse = Warehouse.temporary(source.spark)
-    stages = materialize(offers_to(dimension, STAGE_OF[dimension].extract(source)))
-    if not run_dates:
-        refresh_dimension(warehouse, dimension, stages)
-    for snapshot_date, run_date in run_dates.items():
-        refresh_dimension(warehouse, dimension, on_snapshot_date(stages, snapshot_date), run_date)
-    return warehouse.read(dimension.table)
+def states_of(
+    source: Source, dimension: Dimension, run_dates: Mapping[date, date] | None = None
+) -> list[DataFrame]:
+    """Apply each snapshot to a dimension that starts empty; return it as stored after each run.
+
+    A snapshot runs on its own date, unless ``run_dates`` maps that to another.
+    """
+    warehouse, stage = Warehouse.temporary(source.spark), STAGE_OF[dimension]
+    offers, days = run_together(
+        source.spark,
+        lambda: materialize(offers_to(dimension, stage.extract(source))),
+        lambda: source.snapshot_dates(stage.source_table),
+    )
+    states = []
+    for day in days or [date.today()]:
+        run_date = (run_dates or {}).get(day, day)
+        refresh_dimension(warehouse, dimension, on_snapshot_date(offers, day), run_date)
+        states.append(warehouse.read(dimension.table))
+    return states

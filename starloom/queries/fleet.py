@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.constraints import checks
-from starloom.operators.constraints.records import read_feed, read_tables
+from starloom.operators.constraints.records import LINEAGE, cells_of, read_feed, read_tables
 from starloom.plans.fleet import load, reports
 from starloom.plans.fleet.schema import FLEET
 from starloom.plans.staff.schema import STAFF
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
 
 
 def fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sixteen tables, and tell for each record whether it was loaded or why not."""
-    warehouse = Warehouse.temporary(spark)
-    load.load_fleet(_feed(spark, data_dir), warehouse)
+    warehouse = load.load_fleet_at(spark, data_dir, scratch_path(spark, "fleet"))
     return load.record_statuses(warehouse)
 
 
@@ -33,17 +32,22 @@ def validated_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each field that has a default; only omitted fields take it."""
-    return checks.defaulted_fields(_records(spark, data_dir), FLEET)
+    return checks.defaulted_fields(_cells(spark, data_dir), FLEET)
+
+
+def typed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that would load, with their text turned into numbers, money and dates."""
+    return load.admit(_feed(spark, data_dir), "account").read("account").drop(*LINEAGE)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required fields that are null."""
-    return checks.missing_values(_records(spark, data_dir))
+    return checks.missing_values(_cells(spark, data_dir))
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that don't fit their type, and the records that can't be read."""
-    return checks.type_faults(_records(spark, data_dir), FLEET)
+    return checks.type_faults(_cells(spark, data_dir), FLEET)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +72,9 @@ def check_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet records and the employees that break a declared condition on a value."""
     employees = Source.from_folder(spark, data_dir).read("employees")
     suspects = employees.where(STAFF["employee"].has_low_number())
-    staff = read_tables({"employee": suspects.selectExpr("*", "employee_id AS record_id")}, STAFF)
-    records = _records(spark, data_dir).select(staff.columns).union(staff)
-    return checks.failed_conditions(records).withColumnRenamed("record_id", "source_id")
+    staff = read_tables({"employee": suspects.selectExpr("*", "employee_id AS record_id")})
+    cells = _cells(spark, data_dir).union(cells_of(staff, STAFF))
+    return checks.failed_conditions(cells).withColumnRenamed("record_id", "source_id")
 
 
 def fleet_equipment_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +106,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Source.from_folder(spark, data_dir).read("fleet_records")
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(_feed(spark, data_dir), FLEET)
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells_of(read_feed(_feed(spark, data_dir)), FLEET)
 
 
 def _key_cells(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
-    return materialize(checks.compared_cells(_records(spark, data_dir)).where(condition))
+    return checks.stored_cells(_cells(spark, data_dir).where(condition))

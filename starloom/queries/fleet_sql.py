@@ -169,6 +169,8 @@ statuses AS MATERIALIZED (
 
 RECORD_STATUSES = f"{WITH_LOADED_TABLES} FROM statuses"
 
+TYPED_ACCOUNTS = f"{WITH_LOADED_TABLES} FROM account"
+
 EQUIPMENT_REGISTER = f"""{WITH_LOADED_TABLES}
 SELECT e.id AS equipment_id, serial_number, manufactured_at, home.name AS home_station,
        here.name AS current_station, home.id <> here.id AS is_away, t.name AS type_name,

@@ -9,6 +9,7 @@ from starloom.functions.money import PAY
 from starloom.operators.joins import union_all
 from starloom.plans.staff import jobs, lookups, onboarding, pay, reporting_lines
 from starloom.plans.staff.schema import DEPARTMENTS, EMPLOYEES, REFUSED_EMPLOYEES
+from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import Source, literal_rows
 from starloom.sources.warehouse import Warehouse
 
@@ -44,8 +45,7 @@ def onboard_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department with its staff and pay after the whole staff job."""
-    warehouse = Warehouse.temporary(spark)
-    jobs.run_staff_job(Source.from_folder(spark, data_dir), warehouse)
+    warehouse = jobs.run_staff_job_at(spark, data_dir, scratch_path(spark, "staff"))
     return jobs.department_summary(warehouse)
 
 

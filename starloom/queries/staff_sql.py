@@ -30,10 +30,10 @@ FROM staff_requests WHERE request_kind = 'department' AND department_desc IS NOT
 """
 
 
-def _with_hires(departments: str) -> str:
+def with_hires(departments: str = "FROM departments", employees: str = "FROM employees") -> str:
     """Common tables for the ``new_departments`` and ``new_employees`` that the hires add."""
     return f"""
-    WITH RECURSIVE known AS ({departments}),
+    WITH RECURSIVE known AS ({departments}), present AS ({employees}),
     hires AS (
         FROM (SELECT * REPLACE (
                   if(list_contains(omitted, 'salary'), 48000, salary) AS salary,
@@ -52,17 +52,17 @@ def _with_hires(departments: str) -> str:
         SELECT request_id, 2 * request_id::HUGEINT, manager_first_name, manager_last_name, 'manager'
         FROM hires h
         WHERE manager_first_name IS NOT NULL AND manager_last_name IS NOT NULL
-          AND NOT EXISTS (FROM employees e WHERE e.first_name = h.manager_first_name
-                                             AND e.last_name = h.manager_last_name)
+          AND NOT EXISTS (FROM present e WHERE e.first_name = h.manager_first_name
+                          AND e.last_name = h.manager_last_name)
           AND NOT EXISTS (FROM hires e WHERE e.first_name = h.manager_first_name
                           AND e.last_name = h.manager_last_name AND e.request_id < h.request_id)
         QUALIFY request_id = min(request_id) OVER (
             PARTITION BY manager_first_name, manager_last_name)),
     numbered AS (
-        SELECT *, (SELECT coalesce(max(employee_id), 0) FROM employees)
+        SELECT *, (SELECT coalesce(max(employee_id), 0) FROM present)
                   + row_number() OVER (ORDER BY moment) AS employee_id
         FROM people),
-    everyone AS (FROM numbered UNION ALL BY NAME FROM employees),
+    everyone AS (FROM numbered UNION ALL BY NAME FROM present),
     new_employees AS (
         SELECT employee_id,
                (SELECT max(department_id) FROM (FROM known UNION ALL BY NAME FROM new_departments) d
@@ -76,9 +76,9 @@ def _with_hires(departments: str) -> str:
     """
 
 
-ADDED_EMPLOYEES = _with_hires("FROM departments") + "FROM new_employees"
+ADDED_EMPLOYEES = f"{with_hires()} FROM new_employees"
 
-DEPARTMENT_SUMMARY = f"""{_with_hires(GROWN_DEPARTMENTS)},
+DEPARTMENT_SUMMARY = f"""{with_hires(GROWN_DEPARTMENTS)},
 staff AS (FROM employees UNION ALL BY NAME FROM new_employees),
 reached AS (
     SELECT employee_id FROM staff WHERE manager_id IS NULL
@@ -112,7 +112,7 @@ FROM staff_requests r
 """
 
 
-def commission_report(floor: int) -> str:
+def commission_report(floor: int | str) -> str:
     """The commission report for one floor."""
     return f"""
     SELECT ({floor})::DECIMAL(19, 4) AS commission_floor, first_name, last_name, salary, commission,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.operators.joins import union_all
-from starloom.operators.pruning import within_range_of
+from starloom.operators.pruning import BatchIds
 from starloom.sources.schemas import SCHEMAS
 from starloom.sources.warehouse import Load, Warehouse
 
@@ -55,5 +55,5 @@ def not_yet_stored(rows: DataFrame, id_column: str, warehouse: Warehouse, *table
     stored = [warehouse.read(table).select(id_column) for table in tables if warehouse.has(table)]
     if not stored:
         return rows.distinct()
-    known = union_all(stored).where(within_range_of(rows, id_column))
+    known = BatchIds(rows, id_column).narrow(union_all(stored))
     return rows.distinct().join(known, id_column, "left_anti")

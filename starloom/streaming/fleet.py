@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.concurrency import run_together
-from starloom.operators.constraints.records import own_fault, read_feed
+from starloom.operators.constraints.checks import own_faults
+from starloom.operators.constraints.records import cells_of, read_feed
 from starloom.plans.fleet.schema import FLEET
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Load, Warehouse
@@ -17,8 +18,6 @@ ACCEPTED_RECORDS = "accepted_records"
 QUARANTINED_RECORDS = "quarantined_records"
 DAILY_OUTCOMES = "daily_outcomes"
 
-_ACCEPTED = "accepted"
-
 
 def validate_records(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Sort records into accepted and quarantined, and count them per day, entity and status.
@@ -28,20 +27,20 @@ def validate_records(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     group = ["entry_date", "entity", "status"]
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        judged = materialize(batch)
-        accepted = F.col("status") == _ACCEPTED
-        ones = judged.selectExpr(
-            "date(entered_at) AS entry_date", "entity", "status", "1L AS record_count"
+        faults = materialize(own_faults(cells_of(read_feed(batch), FLEET)).drop("entity"))
+        ones = batch.join(faults, "record_id", "left").selectExpr(
+            "date(entered_at) AS entry_date",
+            "entity",
+            "coalesce(status, 'accepted') AS status",
+            "1L AS record_count",
         )
         stored = warehouse.read(DAILY_OUTCOMES, if_absent=ones.schema)
         total = F.sum("record_count").alias("record_count")
         run_together(
             warehouse.spark,
-            lambda: load.append(ACCEPTED_RECORDS, judged.where(accepted).drop("status")),
-            lambda: load.append(QUARANTINED_RECORDS, judged.where(~accepted)),
+            lambda: load.append(ACCEPTED_RECORDS, batch.join(faults, "record_id", "left_anti")),
+            lambda: load.append(QUARANTINED_RECORDS, batch.join(faults, "record_id")),
             lambda: load.replace(DAILY_OUTCOMES, stored.union(ones).groupBy(group).agg(total)),
         )
 
-    status = F.coalesce(own_fault(), F.lit(_ACCEPTED))
-    judged_feed = read_feed(feed, FLEET).withColumn("status", status).drop("cells")
-    return into_warehouse(judged_feed, warehouse, DAILY_OUTCOMES, apply_batch)
+    return into_warehouse(feed, warehouse, DAILY_OUTCOMES, apply_batch)

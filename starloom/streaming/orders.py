@@ -10,7 +10,7 @@ from starloom.concurrency import run_together
 from starloom.functions.dates import date_literal
 from starloom.operators.calendar import date_span, extend_calendar
 from starloom.operators.joins import union_all
-from starloom.operators.pruning import within_range_of
+from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import facts
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.orders import OrderFeed, extract_lines
@@ -36,7 +36,7 @@ def load_facts(lines: DataFrame, mart: Mart) -> DataStreamWriter:
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         new_lines = not_yet_stored(batch, "order_line_id", warehouse, FACTS, REFUSED_LINES)
-        headers = mart.source.read("order_headers").where(within_range_of(batch, "order_id"))
+        headers = BatchIds(batch, "order_id").narrow(mart.source.read("order_headers"))
         staged = extract_lines(OrderFeed(headers, new_lines), mart.key_maps(), how="left")
         assessed = facts.assess(materialize(staged))
         run_together(
@@ -101,15 +101,15 @@ def match_lines_to_orders(
 
         is_line = F.isnotnull("order_line_id")
         of_order = ("order_date", "customer_id", "ordered_at")
-        new_lines, new_orders, of_batch = run_together(
+        new_lines, new_orders, order_ids = run_together(
             warehouse.spark,
             lambda: store_new(ARRIVED_LINES, batch.where(is_line).drop(*of_order)),
             lambda: store_new(ARRIVED_ORDERS, batch.where(~is_line).select("order_id", *of_order)),
-            lambda: within_range_of(batch, "order_id"),
+            lambda: BatchIds(batch, "order_id"),
         )
 
         def old_and_new(table: str, new: DataFrame, flag: str) -> DataFrame:
-            old = warehouse.read(table, if_absent=new.schema).where(of_batch)
+            old = order_ids.narrow(warehouse.read(table, if_absent=new.schema))
             return union_all([old, new.withColumn(flag, F.lit(True))])
 
         pairs = old_and_new(ARRIVED_LINES, new_lines, "new_line").join(
