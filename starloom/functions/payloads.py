@@ -17,12 +17,16 @@ def json_members(payload: Column) -> Column:
     """A flat JSON object as a map of texts; null unless the payload is exactly one object.
 
     ``from_json`` alone falls short twice. It ignores whatever follows the first value, so the
-    payload is parsed inside an envelope whose seal is reached only if nothing does. And it passes
-    a bare fraction through a double, so fractions are quoted first.
+    payload is parsed in a list whose second element must be its own checksum. And it passes a bare
+    fraction through a double, so fractions are quoted first.
     """
     exact = F.regexp_replace(payload, _UP_TO_FRACTION, '$1"$2"')
-    seal = F.crc32(payload.cast("binary"))
-    envelope = F.concat(F.lit('{"body":'), exact, F.lit(',"seal":'), seal, F.lit("}"))
-    parsed = F.from_json(envelope, "body map<string,string>, seal bigint", _STRICT)
-    # The one-element array gives the parsed value a name, so that it is parsed once.
-    return F.transform(F.array(parsed), lambda it: F.when(it["seal"] == seal, it["body"]))[0]
+    seal = F.crc32(payload.cast("binary")).cast("string")
+    sealed = F.concat(F.lit("["), exact, F.lit(',{"seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT)
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)["seal"] == seal, F.get(pair, 0))
+
+    # Going through a one-element array names the parsed value, so that it is parsed only once.
+    return F.transform(F.array(parsed), unsealed)[0]

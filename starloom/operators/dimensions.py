@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from starloom.errors import StaleRunDate
 from starloom.functions.conditions import differs
 from starloom.functions.dates import date_literal
+from starloom.functions.text import fold_name
 from starloom.operators.joins import one_per_key, upsert
 from starloom.operators.keys import fill_keys, highest_key
 from starloom.sources.tables import literal_rows
 from starloom.sources.warehouse import Warehouse
 
+_MEMBER = "_member"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -35,6 +38,8 @@ class Dimension:
         precedence: Of the staged rows for one member, that with the highest value here counts.
         keeps_history: Type 2 if true, else type 1.
         allows_null_names: Whether null may be part of a business key; else such rows are skipped.
+        folds_names: Whether names match regardless of case and trailing spaces, as they do in
+            many databases. A new spelling alone is then no change.
     """
 
     table: str
@@ -44,20 +49,27 @@ class Dimension:
     precedence: str
     keeps_history: bool = False
     allows_null_names: bool = False
+    folds_names: bool = False
 
     @property
     def attributes(self) -> list[str]:
         """The columns whose changes are tracked."""
         return [name for name in self.columns if name not in self.business_key]
 
+    def identity(self) -> Column:
+        """The business key as the one value, named ``_member``, by which members are matched."""
+        form = fold_name if self.folds_names else F.col
+        return F.struct([form(name).alias(name) for name in self.business_key]).alias(_MEMBER)
+
 
 def members_of(stage: DataFrame, dimension: Dimension, per: Sequence[str] = ()) -> DataFrame:
     """One row per member that the stage offers, or per member and value of ``per``."""
     offers = stage.select(*per, dimension.precedence, *dimension.columns)
     if not dimension.allows_null_names:
         offers = offers.dropna(subset=list(dimension.business_key))
-    members = one_per_key(offers, [*per, *dimension.business_key], dimension.precedence)
-    return members.drop(dimension.precedence)
+    identified = offers.select("*", dimension.identity())
+    members = one_per_key(identified, [*per, _MEMBER], dimension.precedence)
+    return members.select(*per, *dimension.columns)
 
 
 def refresh_dimension(
@@ -105,12 +117,12 @@ def prepare_changes(
     stored: DataFrame, members: DataFrame, dimension: Dimension, run_date: date
 ) -> DataFrame:
     """The rows to upsert: changed ones under their stored key and new ones under a null key."""
-    name = F.struct(*dimension.business_key).alias("name")
+    name = dimension.identity()
     before = current_rows(stored, dimension).select(name, F.struct("*").alias("old"))
     after = members.select(name, F.struct("*").alias("new"))
     old, new = F.col("old"), F.col("new")
     changed = differs((old[column], new[column]) for column in dimension.attributes)
-    pairs = after.join(before, "name", "full" if dimension.keeps_history else "left")
+    pairs = after.join(before, _MEMBER, "full" if dimension.keeps_history else "left")
     pairs = pairs.where(old.isNull() | new.isNull() | changed)
 
     if not dimension.keeps_history:
@@ -142,7 +154,7 @@ def history_from_snapshots(
     )
     seen = members_of(stages, dimension, per=["snapshot_date"]).join(following, "snapshot_date")
 
-    in_order = Window.partitionBy(*dimension.business_key).orderBy("snapshot_date")
+    in_order = Window.partitionBy(dimension.identity()).orderBy("snapshot_date")
     compared = [("next_date", "snapshot_date"), *((name, name) for name in dimension.attributes)]
     starts = differs((F.lag(old).over(in_order), F.col(new)) for old, new in compared)
     dated = seen.withColumn("start_date", F.when(starts, F.col("snapshot_date")))

@@ -33,10 +33,13 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """The rows in no order, with doubles cut to ten significant digits."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(
-        tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row)
-        for row in listed
-    )
+    return Counter(map(_comparable, listed))
+
+
+def _comparable(value: object) -> object:
+    if isinstance(value, list | tuple):
+        return tuple(map(_comparable, value))
+    return float(f"{value:.10g}") if isinstance(value, float) else value
 
 
 def assert_same_rows(
