@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ def moment_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Whether a date is among the given ones, as a filter that can prune partitions."""
+    return F.col(column).isin([date_literal(day) for day in days])
+
+
 def date_key(day: Column | str) -> Column:
     """The day as the integer ``yyyymmdd``."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

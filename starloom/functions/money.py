@@ -35,7 +35,7 @@ def sum_or_zero(value: Column | str, data_type: str) -> Column:
 def mean_pay(pay: Column | str) -> Column:
     """The mean of :data:`PAY` values, rounded once, half away from zero.
 
-    ``avg`` rounds to eight places first, which can tip the fourth place in a large group.
+    ``avg`` is first rounded to eight places, which can tip the fourth place in a large group.
     """
     count = F.nullif(F.count(pay), F.lit(0))
     units = (F.sum(pay) * 10000).cast("decimal(38,0)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, date_literal, date_names, date_parts, month_bounds
@@ -21,6 +21,11 @@ def date_span(rows: DataFrame, column: str) -> tuple[date | None, date | None]:
     return tuple(rows.agg(F.min(column), F.max(column)).first())
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
+    """The dates that occur, in order. The calendar bounds their number for any table."""
+    return sorted(found for (found,) in rows.select(day).distinct().collect() if found)
+
+
 def each_day(spark: SparkSession, first: date | None, last: date | None, name: str) -> DataFrame:
     """One row per day from ``first`` to ``last``, both included; no rows without a span."""
     length = (last - first).days + 1 if first and last else 0

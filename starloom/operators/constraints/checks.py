@@ -121,7 +121,7 @@ def orphans(cells: DataFrame) -> DataFrame:
 
 
 def violations(cells: DataFrame) -> DataFrame:
-    """Each cell once per ``rule`` that it breaks. Unreadable records are listed as entity ``all``."""
+    """Each cell once per ``rule`` that it breaks. Unreadable records get the entity ``all``."""
     null_key = "fault = 'not_null' AND role = 'primary_key'"
     faulty = cells.where("fault != 'unreadable'")
     unreadable = cells.where("fault = 'unreadable'")

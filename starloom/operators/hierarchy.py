@@ -73,7 +73,8 @@ class Hierarchy:
                 F.col("next").alias("node"), *summed, (F.col("height") + 2**power).alias("height")
             )
             totals = materialize(totals.unionByName(handed_up).groupBy("node").agg(*merged))
-        return totals
+        # Unknown parents have been handed totals too.
+        return totals.join(values, "node", "left_semi")
 
 
 def trace(nodes: DataFrame, key: str, parent: str, trail: Column | None = None) -> Hierarchy:

@@ -28,4 +28,5 @@ class BatchIds:
         in_range = table.where(F.col(self._column).between(self._lowest, self._highest))
         if self._count > _MAX_BROADCAST_IDS:
             return in_range
-        return in_range.join(F.broadcast(self._ids), self._column, "left_semi").select(table.columns)
+        matching = in_range.join(F.broadcast(self._ids), self._column, "left_semi")
+        return matching.select(table.columns)

@@ -20,18 +20,18 @@ def equipment_register(fleet: Tables) -> DataFrame:
     makers, organisations = fleet.read("manufacturer"), fleet.read("organisation")
     models = attach(fleet.read("model"), "manufacturer_id", makers, "id", maker="name")
     pilots = attach(fleet.read("pilot"), "organisation_id", organisations, "id", employer="name")
-    pilot_name = display_name("first_name", "last_name")
+    pilots = pilots.withColumn("name", display_name("first_name", "last_name"))
 
     rows = fleet.read("equipment").withColumnRenamed("id", "equipment_id")
     rows = attach(rows, "home_station_id", stations, "id", home_station="name")
     rows = attach(rows, "current_station_id", stations, "id", current_station="name")
     rows = attach(rows, "equipment_type_id", types, "id", type_name="name")
     rows = attach(rows, "model_id", models, "id", model_name="name", manufacturer_name="maker")
-    rows = attach(rows, "pilot_id", pilots, "id", pilot_name=pilot_name, organisation_name="employer")
+    rows = attach(rows, "pilot_id", pilots, "id", pilot_name="name", organisation_name="employer")
     return rows.selectExpr(
-        *("equipment_id", "serial_number", "manufactured_at"),
-        *("home_station", "current_station", "home_station_id != current_station_id AS is_away"),
-        *("type_name", "model_name", "manufacturer_name", "pilot_name", "organisation_name"),
+        "equipment_id", "serial_number", "manufactured_at",
+        "home_station", "current_station", "home_station_id != current_station_id AS is_away",
+        "type_name", "model_name", "manufacturer_name", "pilot_name", "organisation_name",
     )
 
 
@@ -76,8 +76,9 @@ def repair_summary(fleet: Tables) -> DataFrame:
         F.count_distinct("station_id").alias("station_count"),
     )
     commonest = F.min(F.struct(-F.col("count"), "description"))["description"]
-    described = repairs.groupBy(*group, "description").count().groupBy(group)
-    return lookup(totals, described.agg(commonest.alias("top_description")), group, nulls_match=True)
+    per_description = repairs.groupBy(*group, "description").count()
+    top = per_description.groupBy(group).agg(commonest.alias("top_description"))
+    return lookup(totals, top, group, nulls_match=True)
 
 
 def pilot_address_history(fleet: Tables) -> DataFrame:
@@ -109,7 +110,8 @@ def account_groups(fleet: Tables) -> DataFrame:
     accounts = fleet.read("account").selectExpr("id AS account_id", "balance")
     accounts = attach(accounts, "account_id", components, "node", component="component")
     accounts = attach(accounts, "account_id", pilots_at, "lowest", pilots="pilots")
-    grouped = accounts.fillna(0, "pilots").withColumn("group_id", F.coalesce("component", "account_id"))
+    accounts = accounts.fillna(0, "pilots")
+    grouped = accounts.withColumn("group_id", F.coalesce("component", "account_id"))
     totals = {
         "account_count": F.count("*"),
         "pilot_count": F.sum("pilots"),

@@ -68,6 +68,13 @@ def extract_customers(source: Source) -> DataFrame:
     return rows.select("snapshot_date", "customer_id", "customer_name", "category_name", *addresses)
 
 
+def extract_deliveries(source: Source) -> DataFrame:
+    """Customers with their delivery city alone, which is all that the city dimension needs."""
+    geography = flatten_geography(source.read("place_snapshots"))
+    rows = with_address(source.read("customer_snapshots"), geography, "delivery")
+    return rows.select("snapshot_date", "customer_id", *(f"delivery_{name}" for name in GEOGRAPHY))
+
+
 def extract_products(source: Source) -> DataFrame:
     """Stock items with their brand, size and optional colour."""
     rows = with_code_name(source, source.read("stock_item_snapshots"), "color_id", "color_name")

@@ -155,8 +155,8 @@ def orders_point_in_time(source: Source) -> DataFrame:
     now = current_rows(versions, CUSTOMER).selectExpr(
         "customer_name", "category_name AS category_now"
     )
-    named = source.read("customer_snapshots").select("customer_id", "snapshot_date", "customer_name")
-    customers = lookup(named.join(then, valid, "left"), now, ["customer_name"])
+    customers = source.read("customer_snapshots").join(then, valid, "left")
+    customers = lookup(customers, now, ["customer_name"])
 
     headers = source.read("order_headers").where(F.isnotnull("order_date"))
     orders = headers.select("order_id", "order_date", "customer_id").distinct()

@@ -25,7 +25,7 @@ from starloom.plans.sales.star import (
     REJECTS,
     SALESPERSON,
     STAGE_OF,
-    offers_to,
+    extract_offers,
 )
 from starloom.sources.tables import Source, on_snapshot_date
 
@@ -54,11 +54,11 @@ class LiveStar:
         return self._members(_DIMENSION_OF_TABLE[table])
 
     def _members(self, dimension: Dimension) -> DataFrame:
-        stage = STAGE_OF[dimension]
-        staged = on_snapshot_date(stage.extract(self._source), self._dates[stage])
+        latest = self._dates[STAGE_OF[dimension]]
+        offers = on_snapshot_date(extract_offers(self._source, dimension), latest)
         if dimension is SALESPERSON:
-            staged = one_per_key(staged, ORDER_NAMES[dimension], dimension.precedence)
-        members = members_of(offers_to(dimension, staged), dimension)
+            offers = one_per_key(offers, ORDER_NAMES[dimension], dimension.precedence)
+        members = members_of(offers, dimension)
         return members.select(_name_as_key(dimension).alias(dimension.key), *dimension.columns)
 
     def _lookups(self) -> OrderLookups:

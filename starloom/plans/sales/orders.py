@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_for_each
-from starloom.functions.dates import date_literal, moment_literal
+from starloom.functions.dates import date_literal, is_one_of, moment_literal
+from starloom.operators.calendar import distinct_days
 from starloom.operators.joins import attach
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import extracts
@@ -58,7 +59,7 @@ class OrderFeed:
 
     def on_days(self, days: Collection[date]) -> OrderFeed:
         """The part ordered on the given days."""
-        return self._of_orders(F.col("order_date").isin([date_literal(day) for day in days]))
+        return self._of_orders(is_one_of("order_date", days))
 
     def entered_before(self, cutoff: datetime) -> OrderFeed:
         """The feed as the source held it just before a moment."""
@@ -71,15 +72,14 @@ class OrderFeed:
         return entries.agg(F.max("entered_at")).first()[0]
 
     def days_touched_since(self, cutoff: datetime | None) -> list[date]:
-        """The order dates of everything entered from a moment on: at most one per calendar day."""
+        """The order dates of the orders and lines entered from a moment on, or ever."""
         touched = self.headers
         if cutoff:
             recent = F.col("entered_at") >= moment_literal(cutoff)
             extended = self.lines.where(recent).select("order_id").distinct()
             of_lines = self.distinct_orders("order_date").join(extended, "order_id", "left_semi")
             touched = touched.where(recent).select(of_lines.columns).union(of_lines)
-        days = touched.select("order_date").dropna().distinct().collect()
-        return sorted(row.order_date for row in days)
+        return distinct_days(touched, "order_date")
 
     def _of_orders(self, condition: Column) -> OrderFeed:
         """Lines carry no date, so they are narrowed by the ids of the chosen orders."""

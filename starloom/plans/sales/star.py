@@ -11,6 +11,7 @@ from starloom.operators.dimensions import Dimension
 from starloom.operators.joins import lookup
 from starloom.plans.sales import extracts
 from starloom.plans.sales.orders import CITY_NAMES
+from starloom.sources.tables import Source
 from starloom.sources.warehouse import Tables
 
 CUSTOMER = Dimension(
@@ -97,6 +98,12 @@ def offers_to(dimension: Dimension, stage: DataFrame) -> DataFrame:
     return stage
 
 
+def extract_offers(source: Source, dimension: Dimension) -> DataFrame:
+    """What every snapshot of the source offers to one dimension, without a stored stage."""
+    extract = extracts.extract_deliveries if dimension is CITY else STAGE_OF[dimension].extract
+    return offers_to(dimension, extract(source))
+
+
 def describe(rows: DataFrame, star: Tables, wanted: Mapping[Dimension, Sequence[str]]) -> DataFrame:
     """Join dimensions to rows that hold their keys, adding the listed columns of each.
 

@@ -40,15 +40,16 @@ def load_checked(source: Source, warehouse: Warehouse) -> None:
     departments, employees = source.read_all("departments", "employees")
     overlong = STAFF["department"].has_overlong_text()
     sound_departments = departments.where(~overlong)
-    judged = materialize(with_load_status(employees, sound_departments))
-    sound_employees = judged.where("status IS NULL").drop("status")
+    refused_departments = departments.where(overlong).withColumn("status", F.lit("too_long"))
+    assessed = materialize(with_load_status(employees, sound_departments))
+    sound_employees = assessed.where("status IS NULL").drop("status")
     with warehouse.load() as load:
         load.replace_all(
             {
                 DEPARTMENTS: onboarding.as_stored_departments(sound_departments),
                 EMPLOYEES: onboarding.as_stored_employees(sound_employees),
-                REFUSED_DEPARTMENTS: departments.where(overlong).selectExpr("*", "'too_long' status"),
-                REFUSED_EMPLOYEES: judged.where("status IS NOT NULL"),
+                REFUSED_DEPARTMENTS: refused_departments,
+                REFUSED_EMPLOYEES: assessed.where("status IS NOT NULL"),
             }
         )
 
@@ -122,7 +123,7 @@ def write_reports(warehouse: Warehouse) -> None:
 
 
 def department_summary(warehouse: Warehouse) -> DataFrame:
-    """Each stored department with its origin, its staff, their pay and their part in the reports."""
+    """Each stored department with its origin, its staff, their pay and their report counts."""
     paths = warehouse.read(PATHS_REPORT)
     staff = attach(warehouse.read(EMPLOYEES), "employee_id", paths, "employee_id", path=F.lit(True))
     totals = {

@@ -21,8 +21,8 @@ from starloom.operators.windows import (
 )
 
 _COMMISSION_COLUMNS = (
-    *("first_name", "last_name", "salary", "commission", "file_folder"),
-    *("department_name", "department_desc"),
+    "first_name", "last_name", "salary", "commission", "file_folder",
+    "department_name", "department_desc",
 )
 
 _TABLE_FUNCTION = f"""
@@ -81,9 +81,9 @@ def salary_ranking(employees: DataFrame, departments: DataFrame) -> DataFrame:
         "next_highest_employee": "higher.employee_name",
     }
     report = lookup(rows, levels, [*group, *by], nulls_match=True).select(
-        *("employee_id", "department_rank", "employee_name", "department_name", "salary"),
+        "employee_id", "department_rank", "employee_name", "department_name", "salary",
         *aliased(beside),
-        *("avg_salary", "commission", F.col("total").cast(PAY_SUM).alias("total_compensation")),
+        "avg_salary", "commission", F.col("total").cast(PAY_SUM).alias("total_compensation"),
     )
     return report.orderBy(F.desc("department_name"), "department_rank", "employee_id")
 

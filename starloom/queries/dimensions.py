@@ -19,7 +19,7 @@ from starloom.plans.sales.star import (
     SALESPERSON,
     STAGE_OF,
     SUPPLIER,
-    offers_to,
+    extract_offers,
 )
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source, on_snapshot_date
@@ -109,11 +109,11 @@ def states_of(
 
     A snapshot runs on its own date, unless ``run_dates`` maps that to another.
     """
-    warehouse, stage = Warehouse.temporary(source.spark), STAGE_OF[dimension]
+    warehouse = Warehouse.temporary(source.spark)
     offers, days = run_together(
         source.spark,
-        lambda: materialize(offers_to(dimension, stage.extract(source))),
-        lambda: source.snapshot_dates(stage.source_table),
+        lambda: materialize(extract_offers(source, dimension)),
+        lambda: source.snapshot_dates(STAGE_OF[dimension].source_table),
     )
     states = []
     for day in days or [date.today()]:

@@ -37,7 +37,8 @@ WHERE quantity > 0 AND sc.code_name IS NOT NULL AND cc.code_name IS NOT NULL
 """
 
 HELD_OUT_DEMAND = f"""
-WITH days AS (SELECT date_value, date_value > max(date_value) OVER () - 14 AS held_out FROM {ORDER_DAYS}),
+WITH days AS (
+    SELECT date_value, date_value > max(date_value) OVER () - 14 AS held_out FROM {ORDER_DAYS}),
 sold AS (
     SELECT item_id, order_date AS date_value, sum(quantity) AS units
     FROM {LINES} JOIN {ORDERS} USING (order_id)

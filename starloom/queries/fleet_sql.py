@@ -6,8 +6,8 @@ from starloom.plans.fleet.schema import FLEET
 
 def _declaration(table: Table, field: Field) -> str:
     values = (
-        *(table.name, field.name, field.kind.name, field.max_length, field.required, field.unique),
-        *(field.default, field.defaults_to_today, field.at_least, field.at_most_today, field.parent),
+        table.name, field.name, field.kind.name, field.max_length, field.required, field.unique,
+        field.default, field.defaults_to_today, field.at_least, field.at_most_today, field.parent,
     )
     return f"({', '.join('NULL' if value is None else repr(value) for value in values)})"
 
@@ -89,7 +89,8 @@ WHERE fault = 'unreadable'
 PRIMARY_KEY_FAULTS = f"""{WITH_CELLS}
 SELECT record_id, entity, try_cast(compared AS BIGINT) AS row_id, 'repeated' AS problem, sharers
 FROM shared WHERE field = 'id'
-UNION ALL SELECT record_id, entity, NULL, 'null', NULL FROM cells WHERE field = 'id' AND value IS NULL
+UNION ALL
+SELECT record_id, entity, NULL, 'null', NULL FROM cells WHERE field = 'id' AND value IS NULL
 """
 
 UNIQUE_FAULTS = f"""{WITH_CELLS}
@@ -112,10 +113,10 @@ UNION ALL SELECT 'employee', employee_id, 'commission', commission, NULL
 
 RULE_AUDIT = f"""{WITH_CELLS},
 rules AS (
-    SELECT entity, field, unnest(['type', if(field = 'id', 'primary_key', NULL),
-                                  if(required, 'not_null', NULL), if(is_unique, 'unique', NULL),
-                                  if(parent IS NOT NULL, 'foreign_key', NULL),
-                                  if(at_least IS NOT NULL OR not_future, 'condition', NULL)]) AS rule,
+    SELECT entity, field,
+           unnest(['type', if(field = 'id', 'primary_key', NULL), if(required, 'not_null', NULL),
+                   if(is_unique, 'unique', NULL), if(parent IS NOT NULL, 'foreign_key', NULL),
+                   if(at_least IS NOT NULL OR not_future, 'condition', NULL)]) AS rule,
            (SELECT count(*) FROM readable r WHERE r.entity = declared.entity) AS checked
     FROM declared
     UNION ALL SELECT 'all', 'payload', 'readable', count(*) FROM fleet_records)
@@ -224,7 +225,8 @@ labels(account_id, group_id) USING KEY (account_id) AS (
     SELECT id, id FROM account
     UNION ALL
     SELECT held.account_id, min(offer)
-    FROM (SELECT pilot_id, min(group_id) AS offer FROM labels JOIN held USING (account_id) GROUP BY ALL)
+    FROM (SELECT pilot_id, min(group_id) AS offer
+          FROM labels JOIN held USING (account_id) GROUP BY ALL)
     JOIN held USING (pilot_id)
     JOIN recurring.labels known ON known.account_id = held.account_id AND offer < known.group_id
     GROUP BY held.account_id),

@@ -20,7 +20,8 @@ LATEST_SUPPLIERS = f"SELECT * FROM {extracts_sql.latest('supplier_snapshots')}"
 def _changes(dimension: str, key: str, table: str) -> str:
     """The dimension's rows that differ from what they would be without the latest snapshot."""
     return f"""
-    WITH earlier_rows AS (FROM {table} WHERE snapshot_date < (SELECT max(snapshot_date) FROM {table})),
+    WITH earlier_rows AS (
+        FROM {table} WHERE snapshot_date < (SELECT max(snapshot_date) FROM {table})),
     earlier AS (WITH {table} AS (FROM earlier_rows) FROM ({dimension}))
     SELECT *, if({key} IN (SELECT {key} FROM earlier), 'updated', 'inserted') AS action
     FROM (FROM ({dimension}) EXCEPT FROM earlier)"""

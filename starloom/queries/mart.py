@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import EmptyExtract, LoadStopped
 from starloom.functions import money
-from starloom.functions.dates import date_key, date_literal
+from starloom.functions.dates import date_key, is_one_of
 from starloom.operators.joins import aliased
 from starloom.plans.sales import audits, reports
 from starloom.plans.sales.live import LiveStar
@@ -80,7 +80,7 @@ def mart_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact after one run per snapshot, with the versions that were open in its run."""
     mart = empty_mart(spark, data_dir)
-    run_dates = mart.source.snapshot_dates("customer_snapshots")
+    run_dates = mart.source.snapshot_dates("customer_snapshots") or [date.today()]
     firsts = [None, *run_dates[1:]]
     lasts = [*(day - timedelta(1) for day in run_dates[1:]), None]
     for run_date, first, last in zip(run_dates, firsts, lasts):
@@ -110,8 +110,8 @@ def mart_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     published. Each attempt starts afresh and knows only what the mart's folder holds.
     """
     folder = scratch_path(spark, "mart")
-    for last_straw in (PRODUCT.table, FACTS):
-        stopping = Warehouse(spark, folder, lambda tables, at=last_straw: at in tables)
+    for stop_at in (PRODUCT.table, FACTS):
+        stopping = Warehouse(spark, folder, lambda tables, at=stop_at: at in tables)
         with suppress(LoadStopped):
             Mart(Source.from_folder(spark, data_dir), stopping).first_load()
     mart = Mart.at(spark, data_dir, folder)
@@ -127,7 +127,7 @@ def mart_reload_late_days(
     mart.refresh_dimensions()
     mart.catch_up(until=cutoff)
     stored = {"before": mart.read(FACTS)}
-    reloaded = [date_literal(day) for day in mart.catch_up()]
+    reloaded = mart.catch_up()
     stored["after"] = mart.read(FACTS)
 
     days = mart.source.read("order_headers").select("order_date").dropna().distinct()
@@ -139,7 +139,7 @@ def mart_reload_late_days(
         )
         days = days.join(totals, "date_key", "left")
     figures = ("facts_before", "facts_after", "total_before", "total_after")
-    was_reloaded = F.col("order_date").isin(reloaded).alias("reloaded")
+    was_reloaded = is_one_of("order_date", reloaded).alias("reloaded")
     return days.select("order_date", was_reloaded, *figures).fillna(0)
 
 

@@ -15,7 +15,7 @@ from starloom.operators.windows import with_group_totals
 from starloom.plans.sales import extracts, history, order_report
 from starloom.plans.sales.live import LiveStar
 from starloom.plans.sales.orders import BUSINESS_NAMES, CITY_NAMES
-from starloom.plans.sales.star import CITY, CUSTOMER, FACTS, ORDER_NAMES, describe, offers_to
+from starloom.plans.sales.star import CITY, CUSTOMER, FACTS, ORDER_NAMES, describe, extract_offers
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source
 
@@ -86,7 +86,7 @@ def ordered_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_sourcing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each present stock item with its supplier and that supplier's category, where known."""
     source = Source.from_folder(spark, data_dir)
-    items, suppliers = source.snapshot("stock_item_snapshots"), source.snapshot("supplier_snapshots")
+    items, suppliers = map(source.snapshot, ("stock_item_snapshots", "supplier_snapshots"))
     details = {"supplier_name": "supplier_name", "category_id": "category_id"}
     rows = attach(items, "supplier_id", suppliers, "supplier_id", **details)
     rows = extracts.with_code_name(source, rows, "category_id", "supplier_category")
@@ -111,7 +111,7 @@ def namesake_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source city and whether, by its three names, some customer takes deliveries there."""
     source = Source.from_folder(spark, data_dir)
-    served = members_of(offers_to(CITY, extracts.extract_customers(source)), CITY, ["snapshot_date"])
+    served = members_of(extract_offers(source, CITY), CITY, ["snapshot_date"])
     on = ["snapshot_date", *CITY_NAMES]
     cities = extracts.flatten_geography(source.read("place_snapshots"))
     return lookup(cities, served.select(*on, F.lit(True).alias("served")), on).fillna(False)
@@ -123,12 +123,12 @@ def member_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer ever known, since when, and the start of their open version if they have one."""
+    """Each customer ever known, since when, and the start of their open version, if any."""
     versions = materialize(history.customer_versions(Source.from_folder(spark, data_dir)))
     known = versions.groupBy("customer_name").agg(F.min("start_date").alias("known_since"))
-    periods = versions.selectExpr("customer_name AS name", "start_date AS current_since", "end_date")
+    periods = versions.selectExpr("customer_name AS name", "start_date", "end_date")
     standing = known.join(periods, F.expr("customer_name = name AND end_date IS NULL"), "left")
-    return standing.select("customer_name", "known_since", "current_since")
+    return standing.selectExpr("customer_name", "known_since", "start_date AS current_since")
 
 
 def described_sales(spark: SparkSession, data_dir: str) -> DataFrame:

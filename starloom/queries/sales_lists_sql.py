@@ -24,7 +24,9 @@ ORDER_DATE_KEYS = _dated("date_key")
 ORDER_DATE_PARTS = _dated("year, month, day, quarter")
 ORDER_MONTHS = _dated("start_of_month, end_of_month")
 ORDER_DAY_NAMES = _dated("month_name, day_name")
-ORDER_WEEKS = _dated("date_trunc('week', order_date)::DATE AS week_start, week_start + 6 AS week_end")
+ORDER_WEEKS = _dated(
+    "date_trunc('week', order_date)::DATE AS week_start, week_start + 6 AS week_end"
+)
 ORDER_AGES = _dated("(current_date - order_date)::INT AS age_days")
 
 CUSTOMERS_WITHOUT_ORDERS = f"""

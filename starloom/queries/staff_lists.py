@@ -44,7 +44,8 @@ def high_commissions(spark: SparkSession, data_dir: str, floor: int = 4500) -> D
 
 def earners_per_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the commission report per floor; a negative or null floor gives none."""
-    employees, departments = Source.from_folder(spark, data_dir).read_all("employees", "departments")
+    source = Source.from_folder(spark, data_dir)
+    employees, departments = source.read_all("employees", "departments")
     return union_all(
         [
             employees_by_commission(employees, departments, floor).agg(
@@ -56,7 +57,7 @@ def earners_per_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salary plus commission. A missing commission is 0; a missing salary leaves the sum unknown."""
+    """Salary plus commission. A missing commission is 0; a missing salary makes the sum null."""
     commission = F.coalesce("commission", F.lit(0)).cast(PAY)
     return all_employees(spark, data_dir).select(
         "employee_id",
@@ -97,7 +98,8 @@ def reporting_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee of a known department, with its name and their salary."""
-    employees, departments = Source.from_folder(spark, data_dir).read_all("employees", "departments")
+    source = Source.from_folder(spark, data_dir)
+    employees, departments = source.read_all("employees", "departments")
     name = display_name("first_name", "last_name").alias("employee_name")
     staff = employees.join(departments, "department_id")
     return staff.select("employee_id", name, "department_name", "salary")

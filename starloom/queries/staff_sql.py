@@ -86,7 +86,8 @@ reached AS (
 final AS (
     SELECT department_id, department_name, department_desc,
            if(request_id IS NULL, 'existing', 'requested') AS origin FROM known
-    UNION ALL SELECT department_id, department_name, department_name, 'onboarding' FROM new_departments)
+    UNION ALL
+    SELECT department_id, department_name, department_name, 'onboarding' FROM new_departments)
 SELECT final.*, count(s.employee_id) AS headcount, count(request_id) AS added_count,
        coalesce(sum(salary), 0) AS salary_total,
        count(*) FILTER (commission >= 4500) AS commission_count,
@@ -125,14 +126,15 @@ COMMISSION_REPORTS = " UNION ALL ".join(map(commission_report, (4500, 0, -1)))
 
 SALARY_RANKING = """
 WITH staff AS (
-    SELECT employee_id, concat(first_name, ' ', last_name) AS employee_name, department_name, salary,
-           coalesce(commission, 0) AS commission,
+    SELECT employee_id, concat(first_name, ' ', last_name) AS employee_name, department_name,
+           salary, coalesce(commission, 0) AS commission,
            (sum(salary) OVER department * 10000)::HUGEINT AS units,
            count(salary) OVER department AS earners
     FROM employees JOIN departments USING (department_id)
     WINDOW department AS (PARTITION BY department_name))
 SELECT employee_id,
-       rank() OVER (PARTITION BY department_name ORDER BY salary DESC NULLS LAST) AS department_rank,
+       rank() OVER (PARTITION BY department_name ORDER BY salary DESC NULLS LAST)
+           AS department_rank,
        employee_name, department_name, salary,
        lead(salary) OVER ladder AS next_lowest,
        lead(employee_name) OVER ladder AS next_lowest_employee,
@@ -200,7 +202,8 @@ UNREACHABLE_EMPLOYEES = """
 WITH RECURSIVE above AS (
     SELECT employee_id, manager_id AS ancestor_id FROM employees
     UNION
-    SELECT a.employee_id, e.manager_id FROM above a JOIN employees e ON e.employee_id = ancestor_id),
+    SELECT a.employee_id, e.manager_id
+    FROM above a JOIN employees e ON e.employee_id = ancestor_id),
 on_cycle AS (SELECT employee_id FROM above WHERE employee_id = ancestor_id),
 adrift AS (
     SELECT employee_id FROM employees WHERE manager_id NOT IN (SELECT employee_id FROM employees))

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_literal, month_start
 from starloom.functions.money import sum_or_zero
 from starloom.operators import layout
+from starloom.operators.calendar import distinct_days
 from starloom.sources.tables import Source, literal_rows
 from starloom.sources.warehouse import Warehouse
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the order lines month by month of entry, reporting each append and the table after."""
-    lines, warehouse = Source.from_folder(spark, data_dir).read("order_lines"), Warehouse.temporary(spark)
-    months = sorted(month for (month,) in lines.select(month_start("entered_at")).distinct().collect())
-    report = []
-    for month in months:
+    lines = Source.from_folder(spark, data_dir).read("order_lines")
+    warehouse, report = Warehouse.temporary(spark), []
+    for month in distinct_days(lines, month_start("entered_at")):
         start, end = (F.add_months(date_literal(month), n).cast("timestamp_ntz") for n in (0, 1))
         batch = lines.where((F.col("entered_at") >= start) & (F.col("entered_at") < end))
         with warehouse.load() as load:
@@ -55,4 +55,5 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = Source.from_folder(spark, data_dir).read("order_headers")
     orders = headers.select("order_id", "order_date", "customer_id").distinct()
     order = [F.asc_nulls_first("order_date"), F.desc_nulls_last("customer_id"), "order_id"]
-    return layout.write_in_order(Warehouse.temporary(spark), "orders", orders, order, "row_position")
+    warehouse = Warehouse.temporary(spark)
+    return layout.write_in_order(warehouse, "orders", orders, order, "row_position")

@@ -15,6 +15,10 @@ from starloom.sources.warehouse import Warehouse
 from starloom.streaming import fleet, orders, products, staff
 from starloom.streaming.replay import replay
 
+_PRODUCT_COLUMNS = """
+    product_key bigint, item_name string, color_name string, brand string, item_size string,
+    start_date date, end_date date"""
+
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after all order lines have come by stream, named through their keys."""
@@ -22,9 +26,9 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     mart.refresh_dimensions()
     replay(mart.source, {"order_lines": "entered_at"}, partial(orders.load_facts, mart=mart))
     return describe(mart.read(FACTS), mart, ORDER_NAMES).select(
-        *("order_line_id", "date_key"),
-        *("customer_name", "city_name", "item_name", "logon_name", "supplier_name"),
-        *("quantity", "total_before_tax", "total_after_tax"),
+        "order_line_id", "date_key",
+        "customer_name", "city_name", "item_name", "logon_name", "supplier_name",
+        "quantity", "total_before_tax", "total_after_tax",
     )
 
 
@@ -50,7 +54,7 @@ def stream_scd2_products(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(products.maintain_products, source=source, warehouse=warehouse)
     replay(source, {"stock_item_snapshots": "snapshot_date"}, job)
     products.apply_staged_snapshots(warehouse, latest_is_whole=True)
-    return warehouse.read(PRODUCT.table)
+    return warehouse.read(PRODUCT.table, if_absent=_PRODUCT_COLUMNS)
 
 
 def stream_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -47,9 +50,22 @@ class Folder:
             stream.close()
         return not self.holds(name) and self._files.rename(draft, self._make_path(self._path, name))
 
-    def new_temporary_folder(self, label: str) -> str:
-        """Make a subfolder with a name of its own, which goes when the application ends."""
-        made = self._make_path(self._path, f"{label}-{uuid4().hex}")
-        self._files.mkdirs(made)
+    def subfolder_until_exit(self) -> str:
+        """Make a new subfolder, which is removed when the application ends."""
+        made = self._new_subfolder()
         self._files.deleteOnExit(made)
-        return self._files.makeQualified(made).toString()
+        return made.toString()
+
+    @contextmanager
+    def subfolder_for_block(self) -> Iterator[str]:
+        """Make a new subfolder, which is removed when the block ends."""
+        made = self._new_subfolder()
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
+    def _new_subfolder(self) -> JavaObject:
+        made = self._files.makeQualified(self._make_path(self._path, f"starloom-{uuid4().hex}"))
+        self._files.mkdirs(made)
+        return made

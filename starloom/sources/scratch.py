@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -11,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import StarloomError
 from starloom.sources.files import Folder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,13 +31,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that lasts as long as this application."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _application_folders:
-            shared = Folder(spark, shared_folder(spark))
-            _application_folders[application] = shared.new_temporary_folder("starloom")
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    """An unused path that lasts as long as the :func:`scratch_scope`, or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the working space taken inside the block at its end, so that a stream can run for ever.
+
+    No DataFrame that was materialised inside may be used afterwards.
+    """
+    with Folder(spark, _application_folder(spark)).subfolder_for_block() as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,3 +59,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if owner not in _application_folders:
+            _application_folders[owner] = Folder(spark, shared).subfolder_until_exit()
+        return _application_folders[owner]

@@ -70,22 +70,32 @@ class Warehouse:
         """Whether the table was ever published."""
         return table in self._latest()["tables"]
 
+    def schema(self, table: str) -> StructType:
+        """The columns of a published table."""
+        if not self.has(table):
+            raise StarloomError(f"{self.root} has no table {table}")
+        return StructType.fromJson(self._entry(table)["schema"])
+
     def read(self, table: str, if_absent: StructType | str | None = None) -> DataFrame:
         """The table as published now; later loads don't change the DataFrame.
 
         A table that was never published is an error, or empty under the schema ``if_absent``.
         """
-        if entry := self._latest()["tables"].get(table):
-            schema = StructType.fromJson(entry["schema"])
-            return _read_folders(self.spark, f"{self.root}/{table}", entry["folders"], schema)
-        if if_absent is None:
-            raise StarloomError(f"{self.root} has no table {table}")
-        return literal_rows(self.spark, [], if_absent)
+        if if_absent is not None and not self.has(table):
+            return literal_rows(self.spark, [], if_absent)
+        folders = self._entry(table)["folders"]
+        return _read_folders(self.spark, f"{self.root}/{table}", folders, self.schema(table))
 
     def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up the table now, for other readers and for retention."""
-        entry = self._latest()["tables"].get(table, {"folders": []})
-        return [f"{self.root}/{table}/{folder}" for folder in entry["folders"]]
+        """The Parquet folders that make up the table now, for readers outside this library."""
+        return [f"{self.root}/{table}/{folder}" for folder in self._entry(table)["folders"]]
+
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders of superseded or failed loads, for a retention job to remove between runs."""
+        location = f"{self.root}/{table}"
+        in_use = {folder.split("/")[0] for folder in self._entry(table)["folders"]}
+        loads = [name for name in Folder(self.spark, location).names() if name not in in_use]
+        return [f"{location}/{name}" for name in loads if name.startswith(f"{_LOAD_ID}=")]
 
     def partitions(self, table: str) -> list[str]:
         """The values of a partitioned table's partition column, as text."""
@@ -111,6 +121,9 @@ class Warehouse:
             written = load.replace(table, rows, partition_by)
         return written.rows
 
+    def _entry(self, table: str) -> dict:
+        return self._latest()["tables"].get(table, {"folders": []})
+
     def _latest(self) -> dict:
         with self._lock:
             if self._version == 0 or self._manifests.holds(_manifest_name(self._version + 1)):
@@ -196,10 +209,9 @@ class Load:
         return self._add(table, rows, folders, lambda old: _partition_value(old) not in replaced)
 
     def _like_stored(self, table: str, rows: DataFrame) -> DataFrame:
-        entry = self.warehouse._latest()["tables"].get(table)
-        if entry is None:
+        if not self.warehouse.has(table):
             return rows
-        stored = StructType.fromJson(entry["schema"])
+        stored = self.warehouse.schema(table)
         require_columns(rows.schema, stored, f"rows for {table}")
         require_columns(stored, rows.schema, table)
         return rows.select(stored.names)
@@ -238,4 +250,5 @@ def _read_folders(
         return literal_rows(spark, [], schema)
     on_disk = StructType([*schema, StructField(_LOAD_ID, StringType())])
     paths = [f"{location}/{folder}" for folder in folders]
-    return spark.read.schema(on_disk).option("basePath", location).parquet(*paths).select(schema.names)
+    reader = spark.read.schema(on_disk).option("basePath", location)
+    return reader.parquet(*paths).select(schema.names)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.operators.joins import union_all
 from starloom.operators.pruning import BatchIds
 from starloom.sources.schemas import SCHEMAS
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Load, Warehouse
 
 
@@ -34,12 +35,13 @@ def into_warehouse(
     mark = f"stream.{name}.batch"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number > int(warehouse.mark(mark) or -1):
-            with warehouse.load() as load:
-                apply_batch(load, batch)
-                load.marks[mark] = str(number)
-        if afterwards:
-            afterwards()
+        with scratch_scope(warehouse.spark):
+            if number > int(warehouse.mark(mark) or -1):
+                with warehouse.load() as load:
+                    apply_batch(load, batch)
+                    load.marks[mark] = str(number)
+            if afterwards:
+                afterwards()
 
     progress = f"{warehouse.root}/_streams/{name}"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(apply_once)
@@ -50,7 +52,9 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def not_yet_stored(rows: DataFrame, id_column: str, warehouse: Warehouse, *tables: str) -> DataFrame:
+def not_yet_stored(
+    rows: DataFrame, id_column: str, warehouse: Warehouse, *tables: str
+) -> DataFrame:
     """The distinct rows whose id is in none of the tables."""
     stored = [warehouse.read(table).select(id_column) for table in tables if warehouse.has(table)]
     if not stored:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.concurrency import run_together
-from starloom.functions.dates import date_literal
-from starloom.operators.calendar import date_span, extend_calendar
+from starloom.functions.dates import is_one_of
+from starloom.operators.calendar import date_span, distinct_days, extend_calendar
 from starloom.operators.joins import union_all
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import facts
@@ -60,12 +60,15 @@ def count_daily_orders(headers: DataFrame, warehouse: Warehouse) -> DataStreamWr
         unseen = not_yet_stored(batch, "order_id", warehouse, COUNTED_ORDERS)
         new_orders = load.append(COUNTED_ORDERS, unseen).rows
         increments = new_orders.selectExpr(
-            *group, "1L AS order_count", "bigint(delay > 0) AS late_count", "delay AS max_delay_days"
+            *group,
+            "1L AS order_count",
+            "bigint(delay > 0) AS late_count",
+            "delay AS max_delay_days",
         )
-        days = [date_literal(day) for (day,) in new_orders.select("order_date").distinct().collect()]
+        touched = is_one_of("order_date", distinct_days(new_orders, "order_date"))
         stored = warehouse.read(DAILY_ORDERS, if_absent=increments.schema)
         counts = (
-            increments.unionByName(stored.where(F.col("order_date").isin(days)))
+            increments.unionByName(stored.where(touched))
             .groupBy(group)
             .agg(
                 F.sum("order_count").alias("order_count"),

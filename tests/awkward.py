@@ -24,6 +24,7 @@ ORDER_DATES = [
 NAMES = [None, "", " ", "Ann", "ann", "Ann ", " Ann", "Änn", "äNN", "李", "x" * 120, "ｚ", "😀"]
 MORE_NAMES = [*NAMES, *"BCDEFGHIJKLM", "y" * 50 + "  "]
 PAY = [None, *map(Decimal, ("0", "0.0001", "4500", "48000", "48000", "999999999999999.9999"))]
+OMISSIONS = [None, [], ["salary"], ["commission", None], ["salary", "commission"], ["Salary"]]
 
 BAD_VALUES = {
     Kind.TEXT: ["w" * 101, "", "😀" * 6, " lead"],
@@ -38,12 +39,12 @@ BAD_PAYLOADS = [None, "", "null", "[]", '[{"id":"1"}]', '{"id":"1"', '{"id":"1"}
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    return {**_members(random), **_orders(random), **_staff(random), "fleet_records": _fleet(random)}
+    return _members(random) | _orders(random) | _staff(random) | {"fleet_records": _fleet(random)}
 
 
 def _ids(first: int, last: int) -> list[int | None]:
     """Mostly known ids, sometimes null or unknown."""
-    return [*range(first, last + 1)] * 3 + [None, 9999]
+    return [*range(first, last + 1)] * 4 + [None, 9999]
 
 
 def _draw(random: Random, choices: dict[str, Sequence]) -> dict:
@@ -57,7 +58,7 @@ def _snapshots(random: Random, id_column: str, ids: range, **choices: Sequence)
         usual = _draw(random, choices)
         for day in SNAPSHOT_DATES:
             changed = {k: v for k, v in _draw(random, choices).items() if random.random() < 0.1}
-            if random.random() < 0.9:
+            if random.random() < 0.94:
                 rows.append({id_column: row_id, "snapshot_date": day} | usual | changed)
     return rows
 
@@ -117,7 +118,8 @@ def _orders(random: Random) -> dict[str, list[dict]]:
         for _ in range(random.choice([0, 1, 3, 8])):
             owner = random.choice([order_id] * 30 + [None, 9999])
             row = {"order_line_id": len(lines) - 7, "order_id": owner}
-            lines.append(row | {"entered_at": entered + random.choice(gaps)} | _draw(random, of_line))
+            row["entered_at"] = entered + random.choice(gaps)
+            lines.append(row | _draw(random, of_line))
     headers += random.choices(headers, k=40)
     lines += random.choices(lines, k=60) + lines[:1] * 100
     return {"order_headers": headers, "order_lines": lines}
@@ -153,7 +155,7 @@ def _staff(random: Random) -> dict[str, list[dict]]:
         "manager_first_name": NAMES[:5],
         "manager_last_name": MORE_NAMES,
         "file_folder": NAMES,
-        "omitted": [None, [], ["salary"], ["commission", None], ["salary", "commission"], ["Salary"]],
+        "omitted": OMISSIONS,
     }
     names = ["Ann", "Ann", "ann", None, None, "", "x" * 120, "B", "Unstaffed"]
     return {

@@ -21,10 +21,15 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def by_first_two_columns(rows: list[tuple]) -> dict[tuple, tuple]:
+    return {row[:2]: row[2:] for row in rows}
+
+
 def test_distinct_buyers(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in sql_rows(data_dir, estimates_sql.EXACT_BUYERS)}
-    found = {row[:2]: row[2:] for row in estimates.approx_distinct_buyers(spark, data_dir).collect()}
-    assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in exact.items()}
+    exact = by_first_two_columns(sql_rows(data_dir, estimates_sql.EXACT_BUYERS))
+    found = by_first_two_columns(estimates.approx_distinct_buyers(spark, data_dir).collect())
+    assert found.keys() == exact.keys()
+    assert all(found[key][0] == lines for key, (lines, _) in exact.items())
     errors = [(abs(found[key][1] - buyers), buyers) for key, (_, buyers) in exact.items()]
     assert all(error <= max(0.15 * buyers, 5) for error, buyers in errors)
     assert np.mean([error <= max(0.05 * buyers, 2) for error, buyers in errors]) >= 0.99
@@ -53,8 +58,8 @@ def test_category_quantiles(spark, data_dir):
 
 
 def test_hot_keys(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in sql_rows(data_dir, estimates_sql.EXACT_KEY_COUNTS)}
-    found = {row[:2]: row[2:] for row in estimates.approx_hot_keys(spark, data_dir).collect()}
+    exact = by_first_two_columns(sql_rows(data_dir, estimates_sql.EXACT_KEY_COUNTS))
+    found = by_first_two_columns(estimates.approx_hot_keys(spark, data_dir).collect())
     assert {key for key, (rows, total) in exact.items() if rows >= 0.01 * total} <= found.keys()
     for key, (estimate, total) in found.items():
         assert total == exact[key][1] and exact[key][0] >= 0.005 * total

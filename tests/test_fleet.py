@@ -93,7 +93,7 @@ def test_one_more_character_breaks_every_type(violations):
 
 
 def test_omitting_everything_breaks_only_the_required_fields(violations):
-    required = {(e, name, "not_null") for e, row in SOUND.items() for name in row if "?" not in name}
+    required = {(e, name, "not_null") for e in SOUND for name in SOUND[e] if "?" not in name}
     keys = {(entity, "id", "primary_key") for entity in SOUND}
     assert violations(*((entity, {}) for entity in SOUND)) == required | keys
 
@@ -121,7 +121,8 @@ def test_a_step_beyond_each_bound_breaks_its_condition(violations):
 
 
 def test_defaults_fill_omitted_fields_but_not_nulls(feed):
-    records = read_feed(feed(("account", {"id": "07", "number": "A  "}), ("address", {"city": None})))
+    offered = [("account", {"id": "07", "number": "A  "}), ("address", {"city": None})]
+    records = read_feed(feed(*offered))
     accounts, addresses = (typed_table(records, FLEET[name]) for name in ("account", "address"))
     assert_same_rows(accounts.drop(*LINEAGE), [(7, "A", Decimal(0), date(2013, 2, 1))])
     assert_same_rows(addresses.select("city", "province"), [(None, "Ontario")])

@@ -10,8 +10,9 @@ import pytest
 
 from starloom.concurrency import run_together
 from starloom.errors import SchemaMismatch, StarloomError
+from starloom.sources.files import Folder
 from starloom.sources.namespaces import expose_folder, temporary_namespace
-from starloom.sources.scratch import materialize, shared_folder
+from starloom.sources.scratch import materialize, scratch_scope, shared_folder
 from starloom.sources.tables import Source, literal_rows
 from tests.comparing import assert_same_rows
 
@@ -63,6 +64,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert_same_rows(stored, stored.select("*"))
 
 
+def test_a_scope_frees_its_own_working_space_and_no_other(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: materialize(spark.range(3)))
+        folder = Folder(spark, inside.inputFiles()[0].rpartition("/")[0])
+        assert folder.names()
+    assert not folder.names() and outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StarloomError, match="spark.checkpoint.dir"):

@@ -25,8 +25,8 @@ from tests.comparing import assert_same_rows
 from tests.one_by_one import outcomes_one_by_one
 
 
-def department(number: int, description: str = "Work") -> dict:
-    return {"department_id": number, "department_name": f"D{number}", "department_desc": description}
+def department(number: int, text: str = "Work") -> dict:
+    return {"department_id": number, "department_name": f"D{number}", "department_desc": text}
 
 
 def employee(number: int, unit: int | None, manager: int | None, salary=1, commission=None) -> dict:

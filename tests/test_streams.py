@@ -93,7 +93,8 @@ def test_every_line_is_stored_once(spark, awkward_dir, warehouse, inbox, thirds,
     )
     assert_matches_sql(warehouse.read(FACTS), awkward_dir, load_steps_sql.KEYED_FACTS)
     ids = [warehouse.read(table).select("order_line_id") for table in (FACTS, orders.REFUSED_LINES)]
-    assert_same_rows(ids[0].union(ids[1]), source.read("order_lines").select(ids[0].columns).distinct())
+    delivered = source.read("order_lines").select("order_line_id")
+    assert_same_rows(ids[0].union(ids[1]), delivered.distinct())
 
 
 def test_daily_counts_ignore_the_cut(awkward_dir, warehouse, inbox, thirds, run_with_a_stop):
@@ -131,8 +132,8 @@ def test_a_snapshot_cut_in_two_is_applied_whole(
 
 
 def test_rows_of_an_applied_snapshot_are_refused(spark, awkward_dir, warehouse, inbox):
-    items = inbox("stock_item_snapshots")
-    job = products.maintain_products(items.stream, Source.from_folder(spark, awkward_dir), warehouse)
+    items, source = inbox("stock_item_snapshots"), Source.from_folder(spark, awkward_dir)
+    job = products.maintain_products(items.stream, source, warehouse)
     items.deliver([{"item_id": 1, "item_name": "Lamp", "snapshot_date": day} for day in (JAN, FEB)])
     run_available(job)
     items.deliver([{"item_id": 2, "item_name": "Rope", "snapshot_date": JAN}])

@@ -62,6 +62,14 @@ def test_a_reader_keeps_the_state_it_opened(warehouse, rows):
     assert_same_rows(warehouse.read("a"), [(1, "new")])
 
 
+def test_superseded_folders_are_listed_but_left_in_place(warehouse, rows):
+    warehouse.store("a", rows((1, "old")))
+    superseded = warehouse.folders("a")
+    warehouse.store("a", rows((1, "new"), (2, "new")), partition_by="day")
+    assert warehouse.unused_folders("a") == superseded
+    assert Path(superseded[0]).exists()
+
+
 def test_an_absent_table_is_an_error_or_empty(warehouse):
     with pytest.raises(StarloomError, match="no table"):
         warehouse.read("a")

@@ -67,8 +67,9 @@ def test_row_numbers_do_not_depend_on_partitioning(rows, configure, partitions):
 
 
 def test_drawn_keys_continue_above_supplied_ones(spark):
-    rows = literal_rows(spark, [(None, "c"), (40, "b"), (None, "a"), (3, "z")], "key long, n string")
-    filled = keys.fill_keys(rows, "key", ["n"], keys.highest_key(rows, "key"))
+    offered = [(None, "c"), (40, "b"), (None, "a"), (3, "z")]
+    rows = literal_rows(spark, offered, "key bigint, name string")
+    filled = keys.fill_keys(rows, "key", ["name"], keys.highest_key(rows, "key"))
     assert_same_rows(filled, [(41, "a"), (40, "b"), (42, "c"), (3, "z")])
 
 
