@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.hierarchy import trace
+from starloom.operators.hierarchy import Forest
 from starloom.operators.joins import attach, union_all
 from starloom.sources.scratch import materialize
 
@@ -23,15 +23,15 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     while not edges.isEmpty():
         ends = union_all([edges, edges.selectExpr("low AS high")])
         hooks = materialize(ends.groupBy("high").agg(F.min("low").alias("low")))
-        roots = trace(hooks, "high", "low").lines().select("node", "anchor")
+        roots = Forest(hooks, "high", "low").lines().select("node", "root")
         merges.append(roots)
-        edges = attach(edges, "high", roots, "node", high_root="anchor")
-        edges = attach(edges, "low", roots, "node", low_root="anchor")
+        edges = attach(edges, "high", roots, "node", high_root="root")
+        edges = attach(edges, "low", roots, "node", low_root="root")
         edges = _between_different_nodes(edges, "high_root", "low_root")
 
     for roots in reversed(merges):
-        merged = attach(roots, "anchor", labels, "node", component="component")
-        labels = merged.select("node", F.coalesce("component", "anchor").alias("component"))
+        merged = attach(roots, "root", labels, "node", component="component")
+        labels = merged.select("node", F.coalesce("component", "root").alias("component"))
     return labels
 
 

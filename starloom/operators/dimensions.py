@@ -152,15 +152,19 @@ def history_from_snapshots(
         zip_longest(snapshot_dates, snapshot_dates[1:]),
         "snapshot_date date, next_date date",
     )
-    seen = members_of(stages, dimension, per=["snapshot_date"]).join(following, "snapshot_date")
+    members = members_of(stages, dimension, per=["snapshot_date"])
+    seen = members.join(following, "snapshot_date").select("*", dimension.identity())
 
-    in_order = Window.partitionBy(dimension.identity()).orderBy("snapshot_date")
+    in_order = Window.partitionBy(_MEMBER).orderBy("snapshot_date")
     compared = [("next_date", "snapshot_date"), *((name, name) for name in dimension.attributes)]
     starts = differs((F.lag(old).over(in_order), F.col(new)) for old, new in compared)
     dated = seen.withColumn("start_date", F.when(starts, F.col("snapshot_date")))
     dated = dated.withColumn("start_date", F.max("start_date").over(in_order))
-    end_date = F.date_sub(F.max_by("next_date", "snapshot_date"), 1)
-    return dated.groupBy(*dimension.columns, "start_date").agg(end_date.alias("end_date"))
+    versions = dated.groupBy(_MEMBER, "start_date").agg(
+        F.min_by(F.struct(*dimension.columns), "snapshot_date").alias("first"),
+        F.date_sub(F.max_by("next_date", "snapshot_date"), 1).alias("end_date"),
+    )
+    return versions.select("first.*", "start_date", "end_date")
 
 
 def _new_row(

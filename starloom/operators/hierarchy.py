@@ -1,16 +1,15 @@
 """Parent-child hierarchies of any depth, with cycles and dangling parents.
 
-A node's *line* is the node, its parent, that one's parent and so on. Lines are followed by pointer
-jumping: in each pass a node takes over what the node at the far end of its stretch already knows,
-so the stretch doubles and a depth of a million takes twenty joins. Nodes whose line has ended sit
-out the later passes. Both sides of each join are stored tables, so adaptive execution splits a
-parent with very many children.
+A node's *line* is the node, its parent, that one's parent and so on; a null parent marks a root.
+Lines are followed by pointer jumping: in each pass a node takes over what the node at the far end
+of its stretch already knows, so the stretch doubles and a depth of a million takes twenty joins.
+Nodes whose line has ended sit out the later passes. Both sides of each join are stored tables, so
+adaptive execution splits a parent with very many children. Keys must be unique.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,48 +22,33 @@ DANGLING = "dangling"
 CYCLE = "cycle"
 
 
-@dataclass(frozen=True)
-class Hierarchy:
-    """The outcome of :func:`trace`."""
+class Forest:
+    """The nodes whose line reaches a root, the roots included.
 
-    _stretches: DataFrame
-    _jumps: list[DataFrame]
-
-    def lines(self) -> DataFrame:
-        """One row per ``node``, telling where its line ends.
+    ``trail`` is a text or an array per node. It is concatenated from the root down to the node,
+    and a null anywhere makes the whole trail null.
+    """
 
-        ``ending`` is :data:`ROOT`, :data:`DANGLING` or :data:`CYCLE`, and ``anchor`` is then the
-        root, the node whose parent is unknown, or the cycle's lowest node. ``depth`` counts the
-        steps to the anchor; it and ``trail`` are null for lines that end in a cycle.
-        """
-        cyclic = F.col("ending") == CYCLE
-        return self._stretches.select(
-            "node",
-            "ending",
-            F.when(cyclic, F.col("lowest")).otherwise(F.col("top")).alias("anchor"),
-            F.when(~cyclic, F.col("length") - 1).cast("int").alias("depth"),
-            "trail",
+    def __init__(
+        self, nodes: DataFrame, key: str, parent: str, trail: Column | None = None
+    ) -> None:
+        # Depths have no gaps: unless some line just fills its stretch, none is longer. Stopping
+        # then keeps the trails in a long cycle, which nobody will read, from growing.
+        self._stretches, self._jumps = _follow(
+            _first_stretch(nodes, key, parent, trail),
+            while_any=lambda reach: (F.col("ending") == ROOT) & (F.col("length") == reach),
         )
 
-    def rooted(self) -> DataFrame:
-        """The rows of :meth:`lines` that reach a root, the roots included."""
-        return self.lines().where(F.col("ending") == ROOT)
-
-    def cycle_members(self) -> DataFrame:
-        """The ``node`` and ``anchor`` of every node that lies on a cycle.
-
-        All cyclic lines have jumped equally far and landed on their cycle. Equal jumps only turn a
-        cycle, so the landing places are exactly its members.
-        """
-        cyclic = self._stretches.where(F.col("ending") == CYCLE)
-        return cyclic.select(aliased({"node": "next", "anchor": "lowest"})).distinct()
+    def lines(self) -> DataFrame:
+        """Each ``node`` with its ``root``, its ``depth`` in steps below that, and its ``trail``."""
+        rooted = self._stretches.where(F.col("ending") == ROOT)
+        return rooted.selectExpr("node", "top AS root", "int(length - 1) AS depth", "trail")
 
-    def subtree_totals(self, values: DataFrame, summed: Sequence[str]) -> DataFrame:
-        """Sum columns of ``values``, keyed by ``node``, over each node and all nodes below it.
+    def with_subtree_totals(self, values: DataFrame, summed: Sequence[str]) -> DataFrame:
+        """:meth:`lines` with columns of ``values`` summed over each ``node`` and all below it.
 
         ``height`` is the greatest number of steps down. Pass ``k`` hands every node's totals to its
-        ancestor ``2**k`` steps up, so no node is ever paired with each of its ancestors. The
-        totals of nodes on a cycle mean nothing.
+        ancestor ``2**k`` steps up, so no node is ever paired with each of its ancestors.
         """
         totals = values.select("node", *summed, F.lit(0).alias("height"))
         merged = aliased({name: F.sum(name) for name in summed} | {"height": F.max("height")})
@@ -73,29 +57,47 @@ class Hierarchy:
                 F.col("next").alias("node"), *summed, (F.col("height") + 2**power).alias("height")
             )
             totals = materialize(totals.unionByName(handed_up).groupBy("node").agg(*merged))
-        # Unknown parents have been handed totals too.
-        return totals.join(values, "node", "left_semi")
+        return self.lines().join(totals, "node")
+
+
+class Endings:
+    """Where the line of every node ends, whether or not that is a root."""
+
+    def __init__(self, nodes: DataFrame, key: str, parent: str) -> None:
+        self._stretches, _ = _follow(
+            _first_stretch(nodes, key, parent), while_any=lambda reach: F.isnull("ending")
+        )
+
+    def lines(self) -> DataFrame:
+        """Each ``node`` with its ``ending`` and its ``anchor``.
+
+        The ending is :data:`ROOT`, :data:`DANGLING` or :data:`CYCLE`, and the anchor accordingly
+        the root, the node whose parent is unknown, or the cycle's lowest node.
+        """
+        anchor = F.when(F.col("ending") == CYCLE, F.col("lowest")).otherwise(F.col("top"))
+        return self._stretches.select("node", "ending", anchor.alias("anchor"))
+
+    def cycle_members(self) -> DataFrame:
+        """The ``node`` and ``anchor`` of every node that lies on a cycle.
+
+        All cyclic lines have jumped equally far and landed on their cycle. Equal jumps only turn a
+        cycle, so the landing places are exactly its members.
+        """
+        cyclic = self._stretches.where(F.col("ending") == CYCLE)
+        return cyclic.selectExpr("next AS node", "lowest AS anchor").distinct()
 
 
-def trace(nodes: DataFrame, key: str, parent: str, trail: Column | None = None) -> Hierarchy:
-    """Follow the line of every node to its end. Keys must be unique; a null parent marks a root.
+def _follow(
+    latest: DataFrame, while_any: Callable[[int], Column]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Double the stretches while one of the latest meets a condition on their full length.
 
-    ``trail`` is a text or an array per node. It is concatenated from the top of the line down to
-    the node, and a null anywhere makes the whole trail null.
+    Returns every node's last stretch, and for each pass the ``node`` and ``next`` that it joined.
     """
-    latest = nodes.select(
-        F.col(key).alias("node"),
-        F.col(parent).alias("next"),
-        F.col(key).alias("top"),
-        F.col(key).alias("lowest"),
-        F.lit(1).cast("bigint").alias("length"),
-        F.when(F.col(parent).isNull(), ROOT).alias("ending"),
-        (F.lit(None).cast("string") if trail is None else trail).alias("trail"),
-    )
     doubled = _doubled_stretch()
     ended: list[DataFrame] = []
     jumps: list[DataFrame] = []
-    while not latest.where("ending IS NULL").isEmpty():
+    while not latest.where(while_any(2 ** len(jumps))).isEmpty():
         moving = latest.where("next IS NOT NULL")
         everyone = union_all([*ended, latest])
         ended.append(latest.where("next IS NULL"))
@@ -104,32 +106,43 @@ def trace(nodes: DataFrame, key: str, parent: str, trail: Column | None = None)
             everyone.alias("upper"), F.expr("own.next = upper.node"), "left"
         )
         latest = materialize(joined.select(doubled))
-    return Hierarchy(union_all([*ended, latest]), jumps)
+    return union_all([*ended, latest]), jumps
+
+
+def _first_stretch(
+    nodes: DataFrame, key: str, parent: str, trail: Column | None = None
+) -> DataFrame:
+    """A stretch has ``length`` nodes, from ``node`` up to ``top``, whose parent is ``next``."""
+    return nodes.select(
+        F.col(key).alias("node"),
+        F.col(parent).alias("next"),
+        F.col(key).alias("top"),
+        F.col(key).alias("lowest"),
+        F.lit(1).cast("bigint").alias("length"),
+        F.when(F.isnull(parent), ROOT).alias("ending"),
+        (F.lit(None).cast("string") if trail is None else trail).alias("trail"),
+    )
 
 
 def _doubled_stretch() -> list[Column]:
     """A node's stretch (``own``) extended by the stretch that starts where it stops (``upper``).
 
-    If both have the same lowest node, the line passes that node twice. It has then been all the
-    way around a cycle, and that node is the cycle's lowest.
+    If both have the same ``lowest`` node, the line passes that node twice. It has then been all
+    the way around a cycle, and that node is the cycle's lowest.
     """
-    dangling = F.col("upper.node").isNull()
     cyclic = (
         (F.col("own.ending") == CYCLE)
         | (F.col("upper.ending") == CYCLE)
         | (F.col("own.lowest") == F.col("upper.lowest"))
     )
     lowest = F.least("own.lowest", "upper.lowest")
-    ending = F.when(dangling, DANGLING).when(cyclic, CYCLE).otherwise(F.col("upper.ending"))
-    trail = F.concat("upper.trail", "own.trail")
-    return aliased(
-        {
-            "node": "own.node",
-            "next": "upper.next",
-            "top": F.coalesce("upper.top", "own.top"),
-            "lowest": F.when(cyclic, F.col("upper.lowest")).otherwise(lowest),
-            "length": F.col("own.length") + F.coalesce("upper.length", F.lit(0)),
-            "ending": ending,
-            "trail": F.when(dangling, F.col("own.trail")).when(cyclic, None).otherwise(trail),
-        }
-    )
+    ending = F.when(F.isnull("upper.node"), DANGLING).when(cyclic, CYCLE)
+    return [
+        F.col("own.node"),
+        F.col("upper.next"),
+        F.coalesce("upper.top", "own.top").alias("top"),
+        F.when(cyclic, F.col("upper.lowest")).otherwise(lowest).alias("lowest"),
+        (F.col("own.length") + F.coalesce("upper.length", F.lit(0))).alias("length"),
+        ending.otherwise(F.col("upper.ending")).alias("ending"),
+        F.concat("upper.trail", "own.trail").alias("trail"),
+    ]

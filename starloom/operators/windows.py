@@ -90,8 +90,9 @@ def sliced_window(
         .withColumns({name: m.over(F.col(name), across) for name, m in carries.items()})
         .dropna(how="all", subset=list(carries))
     )
+    placed = _one_task_per_slice(sliced)
     # Only a slice's first and last group reach into other slices: two rows per slice at most.
-    joined = lookup(sliced, F.broadcast(carried), [_SLICE, *group], nulls_match=True)
+    joined = lookup(placed, F.broadcast(carried), [_SLICE, *group], nulls_match=True)
     results = {
         name: m.combine(m.over(m.value, inside), F.col(f"_carried_{name}"))
         for name, m in measures.items()
@@ -161,6 +162,12 @@ def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return materialize(rows.orderBy(*order).withColumns(place))
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Each slice is one file. Hashing their numbers would give some tasks several, others none."""
+    slices = len(sliced.inputFiles())
+    return sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

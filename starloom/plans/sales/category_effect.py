@@ -21,8 +21,8 @@ CATEGORY_EFFECTS = "category_effects"
 
 _FACTORS = ("supplier_category", "customer_category")
 _CONSTANT = "constant"
-# Cells are pairs of code-list entries and don't grow with the orders; this guards that assumption.
-_MAX_CELLS = 1_000_000
+# Categories come from the code lists and don't grow with the orders; this guards that assumption.
+_MAX_CATEGORIES = 2000
 
 
 def category_cells(source: Source) -> DataFrame:
@@ -52,10 +52,11 @@ def fit_effects(cells: DataFrame) -> DataFrame:
     Of the equally good solutions this is the smallest, so no level has to be left out and groups
     of categories that never meet need no special care.
     """
-    rows = cells.take(_MAX_CELLS + 1)
-    if len(rows) > _MAX_CELLS:
-        raise StarloomError(f"more than {_MAX_CELLS} pairs of categories; check the code lists")
+    categories = sum(cells.agg(*map(F.count_distinct, _FACTORS)).first())
+    if categories > _MAX_CATEGORIES:
+        raise StarloomError(f"{categories} categories are too many to fit; check the code lists")
 
+    rows = cells.collect()
     levels = sorted({(factor, row[factor]) for row in rows for factor in _FACTORS})
     terms = {term: place for place, term in enumerate([(_CONSTANT, None), *levels])}
     gram, moments = np.zeros((len(terms), len(terms))), np.zeros(len(terms))

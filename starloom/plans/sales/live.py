@@ -24,8 +24,8 @@ from starloom.plans.sales.star import (
     ORDER_NAMES,
     REJECTS,
     SALESPERSON,
-    STAGE_OF,
     extract_offers,
+    stage_of,
 )
 from starloom.sources.tables import Source, on_snapshot_date
 
@@ -54,7 +54,7 @@ class LiveStar:
         return self._members(_DIMENSION_OF_TABLE[table])
 
     def _members(self, dimension: Dimension) -> DataFrame:
-        latest = self._dates[STAGE_OF[dimension]]
+        latest = self._dates[stage_of(dimension)]
         offers = on_snapshot_date(extract_offers(self._source, dimension), latest)
         if dimension is SALESPERSON:
             offers = one_per_key(offers, ORDER_NAMES[dimension], dimension.precedence)

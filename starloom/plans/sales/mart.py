@@ -23,7 +23,7 @@ from starloom.plans.sales.orders import (
     business_names,
     extract_orders,
 )
-from starloom.plans.sales.star import DIMENSIONS, FACT_SCHEMA, FACTS, REJECTS, STAGE_OF, offers_to
+from starloom.plans.sales.star import DIMENSIONS, FACT_SCHEMA, FACTS, REJECTS, offers_to, stage_of
 from starloom.sources.tables import Source, on_snapshot_date
 from starloom.sources.warehouse import Warehouse
 
@@ -133,7 +133,7 @@ class Mart:
         days = dict(zip(MEMBER_STAGES, run_for_each(spark, extract, MEMBER_STAGES)))
 
         def refresh(dimension: Dimension) -> None:
-            stage = STAGE_OF[dimension]
+            stage = stage_of(dimension)
             staged = on_snapshot_date(self.read(stage.table), days[stage])
             refresh_dimension(warehouse, dimension, offers_to(dimension, staged), days[stage])
 

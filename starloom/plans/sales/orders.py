@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_for_each
 from starloom.functions.dates import date_literal, is_one_of, moment_literal
 from starloom.operators.calendar import distinct_days
-from starloom.operators.joins import attach
+from starloom.operators.joins import attach, union_all
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import extracts
 from starloom.sources.tables import Source, on_snapshot_date
@@ -22,6 +22,8 @@ MEASURES = ("quantity", "unit_price", "tax_rate")
 CITY_NAMES = ("city_name", "state_name", "country_name")
 BUSINESS_NAMES = ("customer_name", *CITY_NAMES, "item_name", "logon_name", "supplier_name")
 
+_OF_LINE = ("order_id", "item_id", *MEASURES)
+
 SnapshotDates = Mapping[extracts.Stage, date | None]
 
 
@@ -131,33 +133,38 @@ def business_names(source: Source, dates: SnapshotDates) -> OrderLookups:
     )
 
 
-def extract_lines(feed: OrderFeed, lookups: OrderLookups, how: str = "inner") -> DataFrame:
+def extract_lines(feed: OrderFeed, lookups: OrderLookups, keep_strays: bool = False) -> DataFrame:
     """One row per line of a dated order, with every column that the lookups offer.
 
-    With ``how="left"`` the lines of unknown and undated orders stay, with a null ``order_date``.
+    With ``keep_strays`` the lines of unknown and undated orders stay, with a null ``order_date``.
     """
-    lines = feed.distinct_lines("order_id", "item_id", *MEASURES)
-    ordered = lines.join(_described(_dated_orders(feed), lookups), "order_id", how)
-    return ordered.join(lookups.items, "item_id", "left").drop("item_id")
+    lines = feed.distinct_lines(*_OF_LINE)
+    return _named(lines, feed, lookups, "left" if keep_strays else "inner")
 
 
 def extract_orders(feed: OrderFeed, lookups: OrderLookups) -> DataFrame:
-    """The order stage: :func:`extract_lines`, plus a row for each dated order without lines."""
-    with_lines = feed.lines.select("order_id").distinct()
-    empty = _described(_dated_orders(feed).join(with_lines, "order_id", "left_anti"), lookups)
-    rows = extract_lines(feed, lookups).unionByName(empty, allowMissingColumns=True)
-    leading = ["order_id", "order_line_id", "order_date", *MEASURES, *BUSINESS_NAMES]
-    return rows.select(*leading, *(name for name in rows.columns if name not in leading))
-
+    """The order stage: :func:`extract_lines`, plus a row for each dated order without lines.
 
-def _dated_orders(feed: OrderFeed) -> DataFrame:
-    orders = feed.distinct_orders("order_date", "customer_id", "salesperson_id")
-    return orders.where(F.col("order_date").isNotNull())
+    Such orders are given a blank line. An outer join from orders to lines would do the same, but
+    Spark could not split it where one order has a large share of the lines.
+    """
+    ids = feed.headers.selectExpr("order_id", "false AS is_line").union(
+        feed.lines.selectExpr("order_id", "true AS is_line")
+    )
+    sightings = ids.groupBy("order_id").agg(F.bool_or("is_line").alias("has_lines"))
+    blanks = sightings.where("NOT has_lines").select("order_id")
+    return _named(union_all([feed.distinct_lines(*_OF_LINE), blanks]), feed, lookups, "inner")
 
 
-def _described(orders: DataFrame, lookups: OrderLookups) -> DataFrame:
-    return (
-        orders.join(lookups.people, "salesperson_id", "left")
+def _named(lines: DataFrame, feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
+    orders = (
+        feed.distinct_orders("order_date", "customer_id", "salesperson_id")
+        .where(F.isnotnull("order_date"))
+        .join(lookups.people, "salesperson_id", "left")
         .join(lookups.customers, "customer_id", "left")
         .drop("salesperson_id", "customer_id")
     )
+    # Neither side is small next to the other; broadcasting one would leave few tasks to do it all.
+    rows = lines.join(orders.hint("merge"), "order_id", how).join(lookups.items, "item_id", "left")
+    leading = ["order_id", "order_line_id", "order_date", *MEASURES, *BUSINESS_NAMES]
+    return rows.select(*leading, *rows.drop("item_id", *leading).columns)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.calendar import CALENDAR
 from starloom.operators.dimensions import Dimension
-from starloom.operators.joins import lookup
 from starloom.plans.sales import extracts
 from starloom.plans.sales.orders import CITY_NAMES
 from starloom.sources.tables import Source
@@ -63,14 +62,14 @@ SUPPLIER = Dimension(
     keeps_history=True,
 )
 
-STAGE_OF = {
-    CUSTOMER: extracts.CUSTOMER_STAGE,
-    CITY: extracts.CUSTOMER_STAGE,
-    PRODUCT: extracts.PRODUCT_STAGE,
-    SALESPERSON: extracts.SALESPERSON_STAGE,
-    SUPPLIER: extracts.SUPPLIER_STAGE,
+DIMENSIONS = (CUSTOMER, CITY, PRODUCT, SALESPERSON, SUPPLIER)
+_STAGE_OF_TABLE = {
+    CUSTOMER.table: extracts.CUSTOMER_STAGE,
+    CITY.table: extracts.CUSTOMER_STAGE,
+    PRODUCT.table: extracts.PRODUCT_STAGE,
+    SALESPERSON.table: extracts.SALESPERSON_STAGE,
+    SUPPLIER.table: extracts.SUPPLIER_STAGE,
 }
-DIMENSIONS = tuple(STAGE_OF)
 KEY_OF_TABLE = {dimension.table: dimension.key for dimension in DIMENSIONS} | {CALENDAR: "date_key"}
 
 # The names on a staged order by which each dimension's key is found.
@@ -91,6 +90,11 @@ FACT_SCHEMA = """
 REJECTS = "rejected_orders"
 
 
+def stage_of(dimension: Dimension) -> extracts.Stage:
+    """The stage that feeds a dimension."""
+    return _STAGE_OF_TABLE[dimension.table]
+
+
 def offers_to(dimension: Dimension, stage: DataFrame) -> DataFrame:
     """A stage under the dimension's column names: cities come from delivery addresses."""
     if dimension is CITY:
@@ -100,7 +104,7 @@ def offers_to(dimension: Dimension, stage: DataFrame) -> DataFrame:
 
 def extract_offers(source: Source, dimension: Dimension) -> DataFrame:
     """What every snapshot of the source offers to one dimension, without a stored stage."""
-    extract = extracts.extract_deliveries if dimension is CITY else STAGE_OF[dimension].extract
+    extract = extracts.extract_deliveries if dimension is CITY else stage_of(dimension).extract
     return offers_to(dimension, extract(source))
 
 
@@ -112,5 +116,5 @@ def describe(rows: DataFrame, star: Tables, wanted: Mapping[Dimension, Sequence[
     """
     for dimension, columns in wanted.items():
         members = star.read(dimension.table).selectExpr(dimension.key, *columns)
-        rows = lookup(rows, members, [dimension.key], "inner")
+        rows = rows.join(members, dimension.key)
     return rows

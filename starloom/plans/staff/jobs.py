@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_for_each
 from starloom.functions.conditions import first_that_applies
 from starloom.functions.money import PAY_SUM
-from starloom.operators.hierarchy import DANGLING, trace
+from starloom.operators.hierarchy import DANGLING, Endings
 from starloom.operators.joins import aliased, attach
 from starloom.plans.staff import onboarding
 from starloom.plans.staff.pay import employees_by_commission, salary_ranking
@@ -68,7 +68,7 @@ def with_load_status(employees: DataFrame, departments: DataFrame) -> DataFrame:
     checked = materialize(rows.select(*employees.columns, first_that_applies(faults).alias("own")))
 
     # With the faulty rows taken out, the line of everyone below one of them dangles.
-    lines = trace(checked.where("own IS NULL"), "employee_id", "manager_id").lines()
+    lines = Endings(checked.where("own IS NULL"), "employee_id", "manager_id").lines()
     cut_off = lines.where(F.col("ending") == DANGLING)
     rows = attach(checked, "employee_id", cut_off, "node", inherited=F.lit("manager_refused"))
     return rows.select(*employees.columns, F.coalesce("own", "inherited").alias("status"))

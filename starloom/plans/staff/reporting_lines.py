@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.conditions import first_that_applies
 from starloom.functions.money import PAY_SUM
-from starloom.operators.hierarchy import CYCLE, ROOT, trace
+from starloom.operators.hierarchy import CYCLE, ROOT, Endings, Forest
 from starloom.operators.joins import aliased, attach, lookup
 
 # Between the folders of a path: a backslash and a space.
@@ -20,8 +20,8 @@ def reporting_paths(employees: DataFrame) -> DataFrame:
     A null folder anywhere on the line makes the path null.
     """
     lead_in = F.when(F.isnull("manager_id"), "").otherwise(PATH_SEPARATOR)
-    lines = trace(employees, "employee_id", "manager_id", F.concat(lead_in, "file_folder")).rooted()
-    paths = lines.selectExpr("node AS employee_id", "trail AS file_path")
+    forest = Forest(employees, "employee_id", "manager_id", trail=F.concat(lead_in, "file_folder"))
+    paths = forest.lines().selectExpr("node AS employee_id", "trail AS file_path")
 
     of_manager = {"manager_last_name": "last_name", "manager_first_name": "first_name"}
     managed = employees.where(F.isnotnull("manager_id"))
@@ -33,7 +33,7 @@ def reporting_paths(employees: DataFrame) -> DataFrame:
 
 def ancestor_bridge(employees: DataFrame) -> DataFrame:
     """One row per employee who reaches a root and per person on that line, themselves included."""
-    lines = trace(employees, "employee_id", "manager_id", F.array("employee_id")).rooted()
+    lines = Forest(employees, "employee_id", "manager_id", trail=F.array("employee_id")).lines()
     return lines.select("*", F.posexplode("trail").alias("level", "ancestor_id")).selectExpr(
         "node AS employee_id",
         "ancestor_id",
@@ -44,7 +44,6 @@ def ancestor_bridge(employees: DataFrame) -> DataFrame:
 
 def team_rollup(employees: DataFrame) -> DataFrame:
     """For each employee who reaches a root, the size and pay of their team, themselves included."""
-    hierarchy = trace(employees, "employee_id", "manager_id")
     own = {
         "team_size": F.lit(1).cast("bigint"),
         "team_salary": F.coalesce("salary", F.lit(0)).cast(PAY_SUM),
@@ -52,18 +51,14 @@ def team_rollup(employees: DataFrame) -> DataFrame:
     }
     values = employees.select(F.col("employee_id").alias("node"), *aliased(own))
     reports = employees.groupBy(F.col("manager_id").alias("node")).count()
-    return (
-        hierarchy.rooted()
-        .join(hierarchy.subtree_totals(values, list(own)), "node")
-        .join(reports, "node", "left")
-        .selectExpr(
-            "node AS employee_id",
-            "anchor AS root_id",
-            "depth",
-            "coalesce(count, 0) AS direct_reports",
-            *own,
-            "height AS levels_below",
-        )
+    teams = Forest(employees, "employee_id", "manager_id").with_subtree_totals(values, list(own))
+    return teams.join(reports, "node", "left").selectExpr(
+        "node AS employee_id",
+        "root AS root_id",
+        "depth",
+        "coalesce(count, 0) AS direct_reports",
+        *own,
+        "height AS levels_below",
     )
 
 
@@ -73,15 +68,15 @@ def unreachable_employees(employees: DataFrame) -> DataFrame:
     ``anchor_id`` is the lowest id of the cycle that their line enters, or the employee at its end
     whose manager is unknown.
     """
-    hierarchy = trace(employees, "employee_id", "manager_id")
-    members = hierarchy.cycle_members()
+    endings = Endings(employees, "employee_id", "manager_id")
+    members = endings.cycle_members()
     lengths = members.groupBy("anchor").agg(F.count("*").cast("int").alias("cycle_length"))
-    lost = hierarchy.lines().where(F.col("ending") != ROOT)
+    lost = endings.lines().where(F.col("ending") != ROOT)
     lost = lookup(attach(lost, "node", members, "node", in_cycle=F.lit(True)), lengths, ["anchor"])
     problems = {
         "in_cycle": F.col("in_cycle"),
         "below_cycle": F.col("ending") == CYCLE,
-        "unknown_manager": F.col("depth") == 0,
+        "unknown_manager": F.col("anchor") == F.col("node"),
     }
     return lost.select(
         F.col("node").alias("employee_id"),

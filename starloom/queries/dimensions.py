@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from starloom.plans.sales.star import (
     CUSTOMER,
     PRODUCT,
     SALESPERSON,
-    STAGE_OF,
     SUPPLIER,
     extract_offers,
+    stage_of,
 )
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source, on_snapshot_date
@@ -49,6 +50,11 @@ def scd2_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return states_of(Source.from_folder(spark, data_dir), CUSTOMER)[-1]
 
 
+def scd2_customers_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer versions when names match as in a database: without case or trailing spaces."""
+    return states_of(Source.from_folder(spark, data_dir), replace(CUSTOMER, folds_names=True))[-1]
+
+
 def scd2_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of each product after a run for each snapshot."""
     return states_of(Source.from_folder(spark, data_dir), PRODUCT)[-1]
@@ -113,7 +119,7 @@ def states_of(
     offers, days = run_together(
         source.spark,
         lambda: materialize(extract_offers(source, dimension)),
-        lambda: source.snapshot_dates(STAGE_OF[dimension].source_table),
+        lambda: source.snapshot_dates(stage_of(dimension).source_table),
     )
     states = []
     for day in days or [date.today()]:

@@ -101,10 +101,11 @@ def cross_border_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return apart.select("snapshot_date", "customer_id", "customer_name", *countries)
 
 
-def namesake_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities that share their name with another, which is why a city's key has three parts."""
-    cities = extracts.flatten_geography(Source.from_folder(spark, data_dir).read("place_snapshots"))
-    counted = with_group_totals(cities, ["snapshot_date", "city_name"], namesakes=F.count("*"))
+def namesake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who share a name within a snapshot, and whom the mart takes for one."""
+    customers = Source.from_folder(spark, data_dir).read("customer_snapshots")
+    named = customers.where(F.isnotnull("customer_name"))
+    counted = with_group_totals(named, ["snapshot_date", "customer_name"], namesakes=F.count("*"))
     return counted.where("namesakes > 1")
 
 

@@ -50,9 +50,9 @@ SELECT snapshot_date, customer_id, customer_name, delivery_country_name, postal_
 FROM ({CUSTOMER_STAGE}) WHERE delivery_country_name <> postal_country_name
 """
 
-NAMESAKE_CITIES = f"""
-SELECT *, count(*) OVER (PARTITION BY snapshot_date, city_name) AS namesakes
-FROM ({CITY_GEOGRAPHY}) QUALIFY namesakes > 1
+NAMESAKE_CUSTOMERS = """
+SELECT *, count(*) OVER (PARTITION BY snapshot_date, customer_name) AS namesakes
+FROM customer_snapshots WHERE customer_name IS NOT NULL QUALIFY namesakes > 1
 """
 
 SERVED_CITIES = f"""

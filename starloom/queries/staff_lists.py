@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import PAY, PAY_SUM, mean_pay
 from starloom.functions.text import concat_skip_null, display_name
 from starloom.operators import windows
-from starloom.operators.hierarchy import trace
+from starloom.operators.hierarchy import Forest
 from starloom.operators.joins import attach, lookup, one_per_key, union_all
 from starloom.plans.staff.pay import employees_by_commission
 from starloom.plans.staff.reporting_lines import PATH_SEPARATOR
@@ -92,8 +92,8 @@ def latest_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee who reaches a top manager, with that manager and the steps up to them."""
-    lines = trace(all_employees(spark, data_dir), "employee_id", "manager_id").rooted()
-    return lines.selectExpr("node AS employee_id", "anchor AS root_id", "depth")
+    lines = Forest(all_employees(spark, data_dir), "employee_id", "manager_id").lines()
+    return lines.selectExpr("node AS employee_id", "root AS root_id", "depth")
 
 
 def department_salaries(spark: SparkSession, data_dir: str) -> DataFrame:

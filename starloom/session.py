@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Narrow rows compress so well that the default 1 MB can leave one task to write many days.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A load runs a few hundred distinct stages; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression doubles the time to build a plan.

@@ -37,7 +37,7 @@ def load_facts(lines: DataFrame, mart: Mart) -> DataStreamWriter:
     def apply_batch(load: Load, batch: DataFrame) -> None:
         new_lines = not_yet_stored(batch, "order_line_id", warehouse, FACTS, REFUSED_LINES)
         headers = BatchIds(batch, "order_id").narrow(mart.source.read("order_headers"))
-        staged = extract_lines(OrderFeed(headers, new_lines), mart.key_maps(), how="left")
+        staged = extract_lines(OrderFeed(headers, new_lines), mart.key_maps(), keep_strays=True)
         assessed = facts.assess(materialize(staged))
         run_together(
             warehouse.spark,

@@ -190,6 +190,7 @@ def _fleet_value(random: Random, field: Field, row_id: int) -> str | None:
 
 def _fleet(random: Random) -> list[dict]:
     offered = [("Pilot", "{}"), ("all", '{"id":"1"}'), ("", None), ("address", "{}")]
+    offered += [("address", '{"id":77,"id":77,"city":true,"street":[1,2]}')]
     offered += [("station", payload) for payload in BAD_PAYLOADS]
     for table in FLEET:
         for row_id in range(1, 41):

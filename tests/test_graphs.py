@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import batched, pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
-from starloom.operators.hierarchy import CYCLE, DANGLING, ROOT, trace
+from starloom.operators.hierarchy import CYCLE, DANGLING, ROOT, Endings, Forest
 from starloom.sources.tables import literal_rows
 from tests.comparing import assert_same_rows
 
@@ -24,46 +24,54 @@ def walk(parents: dict, node: int) -> tuple[str, list[int], list[int]]:
     return ROOT if parent is None else DANGLING, line, []
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_lines_equal_a_walk(spark, many_partitions, seed):
-    random, parents = Random(seed), {}
+@pytest.fixture(params=range(3))
+def parents(request) -> dict:
+    """Ten random tangles of trees, cycles and dangling lines."""
+    random, drawn = Random(request.param), {}
     names = random.sample(range(-500, 500), 400)
-    for start in range(0, 400, 40):
-        block = names[start : start + 40]
-        parents |= {node: random.choice([*block, None, 9999]) for node in block}
-    nodes = literal_rows(spark, parents.items(), "id bigint, parent bigint")
-    hierarchy = trace(nodes, "id", "parent", F.array("id"))
-
-    lines, members, below = [], [], {node: [] for node in parents}
-    for node in parents:
-        ending, line, cycle = walk(parents, node)
-        if cycle:
-            lines.append((node, ending, min(cycle), None, None))
-            members += [(node, min(cycle))] if node in cycle else []
-        else:
-            lines.append((node, ending, line[-1], len(line) - 1, line[::-1]))
-            for steps, ancestor in enumerate(line):
-                below[ancestor].append((node, steps))
-    assert_same_rows(hierarchy.lines(), lines)
-    assert_same_rows(hierarchy.cycle_members(), members)
-
-    totals = hierarchy.subtree_totals(nodes.selectExpr("id AS node", "id"), ["id"]).collect()
-    expected = [
-        (node, sum(member for member, _ in team), max(steps for _, steps in team))
-        for node, team in below.items()
-        if team
-    ]
-    assert_same_rows([row for row in totals if below[row.node]], expected)
+    for block in batched(names, 40):
+        drawn |= {node: random.choice([*block, None, 9999]) for node in block}
+    return drawn
+
+
+def test_endings_equal_a_walk(spark, many_partitions, parents):
+    endings = Endings(literal_rows(spark, parents.items(), "id long, parent long"), "id", "parent")
+    walks = {node: walk(parents, node) for node in parents}
+    lines = [(node, end, min(ring, default=line[-1])) for node, (end, line, ring) in walks.items()]
+    assert {ending for _, ending, _ in lines} == {ROOT, DANGLING, CYCLE}
+    assert_same_rows(endings.lines(), lines)
+    members = [(node, min(cycle)) for node, (_, _, cycle) in walks.items() if node in cycle]
+    assert_same_rows(endings.cycle_members(), members)
+
+
+def test_a_forest_equals_a_walk(spark, many_partitions, parents):
+    nodes = literal_rows(spark, parents.items(), "id long, parent long")
+    forest = Forest(nodes, "id", "parent", trail=F.array("id"))
+    lines = [line for end, line, _ in (walk(parents, node) for node in parents) if end == ROOT]
+    expected = []
+    for own in lines:
+        team = {line[0]: line.index(own[0]) for line in lines if own[0] in line}
+        expected.append((own[0], own[-1], len(own) - 1, own[::-1], sum(team), max(team.values())))
+    totals = forest.with_subtree_totals(nodes.selectExpr("id AS node", "id"), ["id"])
+    assert_same_rows(totals, expected)
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 4, 5, 8, 9])
+def test_a_chain_is_followed_to_its_end_beside_a_huge_cycle(spark, length):
+    chain = spark.range(length).selectExpr("id", "nullif(id - 1, -1) AS parent")
+    ring = spark.range(100_000).selectExpr("id + 100", "(id + 1) % 100000 + 100")
+    lines = Forest(chain.union(ring), "id", "parent", trail=F.lit("x")).lines()
+    assert_same_rows(lines, [(node, 0, node, "x" * (node + 1)) for node in range(length)])
 
 
 def test_a_very_deep_chain_and_a_very_long_cycle(spark):
     size = 20_000
     chain = spark.range(size).selectExpr("id", "nullif(id - 1, -1) AS parent")
     ring = spark.range(size).selectExpr(f"id + {size}", f"(id + 1) % {size} + {size}")
-    hierarchy = trace(chain.union(ring), "id", "parent")
-    endings = hierarchy.lines().groupBy("ending", "anchor").agg(F.count("*"), F.max("depth"))
-    assert_same_rows(endings, [(ROOT, 0, size, size - 1), (CYCLE, size, size, None)])
-    assert hierarchy.cycle_members().count() == size
+    endings = Endings(chain.union(ring), "id", "parent")
+    counted = endings.lines().groupBy("ending", "anchor").count()
+    assert_same_rows(counted, [(ROOT, 0, size), (CYCLE, size, size)])
+    assert endings.cycle_members().count() == size
 
 
 def test_components_equal_repeated_merging(spark, many_partitions):

@@ -42,6 +42,7 @@ SQL_OF = {
     dimensions.scd1_cities: dimensions_sql.CITIES,
     dimensions.scd1_salespeople: dimensions_sql.SALESPEOPLE,
     dimensions.scd2_customers: dimensions_sql.CUSTOMER_VERSIONS,
+    dimensions.scd2_customers_ignoring_case: dimensions_sql.FOLDED_CUSTOMER_VERSIONS,
     dimensions.scd2_products: dimensions_sql.PRODUCT_VERSIONS,
     dimensions.scd2_suppliers: dimensions_sql.SUPPLIER_VERSIONS,
     dimensions.scd2_same_day_correction: dimensions_sql.CORRECTED_SUPPLIER_VERSIONS,
@@ -118,7 +119,7 @@ SQL_OF = {
     sales_lists.ordered_items: sales_lists_sql.ORDERED_ITEMS,
     sales_lists.item_sourcing: sales_lists_sql.ITEM_SOURCING,
     sales_lists.cross_border_customers: sales_lists_sql.CROSS_BORDER_CUSTOMERS,
-    sales_lists.namesake_cities: sales_lists_sql.NAMESAKE_CITIES,
+    sales_lists.namesake_customers: sales_lists_sql.NAMESAKE_CUSTOMERS,
     sales_lists.served_cities: sales_lists_sql.SERVED_CITIES,
     sales_lists.member_names: dimensions_sql.MEMBER_NAMES,
     sales_lists.customer_standing: sales_lists_sql.CUSTOMER_STANDING,

@@ -56,7 +56,7 @@ def test_a_lookup_in_a_grouped_table_splits_the_hot_key(skewed):
 
 def test_a_sliced_window_splits_the_hot_group(skewed):
     summed = windows.sliced_window(skewed, ["key"], ["id"], total=windows.sum_before("id"))
-    assert largest_task_share(summed) < 0.2
+    assert largest_task_share(summed) < 0.06
 
 
 def test_a_rank_splits_the_hot_value(skewed):
