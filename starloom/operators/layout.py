@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starloom.operators.joins import upsert
 from starloom.operators.windows import number_rows
@@ -20,14 +19,15 @@ def merge_into(warehouse: Warehouse, table: str, updates: DataFrame, keys: Seque
 
 
 def write_clustered(
-    warehouse: Warehouse, table: str, rows: DataFrame, columns: Sequence[str]
+    warehouse: Warehouse, table: str, rows: DataFrame, columns: Sequence[str], spread: Column
 ) -> DataFrame:
     """Store the rows sorted by the lookup columns, in place of an index, and read them back.
 
     Each file covers a narrow range, so Parquet's statistics let a lookup skip the others. Rows
-    that tie are spread by a hash of all their columns, so a hot value fills several even files.
+    that tie are sorted by ``spread``, so that a hot value fills several even files. It must give a
+    row the same value when a task is retried.
     """
-    return warehouse.store(table, rows.orderBy(*columns, F.xxhash64(*rows.columns)))
+    return warehouse.store(table, rows.orderBy(*columns, spread))
 
 
 def write_in_order(

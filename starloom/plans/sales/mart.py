@@ -9,10 +9,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import run_for_each, run_together
-from starloom.errors import EmptyExtract
+from starloom.errors import EmptyExtract, StarloomError
 from starloom.functions.dates import day_of_key, key_of_day
 from starloom.operators.calendar import date_span, extend_calendar
-from starloom.operators.dimensions import Dimension, refresh_dimension
+from starloom.operators.dimensions import Dimension, last_run_date, refresh_dimension
 from starloom.plans.sales import facts
 from starloom.plans.sales.extracts import MEMBER_STAGES, SALESPERSON_STAGE, Stage, write_stage
 from starloom.plans.sales.orders import (
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 KEY_MAPS = {"customers": "key_map_customers", "items": "key_map_items", "people": "key_map_people"}
 
 _CUTOFF_MARK = f"{FACTS}.entered_before"
+_KEY_MAPS_MARK = "key_maps.run_dates"
 
 
 class Mart:
@@ -57,6 +58,8 @@ class Mart:
 
     def key_maps(self) -> OrderLookups:
         """The names and keys behind the source ids, as of the last dimension refresh."""
+        if self.warehouse.mark(_KEY_MAPS_MARK) != self._run_dates():
+            raise StarloomError("the dimensions have not been refreshed to the end; run that first")
         return OrderLookups(**{part: self.read(table) for part, table in KEY_MAPS.items()})
 
     def cutoff(self) -> datetime | None:
@@ -146,6 +149,10 @@ class Mart:
         lookups = facts.keyed_lookups(business_names(self.source, days), self, salespeople)
         with self.warehouse.load() as load:
             load.replace_all({table: getattr(lookups, part) for part, table in KEY_MAPS.items()})
+            load.marks[_KEY_MAPS_MARK] = self._run_dates()
+
+    def _run_dates(self) -> str:
+        return " ".join(str(last_run_date(self.warehouse, dimension)) for dimension in DIMENSIONS)
 
     def _load_orders(
         self, feed: OrderFeed, replaced: Iterable[date], marks: Mapping[str, str]

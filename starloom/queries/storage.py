@@ -41,7 +41,9 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order lines for lookups by item and order, and sum each item from that table."""
     lines = Source.from_folder(spark, data_dir).read("order_lines")
     warehouse = Warehouse.temporary(spark)
-    stored = layout.write_clustered(warehouse, "order_lines", lines, ["item_id", "order_id"])
+    # A row's place in its file tells even exact copies apart.
+    place = F.col("_metadata.row_index")
+    stored = layout.write_clustered(warehouse, "order_lines", lines, ["item_id", "order_id"], place)
     return stored.groupBy("item_id").agg(
         F.count("*").alias("row_count"),
         F.sum("quantity").alias("quantity"),

@@ -9,7 +9,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.errors import EmptyExtract, IntegrityError, LoadStopped
+from starloom.errors import EmptyExtract, IntegrityError, LoadStopped, StarloomError
 from starloom.operators.calendar import CALENDAR
 from starloom.plans.sales.extracts import CUSTOMER_STAGE, MEMBER_STAGES
 from starloom.plans.sales.mart import Mart
@@ -149,6 +149,18 @@ def test_a_restart_keeps_stored_keys_and_hides_half_written_facts(mart_over, war
     assert_same_rows(mart.read(CUSTOMER.table), customers)
 
 
+def test_no_facts_are_loaded_against_a_half_finished_refresh(mart_over):
+    tables = shop(JAN, FEB) | TWO_DAYS
+    mart = mart_over(**tables)
+    mart.refresh_dimensions(JAN)
+    with pytest.raises(LoadStopped):
+        mart_over(stop_at=PRODUCT.table, **tables).refresh_dimensions(FEB)
+    with pytest.raises(StarloomError, match="not been refreshed to the end"):
+        mart.load_days()
+    mart.run_period(FEB, None, None)
+    assert stored_lines(mart) == [1, 2]
+
+
 def test_facts_with_an_unknown_key_are_not_published(mart_over):
     mart = mart_over(**TWO_DAYS)
     mart.refresh_dimensions()

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from starloom.errors import LoadStopped, SchemaMismatch, StarloomError
 from starloom.operators import layout
+from starloom.queries import storage
 from starloom.sources.tables import literal_rows
 from starloom.sources.warehouse import Warehouse
+from tests.building import line, write_source
 from tests.comparing import assert_same_rows
 
 
@@ -116,12 +118,20 @@ def test_a_merge_that_fails_in_a_task_leaves_the_table_readable(spark, warehouse
 
 def test_clustered_files_are_even_and_narrow_despite_a_hot_value(spark, warehouse, many_partitions):
     lines = spark.range(8000).selectExpr("id", "if(id % 2 = 0, 500, id % 1000) AS item")
-    assert_same_rows(layout.write_clustered(warehouse, "lines", lines, ["item"]), lines)
+    stored = layout.write_clustered(warehouse, "lines", lines, ["item"], spread=F.col("id"))
+    assert_same_rows(stored, lines)
     files = [[row["item"] for row in file] for file in files_of(warehouse, "lines")]
     assert len(files) == 8 and max(map(len, files)) < 1500
     assert sum(min(items) <= 77 <= max(items) for items in files) == 1
 
 
+def test_clustering_spreads_exact_copies_too(spark, tmp_path, many_partitions):
+    lines = [line(number, number) for number in range(100)] + [line(0, 0)] * 3900
+    files = storage.write_clustered(spark, write_source(tmp_path, order_lines=lines)).inputFiles()
+    sizes = [spark.read.parquet(path).count() for path in files]
+    assert sum(sizes) == len(lines) and max(sizes) < 800
+
+
 def test_an_ordered_export_reads_in_sequence(spark, warehouse, many_partitions):
     layout.write_in_order(warehouse, "sorted", spark.range(500), [F.desc("id")], "place")
     files = files_of(warehouse, "sorted")
