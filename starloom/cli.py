@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from starloom.errors import StarloomError
-from starloom.plans.fleet.load import audit_feed, load_fleet
+from starloom.plans.fleet.load import audit_feed, load_fleet, load_new_records
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.order_report import order_facts_since
 from starloom.plans.staff.jobs import load_checked, run_staff_job
@@ -50,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("staff-run", "apply the staff requests and write the three staff reports")
     job("fleet-audit", "count the fleet feed's violations of each rule")
     job("fleet-load", "load the fleet feed into its sixteen tables")
+    job("fleet-update", "add the fleet records that arrived after the last load")
     query = job("query", "store the result of a ready-to-run query under its name")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     return parser
@@ -79,6 +80,8 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
             audit_feed(source.read("fleet_records"), warehouse)
         case "fleet-load":
             load_fleet(source.read("fleet_records"), warehouse)
+        case "fleet-update":
+            load_new_records(source.read("fleet_records"), warehouse)
         case "query":
             result = all_queries()[arguments.name](spark, arguments.source)
             warehouse.store(arguments.name, result).show()

@@ -12,6 +12,8 @@ from starloom.operators.joins import union_all
 from starloom.sources.scratch import materialize
 
 LOADED = "loaded"
+DUPLICATE = "duplicate"
+FOREIGN_KEY = "foreign_key"
 
 _RECORD = ["entity", "record_id"]
 
@@ -22,13 +24,17 @@ class Admission:
     A record is refused for the first of: a fault of its own; ``duplicate``, a key or unique value
     that an earlier faultless record has; ``foreign_key``, a link to a record that is absent or
     refused. The order of arrival plays no part in links.
+
+    ``stored`` holds the records that earlier loads admitted. They count as parents and as holders
+    of their keys, but are not handed out again.
     """
 
-    def __init__(self, records: DataFrame, schema: Schema) -> None:
+    def __init__(self, records: DataFrame, schema: Schema, stored: DataFrame | None = None) -> None:
         self._schema = schema
         # Sorted by entity, so that reading one table skips the pages of the others.
         self._records = materialize(records.sortWithinPartitions("entity"))
-        cells = stored_cells(cells_of(self._records, schema))
+        known = self._records if stored is None else union_all([self._records, stored])
+        cells = stored_cells(cells_of(known, schema))
         unfit = materialize(_faulty_or_repeated(cells))
         self._refusals = unfit.unionByName(_cut_off(cells.join(unfit, "record_id", "left_anti")))
 
@@ -46,7 +52,7 @@ def _faulty_or_repeated(cells: DataFrame) -> DataFrame:
     faulty = own_faults(cells)
     shared = shared_values(cells.join(faulty, "record_id", "left_anti"))
     repeats = shared.where("record_id > first_record").select(_RECORD).distinct()
-    return faulty.unionByName(repeats.withColumn("status", F.lit("duplicate")))
+    return faulty.unionByName(repeats.withColumn("status", F.lit(DUPLICATE)))
 
 
 def _cut_off(candidates: DataFrame) -> DataFrame:
@@ -67,5 +73,5 @@ def _cut_off(candidates: DataFrame) -> DataFrame:
         children = links.join(lost, "parent_record", "left_semi").select(_RECORD).distinct()
         wave = materialize(children.join(refused, _RECORD, "left_anti"))
         if wave.isEmpty():
-            return refused.withColumn("status", F.lit("foreign_key"))
+            return refused.withColumn("status", F.lit(FOREIGN_KEY))
         refused = union_all([refused, wave])

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_for_each, run_together
 from starloom.errors import IntegrityError
 from starloom.operators.constraints import checks
-from starloom.operators.constraints.admission import LOADED, Admission
+from starloom.operators.constraints.admission import DUPLICATE, FOREIGN_KEY, LOADED, Admission
+from starloom.operators.constraints.declaration import Table
 from starloom.operators.constraints.records import cells_of, read_feed, read_tables
 from starloom.operators.joins import union_all
+from starloom.operators.keys import highest_key
 from starloom.plans.fleet.schema import FLEET
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Load, Warehouse
 
 QUARANTINE = "fleet_quarantine"
 AUDIT_REPORT = "fleet_audit"
 SOUND_BATCHES = "sound_batches"
 REFUSED_BATCHES = "refused_batches"
 
+_LAST_RECORD_MARK = "fleet.last_record"
+
 
 def admit(feed: DataFrame, *tables: str) -> Admission:
     """What a load would put into the named tables. Only they and their ancestors are parsed."""
@@ -42,21 +48,35 @@ def load_fleet(feed: DataFrame, warehouse: Warehouse) -> None:
     The tables are written parents first, read back and checked against every rule, and only then
     published, all at once. A rerun, or a restart after a stop, so gives the same tables.
     """
-    spark = warehouse.spark
     admission = Admission(read_feed(feed), FLEET)
     with warehouse.load() as load:
-        for generation in FLEET.generations():
-            names = [table.name for table in generation]
-            run_for_each(spark, lambda name: load.replace(name, admission.read(name)), names)
-        stored = {written.table: written.rows for written in load.writes}
-        run_together(
-            spark,
-            lambda: require_no_violation(stored),
-            lambda: load.replace(QUARANTINE, admission.refused()),
-        )
+        _write(load, admission, kept={})
+        load.marks[_LAST_RECORD_MARK] = str(highest_key(feed, "record_id"))
+
+
+def load_new_records(feed: DataFrame, warehouse: Warehouse) -> None:
+    """Add the records that arrived after the last load, with the result of loading all at once.
+
+    Stored rows are neither parsed nor written again. Quarantined records that were refused because
+    of other records are tried again, since a missing parent may have come.
+    """
+    last_record = warehouse.mark(_LAST_RECORD_MARK)
+    if last_record is None:
+        load_fleet(feed, warehouse)
+        return
+
+    new = feed.where(F.col("record_id") > int(last_record))
+    quarantine = warehouse.read(QUARANTINE)
+    depends_on_others = F.col("status").isin(DUPLICATE, FOREIGN_KEY)
+    offered = new.unionByName(quarantine.where(depends_on_others).drop("status"))
+    tables = {name: warehouse.read(name) for name in FLEET.names}
+    admission = Admission(read_feed(offered), FLEET, stored=read_tables(tables))
+    with warehouse.load() as load:
+        _write(load, admission, kept=tables | {QUARANTINE: quarantine.where(~depends_on_others)})
+        load.marks[_LAST_RECORD_MARK] = str(max(highest_key(new, "record_id"), int(last_record)))
 
 
-def require_no_violation(tables: dict[str, DataFrame]) -> None:
+def require_no_violation(tables: Mapping[str, DataFrame]) -> None:
     """Raise if the typed fleet tables break any declared rule."""
     found = checks.violations(checks.stored_cells(cells_of(read_tables(tables), FLEET)))
     if broken := found.agg(F.min(F.struct("record_id", "entity", "field", "rule"))).first()[0]:
@@ -67,7 +87,7 @@ def require_no_violation(tables: dict[str, DataFrame]) -> None:
 
 
 def record_statuses(warehouse: Warehouse) -> DataFrame:
-    """Where each record of the last load went, read from the stored tables."""
+    """Where each record went, read from the stored tables."""
     loaded = [
         warehouse.read(name).selectExpr("record_id", f"'{name}' AS entity", f"'{LOADED}' AS status")
         for name in FLEET.names
@@ -106,5 +126,26 @@ def write_sound_batches(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _write(load: Load, admission: Admission, kept: Mapping[str, DataFrame]) -> None:
+    """Write the admitted rows, parents first, after those that are kept; then check the whole."""
+    spark = load.warehouse.spark
+
+    def with_kept(table: str, rows: DataFrame) -> DataFrame:
+        return kept[table].unionByName(rows) if table in kept else rows
+
+    def write_table(table: Table) -> None:
+        write = load.append if table.name in kept else load.replace
+        write(table.name, admission.read(table.name))
+
+    for generation in FLEET.generations():
+        run_for_each(spark, write_table, generation)
+    whole = {written.table: with_kept(written.table, written.rows) for written in load.writes}
+    run_together(
+        spark,
+        lambda: require_no_violation(whole),
+        lambda: load.replace(QUARANTINE, with_kept(QUARANTINE, admission.refused())),
+    )
+
+
 def _per_batch(records: DataFrame, name: str) -> DataFrame:
     return records.groupBy("batch_id").agg(F.count("*").alias(name))

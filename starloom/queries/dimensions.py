@@ -22,7 +22,6 @@ from starloom.plans.sales.star import (
     extract_offers,
     stage_of,
 )
-from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source, on_snapshot_date
 from starloom.sources.warehouse import Warehouse
 
@@ -118,7 +117,7 @@ def states_of(
     warehouse = Warehouse.temporary(source.spark)
     offers, days = run_together(
         source.spark,
-        lambda: materialize(extract_offers(source, dimension)),
+        lambda: warehouse.store("offers", extract_offers(source, dimension), "snapshot_date"),
         lambda: source.snapshot_dates(stage_of(dimension).source_table),
     )
     states = []

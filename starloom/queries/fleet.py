@@ -12,6 +12,7 @@ from starloom.plans.staff.schema import STAFF
 from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming.replay import cut
 
 
 def fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,14 @@ def fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.record_statuses(warehouse)
 
 
+def fleet_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's status after loading the feed in two deliveries, which equals a single load."""
+    warehouse = Warehouse.temporary(spark)
+    for delivery in cut(_feed(spark, data_dir), "record_id", 2):
+        load.load_new_records(delivery, warehouse)
+    return load.record_statuses(warehouse)
+
+
 def audit_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of violations of each declared rule."""
     return load.audit_feed(_feed(spark, data_dir), Warehouse.temporary(spark))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from random import Random
 
 import pytest
 
@@ -80,6 +81,26 @@ def test_a_second_run_on_one_day_corrects_the_first(run):
     ]
 
 
+def test_random_runs_keep_keys_and_never_overlap_versions(run):
+    random, day, before = Random(0), JAN, []
+    for _ in range(10):
+        day += timedelta(random.choice([0, 0, 1, 9]))
+        members = {name: random.choice(["x", "y", None]) for name in random.sample("abcdefgh", 5)}
+        after = run(VERSIONED, day, *members.items())
+
+        assert [key for key, *_ in after] == list(range(1, len(after) + 1))
+        assert_same_rows([row[1:3] for row in after if row[4] is None], members.items())
+        for old, new in zip(before, after):
+            assert new == old if old[4] else (new[1], new[3]) == (old[1], old[3])
+        covered = [
+            (name, start + timedelta(days))
+            for _, name, _, start, end in after
+            for days in range(((end or day) - start).days + 1)
+        ]
+        assert len(covered) == len(set(covered))
+        before = after
+
+
 def test_a_day_before_the_last_run_is_refused_even_if_that_changed_nothing(run):
     run(VERSIONED, JAN, ("a", "x"))
     run(VERSIONED, MAR, ("a", "x"))

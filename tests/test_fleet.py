@@ -160,6 +160,18 @@ def test_a_load_refuses_children_of_refused_parents_and_survives_a_stop(spark, f
     assert load.record_statuses(warehouse).count() == rows.count()
 
 
+def test_a_later_delivery_frees_waiting_children_and_is_added_once(feed, warehouse):
+    first = [sound("component"), sound("station"), ("pilot", None)]
+    load.load_new_records(feed(*first), warehouse)
+    stations = warehouse.folders("station")
+    for _ in range(2):
+        load.load_new_records(feed(*first, sound("manufacturer"), sound("station")), warehouse)
+    statuses = dict(load.record_statuses(warehouse).select("record_id", "status").collect())
+    assert statuses == {1: "loaded", 2: "loaded", 3: "unreadable", 4: "loaded", 5: "duplicate"}
+    assert load.record_statuses(warehouse).count() == 5
+    assert warehouse.folders("station")[:1] == stations
+
+
 def test_written_tables_that_break_a_rule_are_caught(feed):
     phones = typed_table(read_feed(feed(sound("phone"))), FLEET["phone"])
     with pytest.raises(IntegrityError, match="phone.pilot_id breaks its foreign_key"):

@@ -63,6 +63,7 @@ SQL_OF = {
     extracts.check_stage_lengths: extracts_sql.OVERLONG_VALUES,
     extracts.audit_source_keys: extracts_sql.BROKEN_FOREIGN_KEYS,
     fleet.fleet_load: fleet_sql.RECORD_STATUSES,
+    fleet.fleet_incremental_load: fleet_sql.RECORD_STATUSES,
     fleet.audit_schema: fleet_sql.RULE_AUDIT,
     fleet.validated_write: fleet_sql.BATCH_VERDICTS,
     fleet.apply_defaults: fleet_sql.DEFAULTED_FIELDS,
