@@ -137,6 +137,20 @@ def with_rank(
     return lookup(rows, ranks(rows, group, by, name, descending), [*group, *by], nulls_match=True)
 
 
+def top_ranked(rows: DataFrame, group: Sequence[str], by: str, name: str, top: int) -> DataFrame:
+    """The rows whose rank by falling ``by`` is at most ``top``, with that rank; ties all stay.
+
+    Only distinct values are ranked, and Spark keeps each task's best ``top`` before they meet, so
+    nothing has to be sorted across the cluster. ``rows`` is read twice.
+    """
+    best_first = Window.partitionBy(*group).orderBy(F.desc(by))
+    ties = rows.groupBy(*group, by).agg(F.count("*").alias("_tied"))
+    best = ties.withColumn("_place", F.row_number().over(best_first)).where(F.col("_place") <= top)
+    rank = F.sum("_tied").over(best_first) - F.col("_tied") + 1
+    ranked = best.select(*group, by, rank.alias(name)).where(F.col(name) <= top)
+    return lookup(rows, ranked, [*group, by], "inner", nulls_match=True)
+
+
 def running_sums(
     rows: DataFrame,
     group: Sequence[str],

@@ -10,6 +10,7 @@ from starloom.operators.constraints.declaration import (
     text,
 )
 
+# Numbers after a name are lengths in code points; "sin" is a social insurance number.
 FLEET = Schema(
     Table(
         "station",

@@ -103,14 +103,15 @@ def broken_foreign_keys(source: Source) -> DataFrame:
 
     def current(table: str) -> DataFrame:
         rows = source.read(table)
-        return source.snapshot(table) if "snapshot_date" in rows.columns else rows
+        if "snapshot_date" in rows.columns:
+            return source.snapshot(table)
+        return rows.select(rows.columns[0], *SOURCE_FOREIGN_KEYS.get(table, ())).distinct()
 
     rows_of = dict(zip(tables, run_for_each(source.spark, current, tables)))
 
     def audit(table: str, column: str, parent: str) -> DataFrame:
-        children = rows_of[table].select(rows_of[table].columns[0], column).distinct()
-        values = children.groupBy(F.col(column).alias("id")).agg(F.count("*").alias("rows"))
-        known = rows_of[parent].selectExpr(f"{rows_of[parent].columns[0]} AS parent_id").distinct()
+        values = rows_of[table].groupBy(F.col(column).alias("id")).agg(F.count("*").alias("rows"))
+        known = rows_of[parent].selectExpr(f"{rows_of[parent].columns[0]} AS parent_id")
         orphan = F.isnotnull("id") & F.isnull("parent_id")
         return values.join(known, F.expr("id = parent_id"), "left").agg(
             F.lit(table).alias("table_name"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import AMOUNT, sum_or_zero
+from starloom.operators.calendar import date_span
 from starloom.operators.joins import union_all
 from starloom.plans.sales.orders import OrderFeed
 from starloom.plans.sales.star import CUSTOMER, FACTS, describe
@@ -17,6 +19,8 @@ from starloom.sources.warehouse import Tables, Warehouse
 
 BUYER_SUMMARIES = "buyer_summaries"
 
+_SUMMARISED_MARK = f"{BUYER_SUMMARIES}.last_day"
+
 # 2**13 HyperLogLog buckets give a standard error of about 1.1%.
 _HLL_BUCKET_BITS = 13
 # A KLL sketch of this size misplaces a rank by less than 0.05%.
@@ -27,8 +31,10 @@ _TRACKED_VALUES = 4000
 _MERGE_GROUPS = 256
 
 
-def add_buyer_summaries(warehouse: Warehouse, feed: OrderFeed) -> None:
-    """Store a summary of the buyers per item and month, for days that have none yet."""
+def add_buyer_summaries(warehouse: Warehouse, feed: OrderFeed, through: date | None = None) -> None:
+    """Store a summary of the buyers per item and month, for the days after the last summarised."""
+    done = warehouse.mark(_SUMMARISED_MARK)
+    feed = feed.between(date.fromisoformat(done) + timedelta(1) if done else None, through)
     lines = feed.lines_with_orders(["item_id"], ["order_date", "customer_id"]).dropna()
     period = F.date_format("order_date", "yyyy-MM").alias("period")
     summaries = lines.groupBy("item_id", period).agg(
@@ -37,6 +43,8 @@ def add_buyer_summaries(warehouse: Warehouse, feed: OrderFeed) -> None:
     )
     with warehouse.load() as load:
         load.append(BUYER_SUMMARIES, summaries)
+        if last_day := date_span(feed.headers, "order_date")[1]:
+            load.marks[_SUMMARISED_MARK] = last_day.isoformat()
 
 
 def distinct_buyers(summaries: DataFrame) -> DataFrame:
@@ -55,10 +63,14 @@ def category_quantiles(star: Tables, percentiles: Sequence[int]) -> DataFrame:
     """
     rows = describe(star.read(FACTS), star, {CUSTOMER: ["category_name"]})
     cents = (F.col("total_after_tax") * 100).cast("bigint")
-    sketches = rows.groupBy("category_name").agg(
-        F.count("*").alias("fact_count"),
+    partial = rows.groupBy("category_name", _merge_group()).agg(
+        F.count("*").alias("facts"),
         F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    sketches = partial.groupBy("category_name").agg(
+        F.sum("facts").alias("fact_count"),
+        F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     found = F.map_from_arrays(
         F.lit(list(percentiles)), F.kll_sketch_get_quantile_bigint("sketch", ranks)

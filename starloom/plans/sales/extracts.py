@@ -7,7 +7,7 @@ Lookups are left joins, so a null or unknown id gives null names and never drops
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -111,8 +111,10 @@ SUPPLIER_STAGE = Stage("stage_suppliers", "supplier_snapshots", extract_supplier
 MEMBER_STAGES = (CUSTOMER_STAGE, PRODUCT_STAGE, SALESPERSON_STAGE, SUPPLIER_STAGE)
 
 
-def write_stage(warehouse: Warehouse, table: str, rows: DataFrame) -> Written:
-    """Refresh a stage table and report how many rows it got.
+def write_stage(
+    warehouse: Warehouse, table: str, rows: DataFrame, marks: Mapping[str, str] | None = None
+) -> Written:
+    """Refresh a stage table, together with any marks that describe it, and report its rows.
 
     A stage with a ``snapshot_date`` is replaced snapshot by snapshot, any other as a whole. An
     empty extract raises :class:`EmptyExtract` and leaves the old stage in place.
@@ -124,5 +126,6 @@ def write_stage(warehouse: Warehouse, table: str, rows: DataFrame) -> Written:
             written = load.replace(table, rows)
         if written.row_count == 0:
             raise EmptyExtract(table)
+        load.marks |= marks or {}
     log.info("%s: %d rows written", table, written.row_count)
     return written

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 KEY_MAPS = {"customers": "key_map_customers", "items": "key_map_items", "people": "key_map_people"}
 
 _CUTOFF_MARK = f"{FACTS}.entered_before"
+# Set while the order stage holds the whole feed, to the moment at which that ended.
+_FULL_STAGE_MARK = f"{ORDER_STAGE}.whole_feed_before"
 _KEY_MAPS_MARK = "key_maps.run_dates"
 
 
@@ -63,7 +65,7 @@ class Mart:
         return OrderLookups(**{part: self.read(table) for part, table in KEY_MAPS.items()})
 
     def cutoff(self) -> datetime | None:
-        """The moment up to which :meth:`catch_up` has loaded what the source recorded."""
+        """The moment before which all entered rows are loaded; catching up starts there."""
         mark = self.warehouse.mark(_CUTOFF_MARK)
         return datetime.fromisoformat(mark) if mark else None
 
@@ -74,8 +76,12 @@ class Mart:
         keys and snapshot dates, and builds the rest.
         """
         self._refresh(None, is_done=self.warehouse.has)
-        if not self.warehouse.has(FACTS):
-            self.load_days()
+        if self.warehouse.has(FACTS):
+            return
+        if not self.warehouse.mark(_FULL_STAGE_MARK):
+            feed = OrderFeed.of(self.source)
+            self._stage_orders(feed, whole_before=feed.end().isoformat())
+        self._load_stage([], {_CUTOFF_MARK: self.warehouse.mark(_FULL_STAGE_MARK)})
 
     def refresh_dimensions(self, run_date: date | None = None) -> None:
         """Update stages, dimensions and key maps from one day's snapshots, or from the latest."""
@@ -90,7 +96,8 @@ class Mart:
         stored = {key for table in (FACTS, REJECTS) for key in self.warehouse.partitions(table)}
         days = [day_of_key(int(key)) for key in stored]
         in_range = [day for day in days if (first or date.min) <= day <= (last or date.max)]
-        self._load_orders(OrderFeed.of(self.source).between(first, last), in_range, marks={})
+        self._stage_orders(OrderFeed.of(self.source).between(first, last))
+        self._load_stage(in_range, marks={})
 
     def run_period(self, run_date: date, first: date | None, last: date | None) -> None:
         """Refresh the dimensions, then load a period's orders against the versions open now."""
@@ -107,7 +114,7 @@ class Mart:
         published with the facts, so a failed run leaves its rows to the next.
         """
         feed = OrderFeed.of(self.source)
-        until = until or (feed.last_entry() or datetime.min) + timedelta(microseconds=1)
+        until = until or feed.end()
         since = self.cutoff()
         if since and until <= since:
             return []
@@ -116,7 +123,8 @@ class Mart:
         days = feed.days_touched_since(since)
         marks = {_CUTOFF_MARK: until.isoformat()}
         if days:
-            self._load_orders(feed.on_days(days) if since else feed, days, marks)
+            self._stage_orders(feed.on_days(days) if since else feed)
+            self._load_stage(days, marks)
         else:
             with self.warehouse.load() as load:
                 load.marks |= marks
@@ -154,13 +162,14 @@ class Mart:
     def _run_dates(self) -> str:
         return " ".join(str(last_run_date(self.warehouse, dimension)) for dimension in DIMENSIONS)
 
-    def _load_orders(
-        self, feed: OrderFeed, replaced: Iterable[date], marks: Mapping[str, str]
-    ) -> None:
-        """The facts are published last: after their calendar rows, and if their keys all exist."""
-        warehouse = self.warehouse
+    def _stage_orders(self, feed: OrderFeed, whole_before: str = "") -> None:
         assessed = facts.assess(extract_orders(feed, self.key_maps()))
-        staged = write_stage(warehouse, ORDER_STAGE, assessed).rows
+        write_stage(self.warehouse, ORDER_STAGE, assessed, {_FULL_STAGE_MARK: whole_before})
+
+    def _load_stage(self, replaced: Iterable[date], marks: Mapping[str, str]) -> None:
+        """Extend the calendar, then write facts and rejects; publish them if all keys exist."""
+        warehouse, staged = self.warehouse, self.read(ORDER_STAGE)
+        extend_calendar(warehouse, *date_span(staged, "order_date"))
         new_facts, rejects = facts.facts_of(staged), facts.rejects_of(staged)
         keys = [key_of_day(day) for day in replaced]
         with warehouse.load() as load:
@@ -168,10 +177,6 @@ class Mart:
                 warehouse.spark,
                 lambda: load.replace_partitions(REJECTS, rejects, "date_key", also_empty=keys),
                 lambda: load.replace_partitions(FACTS, new_facts, "date_key", also_empty=keys),
-                lambda: self._prepare_for(staged),
+                lambda: facts.require_known_keys(new_facts, self),
             )
             load.marks |= marks
-
-    def _prepare_for(self, staged: DataFrame) -> None:
-        extend_calendar(self.warehouse, *date_span(staged, "order_date"))
-        facts.require_known_keys(facts.facts_of(staged), self)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,10 +68,11 @@ class OrderFeed:
         known = F.col("entered_at") < moment_literal(cutoff)
         return OrderFeed(self.headers.where(known), self.lines.where(known))
 
-    def last_entry(self) -> datetime | None:
-        """When the source recorded its latest row."""
+    def end(self) -> datetime:
+        """The earliest moment before which every row of the feed was entered."""
         entries = self.headers.select("entered_at").union(self.lines.select("entered_at"))
-        return entries.agg(F.max("entered_at")).first()[0]
+        latest = entries.agg(F.max("entered_at")).first()[0]
+        return latest + timedelta.resolution if latest else datetime.min
 
     def days_touched_since(self, cutoff: datetime | None) -> list[date]:
         """The order dates of the orders and lines entered from a moment on, or ever."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_of_key
 from starloom.functions.money import AMOUNT_SUM, share
 from starloom.operators.calendar import CALENDAR
-from starloom.operators.windows import with_rank
+from starloom.operators.windows import top_ranked, with_rank
 from starloom.plans.sales.star import (
     CITY,
     CUSTOMER,
@@ -78,21 +78,14 @@ def sales_by_supplier_category(star: Tables) -> DataFrame:
 
 
 def top_products_per_category(star: Tables, top: int = 10) -> DataFrame:
-    """The best-selling products before tax of each month and customer category; ties all stay.
-
-    Spark applies the rank limit on the map side too, so a large category is cut down before its
-    rows meet.
-    """
+    """The best-selling products before tax of each month and customer category; ties all stay."""
     facts = describe(_monthly_facts(star), star, {CUSTOMER: ["category_name"]})
     totals = _totals(facts, "month_start", "category_name", PRODUCT.key)
     rows = describe(totals, star, {PRODUCT: ["item_name"]})
     products = rows.groupBy("month_start", "category_name", "item_name").agg(
         _amount("total_before_tax", "revenue"), F.sum("quantity").alias("quantity")
     )
-    best_first = Window.partitionBy("month_start", "category_name").orderBy(F.desc("revenue"))
-    ranked = products.withColumn("product_rank", F.rank().over(best_first))
-    best = ranked.where(F.col("product_rank") <= top)
-    return best.withColumn("product_rank", F.col("product_rank").cast("bigint"))
+    return top_ranked(products, ["month_start", "category_name"], "revenue", "product_rank", top)
 
 
 def salesperson_monthly_ranking(star: Tables) -> DataFrame:

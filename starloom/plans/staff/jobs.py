@@ -35,8 +35,11 @@ def load_checked(source: Source, warehouse: Warehouse) -> None:
     """Store departments and employees under their own ids, so that every declared rule holds.
 
     Rows that break a rule go to quarantine tables with their ``status``, and so does everyone
-    below a refused manager. Ids drawn later continue above the highest one stored here.
+    below a refused manager. Ids drawn later continue above the highest one stored here. A
+    warehouse that has its staff already is left as it is.
     """
+    if warehouse.has(EMPLOYEES):
+        return
     departments, employees = source.read_all("departments", "employees")
     overlong = STAFF["department"].has_overlong_text()
     sound_departments = departments.where(~overlong)

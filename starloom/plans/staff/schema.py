@@ -17,6 +17,7 @@ REFUSED_EMPLOYEES = "refused_employees"
 REQUEST_OUTCOMES = "request_outcomes"
 REFUSED_REQUESTS = "refused_requests"
 
+# The columns with their lengths, their bounds and the placeholder texts that they default to.
 STAFF = Schema(
     Table(
         "department",

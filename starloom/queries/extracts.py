@@ -56,7 +56,10 @@ def scan_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each day's order extract, with the empty days marked as failed."""
+    """The size of each day's order extract, with the empty days marked as failed.
+
+    Those are the days for which :func:`extract_orders` raises error 50001 and keeps the old stage.
+    """
     return audits.extract_size_per_day(orders.OrderFeed.of(Source.from_folder(spark, data_dir)))
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Narrow rows compress so well that the default 1 MB can leave one task to write many days.
+    # Order rows compress so well that Spark's default sizes leave too many of them to one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A load runs a few hundred distinct stages; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -55,9 +55,9 @@ def run_available(writer: DataStreamWriter) -> None:
 def not_yet_stored(
     rows: DataFrame, id_column: str, warehouse: Warehouse, *tables: str
 ) -> DataFrame:
-    """The distinct rows whose id is in none of the tables."""
+    """One row per id that is in none of the tables. Rows with equal ids must be copies."""
+    arrived = rows.dropDuplicates([id_column])
     stored = [warehouse.read(table).select(id_column) for table in tables if warehouse.has(table)]
     if not stored:
-        return rows.distinct()
-    known = BatchIds(rows, id_column).narrow(union_all(stored))
-    return rows.distinct().join(known, id_column, "left_anti")
+        return arrived
+    return arrived.join(BatchIds(rows, id_column).narrow(union_all(stored)), id_column, "left_anti")

@@ -13,7 +13,7 @@ from starloom.operators.joins import union_all
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import facts
 from starloom.plans.sales.mart import Mart
-from starloom.plans.sales.orders import OrderFeed, extract_lines
+from starloom.plans.sales.orders import BUSINESS_NAMES, OrderFeed, extract_lines
 from starloom.plans.sales.star import FACTS
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Load, Warehouse
@@ -38,12 +38,12 @@ def load_facts(lines: DataFrame, mart: Mart) -> DataStreamWriter:
         new_lines = not_yet_stored(batch, "order_line_id", warehouse, FACTS, REFUSED_LINES)
         headers = BatchIds(batch, "order_id").narrow(mart.source.read("order_headers"))
         staged = extract_lines(OrderFeed(headers, new_lines), mart.key_maps(), keep_strays=True)
-        assessed = facts.assess(materialize(staged))
+        assessed = materialize(facts.assess(staged).drop(*BUSINESS_NAMES))
+        extend_calendar(warehouse, *date_span(assessed, "order_date"))
         run_together(
             warehouse.spark,
             lambda: load.append(FACTS, facts.facts_of(assessed), "date_key"),
             lambda: load.append(REFUSED_LINES, facts.rejects_of(assessed)),
-            lambda: extend_calendar(warehouse, *date_span(assessed, "order_date")),
         )
 
     return into_warehouse(lines, warehouse, FACTS, apply_batch)

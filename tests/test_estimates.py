@@ -35,10 +35,10 @@ def test_distinct_buyers(spark, data_dir):
     assert np.mean([error <= max(0.05 * buyers, 2) for error, buyers in errors]) >= 0.99
 
 
-def test_summaries_of_separate_loads_merge(spark, awkward_dir, warehouse):
+def test_summaries_merge_and_count_each_day_once(spark, awkward_dir, warehouse):
     feed = OrderFeed.of(Source.from_folder(spark, awkward_dir))
-    add_buyer_summaries(warehouse, feed.between(None, date(2013, 1, 3)))
-    add_buyer_summaries(warehouse, feed.between(date(2013, 1, 4), None))
+    for through in (date(2013, 1, 3), date(2013, 1, 3), None):
+        add_buyer_summaries(warehouse, feed, through)
     merged = distinct_buyers(warehouse.read(BUYER_SUMMARIES))
     assert_same_rows(merged, sql_rows(awkward_dir, estimates_sql.EXACT_BUYERS))
 

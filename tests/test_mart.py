@@ -142,11 +142,13 @@ def test_a_restart_keeps_stored_keys_and_hides_half_written_facts(mart_over, war
         mart_over(stop_at=FACTS, **later).first_load()
     mart = mart_over(**later)
     assert stored_lines(mart) == [] and warehouse.has(CALENDAR)
+    stage = warehouse.folders(ORDER_STAGE)
 
     for _ in range(2):
         mart.first_load()
         assert stored_lines(mart) == [1, 2]
     assert_same_rows(mart.read(CUSTOMER.table), customers)
+    assert warehouse.folders(ORDER_STAGE) == stage and mart.catch_up() == []
 
 
 def test_no_facts_are_loaded_against_a_half_finished_refresh(mart_over):

@@ -63,6 +63,11 @@ def test_a_rank_splits_the_hot_value(skewed):
     assert largest_task_share(windows.with_rank(skewed, [], ["key"], "rank")) < 0.1
 
 
+def test_top_ranks_are_cut_before_the_shuffle(skewed):
+    plan = plan_of(windows.top_ranked(skewed, ["key"], "id", "rank", 10))
+    assert [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
+
+
 def test_the_sql_lookup_splits_a_name_in_great_demand(spark, sample_dir, skewed):
     register_lookups(*Source.from_folder(spark, sample_dir).read_all("departments", "employees"))
     found = skewed.selectExpr("*", "find_department_id(string(key)) AS department_id")

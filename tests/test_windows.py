@@ -58,6 +58,13 @@ def test_ties_share_a_rank_and_a_running_sum(rows, descending):
     assert_same_rows(summed, rows.select("team", "score", F.sum("id").over(plain)).distinct())
 
 
+@pytest.mark.parametrize("top", [1, 30])
+def test_the_top_ranks_keep_all_ties(rows, top):
+    plain = F.rank().over(Window.partitionBy("team").orderBy(F.desc("score")))
+    expected = rows.withColumn("rank", plain).where(F.col("rank") <= top)
+    assert_same_rows(windows.top_ranked(rows, ["team"], "score", "rank", top), expected)
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_row_numbers_do_not_depend_on_partitioning(rows, configure, partitions):
     configure({"spark.sql.shuffle.partitions": str(partitions)})
