@@ -14,7 +14,7 @@ from starloom.plans.fleet.load import audit_feed, load_fleet, load_new_records
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.order_report import order_facts_since
 from starloom.plans.staff.jobs import load_checked, run_staff_job
-from starloom.queries.catalog import all_queries
+from starloom.queries.catalog import all_queries, purpose_of
 from starloom.session import build_session
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
@@ -52,7 +52,10 @@ def build_parser() -> argparse.ArgumentParser:
     job("fleet-load", "load the fleet feed into its sixteen tables")
     job("fleet-update", "add the fleet records that arrived after the last load")
     query = job("query", "store the result of a ready-to-run query under its name")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    queries = all_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:32}{purpose_of(found)}" for name, found in queries.items())
     return parser
 
 

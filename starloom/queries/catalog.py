@@ -24,6 +24,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def purpose_of(query: Query) -> str:
+    """The one line that says what a query returns."""
+    return (inspect.getdoc(query) or "").partition("\n")[0]
+
+
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

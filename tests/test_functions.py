@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -95,3 +96,20 @@ def test_a_payload_must_be_exactly_one_json_object(spark):
     }
     rows = literal_rows(spark, [(payload,) for payload in cases], "payload string")
     assert dict(rows.select("payload", json_members(F.col("payload"))).collect()) == cases
+
+
+def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    def strictly(payload: str) -> dict | None:
+        try:
+            parsed = json.loads(payload, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        return parsed if isinstance(parsed, dict) else None
+
+    # Made up for this test: one sound payload with each character replaced in every way.
+    sound = r' {"a":"\"é\u00e9","b":1.50,"c":null} '
+    slips = [*'{}[]",:\\ \t\n0.e/', "", "},", "}]", r"\q"]
+    payloads = {sound[:at] + slip + sound[at + 1 :] for at in range(len(sound)) for slip in slips}
+    rows = literal_rows(spark, [(payload,) for payload in payloads], "payload string")
+    found = dict(rows.select("payload", json_members(F.col("payload"))).collect())
+    assert found == {payload: strictly(payload) for payload in payloads}

@@ -23,6 +23,7 @@ from starloom.streaming.batches import into_warehouse, read_stream, run_availabl
 from tests.building import FEB, JAN, arrow_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.one_by_one import outcomes_one_by_one
+from tests.plans import plan_of
 
 
 class Inbox:
@@ -84,6 +85,17 @@ def test_a_batch_that_was_published_before_a_stop_is_not_applied_again(inbox, wa
     assert_same_rows(warehouse.read("c").select("code_id"), [(1,), (2,)])
 
 
+def test_a_batch_is_joined_adaptively_so_that_hot_keys_can_be_split(inbox, warehouse):
+    codes, plans = inbox("code_lists"), []
+    codes.deliver([{"code_id": 1}])
+
+    def note_plan(load, batch) -> None:
+        plans.append(plan_of(batch.join(batch, "code_id")))
+
+    run_available(into_warehouse(codes.stream, warehouse, "codes", note_plan))
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_every_line_is_stored_once(spark, awkward_dir, warehouse, inbox, thirds, run_with_a_stop):
     source = Source.from_folder(spark, awkward_dir)
     Mart(source, warehouse).refresh_dimensions()
