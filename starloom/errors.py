@@ -28,7 +28,7 @@ class IntegrityError(StarloomError):
 
 
 class ConcurrentLoad(StarloomError):
-    """Another application published to the same warehouse at the same moment."""
+    """Another load published first, so this one would have undone its work."""
 
 
 class LoadStopped(StarloomError):

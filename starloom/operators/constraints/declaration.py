@@ -123,6 +123,10 @@ class Schema:
     def __getitem__(self, name: str) -> Table:
         return self._tables[name]
 
+    def names_with(self, rule: str) -> list[str]:
+        """The tables that declare a rule for some field."""
+        return [table.name for table in self if any(rule in f.rules for f in table.fields)]
+
     def generations(self) -> list[list[Table]]:
         """The tables in groups, each after the groups that hold its parents."""
         order = TopologicalSorter({table.name: table.parents - {table.name} for table in self})

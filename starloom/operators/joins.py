@@ -57,8 +57,6 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], highest: str) -> DataFrame
     This is an aggregation and not a window, so a hot key shrinks before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*keys, highest)]
-    if not others:
-        return rows.groupBy(*keys).agg(F.max(highest).alias(highest)).select(rows.columns)
     winner = F.max_by(F.struct(highest, *others), highest).alias("_winner")
     return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(rows.columns)
 

@@ -11,11 +11,23 @@ from starloom.operators.windows import number_rows
 from starloom.sources.warehouse import Warehouse
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write into many partitions: one file for a small one, several if hot."""
+    return rows.hint("rebalance", column)
+
+
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that many appends have left in small files."""
+    with warehouse.load() as load:
+        rows, column = warehouse.read(table), warehouse.partition_column(table)
+        load.replace(table, gathered_by(rows, column) if column else rows.hint("rebalance"), column)
+
+
 def merge_into(warehouse: Warehouse, table: str, updates: DataFrame, keys: Sequence[str]) -> None:
     """Upsert a batch with one row per key. If it fails, the table stays as it was."""
-    stored = warehouse.read(table, if_absent=updates.schema)
     with warehouse.load() as load:
-        load.replace(table, upsert(stored, updates, keys))
+        stored = warehouse.read(table, if_absent=updates.schema)
+        load.replace(table, upsert(stored, updates, keys), warehouse.partition_column(table))
 
 
 def write_clustered(

@@ -13,6 +13,7 @@ from starloom.errors import EmptyExtract, StarloomError
 from starloom.functions.dates import day_of_key, key_of_day
 from starloom.operators.calendar import date_span, extend_calendar
 from starloom.operators.dimensions import Dimension, last_run_date, refresh_dimension
+from starloom.operators.layout import gathered_by
 from starloom.plans.sales import facts
 from starloom.plans.sales.extracts import MEMBER_STAGES, SALESPERSON_STAGE, Stage, write_stage
 from starloom.plans.sales.orders import (
@@ -170,13 +171,16 @@ class Mart:
         """Extend the calendar, then write facts and rejects; publish them if all keys exist."""
         warehouse, staged = self.warehouse, self.read(ORDER_STAGE)
         extend_calendar(warehouse, *date_span(staged, "order_date"))
-        new_facts, rejects = facts.facts_of(staged), facts.rejects_of(staged)
         keys = [key_of_day(day) for day in replaced]
         with warehouse.load() as load:
+
+            def replace_days(table: str, rows: DataFrame) -> None:
+                load.replace_partitions(table, gathered_by(rows, "date_key"), "date_key", keys)
+
             run_together(
                 warehouse.spark,
-                lambda: load.replace_partitions(REJECTS, rejects, "date_key", also_empty=keys),
-                lambda: load.replace_partitions(FACTS, new_facts, "date_key", also_empty=keys),
-                lambda: facts.require_known_keys(new_facts, self),
+                lambda: replace_days(REJECTS, facts.rejects_of(staged)),
+                lambda: replace_days(FACTS, facts.facts_of(staged)),
+                lambda: facts.require_known_keys(facts.facts_of(staged), self),
             )
             load.marks |= marks

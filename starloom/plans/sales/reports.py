@@ -85,7 +85,8 @@ def top_products_per_category(star: Tables, top: int = 10) -> DataFrame:
     products = rows.groupBy("month_start", "category_name", "item_name").agg(
         _amount("total_before_tax", "revenue"), F.sum("quantity").alias("quantity")
     )
-    return top_ranked(products, ["month_start", "category_name"], "revenue", "product_rank", top)
+    group = ["month_start", "category_name"]
+    return top_ranked(materialize(products), group, "revenue", "product_rank", top)
 
 
 def salesperson_monthly_ranking(star: Tables) -> DataFrame:

@@ -51,7 +51,7 @@ def typed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required fields that are null."""
-    return checks.missing_values(_cells(spark, data_dir))
+    return checks.missing_values(_cells(spark, data_dir, "not_null"))
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +61,20 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose id is null or repeated."""
-    return checks.primary_key_faults(_key_cells(spark, data_dir, "role = 'primary_key'"))
+    keys = _cells(spark, data_dir).where("role = 'primary_key'")
+    return checks.primary_key_faults(checks.stored_cells(keys))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that share the value of a unique field."""
-    return checks.unique_faults(_key_cells(spark, data_dir, "role = 'unique'"))
+    values = _cells(spark, data_dir, "unique").where("role = 'unique'")
+    return checks.unique_faults(checks.stored_cells(values))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that point at no record of the parent entity."""
-    cells = _key_cells(spark, data_dir, "role = 'primary_key' OR parent IS NOT NULL")
-    return checks.orphans(cells).selectExpr(
+    keys = _cells(spark, data_dir).where("role = 'primary_key' OR parent IS NOT NULL")
+    return checks.orphans(checks.stored_cells(keys)).selectExpr(
         "record_id", "entity", "field", "parent AS parent_entity", "bigint(key) AS missing_id"
     )
 
@@ -82,7 +84,7 @@ def check_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     employees = Source.from_folder(spark, data_dir).read("employees")
     suspects = employees.where(STAFF["employee"].has_low_number())
     staff = read_tables({"employee": suspects.selectExpr("*", "employee_id AS record_id")})
-    cells = _cells(spark, data_dir).union(cells_of(staff, STAFF))
+    cells = _cells(spark, data_dir, "condition").union(cells_of(staff, STAFF))
     return checks.failed_conditions(cells).withColumnRenamed("record_id", "source_id")
 
 
@@ -115,9 +117,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Source.from_folder(spark, data_dir).read("fleet_records")
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells_of(read_feed(_feed(spark, data_dir)), FLEET)
-
-
-def _key_cells(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
-    return checks.stored_cells(_cells(spark, data_dir).where(condition))
+def _cells(spark: SparkSession, data_dir: str, rule: str | None = None) -> DataFrame:
+    """The feed's cells. With a rule, the entities that don't declare it are not even parsed."""
+    feed = _feed(spark, data_dir)
+    if rule:
+        feed = feed.where(feed.entity.isin(FLEET.names_with(rule)))
+    return cells_of(read_feed(feed), FLEET)

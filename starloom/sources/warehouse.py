@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.concurrency import run_for_each
-from starloom.errors import ConcurrentLoad, LoadStopped, StarloomError
+from starloom.errors import ConcurrentLoad, LoadStopped, SchemaMismatch, StarloomError
 from starloom.sources.files import Folder
 from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import literal_rows, require_columns
@@ -97,6 +97,10 @@ class Warehouse:
         loads = [name for name in Folder(self.spark, location).names() if name not in in_use]
         return [f"{location}/{name}" for name in loads if name.startswith(f"{_LOAD_ID}=")]
 
+    def partition_column(self, table: str) -> str | None:
+        """The column by which a published table is partitioned, if any."""
+        return self._entry(table).get("partition_by")
+
     def partitions(self, table: str) -> list[str]:
         """The values of a partitioned table's partition column, as text."""
         return sorted({_partition_value(folder) for folder in self.folders(table)})
@@ -107,13 +111,16 @@ class Warehouse:
 
     @contextmanager
     def load(self) -> Iterator[Load]:
-        """Gather writes and publish them together when the block ends without an error."""
-        load = Load(self)
+        """Gather writes and publish them together when the block ends without an error.
+
+        If one of the written tables was changed since the block began, nothing is published.
+        """
+        load, began_with = Load(self), self._latest()["tables"]
         yield load
         tables = sorted({written.table for written in load.writes})
         if self._should_stop and self._should_stop(tables):
             raise LoadStopped(f"stopped before publishing {', '.join(tables)}")
-        self._publish(load)
+        self._publish(load, began_with)
 
     def store(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table in a load of its own, and read it back."""
@@ -133,14 +140,19 @@ class Warehouse:
                     self._version = int(published[-1].removesuffix(".json"))
             return self._manifest
 
-    def _publish(self, load: Load) -> None:
+    def _publish(self, load: Load, began_with: dict) -> None:
         with self._lock:
             latest = self._latest()
             tables = dict(latest["tables"])
             for written in load.writes:
+                if latest["tables"].get(written.table) != began_with.get(written.table):
+                    raise ConcurrentLoad(f"{written.table} was changed by another load")
                 earlier = tables.get(written.table, {"folders": []})["folders"]
-                folders = [*filter(written.keeps, earlier), *written.folders]
-                tables[written.table] = {"schema": written.schema.jsonValue(), "folders": folders}
+                tables[written.table] = {
+                    "schema": written.schema.jsonValue(),
+                    "partition_by": written.partition_by,
+                    "folders": [*filter(written.keeps, earlier), *written.folders],
+                }
             manifest = {"tables": tables, "marks": latest["marks"] | load.marks}
             version = self._version + 1
             if not self._manifests.create_text(_manifest_name(version), json.dumps(manifest)):
@@ -155,8 +167,10 @@ class Written:
     warehouse: Warehouse
     table: str
     schema: StructType
+    partition_by: str | None
     folders: list[str]
-    keeps: Callable[[str], bool]
+    # Whether a folder that the table had before stays part of it.
+    keeps: Callable[[str], bool] = lambda folder: False
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -188,7 +202,7 @@ class Load:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Make ``rows`` the whole table."""
-        return self._add(table, rows, self._write(table, rows, partition_by), lambda _: False)
+        return self._write(table, rows, partition_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -196,41 +210,38 @@ class Load:
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Add rows to the table, matching columns by name."""
-        rows = self._like_stored(table, rows)
-        return self._add(table, rows, self._write(table, rows, partition_by), lambda _: True)
+        written = self._write(table, self._like_stored(table, rows, partition_by), partition_by)
+        written.keeps = lambda folder: True
+        return written
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, also_empty: Iterable[object] = ()
     ) -> Written:
         """Replace the partitions that occur in ``rows`` or ``also_empty``; keep the others."""
-        rows = self._like_stored(table, rows)
-        folders = self._write(table, rows, partition_by)
-        replaced = {*map(_partition_value, folders), *map(str, also_empty)}
-        return self._add(table, rows, folders, lambda old: _partition_value(old) not in replaced)
+        written = self.append(table, rows, partition_by)
+        replaced = {*written.partitions, *map(str, also_empty)}
+        written.keeps = lambda folder: _partition_value(folder) not in replaced
+        return written
 
-    def _like_stored(self, table: str, rows: DataFrame) -> DataFrame:
+    def _like_stored(self, table: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
         if not self.warehouse.has(table):
             return rows
+        if (stored_by := self.warehouse.partition_column(table)) != partition_by:
+            raise SchemaMismatch(f"{table} is partitioned by {stored_by}, not {partition_by}")
         stored = self.warehouse.schema(table)
         require_columns(rows.schema, stored, f"rows for {table}")
         require_columns(stored, rows.schema, table)
         return rows.select(stored.names)
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> Written:
         folder = f"{_LOAD_ID}={uuid4().hex}"
         path = f"{self.warehouse.root}/{table}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
-            return [folder]
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        names = Folder(self.warehouse.spark, path).names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
-
-    def _add(
-        self, table: str, rows: DataFrame, folders: list[str], keeps: Callable[[str], bool]
-    ) -> Written:
-        written = Written(self.warehouse, table, rows.schema, folders, keeps)
+        rows.write.parquet(path, partitionBy=partition_by)
+        folders = [folder]
+        if partition_by:
+            names = Folder(self.warehouse.spark, path).names()
+            folders = [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+        written = Written(self.warehouse, table, rows.schema, partition_by, folders)
         self.writes.append(written)
         return written
 

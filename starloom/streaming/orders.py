@@ -10,6 +10,7 @@ from starloom.concurrency import run_together
 from starloom.functions.dates import is_one_of
 from starloom.operators.calendar import date_span, distinct_days, extend_calendar
 from starloom.operators.joins import union_all
+from starloom.operators.layout import gathered_by
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import facts
 from starloom.plans.sales.mart import Mart
@@ -40,9 +41,10 @@ def load_facts(lines: DataFrame, mart: Mart) -> DataStreamWriter:
         staged = extract_lines(OrderFeed(headers, new_lines), mart.key_maps(), keep_strays=True)
         assessed = materialize(facts.assess(staged).drop(*BUSINESS_NAMES))
         extend_calendar(warehouse, *date_span(assessed, "order_date"))
+        new_facts = gathered_by(facts.facts_of(assessed), "date_key")
         run_together(
             warehouse.spark,
-            lambda: load.append(FACTS, facts.facts_of(assessed), "date_key"),
+            lambda: load.append(FACTS, new_facts, "date_key"),
             lambda: load.append(REFUSED_LINES, facts.rejects_of(assessed)),
         )
 
@@ -76,7 +78,7 @@ def count_daily_orders(headers: DataFrame, warehouse: Warehouse) -> DataStreamWr
                 F.max("max_delay_days").alias("max_delay_days"),
             )
         )
-        load.replace_partitions(DAILY_ORDERS, counts, "order_date")
+        load.replace_partitions(DAILY_ORDERS, gathered_by(counts, "order_date"), "order_date")
 
     delay = F.datediff(F.col("entered_at").cast("date"), "order_date").alias("delay")
     dated = headers.where(F.isnotnull("order_date")).select("order_id", *group, delay)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from starloom.cli import ORDER_REPORT, main
 from tests.building import line, order, shop, write_source
 
@@ -18,6 +20,23 @@ def test_a_mart_is_loaded_and_reported(spark, tmp_path, warehouse, caplog):
     assert "50001" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("jobs", "table"),
+    [
+        (["first-load", "catch-up"], "fact_orders"),
+        (["staff-run", "staff-load"], "employees"),
+        (["fleet-audit"], "fleet_audit"),
+        (["fleet-load", "fleet-update"], "repair"),
+    ],
+)
+def test_a_job_fills_its_table_and_a_later_one_keeps_it(spark, sample_dir, warehouse, jobs, table):
+    sizes = set()
+    for job in jobs:
+        assert main([job, sample_dir, warehouse.root]) == 0
+        sizes.add(warehouse.read(table).count())
+    assert len(sizes) == 1 and 0 not in sizes
+
+
 def test_a_query_is_stored_under_its_name(spark, sample_dir, warehouse, capsys):
     assert main(["query", sample_dir, warehouse.root, "build_calendar"]) == 0
     assert warehouse.has("build_calendar")

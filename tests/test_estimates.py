@@ -8,10 +8,12 @@ from datetime import date
 import numpy as np
 import pytest
 
+from starloom.errors import StarloomError
+from starloom.plans.sales.category_effect import fit_effects, with_typical_quantity
 from starloom.plans.sales.estimates import BUYER_SUMMARIES, add_buyer_summaries, distinct_buyers
 from starloom.plans.sales.orders import OrderFeed
 from starloom.queries import estimates, estimates_sql
-from starloom.sources.tables import Source
+from starloom.sources.tables import Source, literal_rows
 from tests.building import line, order, write_source
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -92,6 +94,20 @@ def test_category_effects_equal_a_fit_on_every_line(spark, data_dir):
         assert row.typical_quantity == pytest.approx(np.exp(predicted[own][0]), rel=1e-9)
 
 
+def test_categories_that_never_meet_or_are_very_rare_are_fitted_exactly(spark):
+    observed = [("a", "x", 10**11, 1.0), ("a", "y", 1, 2.0), ("b", "z", 3, 5.0)]
+    schema = "supplier_category string, customer_category string, line_count long, "
+    cells = literal_rows(spark, observed, schema + "mean_log_quantity double")
+    for row in with_typical_quantity(cells, fit_effects(cells)).collect():
+        assert row.typical_quantity == pytest.approx(np.exp(row.mean_log_quantity), rel=1e-8)
+
+
+def test_an_implausible_number_of_categories_is_not_collected(spark):
+    cells = spark.range(1001).selectExpr("id AS supplier_category", "id AS customer_category")
+    with pytest.raises(StarloomError, match="2002 categories"):
+        fit_effects(cells)
+
+
 def test_the_forecast_holds_up_on_held_out_days(spark, data_dir):
     forecast = estimates.item_demand_forecast(spark, data_dir)
     assert_same_rows(forecast.drop("forecast"), sql_rows(data_dir, estimates_sql.HELD_OUT_DEMAND))

@@ -191,6 +191,8 @@ def test_catching_up_rewrites_only_touched_days_and_then_moves_the_cutoff(mart_o
     assert stored_lines(mart) == [1, 2, 3, 4]
     assert folders_of(mart, 20130101) == untouched
     assert mart.cutoff() > cutoff and mart.catch_up() == []
+    quiet_until = datetime(2013, 6, 1)
+    assert mart.catch_up(quiet_until) == [] and mart.cutoff() == quiet_until
 
 
 def test_the_report_counts_only_facts_since_its_date(mart_over):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -73,12 +74,14 @@ def test_a_scope_frees_its_own_working_space_and_no_other(spark):
     assert not folder.names() and outside.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StarloomError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///work"
+    context.master = "local[2]"
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == tempfile.gettempdir()
 
 
 def test_concurrent_steps_all_finish_before_a_failure_is_raised(spark):

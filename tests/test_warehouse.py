@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starloom.errors import LoadStopped, SchemaMismatch, StarloomError
+from starloom.errors import ConcurrentLoad, LoadStopped, SchemaMismatch, StarloomError
 from starloom.operators import layout
 from starloom.queries import storage
 from starloom.sources.tables import literal_rows
@@ -92,6 +92,24 @@ def test_append_refuses_other_columns(warehouse, rows, columns):
         load.append("a", rows((2, "y")).selectExpr(*columns))
 
 
+def test_a_table_keeps_its_partitioning(warehouse, rows):
+    warehouse.store("a", rows((1, "x")))
+    with pytest.raises(SchemaMismatch, match="partitioned by"), warehouse.load() as load:
+        load.replace_partitions("a", rows((1, "y")), "day")
+
+
+def test_of_two_overlapping_loads_of_a_table_only_the_first_to_end_counts(spark, warehouse, rows):
+    rival = Warehouse(spark, warehouse.root)
+    with pytest.raises(ConcurrentLoad), warehouse.load() as load:
+        load.replace("a", rows((1, "slow")))
+        rival.store("a", rows((1, "quick")))
+    with warehouse.load() as load:
+        load.append("a", rows((2, "later")))
+        rival.store("b", rows((1, "unrelated")))
+    assert_same_rows(rival.read("a"), [(1, "quick"), (2, "later")])
+    assert warehouse.has("b")
+
+
 def test_partitions_are_replaced_or_emptied_singly(warehouse, rows):
     warehouse.store("a", rows((1, "old"), (2, "old"), (12, "old")), partition_by="day")
     untouched = [folder for folder in warehouse.folders("a") if folder.endswith("day=12")]
@@ -101,6 +119,16 @@ def test_partitions_are_replaced_or_emptied_singly(warehouse, rows):
     assert set(untouched) < set(warehouse.folders("a"))
 
 
+def test_compacting_leaves_one_file_per_small_partition(warehouse, rows):
+    for note in "xyz":
+        with warehouse.load() as load:
+            load.append("a", rows((1, note), (2, note)), "day")
+    scattered = warehouse.read("a")
+    layout.compact(warehouse, "a")
+    assert (len(scattered.inputFiles()), len(warehouse.read("a").inputFiles())) == (6, 2)
+    assert_same_rows(warehouse.read("a"), scattered)
+
+
 def test_merge_replaces_adds_and_keeps(warehouse, rows):
     layout.merge_into(warehouse, "a", rows((1, "x"), (2, "y")), ["day"])
     for _ in range(2):
