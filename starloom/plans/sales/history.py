@@ -123,6 +123,7 @@ def customer_versions(source: Source) -> DataFrame:
 def category_moves(versions: DataFrame) -> DataFrame:
     """How many customers went straight from one category to another on each date."""
     in_order = Window.partitionBy("customer_name").orderBy("start_date")
+    # A version that was withdrawn on its first day covers no day and is no step in between.
     steps = versions.where("end_date IS NULL OR end_date >= start_date").select(
         F.col("start_date").alias("move_date"),
         F.lag("category_name").over(in_order).alias("from_category"),

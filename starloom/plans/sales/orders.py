@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_for_each
 from starloom.functions.dates import date_literal, is_one_of, moment_literal
 from starloom.operators.calendar import distinct_days
-from starloom.operators.joins import attach, union_all
+from starloom.operators.joins import attach, lookup, union_all
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import extracts
 from starloom.sources.tables import Source, on_snapshot_date
@@ -76,13 +76,13 @@ class OrderFeed:
 
     def days_touched_since(self, cutoff: datetime | None) -> list[date]:
         """The order dates of the orders and lines entered from a moment on, or ever."""
-        touched = self.headers
-        if cutoff:
-            recent = F.col("entered_at") >= moment_literal(cutoff)
-            extended = self.lines.where(recent).select("order_id").distinct()
-            of_lines = self.distinct_orders("order_date").join(extended, "order_id", "left_semi")
-            touched = touched.where(recent).select(of_lines.columns).union(of_lines)
-        return distinct_days(touched, "order_date")
+        if cutoff is None:
+            return distinct_days(self.headers, "order_date")
+        recent = F.col("entered_at") >= moment_literal(cutoff)
+        extended = self.lines.where(recent).select("order_id")
+        nearby = BatchIds(extended, "order_id").narrow(self.headers)
+        with_new_lines = lookup(nearby, extended.distinct(), ["order_id"], "left_semi")
+        return distinct_days(self.headers.where(recent).unionByName(with_new_lines), "order_date")
 
     def _of_orders(self, condition: Column) -> OrderFeed:
         """Lines carry no date, so they are narrowed by the ids of the chosen orders."""
