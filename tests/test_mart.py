@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pytest
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from starloom.errors import EmptyExtract, IntegrityError, LoadStopped, StarloomError
 from starloom.operators.calendar import CALENDAR
+from starloom.plans.sales import audits, reports
 from starloom.plans.sales.extracts import CUSTOMER_STAGE, MEMBER_STAGES
+from starloom.plans.sales.live import LiveStar
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.order_report import order_facts_since, register_order_report
-from starloom.plans.sales.orders import ORDER_STAGE
+from starloom.plans.sales.orders import ORDER_STAGE, OrderFeed
 from starloom.plans.sales.star import CITY, CUSTOMER, FACTS, PRODUCT, REJECTS, SALESPERSON, describe
 from starloom.queries.mart import loaded_mart
 from starloom.sources.tables import Source
@@ -221,3 +224,18 @@ def test_the_report_is_in_date_order_and_the_same_in_sql(spark, sample_dir, many
     from_sql = spark.sql("SELECT * FROM order_facts_since(DATE '2013-02-01')")
     assert from_sql.dtypes == report.dtypes
     assert_same_rows(from_sql, rows)
+
+
+def test_a_stored_mart_and_the_live_star_give_the_same_reports(spark, awkward_dir):
+    mart = loaded_mart(spark, awkward_dir)
+    live, feed = LiveStar(mart.source), OrderFeed.of(mart.source)
+    for report in (
+        reports.daily_totals,
+        reports.sales_rollup_geography,
+        reports.sales_by_supplier_category,
+        reports.top_products_per_category,
+        reports.salesperson_monthly_ranking,
+        partial(audits.reconcile, feed),
+        lambda star: star.read(REJECTS),
+    ):
+        assert_same_rows(report(mart), report(live))

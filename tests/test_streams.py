@@ -15,10 +15,12 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.star import FACTS, PRODUCT
+from starloom.plans.staff.jobs import load_as_given
+from starloom.plans.staff.schema import EMPLOYEES, REQUEST_OUTCOMES
 from starloom.queries import dimensions_sql, load_steps_sql, streams, streams_sql
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming import fleet, orders, products
+from starloom.streaming import fleet, orders, products, staff
 from starloom.streaming.batches import into_warehouse, read_stream, run_available
 from tests.building import FEB, JAN, arrow_table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -153,6 +155,18 @@ def test_rows_of_an_applied_snapshot_are_refused(spark, awkward_dir, warehouse,
         run_available(job)
 
 
+def test_a_stopped_batch_of_requests_draws_no_ids(
+    spark, awkward_dir, warehouse, inbox, thirds, run_with_a_stop
+):
+    load_as_given(Source.from_folder(spark, awkward_dir), warehouse)
+    in_order = thirds("staff_requests", by="request_id")
+    run_with_a_stop(staff.onboard, {inbox("staff_requests"): in_order})
+    expected = outcomes_one_by_one(awkward_dir)
+    assert_same_rows(warehouse.read(REQUEST_OUTCOMES), expected)
+    hired = warehouse.read(EMPLOYEES).where("added_as = 'hire'").select("employee_id")
+    assert_same_rows(hired, [outcome[-1:] for outcome in expected if outcome[-1]])
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_streamed_requests_equal_requests_one_by_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
