@@ -40,12 +40,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Create a text file that appears whole or not at all; false if the name is taken."""
+    def create(self, name: str, content: bytes) -> bool:
+        """Create a file that appears whole or not at all; false if the name is taken."""
         draft = self._make_path(self._path, f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.holds(name) and self._files.rename(draft, self._make_path(self._path, name))

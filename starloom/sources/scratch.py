@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the :func:`scratch_scope`, or else the application."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -41,7 +41,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     No DataFrame that was materialised inside may be used afterwards.
     """
-    with Folder(spark, _application_folder(spark)).subfolder_for_block() as folder:
+    with Folder(spark, application_folder(spark)).subfolder_for_block() as folder:
         outer = _scope_folder.set(folder)
         try:
             yield
@@ -61,7 +61,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _lock:

@@ -155,7 +155,7 @@ class Warehouse:
                 }
             manifest = {"tables": tables, "marks": latest["marks"] | load.marks}
             version = self._version + 1
-            if not self._manifests.create_text(_manifest_name(version), json.dumps(manifest)):
+            if not self._manifests.create(_manifest_name(version), json.dumps(manifest).encode()):
                 raise ConcurrentLoad(f"{self.root} was changed by another application")
             self._manifest, self._version = manifest, version
 
