@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,10 @@ class Ragged:
         return cls(values, offsets - offsets[0])
 
     @classmethod
-    def of_lists(cls, rows: Sequence[Sequence[int]]) -> Ragged:
-        """Rows of 32-bit integers."""
-        offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
-        return cls(np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1]), offsets)
+    def of_lists(cls, lists: pa.Array) -> Ragged:
+        """The numbers in each list; none for a null."""
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return cls(lists.flatten().to_numpy(), offsets_of(lengths))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -65,6 +65,14 @@ class Ragged:
         lengths = self.lengths[rows]
         return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
 
+    def regrouped(self, offsets: np.ndarray) -> Ragged:
+        """Longer rows, each made of the rows from one offset to the next."""
+        return Ragged(self.values, self.offsets[offsets])
+
+    def viewed_as(self, dtype: np.dtype) -> Ragged:
+        """Rows of bytes read as rows of wider numbers."""
+        return Ragged(self.values.view(dtype), self.offsets // np.dtype(dtype).itemsize)
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> Ragged:
         """The rows less some ascending, disjoint spans of ``values``, each inside one row."""
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(self.values)]])
@@ -79,6 +87,10 @@ class Ragged:
             pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)]
         )
 
+    def to_strings(self) -> pa.Array:
+        """Each row's bytes as text. Like Spark, this does not insist on valid UTF-8."""
+        return self.to_binary().view(pa.large_string())
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
@@ -158,13 +170,11 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
-def merge_spans(
-    starts: np.ndarray, ends: np.ndarray, labels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join neighbouring spans that touch or overlap and have one label. Both bounds must ascend."""
-    begins = changes(labels)
+def merge_spans(starts: np.ndarray, ends: np.ndarray, *labels: np.ndarray) -> list[np.ndarray]:
+    """Join neighbouring spans that touch or overlap and have equal labels. Both bounds ascend."""
+    begins = np.any([changes(label) for label in labels], axis=0)
     begins[1:] |= starts[1:] > ends[:-1]
-    return starts[begins], ends[np.roll(begins, -1)], labels[begins]
+    return [starts[begins], ends[np.roll(begins, -1)], *(label[begins] for label in labels)]
 
 
 def batches(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -10,37 +10,37 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import Ragged, offsets_of
+from starloom.llm.arrays import Ragged
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Odd multipliers with well-mixed bits, from the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+_FINISH = np.uint64(0x94D049BB133111EB)
+
+_SHORT_WORD = 32
+_FIRST_BYTES = np.array([(1 << 8 * min(n, 8)) - 1 for n in range(_SHORT_WORD + 1)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: the runs of bytes between ASCII white space.
-
-    ``codes`` has a row per text, which holds each word's place in ``vocabulary``. ``starts`` has
-    each word's position in the bytes of all the texts.
-    """
+    """The words of some texts, as positions in their joined bytes. ``starts`` has a row per text."""
 
-    codes: Ragged
-    vocabulary: list[bytes]
-    starts: np.ndarray
+    data: bytes
+    starts: Ragged
+    ends: np.ndarray
 
     @classmethod
     def of(cls, texts: Ragged) -> Words:
+        """The runs of bytes between ASCII white space."""
         data = texts.values
         inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         joined = np.zeros(len(data) + 1, bool)
         np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
         joined[texts.offsets] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
-        return cls._coded(texts, starts, Ragged(data[inside], offsets_of(ends - starts)))
+        return cls._between(texts, starts, np.flatnonzero(inside & ~joined[1:]) + 1)
 
     @classmethod
     def cut_before(cls, texts: Ragged, begins: np.ndarray) -> Words:
@@ -48,26 +48,52 @@ class Words:
         flags = np.append(begins, True)
         flags[texts.offsets] = True
         bounds = np.flatnonzero(flags)
-        return cls._coded(texts, bounds[:-1], Ragged(texts.values, bounds))
+        return cls._between(texts, bounds[:-1], bounds[1:])
 
     @classmethod
-    def _coded(cls, texts: Ragged, starts: np.ndarray, words: Ragged) -> Words:
-        coded = words.to_binary().dictionary_encode()
-        codes = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
-        return cls(codes, coded.dictionary.to_numpy(zero_copy_only=False).tolist(), starts)
+    def _between(cls, texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> Words:
+        per_text = Ragged(starts, np.searchsorted(starts, texts.offsets))
+        return cls(texts.values.tobytes(), per_text, ends)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of words in each text."""
+        return self.starts.lengths
+
+    def spellings(self, words: np.ndarray) -> list[bytes]:
+        bounds = zip(self.starts.values[words].tolist(), self.ends[words].tolist())
+        return [self.data[start:end] for start, end in bounds]
 
     def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of every word. Different seeds give independent hashes."""
-        distinct = [xxhash.xxh3_64_intdigest(word, seed) for word in self.vocabulary]
-        return np.array(distinct, np.uint64)[self.codes.values]
+        """A 64-bit hash of every word, eight bytes at a time. Each seed gives another function."""
+        ahead = eight_bytes_ahead(self.data)
+        starts, sizes = self.starts.values, self.ends - self.starts.values
+        short = np.minimum(sizes, _SHORT_WORD)
+        by_size = chain_hashes(np.arange(_SHORT_WORD + 1, dtype=np.uint64), np.uint64(seed))
+        hashes = chain_hashes(by_size.take(short), ahead[starts] & _FIRST_BYTES.take(short))
+        longer = np.flatnonzero(sizes > 8)
+        for done in range(8, _SHORT_WORD, 8):
+            following = ahead[starts[longer] + done] & _FIRST_BYTES.take(short[longer] - done)
+            hashes[longer] = chain_hashes(hashes[longer], following)
+            longer = longer[sizes[longer] > done + 8]
+        rest = [xxhash.xxh3_64_intdigest(word, seed) for word in self.spellings(longer)]
+        hashes[longer] = np.array(rest, np.uint64)
+        return hashes
+
+
+def eight_bytes_ahead(data: bytes) -> np.ndarray:
+    """At each position, the next eight bytes as a little-endian number, with zeros past the end."""
+    return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
 def chain_hashes(earlier: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hash of each sequence after one more value is appended to it."""
     mixed = earlier * _STEP
     mixed += following
-    mixed ^= mixed >> 31
+    mixed ^= mixed >> 30
     mixed *= _MIX
+    mixed ^= mixed >> 27
+    mixed *= _FINISH
     return mixed
 
 
