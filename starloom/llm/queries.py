@@ -6,16 +6,92 @@ and id lists are reported by their digests, so that runs are cheap to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import find_contamination
+from starloom.llm.html_extraction import extract_main_text, fit_block_weights
+from starloom.llm.jaccard_join import similarity_classes
+from starloom.llm.language_model import backoff_scores
+from starloom.llm.quality import fit_quality_model, with_quality
+from starloom.llm.sentence_pieces import encode_pieces
+from starloom.llm.substring_dedup import remove_repeated_windows
+from starloom.llm.suffix_dedup import find_repeated_spans
+from starloom.llm.token_files import read_token_files, write_token_files
+from starloom.sources.scratch import scratch_path
+
+# Vocabulary files in the folder that TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_weights(pages))
+    n_chars = F.char_length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    found = find_repeated_spans(_texts(spark, data_dir))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word passages of earlier ones."""
+    kept = remove_repeated_windows(_texts(spark, data_dir))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_words", "n_removed", digest)
+
+
+def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How surprising each document is to a trigram model of all the others."""
+    return backoff_scores(_texts(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without the labels of a held-out third."""
+    docs = _texts(spark, data_dir)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = with_quality(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first one that a chain of 80% similar documents leads to."""
+    return similarity_classes(_texts(spark, data_dir))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_pieces(_texts(spark, data_dir), PIECE_MODEL, verify=True)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and report each document as read back from them."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(_texts(spark, data_dir), path, WORD_VOCABULARY, END_OF_DOCUMENT)
+    stored = read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word passage of the benchmark."""
     found = find_contamination(
@@ -29,3 +105,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
