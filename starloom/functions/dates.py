@@ -44,6 +44,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def date_of_key(key: str) -> Column:
+    """The day of a :func:`date_key`, found without joining the calendar."""
+    return F.expr(f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)")
+
+
 def month_of_key(key: str) -> Column:
     """The first day of the month of a :func:`date_key`, found without joining the calendar."""
     return F.expr(f"make_date({key} DIV 10000, {key} DIV 100 % 100, 1)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,9 @@ def stored_length(text: Column | str) -> Column:
 def fold_name(text: Column | str) -> Column:
     """The form in which names compare when case and trailing spaces are ignored."""
     return F.lower(F.rtrim(text))
+
+
+def matching_forms(columns: Iterable[str], ignore_case: bool) -> dict[str, Column]:
+    """The parts of a name as they are compared, under column names that depend on position only."""
+    form = fold_name if ignore_case else F.col
+    return {f"_match_{place}": form(column) for place, column in enumerate(columns)}

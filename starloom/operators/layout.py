@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from starloom.operators.joins import upsert
 from starloom.operators.windows import number_rows
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Load, Warehouse, Written, is_archived, partition_value
+
+# So many small folders are merged into one.
+_CROWDED = 8
 
 
 def gathered_by(rows: DataFrame, column: str) -> DataFrame:
@@ -23,6 +27,25 @@ def compact(warehouse: Warehouse, table: str) -> None:
         load.replace(table, gathered_by(rows, column) if column else rows.hint("rebalance"), column)
 
 
+def append_compacting(
+    load: Load, table: str, rows: DataFrame, partition_by: str | None = None
+) -> Written:
+    """Append a small batch, and in the same load merge what earlier batches left piling up.
+
+    A partition so never has more than a few folders, however long a stream runs.
+    """
+    warehouse = load.warehouse
+    if partition_by:
+        folders = Counter(map(partition_value, warehouse.folders(table)))
+        if crowded := [value for value, count in folders.items() if count >= _CROWDED]:
+            merged = gathered_by(warehouse.read_partitions(table, crowded), partition_by)
+            load.replace_partitions(table, merged, partition_by)
+    elif sum(not is_archived(folder) for folder in warehouse.folders(table)) >= _CROWDED:
+        load.archive(table, warehouse.read_active(table).hint("rebalance"))
+        return load.replace_active(table, rows)
+    return load.append(table, rows, partition_by)
+
+
 def merge_into(warehouse: Warehouse, table: str, updates: DataFrame, keys: Sequence[str]) -> None:
     """Upsert a batch with one row per key. If it fails, the table stays as it was."""
     with warehouse.load() as load:

@@ -20,6 +20,7 @@ def all_queries() -> dict[str, Query]:
     return {
         name: function
         for module in modules
+        if not module.name.endswith("_sql")
         for name, function in inspect.getmembers(import_module(module.name), _is_query)
     }
 

@@ -37,7 +37,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the working space taken inside the block at its end, so that a stream can run for ever.
+    """Free the working space taken inside the block at its end.
 
     No DataFrame that was materialised inside may be used afterwards.
     """

@@ -30,6 +30,7 @@ from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import literal_rows, require_columns
 
 _LOAD_ID = "load_id"
+_ARCHIVED = f"{_LOAD_ID}=archived-"
 
 
 class Tables(Protocol):
@@ -60,6 +61,7 @@ class Warehouse:
         self._lock = RLock()
         self._version = 0
         self._manifest: dict = {"tables": {}, "marks": {}}
+        self._listeners: list[Callable[[Collection[str]], None]] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -81,10 +83,18 @@ class Warehouse:
 
         A table that was never published is an error, or empty under the schema ``if_absent``.
         """
-        if if_absent is not None and not self.has(table):
-            return literal_rows(self.spark, [], if_absent)
-        folders = self._entry(table)["folders"]
-        return _read_folders(self.spark, f"{self.root}/{table}", folders, self.schema(table))
+        return self._read(table, if_absent, lambda folder: True)
+
+    def read_partitions(
+        self, table: str, values: Iterable[object], if_absent: StructType | str | None = None
+    ) -> DataFrame:
+        """:meth:`read` for some partitions, without even listing the files of the others."""
+        wanted = set(map(str, values))
+        return self._read(table, if_absent, lambda folder: partition_value(folder) in wanted)
+
+    def read_active(self, table: str) -> DataFrame:
+        """:meth:`read` without the rows that :meth:`Load.archive` wrote."""
+        return self._read(table, None, lambda folder: not is_archived(folder))
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that make up the table now, for readers outside this library."""
@@ -103,12 +113,16 @@ class Warehouse:
 
     def partitions(self, table: str) -> list[str]:
         """The values of a partitioned table's partition column, as text."""
-        return sorted({_partition_value(folder) for folder in self.folders(table)})
+        return sorted({partition_value(folder) for folder in self.folders(table)})
 
     def mark(self, name: str) -> str | None:
         """The value last published for a mark."""
         return self._latest()["marks"].get(name)
 
+    def after_publishing(self, listener: Callable[[Collection[str]], None]) -> None:
+        """Call ``listener`` with the changed tables after each load that this object publishes."""
+        self._listeners.append(listener)
+
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Gather writes and publish them together when the block ends without an error.
@@ -121,6 +135,8 @@ class Warehouse:
         if self._should_stop and self._should_stop(tables):
             raise LoadStopped(f"stopped before publishing {', '.join(tables)}")
         self._publish(load, began_with)
+        for listener in self._listeners:
+            listener(tables)
 
     def store(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table in a load of its own, and read it back."""
@@ -128,6 +144,14 @@ class Warehouse:
             written = load.replace(table, rows, partition_by)
         return written.rows
 
+    def _read(
+        self, table: str, if_absent: StructType | str | None, wanted: Callable[[str], bool]
+    ) -> DataFrame:
+        if if_absent is not None and not self.has(table):
+            return literal_rows(self.spark, [], if_absent)
+        folders = list(filter(wanted, self._entry(table)["folders"]))
+        return _read_folders(self.spark, f"{self.root}/{table}", folders, self.schema(table))
+
     def _entry(self, table: str) -> dict:
         return self._latest()["tables"].get(table, {"folders": []})
 
@@ -181,7 +205,7 @@ class Written:
     @property
     def partitions(self) -> list[str]:
         """The values of the partition column among the new rows, as text."""
-        return sorted(map(_partition_value, self.folders))
+        return sorted(map(partition_value, self.folders))
 
     @cached_property
     def row_count(self) -> int:
@@ -220,7 +244,19 @@ class Load:
         """Replace the partitions that occur in ``rows`` or ``also_empty``; keep the others."""
         written = self.append(table, rows, partition_by)
         replaced = {*written.partitions, *map(str, also_empty)}
-        written.keeps = lambda folder: _partition_value(folder) not in replaced
+        written.keeps = lambda folder: partition_value(folder) not in replaced
+        return written
+
+    def archive(self, table: str, rows: DataFrame) -> Written:
+        """Add rows that will never change to a table without partitions."""
+        written = self._write(table, self._like_stored(table, rows, None), None, _ARCHIVED)
+        written.keeps = lambda folder: True
+        return written
+
+    def replace_active(self, table: str, rows: DataFrame) -> Written:
+        """Replace all rows of a table but the archived ones."""
+        written = self.append(table, rows)
+        written.keeps = is_archived
         return written
 
     def _like_stored(self, table: str, rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -233,8 +269,10 @@ class Load:
         require_columns(stored, rows.schema, table)
         return rows.select(stored.names)
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> Written:
-        folder = f"{_LOAD_ID}={uuid4().hex}"
+    def _write(
+        self, table: str, rows: DataFrame, partition_by: str | None, prefix: str = f"{_LOAD_ID}="
+    ) -> Written:
+        folder = f"{prefix}{uuid4().hex}"
         path = f"{self.warehouse.root}/{table}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
         folders = [folder]
@@ -246,12 +284,18 @@ class Load:
         return written
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+def partition_value(folder: str) -> str:
+    """The value that a folder of a partitioned table stands for, as text."""
+    return folder.rpartition("=")[2]
 
 
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def is_archived(folder: str) -> bool:
+    """Whether :meth:`Load.archive` wrote the folder."""
+    return folder.rpartition("/")[2].startswith(_ARCHIVED)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
 
 
 def _read_folders(

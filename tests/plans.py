@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 _UNPARTITIONED_WINDOW = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
@@ -20,3 +23,16 @@ def assert_scalable(rows: DataFrame) -> None:
     plan = plan_of(rows)
     assert not [operator for operator in _UNSCALABLE if operator in plan], plan
     assert not _UNPARTITIONED_WINDOW.search(plan), plan
+
+
+@contextmanager
+def checking_every_write(check: Callable[[DataFrame], None] = assert_scalable) -> Iterator[None]:
+    """Check each plan that is stored on the way, since a result that is read back shows none."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        check(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
