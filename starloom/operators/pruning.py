@@ -1,32 +1,41 @@
-"""Narrowing a large table to what a small batch can match, before anything is shuffled."""
+"""Narrowing a large table to the ids of a batch, reading as little of it as can be."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
+
 # A million ids are 8 MB of values, which is in line with Spark's own broadcast limit.
 _MAX_BROADCAST_IDS = 1_000_000
+# The span of a batch's ids is cut into about 2**5 stretches, and the empty ones are skipped.
+_STRETCH_BITS = 5
 
 
 class BatchIds:
     """The values that a batch has in one integer column."""
 
     def __init__(self, batch: DataFrame, column: str) -> None:
-        self._ids, self._column = batch.select(column), column
-        summary = batch.agg(F.min(column), F.max(column), F.count(column)).first()
-        self._lowest, self._highest, self._count = summary
+        self._ids, self._column = batch.select(column).dropna(), column
+        lowest, highest, self._count = self._ids.agg(*self._bounds(), F.count("*")).first()
+        self._ranges = [(lowest, highest)] if self._count else []
+        if self._count and highest - lowest > 2 * self._count:
+            shift = max((highest - lowest).bit_length() - _STRETCH_BITS, 0)
+            stretches = self._ids.groupBy(F.shiftright(column, shift)).agg(*self._bounds())
+            self._ranges = sorted(row[1:] for row in stretches.collect())
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """The table's rows with one of the batch's ids, and perhaps others.
+        """Exactly the table's rows that have one of the batch's ids, whatever the batch's size.
 
-        The batch's id range becomes a constant filter, by which Parquet skips most files where
-        ids rise over time. The ids of a batch counted as small are broadcast to filter exactly.
+        The ids' ranges become a constant filter, by which Parquet skips most files where ids rise
+        over time, even if the batch has a few old ones. The count only chooses the join.
         """
-        if self._count == 0:
-            return table.limit(0)
-        in_range = table.where(F.col(self._column).between(self._lowest, self._highest))
-        if self._count > _MAX_BROADCAST_IDS:
-            return in_range
-        matching = in_range.join(F.broadcast(self._ids), self._column, "left_semi")
-        return matching.select(table.columns)
+        spans = [f"`{self._column}` BETWEEN {low} AND {high}" for low, high in self._ranges]
+        in_range = table.where(" OR ".join(spans) or "false")
+        small = self._count <= _MAX_BROADCAST_IDS
+        ids = F.broadcast(self._ids) if small else self._ids.distinct()
+        return lookup(in_range, ids, [self._column], "left_semi")
+
+    def _bounds(self) -> list[Column]:
+        return [F.min(self._column), F.max(self._column)]

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom.operators import pruning
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -68,3 +69,10 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 def many_partitions(configure) -> None:
     """Keep small data spread over several tasks, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch) -> None:
+    """Treat every table and batch as too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(pruning, "_MAX_BROADCAST_IDS", 0)
