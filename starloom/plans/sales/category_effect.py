@@ -2,17 +2,17 @@
 
 The model is ``ln(quantity) = constant + supplier effect + customer effect``, fitted by least
 squares. All lines of one pair of categories get the same prediction, so Spark reduces the lines to
-a count and a mean per pair, and the fit on those weighted cells equals the fit on the lines.
+a count and a mean per pair, and the fit on those weighted cells equals the fit on the lines. The
+cells stay in Spark: only a few numbers per category are ever collected.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_for_each
-from starloom.errors import StarloomError
 from starloom.plans.sales.extracts import with_code_name
 from starloom.plans.sales.orders import OrderFeed
 from starloom.sources.tables import Source, literal_rows
@@ -21,8 +21,8 @@ CATEGORY_EFFECTS = "category_effects"
 
 _FACTORS = ("supplier_category", "customer_category")
 _CONSTANT = "constant"
-# Categories come from the code lists and don't grow with the orders; this guards that assumption.
-_MAX_CATEGORIES = 2000
+# The fit ends when no category's lines are off by more than this on average.
+_TOLERANCE = 1e-12
 
 
 def category_cells(source: Source) -> DataFrame:
@@ -47,29 +47,31 @@ def category_cells(source: Source) -> DataFrame:
 
 
 def fit_effects(cells: DataFrame) -> DataFrame:
-    """Solve the normal equations: one row per ``factor`` and ``level``, with its ``effect``.
+    """Fit the model by conjugate gradients: one row per ``factor`` and ``level``, with its ``effect``.
 
-    Of the equally good solutions this is the smallest, so no level has to be left out and groups
-    of categories that never meet need no special care.
+    Each step reads ``cells`` once, and weighs a category by its lines, so a rare one stays accurate
+    beside one with billions. Groups of categories that never meet need no special care.
     """
-    categories = sum(cells.agg(*map(F.count_distinct, _FACTORS)).first())
-    if categories > _MAX_CATEGORIES:
-        raise StarloomError(f"{categories} categories are too many to fit; check the code lists")
-
-    rows = cells.collect()
-    levels = sorted({(factor, row[factor]) for row in rows for factor in _FACTORS})
-    terms = {term: place for place, term in enumerate([(_CONSTANT, None), *levels])}
-    gram, moments = np.zeros((len(terms), len(terms))), np.zeros(len(terms))
-    for row in rows:
-        places = [0, *(terms[factor, row[factor]] for factor in _FACTORS)]
-        gram[np.ix_(places, places)] += row.line_count
-        moments[places] += row.line_count * row.mean_log_quantity
-
-    # Scaling to a unit diagonal keeps a rare category accurate beside one with billions of lines.
-    scale = 1 / np.sqrt(np.maximum(gram.diagonal(), 1))
-    effects = scale * np.linalg.lstsq(gram * np.outer(scale, scale), moments * scale, 1e-13)[0]
-    fitted = [(*term, float(effect)) for term, effect in zip(terms, effects)]
-    return literal_rows(cells.sparkSession, fitted, "factor string, level string, effect double")
+    weighted = F.col("line_count") * F.col("mean_log_quantity")
+    terms, (lines, totals) = _sums_per_term(cells, F.col("line_count"), weighted)
+    constant = totals.sum() / max(lines.sum(), 1)
+    effects = np.zeros(len(terms))
+    errors = totals - constant * lines
+    direction = errors / lines
+    while np.abs(errors / lines).max(initial=0) > _TOLERANCE:
+        rows = _with_both_factors(cells, terms, effect=effects, move=direction)
+        miss, move = F.col("mean_log_quantity") - constant - F.col("effect"), F.col("move")
+        sums = (F.col("line_count") * value for value in (miss, move, miss * move, move * move))
+        _, (before, change, slope, curvature) = _sums_per_term(rows, *sums)
+        step = slope.sum() / curvature.sum()
+        effects += step * direction
+        errors = before - step * change
+        turn = errors @ ((errors - before) / lines) / (before @ (before / lines))
+        direction = errors / lines + max(turn, 0) * direction
+
+    fitted = [(*term, effect) for term, effect in zip(terms, effects.tolist())]
+    schema = "factor string, level string, effect double"
+    return literal_rows(cells.sparkSession, [(_CONSTANT, None, float(constant)), *fitted], schema)
 
 
 def with_typical_quantity(cells: DataFrame, effects: DataFrame) -> DataFrame:
@@ -81,3 +83,26 @@ def with_typical_quantity(cells: DataFrame, effects: DataFrame) -> DataFrame:
         rows = rows.join(levels.selectExpr(f"level AS {factor}", f"effect AS of_{factor}"), factor)
         predicted += F.col(f"of_{factor}")
     return rows.select(*cells.columns, F.exp(predicted).alias("typical_quantity"))
+
+
+def _sums_per_term(cells: DataFrame, *values: Column) -> tuple[list[tuple[str, str]], np.ndarray]:
+    """Each factor and level in a fixed order, and for each value its sums over their cells."""
+    terms = ", ".join(f"'{factor}', {factor}" for factor in _FACTORS)
+    stacked = cells.selectExpr("*", f"stack({len(_FACTORS)}, {terms}) AS (factor, level)")
+    rows = sorted(stacked.groupBy("factor", "level").agg(*map(F.sum, values)).collect())
+    sums = np.array([row[2:] for row in rows], float).reshape(-1, len(values))
+    return [row[:2] for row in rows], sums.T
+
+
+def _with_both_factors(
+    cells: DataFrame, terms: list[tuple[str, str]], **per_term: np.ndarray
+) -> DataFrame:
+    """Add, for each array of numbers per term, the sum of the numbers of a cell's categories."""
+    rows = cells.withColumns(dict.fromkeys(per_term, F.lit(0.0)))
+    numbers = np.column_stack(list(per_term.values())).tolist()
+    for factor in _FACTORS:
+        own = [(level, values) for (name, level), values in zip(terms, numbers) if name == factor]
+        known = literal_rows(cells.sparkSession, own, f"{factor} string, own array<double>")
+        added = {name: F.col(name) + F.col("own")[place] for place, name in enumerate(per_term)}
+        rows = rows.join(known, factor).withColumns(added).drop("own")
+    return rows
