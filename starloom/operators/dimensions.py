@@ -1,12 +1,13 @@
 """Slowly changing dimensions, maintained from full snapshots.
 
 Type 1 keeps one row per member and overwrites it. Type 2 keeps one row per version, valid from
-``start_date`` to ``end_date``, both inclusive; the end is null while the version is open.
+``start_date`` to ``end_date``, both inclusive; the end is null while the version is open. Closed
+versions are stored apart, so a refresh neither reads nor writes the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import zip_longest
@@ -14,14 +15,17 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.errors import StaleRunDate
 from starloom.functions.conditions import differs
 from starloom.functions.dates import date_literal
 from starloom.functions.text import fold_name
 from starloom.operators.joins import one_per_key, upsert
 from starloom.operators.keys import fill_keys, highest_key
+from starloom.operators.windows import number_rows
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import literal_rows
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Load, Warehouse
 
 _MEMBER = "_member"
 
@@ -38,8 +42,8 @@ class Dimension:
         precedence: Of the staged rows for one member, that with the highest value here counts.
         keeps_history: Type 2 if true, else type 1.
         allows_null_names: Whether null may be part of a business key; else such rows are skipped.
-        folds_names: Whether names match regardless of case and trailing spaces, as they do in
-            many databases. A new spelling alone is then no change.
+        folds_names: Whether text matches regardless of case and trailing spaces, as it does in
+            many databases. A version keeps its first spellings, and a type 1 row takes the latest.
     """
 
     table: str
@@ -61,6 +65,13 @@ class Dimension:
         form = fold_name if self.folds_names else F.col
         return F.struct([form(name).alias(name) for name in self.business_key]).alias(_MEMBER)
 
+    def differs(self, old: Callable[[str], Column], new: Callable[[str], Column]) -> Column:
+        """Whether a member has changed, given its old and new values by column name."""
+        if not self.keeps_history:
+            return differs((old(name), new(name)) for name in self.columns)
+        pairs = [(old(name), new(name)) for name in self.attributes]
+        return differs(tuple(map(fold_name, pair)) if self.folds_names else pair for pair in pairs)
+
 
 def members_of(stage: DataFrame, dimension: Dimension, per: Sequence[str] = ()) -> DataFrame:
     """One row per member that the stage offers, or per member and value of ``per``."""
@@ -83,21 +94,17 @@ def refresh_dimension(
     """
     run_date = run_date or date.today()
     members = members_of(stage, dimension)
-    with warehouse.load() as load:
+    with scratch_scope(warehouse.spark), warehouse.load() as load:
         last_run = last_run_date(warehouse, dimension)
         if last_run and run_date < last_run:
             raise StaleRunDate(f"{dimension.table} was last run on {last_run}, after {run_date}")
 
         if warehouse.has(dimension.table):
-            stored = warehouse.read(dimension.table)
-            changes = prepare_changes(stored, members, dimension, run_date)
-            above = highest_key(stored, dimension.key)
-            keyed = fill_keys(changes, dimension.key, dimension.business_key, above)
-            rows = upsert(stored, keyed, [dimension.key])
+            _apply_changes(load, dimension, members, run_date)
         else:
-            first = members.select(_new_row(dimension, F.struct(*dimension.columns), run_date))
-            rows = fill_keys(first, dimension.key, dimension.business_key, above=0)
-        load.replace(dimension.table, rows)
+            keyed = number_rows(members, dimension.business_key, dimension.key)
+            row = _new_row(dimension, F.struct(*dimension.columns), run_date, F.col(dimension.key))
+            load.replace(dimension.table, keyed.select(row))
         load.marks[_run_mark(dimension)] = run_date.isoformat()
 
 
@@ -120,7 +127,7 @@ def prepare_changes(
     before = current_rows(stored, dimension).select(name, F.struct("*").alias("old"))
     after = members.select(name, F.struct("*").alias("new"))
     old, new = F.col("old"), F.col("new")
-    changed = differs((old[column], new[column]) for column in dimension.attributes)
+    changed = dimension.differs(old.getField, new.getField)
     pairs = after.join(before, _MEMBER, "full" if dimension.keeps_history else "left")
     pairs = pairs.where(old.isNull() | new.isNull() | changed)
 
@@ -155,8 +162,8 @@ def history_from_snapshots(
     seen = members.join(following, "snapshot_date").select("*", dimension.identity())
 
     in_order = Window.partitionBy(_MEMBER).orderBy("snapshot_date")
-    compared = [("next_date", "snapshot_date"), *((name, name) for name in dimension.attributes)]
-    starts = differs((F.lag(old).over(in_order), F.col(new)) for old, new in compared)
+    starts = differs([(F.lag("next_date").over(in_order), F.col("snapshot_date"))])
+    starts |= dimension.differs(lambda name: F.lag(name).over(in_order), F.col)
     dated = seen.withColumn("start_date", F.when(starts, F.col("snapshot_date")))
     dated = dated.withColumn("start_date", F.max("start_date").over(in_order))
     versions = dated.groupBy(_MEMBER, "start_date").agg(
@@ -166,6 +173,30 @@ def history_from_snapshots(
     return versions.select("first.*", "start_date", "end_date")
 
 
+def _apply_changes(load: Load, dimension: Dimension, members: DataFrame, run_date: date) -> None:
+    """Archive the versions that close, and rewrite the open ones if any of them changed."""
+    warehouse, table, key = load.warehouse, dimension.table, dimension.key
+    stored = warehouse.read_active(table)
+    changes = materialize(prepare_changes(stored, members, dimension, run_date))
+    closes = F.isnotnull("end_date") if dimension.keeps_history else F.lit(False)
+    counts = F.count("*"), F.count_if(F.isnull(key)), F.count_if(closes)
+    n_changes, n_new, n_closed = changes.agg(*counts).first()
+    if not n_changes:
+        return
+
+    # Until a first change is published, no version is archived and the open rows hold every key.
+    key_mark = f"{table}.highest_key"
+    above = int(warehouse.mark(key_mark) or highest_key(stored, key))
+    load.marks[key_mark] = str(above + n_new)
+
+    def rewrite_open() -> None:
+        keyed = fill_keys(changes, key, dimension.business_key, above)
+        load.replace_active(table, upsert(stored, keyed, [key]).where(~closes))
+
+    archive = [lambda: load.archive(table, changes.where(closes))] if n_closed else []
+    run_together(warehouse.spark, rewrite_open, *archive)
+
+
 def _new_row(
     dimension: Dimension, member: Column, run_date: date, key: Column | None = None
 ) -> list[Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal
 from starloom.operators.windows import number_rows
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 
@@ -20,9 +21,8 @@ def highest_key(rows: DataFrame, key: str) -> int:
 
 def fill_keys(rows: DataFrame, key: str, order: Sequence[str], above: int) -> DataFrame:
     """Give the rows whose key is null the keys that follow ``above``; the others keep theirs."""
-    keyless_first = [F.asc_nulls_first(key), *order]
-    numbered = number_rows(rows, keyless_first, "_drawn", above)
-    return numbered.withColumn(key, F.coalesce(key, "_drawn")).drop("_drawn")
+    numbered = number_rows(rows.where(F.isnull(key)).drop(key), order, key, above)
+    return rows.where(F.isnotnull(key)).unionByName(numbered)
 
 
 def register_names(
@@ -33,7 +33,7 @@ def register_names(
     All columns of ``names`` together are the name; one with a null part is skipped. A name keeps
     its key for good, and ``assigned_on`` tells when it got it.
     """
-    with warehouse.load() as load:
+    with scratch_scope(warehouse.spark), warehouse.load() as load:
         new, above = names.dropna().distinct(), 0
         if warehouse.has(table):
             register = warehouse.read(table)

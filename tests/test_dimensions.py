@@ -14,8 +14,10 @@ from starloom.operators.dimensions import Dimension, refresh_dimension
 from starloom.plans.sales.history import customer_versions
 from starloom.queries.dimensions import scd2_customers
 from starloom.sources.tables import Source, literal_rows
+from starloom.sources.warehouse import is_archived
 from tests.building import FEB, JAN, MAR
 from tests.comparing import assert_same_rows
+from tests.plans import checking_every_write
 
 END_OF_JAN, END_OF_FEB = date(2013, 1, 31), date(2013, 2, 28)
 
@@ -125,6 +127,28 @@ def test_folded_names_ignore_case_and_trailing_spaces(run):
     ]
 
 
+def test_folded_versions_keep_their_spelling_and_overwritten_rows_take_the_new(run):
+    versioned = replace(VERSIONED, folds_names=True)
+    overwritten = replace(OVERWRITTEN, table="other", folds_names=True)
+    for dimension in (versioned, overwritten):
+        run(dimension, JAN, ("Ann", "Alder"))
+    assert run(versioned, FEB, ("ANN", "alder ")) == [(1, "Ann", "Alder", JAN, None)]
+    assert run(overwritten, FEB, ("ANN", "Alder")) == [(1, "ANN", "Alder")]
+
+
+def test_a_refresh_neither_reads_nor_writes_closed_versions(run, warehouse):
+    run(VERSIONED, JAN, ("a", "x"), ("b", "x"))
+    run(VERSIONED, FEB, ("a", "x"))
+    (closed,) = filter(is_archived, warehouse.folders("shops"))
+    read = []
+    with checking_every_write(lambda rows: read.extend(rows.inputFiles())):
+        assert run(VERSIONED, MAR, ("a", "y"))[-1] == (3, "a", "y", MAR, None)
+    assert read and not [file for file in read if closed in file]
+    folders = warehouse.folders("shops")
+    run(VERSIONED, MAR, ("a", "y"))
+    assert closed in folders and warehouse.folders("shops") == folders
+
+
 def test_a_backfill_equals_running_every_snapshot(spark, awkward_dir):
     backfilled = customer_versions(Source.from_folder(spark, awkward_dir))
     assert_same_rows(backfilled, scd2_customers(spark, awkward_dir).drop("customer_key"))
