@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,35 +15,19 @@ from starloom.functions.conditions import any_of
 from starloom.functions.dates import date_key
 from starloom.functions.money import AMOUNT_SUM, sum_or_zero
 from starloom.functions.text import stored_length
-from starloom.operators.calendar import date_span, each_day
+from starloom.operators.calendar import distinct_days, each_day
 from starloom.operators.joins import union_all
-from starloom.plans.sales.extracts import MEMBER_STAGES
-from starloom.plans.sales.orders import OrderFeed
+from starloom.plans.sales.extracts import ADDRESS_WIDTHS, MEMBER_STAGES, PLACE_WIDTHS, write_stage
+from starloom.plans.sales.orders import ORDER_STAGE, OrderFeed, extract_order_ids
 from starloom.plans.sales.star import FACTS, KEY_OF_TABLE
 from starloom.sources.tables import Source
-from starloom.sources.warehouse import Tables
-
-# The declared widths of the mart's stage columns, in code points, by source table.
-STAGE_WIDTHS = {
-    "customer_snapshots": {"customer_name": 100, "category_name": 50},
-    "stock_item_snapshots": {"item_name": 100, "brand": 50, "item_size": 20, "color_name": 20},
-    "supplier_snapshots": {
-        "supplier_name": 50,
-        "phone": 20,
-        "fax": 20,
-        "website": 50,
-        "category_name": 50,
-    },
-    "people_snapshots": {
-        "full_name": 50,
-        "preferred_name": 50,
-        "logon_name": 50,
-        "phone": 20,
-        "fax": 20,
-        "email": 256,
-    },
-    "place_snapshots": {"place_name": 50, "state_code": 5, "formal_name": 60},
-}
+from starloom.sources.warehouse import Tables, Warehouse
+
+# The widths by source table. An address is reported once, as a place, not for each customer.
+_SOURCE_WIDTHS = {
+    stage.source_table: {n: width for n, width in stage.widths.items() if n not in ADDRESS_WIDTHS}
+    for stage in MEMBER_STAGES
+} | {"place_snapshots": PLACE_WIDTHS}
 
 # The foreign keys that the extracts follow: table, column and parent table.
 SOURCE_FOREIGN_KEYS = {
@@ -85,11 +71,11 @@ def overlong_values(source: Source) -> DataFrame:
             F.lit(table).alias("table_name"),
             "snapshot_date",
             F.col(source.read(table).columns[0]).alias("row_id"),
-            F.inline(_measured(STAGE_WIDTHS[table])),
+            F.inline(_measured(_SOURCE_WIDTHS[table])),
         )
         return lengths.where("text_length > max_length")
 
-    return union_all(run_for_each(source.spark, check, STAGE_WIDTHS))
+    return union_all(run_for_each(source.spark, check, _SOURCE_WIDTHS))
 
 
 def broken_foreign_keys(source: Source) -> DataFrame:
@@ -126,25 +112,39 @@ def broken_foreign_keys(source: Source) -> DataFrame:
     return union_all([audit(table, *key) for table, columns in keys for key in columns.items()])
 
 
-def extract_size_per_day(feed: OrderFeed) -> DataFrame:
-    """For each day of the feed's span, the rows its extract stages, or the error it fails with."""
-    lines = feed.distinct_lines("order_id").groupBy("order_id").agg(F.count("*").alias("lines"))
-    daily = (
-        feed.distinct_orders("order_date")
-        .join(lines, "order_id", "left")
-        .groupBy("order_date")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum(F.coalesce("lines", F.lit(1))).alias("staged_rows"),
-        )
+def extract_size_per_day(feed: OrderFeed, warehouse: Warehouse) -> DataFrame:
+    """For each day of the feed's span, the rows its extract stages, or the error it fails with.
+
+    The whole span is staged once. The first day that has no rows there is then extracted alone, and
+    its error stands for every such day. The sizes come from the stage that this error left behind.
+    """
+
+    def stage(part: OrderFeed) -> int | None:
+        try:
+            write_stage(warehouse, ORDER_STAGE, extract_order_ids(part))
+        except EmptyExtract as error:
+            return error.code
+        return None
+
+    def staged() -> DataFrame:
+        return warehouse.read(ORDER_STAGE, if_absent=extract_order_ids(feed).schema)
+
+    error_code = stage(feed)
+    days = distinct_days(staged(), "order_date")
+    gaps = [day + timedelta(1) for day, following in pairwise(days) if (following - day).days > 1]
+    if gaps:
+        error_code = stage(feed.on_days(gaps[:1]))
+
+    daily = staged().groupBy("order_date").agg(
+        F.count_distinct("order_id").alias("order_count"), F.count("*").alias("staged_rows")
     )
-    days = each_day(daily.sparkSession, *date_span(feed.headers, "order_date"), "order_date")
+    span = each_day(warehouse.spark, min(days, default=None), max(days, default=None), "order_date")
     failed = F.col("staged_rows") == 0
     verdict = {
         "status": F.when(failed, "failed").otherwise("ok"),
-        "error_code": F.when(failed, EmptyExtract.code),
+        "error_code": F.when(failed, error_code).cast("int"),
     }
-    return days.join(daily, "order_date", "left").fillna(0).withColumns(verdict)
+    return span.join(daily, "order_date", "left").fillna(0).withColumns(verdict)
 
 
 def reconcile(feed: OrderFeed, star: Tables) -> DataFrame:

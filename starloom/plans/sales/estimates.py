@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import month_start
 from starloom.functions.money import AMOUNT, sum_or_zero
-from starloom.operators.calendar import date_span
 from starloom.operators.joins import union_all
 from starloom.plans.sales.orders import OrderFeed
 from starloom.plans.sales.star import CUSTOMER, FACTS, describe
@@ -19,7 +19,7 @@ from starloom.sources.warehouse import Tables, Warehouse
 
 BUYER_SUMMARIES = "buyer_summaries"
 
-_SUMMARISED_MARK = f"{BUYER_SUMMARIES}.last_day"
+_SUMMARISED_MARK = f"{BUYER_SUMMARIES}.entered_before"
 
 # 2**13 HyperLogLog buckets give a standard error of about 1.1%.
 _HLL_BUCKET_BITS = 13
@@ -31,25 +31,36 @@ _TRACKED_VALUES = 4000
 _MERGE_GROUPS = 256
 
 
-def add_buyer_summaries(warehouse: Warehouse, feed: OrderFeed, through: date | None = None) -> None:
-    """Store a summary of the buyers per item and month, for the days after the last summarised."""
-    done = warehouse.mark(_SUMMARISED_MARK)
-    feed = feed.between(date.fromisoformat(done) + timedelta(1) if done else None, through)
+def add_buyer_summaries(
+    warehouse: Warehouse, feed: OrderFeed, until: datetime | None = None
+) -> None:
+    """Keep a summary of the buyers per item and month, of the rows entered before ``until``.
+
+    Only the months with an order or a line entered since the last call are summarised again.
+    """
+    mark = warehouse.mark(_SUMMARISED_MARK)
+    since = datetime.fromisoformat(mark) if mark else None
+    until = max(until or feed.end(), since or datetime.min)
+    feed = feed.entered_before(until)
+    if since:
+        months = {day.replace(day=1) for day in feed.days_touched_since(since)}
+        days = feed.days_between(min(months, default=date.max), None)
+        feed = feed.on_days([day for day in days if day.replace(day=1) in months])
+
     lines = feed.lines_with_orders(["item_id"], ["order_date", "customer_id"]).dropna()
-    period = F.date_format("order_date", "yyyy-MM").alias("period")
-    summaries = lines.groupBy("item_id", period).agg(
+    summaries = lines.groupBy("item_id", month_start("order_date").alias("month")).agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_agg("customer_id", _HLL_BUCKET_BITS).alias("buyers"),
     )
     with warehouse.load() as load:
-        load.append(BUYER_SUMMARIES, summaries)
-        if last_day := date_span(feed.headers, "order_date")[1]:
-            load.marks[_SUMMARISED_MARK] = last_day.isoformat()
+        load.replace_partitions(BUYER_SUMMARIES, summaries, "month")
+        load.marks[_SUMMARISED_MARK] = until.isoformat()
 
 
 def distinct_buyers(summaries: DataFrame) -> DataFrame:
     """Each item's lines and estimated distinct customers, per month and for the period ``all``."""
-    periods = summaries.withColumn("period", F.explode(F.array("period", F.lit("all"))))
+    both = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
+    periods = summaries.withColumn("period", F.explode(both))
     return periods.groupBy("item_id", "period").agg(
         F.sum("line_count").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers"),

@@ -95,19 +95,60 @@ def extract_suppliers(source: Source) -> DataFrame:
     return rows.select("snapshot_date", "supplier_id", "supplier_name", *contacts, "category_name")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Stage:
-    """A stage table, the snapshot table whose dates it follows and the extract that fills it."""
+    """A stage table, the snapshot table whose dates it follows and the extract that fills it.
+
+    ``widths`` are the declared widths of its text columns, in code points.
+    """
 
     table: str
+    member_kind: str
     source_table: str
     extract: Callable[[Source], DataFrame]
-
-
-CUSTOMER_STAGE = Stage("stage_customers", "customer_snapshots", extract_customers)
-PRODUCT_STAGE = Stage("stage_products", "stock_item_snapshots", extract_products)
-SALESPERSON_STAGE = Stage("stage_salespeople", "people_snapshots", extract_salespeople)
-SUPPLIER_STAGE = Stage("stage_suppliers", "supplier_snapshots", extract_suppliers)
+    widths: Mapping[str, int]
+
+    @property
+    def quarantine(self) -> str:
+        """The table for the rows that are too long, where widths are enforced."""
+        return f"{self.table}_too_long"
+
+
+PLACE_WIDTHS = {"place_name": 50, "state_code": 5, "formal_name": 60}
+ADDRESS_WIDTHS = {
+    f"{role}_{name}": PLACE_WIDTHS.get(name, PLACE_WIDTHS["place_name"])
+    for role in ("delivery", "postal")
+    for name in GEOGRAPHY
+}
+
+CUSTOMER_STAGE = Stage(
+    "stage_customers",
+    "customer",
+    "customer_snapshots",
+    extract_customers,
+    {"customer_name": 100, "category_name": 50, **ADDRESS_WIDTHS},
+)
+PRODUCT_STAGE = Stage(
+    "stage_products",
+    "product",
+    "stock_item_snapshots",
+    extract_products,
+    {"item_name": 100, "brand": 50, "item_size": 20, "color_name": 20},
+)
+SALESPERSON_STAGE = Stage(
+    "stage_salespeople",
+    "salesperson",
+    "people_snapshots",
+    extract_salespeople,
+    {"full_name": 50, "preferred_name": 50, "logon_name": 50, "phone": 20, "fax": 20, "email": 256},
+)
+SUPPLIER_STAGE = Stage(
+    "stage_suppliers",
+    "supplier",
+    "supplier_snapshots",
+    extract_suppliers,
+    {"supplier_name": 50, "phone": 20, "fax": 20, "website": 50, "category_name": 50},
+)
 MEMBER_STAGES = (CUSTOMER_STAGE, PRODUCT_STAGE, SALESPERSON_STAGE, SUPPLIER_STAGE)
 
 

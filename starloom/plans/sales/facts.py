@@ -15,21 +15,24 @@ from starloom.errors import IntegrityError
 from starloom.functions.conditions import any_of, first_that_applies
 from starloom.functions.dates import date_key
 from starloom.functions.money import line_totals
+from starloom.functions.text import matching_forms
 from starloom.operators.dimensions import Dimension, current_rows
-from starloom.operators.joins import lookup, one_per_key, union_all
+from starloom.operators.joins import aliased, lookup, one_per_key, union_all
+from starloom.operators.layout import gathered_by
 from starloom.plans.sales.orders import MEASURES, OrderLookups
 from starloom.plans.sales.star import (
     CITY,
     CUSTOMER,
     FACT_SCHEMA,
     KEY_OF_TABLE,
+    MEMBER_KEYS,
     ORDER_NAMES,
     PRODUCT,
     SALESPERSON,
     SUPPLIER,
 )
 from starloom.sources.tables import as_struct
-from starloom.sources.warehouse import Tables
+from starloom.sources.warehouse import Tables, Warehouse
 
 
 def add_keys(
@@ -43,7 +46,9 @@ def add_keys(
     )
 
 
-def keyed_lookups(names: OrderLookups, star: Tables, salespeople: DataFrame) -> OrderLookups:
+def keyed_lookups(
+    names: OrderLookups, warehouse: Warehouse, salespeople: DataFrame, ignore_case: bool
+) -> OrderLookups:
     """Add the keys of the current dimension rows to the names; null where there is no such row.
 
     Orders know a salesperson by logon alone. Only the staged ``salespeople`` count, and a logon
@@ -51,13 +56,14 @@ def keyed_lookups(names: OrderLookups, star: Tables, salespeople: DataFrame) ->
     """
 
     def add_key(rows: DataFrame, dimension: Dimension) -> DataFrame:
-        members = current_rows(star.read(dimension.table), dimension)
+        members = current_rows(warehouse.read_active(dimension.table), dimension)
+        on = matching_forms(ORDER_NAMES[dimension], ignore_case)
         if dimension is SALESPERSON:
-            named = salespeople.select("person_id", *dimension.business_key)
-            owners = one_per_key(named, ORDER_NAMES[dimension], "person_id")
+            named = salespeople.select("person_id", *dimension.business_key).withColumns(on)
+            owners = one_per_key(named, list(on), "person_id")
             members = lookup(members, owners, dimension.business_key, "left_semi", nulls_match=True)
-        on = list(ORDER_NAMES[dimension])
-        return rows.join(members.select(*on, dimension.key), on, "left")
+        keys = members.select(*aliased(on), dimension.key)
+        return rows.withColumns(on).join(keys, list(on), "left").drop(*on)
 
     return add_keys(names, add_key)
 
@@ -91,14 +97,30 @@ def rejects_of(assessed: DataFrame) -> DataFrame:
     return refused.select("order_id", "order_line_id", "order_date", "reason", "date_key")
 
 
+def with_recovered_keys(staged: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Give the lines that a retry recovered the keys they got then."""
+    keys = recovered.select("order_line_id", F.struct(*MEMBER_KEYS).alias("recovered"))
+    rows = staged.join(keys, "order_line_id", "left")
+    restored = {key: F.coalesce(f"recovered.{key}", key) for key in MEMBER_KEYS}
+    return rows.withColumns(restored).select(staged.columns)
+
+
+def laid_out(facts: DataFrame, by: Dimension = CUSTOMER) -> DataFrame:
+    """Arrange facts for a write by day, sorted so that a lookup of one member skips most pages."""
+    return gathered_by(facts, "date_key").sortWithinPartitions("date_key", by.key)
+
+
 def require_known_keys(facts: DataFrame, star: Tables) -> None:
-    """Raise if a fact points at a missing dimension row. Only distinct keys are shuffled."""
-    unknown = [
-        facts.select(key)
-        .distinct()
-        .join(star.read(table), key, "left_anti")
-        .select(F.concat_ws(" ", F.lit(key), key).alias("key"))
-        for table, key in KEY_OF_TABLE.items()
+    """Raise if a fact points at a missing dimension row.
+
+    The facts are read once, and only their distinct keys are shuffled.
+    """
+    names = list(KEY_OF_TABLE.values())
+    used = facts.select(F.posexplode(F.array(*names)).alias("place", "key")).distinct()
+    known = [
+        star.read(table).selectExpr(f"{place} AS place", f"bigint({key}) AS key")
+        for place, (table, key) in enumerate(KEY_OF_TABLE.items())
     ]
-    if example := union_all(unknown).agg(F.min("key")).first()[0]:
-        raise IntegrityError(f"a fact has the unknown {example}")
+    unknown = used.join(union_all(known), ["place", "key"], "left_anti")
+    if example := unknown.agg(F.min(F.struct("place", "key"))).first()[0]:
+        raise IntegrityError(f"a fact has the unknown {names[example.place]} {example.key}")

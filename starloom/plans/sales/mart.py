@@ -3,67 +3,91 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.concurrency import run_for_each, run_together
 from starloom.errors import EmptyExtract, StarloomError
-from starloom.functions.dates import day_of_key, key_of_day
-from starloom.operators.calendar import date_span, extend_calendar
-from starloom.operators.dimensions import Dimension, last_run_date, refresh_dimension
+from starloom.functions.dates import date_literal, day_of_key
+from starloom.operators.calendar import distinct_days, extend_calendar
+from starloom.operators.dimensions import Dimension, refresh_dimension
 from starloom.operators.layout import gathered_by
-from starloom.plans.sales import facts
+from starloom.plans.sales import facts, key_maps
 from starloom.plans.sales.extracts import MEMBER_STAGES, SALESPERSON_STAGE, Stage, write_stage
+from starloom.plans.sales.key_maps import KeyMaps, Span, single_days
 from starloom.plans.sales.orders import (
     ORDER_STAGE,
     OrderFeed,
     OrderLookups,
     SnapshotDates,
     business_names,
+    extract_lines,
     extract_orders,
 )
-from starloom.plans.sales.star import DIMENSIONS, FACT_SCHEMA, FACTS, REJECTS, offers_to, stage_of
+from starloom.plans.sales.star import (
+    DIMENSIONS,
+    FACTS,
+    LINE_TABLES,
+    MEMBER_KEYS,
+    RECOVERED,
+    REJECTS,
+    offers_to,
+    stage_of,
+)
+from starloom.plans.sales.widths import write_fitting_stage
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Source, on_snapshot_date
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Where the keyed lookups are stored, so that a day's load need not join the dimensions again.
-KEY_MAPS = {"customers": "key_map_customers", "items": "key_map_items", "people": "key_map_people"}
-
 _CUTOFF_MARK = f"{FACTS}.entered_before"
 # Set while the order stage holds the whole feed, to the moment at which that ended.
 _FULL_STAGE_MARK = f"{ORDER_STAGE}.whole_feed_before"
-_KEY_MAPS_MARK = "key_maps.run_dates"
+_MATCHING_MARK = "mart.ignores_case"
+_ALL_DAYS = [(date.min, date.max)]
 
 
 class Mart:
     """A sales mart in a warehouse, fed from a source.
 
     It keeps no state of its own, and every job can be run again: a repeated snapshot changes no
-    dimension, and a repeated day replaces its facts.
+    dimension, and a repeated day replaces its facts under the keys they had.
+
+    With ``ignore_case`` all text matches regardless of case and trailing spaces; a stored mart
+    cannot change this later. With ``enforce_widths`` stage rows with overlong text are quarantined.
     """
 
-    def __init__(self, source: Source, warehouse: Warehouse) -> None:
+    def __init__(
+        self,
+        source: Source,
+        warehouse: Warehouse,
+        ignore_case: bool = False,
+        enforce_widths: bool = False,
+    ) -> None:
         self.source = source
         self.warehouse = warehouse
+        self.ignore_case = ignore_case
+        self.enforce_widths = enforce_widths
+        self.runs = KeyMaps(warehouse)
 
     @classmethod
-    def at(cls, spark: SparkSession, source_folder: str, mart_folder: str) -> Mart:
+    def at(cls, spark: SparkSession, source_folder: str, mart_folder: str, **options: bool) -> Mart:
         """The mart in one folder, fed from the Parquet tables in another."""
-        return cls(Source.from_folder(spark, source_folder), Warehouse(spark, mart_folder))
+        source = Source.from_folder(spark, source_folder)
+        return cls(source, Warehouse(spark, mart_folder), **options)
 
     def read(self, table: str) -> DataFrame:
-        """A stored table. The fact table is empty until a load has published some of it."""
-        return self.warehouse.read(table, if_absent=FACT_SCHEMA if table == FACTS else None)
+        """A stored table. Those of order lines are empty until a load has published some."""
+        return self.warehouse.read(table, if_absent=LINE_TABLES.get(table))
 
     def key_maps(self) -> OrderLookups:
         """The names and keys behind the source ids, as of the last dimension refresh."""
-        if self.warehouse.mark(_KEY_MAPS_MARK) != self._run_dates():
-            raise StarloomError("the dimensions have not been refreshed to the end; run that first")
-        return OrderLookups(**{part: self.read(table) for part, table in KEY_MAPS.items()})
+        return self.runs.serving()
 
     def cutoff(self) -> datetime | None:
         """The moment before which all entered rows are loaded; catching up starts there."""
@@ -81,7 +105,7 @@ class Mart:
             return
         if not self.warehouse.mark(_FULL_STAGE_MARK):
             feed = OrderFeed.of(self.source)
-            self._stage_orders(feed, whole_before=feed.end().isoformat())
+            self._stage_orders(feed, _ALL_DAYS, whole_before=feed.end().isoformat())
         self._load_stage([], {_CUTOFF_MARK: self.warehouse.mark(_FULL_STAGE_MARK)})
 
     def refresh_dimensions(self, run_date: date | None = None) -> None:
@@ -94,25 +118,44 @@ class Mart:
         Both ends are included and ``None`` is unbounded. A range without any order raises
         :class:`EmptyExtract` and changes nothing.
         """
-        stored = {key for table in (FACTS, REJECTS) for key in self.warehouse.partitions(table)}
-        days = [day_of_key(int(key)) for key in stored]
-        in_range = [day for day in days if (first or date.min) <= day <= (last or date.max)]
-        self._stage_orders(OrderFeed.of(self.source).between(first, last))
-        self._load_stage(in_range, marks={})
-
-    def run_period(self, run_date: date, first: date | None, last: date | None) -> None:
-        """Refresh the dimensions, then load a period's orders against the versions open now."""
-        self.refresh_dimensions(run_date)
+        span = [(first or date.min, last or date.max)]
+        self._stage_orders(OrderFeed.of(self.source).between(first, last), span)
+        self._load_stage(span, marks={})
+
+    def run_period(
+        self, run_date: date, first: date | None, last: date | None, retry_rejects: bool = False
+    ) -> None:
+        """Refresh the dimensions, then load a period's orders against the versions open now.
+
+        Orders of the period that arrive later get these versions too.
+        """
+        self._begin_period(run_date, first, last)
+        if retry_rejects:
+            self.retry_rejects()
         try:
             self.load_days(first, last)
         except EmptyExtract:
             log.warning("the run of %s found no orders from %s to %s", run_date, first, last)
 
+    def run_period_and_catch_up(
+        self, run_date: date, first: date | None, last: date | None, until: datetime | None = None
+    ) -> list[date]:
+        """:meth:`run_period` and :meth:`catch_up` in one load; later days wait for their period."""
+        self._begin_period(run_date, first, last)
+        feed = OrderFeed.of(self.source)
+        until = max(until or feed.end(), self.cutoff() or datetime.min)
+        feed = feed.entered_before(until)
+        late = [day for day in feed.days_touched_since(self.cutoff()) if day < (first or date.min)]
+        days = [*late, *feed.days_between(first, last)]
+        self._reload(feed.on_days(days), days, until)
+        return days
+
     def catch_up(self, until: datetime | None = None) -> list[date]:
         """Reload the days touched by rows entered since the stored cutoff, and return them.
 
         Only rows entered before ``until`` are seen; by default all are. The new cutoff is
-        published with the facts, so a failed run leaves its rows to the next.
+        published with the facts, so a failed run leaves its rows to the next. A mart that was only
+        loaded by days has no cutoff yet, and its first call reloads them all.
         """
         feed = OrderFeed.of(self.source)
         until = until or feed.end()
@@ -122,65 +165,124 @@ class Mart:
 
         feed = feed.entered_before(until)
         days = feed.days_touched_since(since)
-        marks = {_CUTOFF_MARK: until.isoformat()}
-        if days:
-            self._stage_orders(feed.on_days(days) if since else feed)
-            self._load_stage(days, marks)
-        else:
-            with self.warehouse.load() as load:
-                load.marks |= marks
+        self._reload(feed.on_days(days) if since else feed, days, until)
         return days
 
+    def retry_rejects(self, run_date: date | None = None) -> None:
+        """Try the rejected lines again, after a refresh for ``run_date`` or on the latest one.
+
+        A line that passes becomes a fact of its own day and keeps this run's versions for good. It
+        moves from the rejects to the recovered lines; the others stay, with their latest reason.
+        """
+        if run_date:
+            self.refresh_dimensions(run_date)
+        warehouse, rejects = self.warehouse, self.read(REJECTS)
+        waiting = rejects.where(F.isnotnull("order_line_id"))
+        if waiting.isEmpty():
+            return
+        feed = OrderFeed.of(self.source).of_lines(waiting)
+        with scratch_scope(warehouse.spark), warehouse.load() as load:
+            assessed = materialize(facts.assess(extract_lines(feed, self.key_maps())))
+            passed = facts.facts_of(assessed)
+            recovered = (
+                passed.select("order_line_id", *MEMBER_KEYS)
+                .join(waiting.select("order_line_id", "reason"), "order_line_id")
+                .withColumn("run_date", date_literal(self.runs.latest_date()))
+            )
+            untried = rejects.join(assessed, "order_line_id", "left_anti")
+            left = facts.rejects_of(assessed).unionByName(untried)
+            run_together(
+                warehouse.spark,
+                lambda: load.append(FACTS, facts.laid_out(passed), "date_key"),
+                lambda: load.append(RECOVERED, recovered),
+                lambda: load.replace(REJECTS, gathered_by(left, "date_key"), "date_key"),
+                lambda: facts.require_known_keys(passed, self),
+            )
+
+    def _begin_period(self, run_date: date, first: date | None, last: date | None) -> None:
+        self.refresh_dimensions(run_date)
+        if last:
+            self._publish_marks(self.runs.claim([(first or date.min, last)]))
+
     def _refresh(self, run_date: date | None, is_done: Callable[[str], bool]) -> None:
         """All stages come first, so that an empty extract leaves every dimension untouched."""
         spark, warehouse = self.warehouse.spark, self.warehouse
+        self._settle_matching()
 
         def extract(stage: Stage) -> date:
             if is_done(stage.table):
-                return date.fromisoformat(warehouse.partitions(stage.table)[-1])
+                staged = warehouse.partitions(stage.table) + warehouse.partitions(stage.quarantine)
+                return date.fromisoformat(max(staged))
             day = run_date or self.source.latest_date(stage.source_table)
-            write_stage(warehouse, stage.table, on_snapshot_date(stage.extract(self.source), day))
+            rows = on_snapshot_date(stage.extract(self.source), day)
+            if self.enforce_widths:
+                write_fitting_stage(warehouse, stage, rows, day)
+            else:
+                write_stage(warehouse, stage.table, rows)
             return day
 
         days = dict(zip(MEMBER_STAGES, run_for_each(spark, extract, MEMBER_STAGES)))
 
         def refresh(dimension: Dimension) -> None:
             stage = stage_of(dimension)
-            staged = on_snapshot_date(self.read(stage.table), days[stage])
-            refresh_dimension(warehouse, dimension, offers_to(dimension, staged), days[stage])
+            offers = offers_to(dimension, on_snapshot_date(self.read(stage.table), days[stage]))
+            matched = replace(dimension, folds_names=self.ignore_case)
+            refresh_dimension(warehouse, matched, offers, days[stage])
 
         run_for_each(spark, refresh, [d for d in DIMENSIONS if not is_done(d.table)])
-        if not all(map(is_done, KEY_MAPS.values())):
+        if not all(map(is_done, key_maps.TABLES.values())):
             self._store_key_maps(days)
 
+    def _settle_matching(self) -> None:
+        stored = self.warehouse.mark(_MATCHING_MARK)
+        if stored is None:
+            self._publish_marks({_MATCHING_MARK: str(self.ignore_case)})
+        elif stored != str(self.ignore_case):
+            raise StarloomError(f"this mart was begun with ignore_case={stored}")
+
     def _store_key_maps(self, days: SnapshotDates) -> None:
         salespeople = on_snapshot_date(self.read(SALESPERSON_STAGE.table), days[SALESPERSON_STAGE])
-        lookups = facts.keyed_lookups(business_names(self.source, days), self, salespeople)
+        names = business_names(self.source, days)
+        lookups = facts.keyed_lookups(names, self.warehouse, salespeople, self.ignore_case)
         with self.warehouse.load() as load:
-            load.replace_all({table: getattr(lookups, part) for part, table in KEY_MAPS.items()})
-            load.marks[_KEY_MAPS_MARK] = self._run_dates()
+            self.runs.add_run(load, lookups, max(days.values()))
+            load.marks[_FULL_STAGE_MARK] = ""
 
-    def _run_dates(self) -> str:
-        return " ".join(str(last_run_date(self.warehouse, dimension)) for dimension in DIMENSIONS)
+    def _reload(self, feed: OrderFeed, days: list[date], until: datetime) -> None:
+        marks = {_CUTOFF_MARK: until.isoformat()}
+        if days:
+            self._stage_orders(feed, single_days(days))
+            self._load_stage(single_days(days), marks)
+        else:
+            self._publish_marks(marks)
 
-    def _stage_orders(self, feed: OrderFeed, whole_before: str = "") -> None:
-        assessed = facts.assess(extract_orders(feed, self.key_maps()))
-        write_stage(self.warehouse, ORDER_STAGE, assessed, {_FULL_STAGE_MARK: whole_before})
+    def _stage_orders(self, feed: OrderFeed, spans: Sequence[Span], whole_before: str = "") -> None:
+        staged = extract_orders(feed, self.runs.serving(spans))
+        if self.warehouse.has(RECOVERED):
+            staged = facts.with_recovered_keys(staged, self.read(RECOVERED))
+        marks = {_FULL_STAGE_MARK: whole_before}
+        write_stage(self.warehouse, ORDER_STAGE, facts.assess(staged), marks)
 
-    def _load_stage(self, replaced: Iterable[date], marks: Mapping[str, str]) -> None:
+    def _load_stage(self, replaced: Sequence[Span], marks: Mapping[str, str]) -> None:
         """Extend the calendar, then write facts and rejects; publish them if all keys exist."""
         warehouse, staged = self.warehouse, self.read(ORDER_STAGE)
-        extend_calendar(warehouse, *date_span(staged, "order_date"))
-        keys = [key_of_day(day) for day in replaced]
+        days = distinct_days(staged, "order_date")
+        extend_calendar(warehouse, min(days), max(days))
+        emptied = [
+            key
+            for key in {*warehouse.partitions(FACTS), *warehouse.partitions(REJECTS)}
+            if any(first <= day_of_key(int(key)) <= last for first, last in replaced)
+        ]
+        passed, refused = facts.facts_of(staged), gathered_by(facts.rejects_of(staged), "date_key")
         with warehouse.load() as load:
-
-            def replace_days(table: str, rows: DataFrame) -> None:
-                load.replace_partitions(table, gathered_by(rows, "date_key"), "date_key", keys)
-
             run_together(
                 warehouse.spark,
-                lambda: replace_days(REJECTS, facts.rejects_of(staged)),
-                lambda: replace_days(FACTS, facts.facts_of(staged)),
-                lambda: facts.require_known_keys(facts.facts_of(staged), self),
+                lambda: load.replace_partitions(REJECTS, refused, "date_key", emptied),
+                lambda: load.replace_partitions(FACTS, facts.laid_out(passed), "date_key", emptied),
+                lambda: facts.require_known_keys(passed, self),
             )
+            load.marks |= {**marks, **self.runs.claim(single_days(days))}
+
+    def _publish_marks(self, marks: Mapping[str, str]) -> None:
+        with self.warehouse.load() as load:
             load.marks |= marks

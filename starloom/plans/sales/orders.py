@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_for_each
 from starloom.functions.dates import date_literal, is_one_of, moment_literal
 from starloom.operators.calendar import distinct_days
-from starloom.operators.joins import attach, lookup, union_all
+from starloom.operators.joins import attach, union_all
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import extracts
 from starloom.sources.tables import Source, on_snapshot_date
@@ -22,6 +22,8 @@ MEASURES = ("quantity", "unit_price", "tax_rate")
 CITY_NAMES = ("city_name", "state_name", "country_name")
 BUSINESS_NAMES = ("customer_name", *CITY_NAMES, "item_name", "logon_name", "supplier_name")
 
+RUN = "run"
+
 _OF_LINE = ("order_id", "item_id", *MEASURES)
 
 SnapshotDates = Mapping[extracts.Stage, date | None]
@@ -56,8 +58,18 @@ class OrderFeed:
         """The part ordered from ``first`` to ``last``, both included; ``None`` is unbounded."""
         if first is None and last is None:
             return self
-        span = (date_literal(first or date.min), date_literal(last or date.max))
-        return self._of_orders(F.col("order_date").between(*span))
+        return self._of_orders(_ordered_between(first, last))
+
+    def days_between(self, first: date | None, last: date | None) -> list[date]:
+        """The days with orders in such a range."""
+        return distinct_days(self.headers.where(_ordered_between(first, last)), "order_date")
+
+    def of_lines(self, wanted: DataFrame) -> OrderFeed:
+        """The lines and orders that rows of ``order_line_id`` and ``order_id`` name."""
+        return OrderFeed(
+            BatchIds(wanted, "order_id").narrow(self.headers),
+            BatchIds(wanted, "order_line_id").narrow(self.lines),
+        )
 
     def on_days(self, days: Collection[date]) -> OrderFeed:
         """The part ordered on the given days."""
@@ -79,9 +91,7 @@ class OrderFeed:
         if cutoff is None:
             return distinct_days(self.headers, "order_date")
         recent = F.col("entered_at") >= moment_literal(cutoff)
-        extended = self.lines.where(recent).select("order_id")
-        nearby = BatchIds(extended, "order_id").narrow(self.headers)
-        with_new_lines = lookup(nearby, extended.distinct(), ["order_id"], "left_semi")
+        with_new_lines = BatchIds(self.lines.where(recent), "order_id").narrow(self.headers)
         return distinct_days(self.headers.where(recent).unionByName(with_new_lines), "order_date")
 
     def _of_orders(self, condition: Column) -> OrderFeed:
@@ -98,11 +108,14 @@ class OrderLookups:
         customers: By ``customer_id``, the customer and their delivery city.
         items: By ``item_id``, the product and its supplier.
         people: By ``salesperson_id``, whoever took the order.
+        run_of_order: If given, the tables have one row per id and ``run``, and this tells from an
+            order's date which run counts for it.
     """
 
     customers: DataFrame
     items: DataFrame
     people: DataFrame
+    run_of_order: Column | None = None
 
 
 def latest_snapshot_dates(source: Source) -> SnapshotDates:
@@ -144,28 +157,47 @@ def extract_lines(feed: OrderFeed, lookups: OrderLookups, keep_strays: bool = Fa
 
 
 def extract_orders(feed: OrderFeed, lookups: OrderLookups) -> DataFrame:
-    """The order stage: :func:`extract_lines`, plus a row for each dated order without lines.
+    """The order stage: :func:`extract_lines`, plus a row for each dated order without lines."""
+    return _named(_lines_or_blanks(feed, *_OF_LINE), feed, lookups, "inner")
+
+
+def extract_order_ids(feed: OrderFeed) -> DataFrame:
+    """The rows of :func:`extract_orders` with only their ids and dates, which needs no lookups."""
+    return _lines_or_blanks(feed, "order_id").join(
+        feed.distinct_orders("order_date").dropna(), "order_id"
+    )
+
+
+def _lines_or_blanks(feed: OrderFeed, *columns: str) -> DataFrame:
+    """The distinct lines, and a blank one for each order that has none.
 
-    Such orders are given a blank line. An outer join from orders to lines would do the same, but
-    Spark could not split it where one order has a large share of the lines.
+    An outer join from orders to lines would do the same, but Spark could not split it where one
+    order has a large share of the lines.
     """
     ids = feed.headers.selectExpr("order_id", "false AS is_line").union(
         feed.lines.selectExpr("order_id", "true AS is_line")
     )
     sightings = ids.groupBy("order_id").agg(F.bool_or("is_line").alias("has_lines"))
     blanks = sightings.where("NOT has_lines").select("order_id")
-    return _named(union_all([feed.distinct_lines(*_OF_LINE), blanks]), feed, lookups, "inner")
+    return union_all([feed.distinct_lines(*columns), blanks])
 
 
 def _named(lines: DataFrame, feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
+    run = {} if lookups.run_of_order is None else {RUN: lookups.run_of_order}
     orders = (
         feed.distinct_orders("order_date", "customer_id", "salesperson_id")
         .where(F.isnotnull("order_date"))
-        .join(lookups.people, "salesperson_id", "left")
-        .join(lookups.customers, "customer_id", "left")
+        .withColumns(run)
+        .join(lookups.people, ["salesperson_id", *run], "left")
+        .join(lookups.customers, ["customer_id", *run], "left")
         .drop("salesperson_id", "customer_id")
     )
     # Neither side is small next to the other; broadcasting one would leave few tasks to do it all.
-    rows = lines.join(orders.hint("merge"), "order_id", how).join(lookups.items, "item_id", "left")
+    rows = lines.join(orders.hint("merge"), "order_id", how)
+    rows = rows.join(lookups.items, ["item_id", *run], "left")
     leading = ["order_id", "order_line_id", "order_date", *MEASURES, *BUSINESS_NAMES]
-    return rows.select(*leading, *rows.drop("item_id", *leading).columns)
+    return rows.select(*leading, *rows.drop("item_id", *run, *leading).columns)
+
+
+def _ordered_between(first: date | None, last: date | None) -> Column:
+    return F.col("order_date").between(*map(date_literal, (first or date.min, last or date.max)))

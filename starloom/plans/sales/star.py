@@ -63,6 +63,7 @@ SUPPLIER = Dimension(
 )
 
 DIMENSIONS = (CUSTOMER, CITY, PRODUCT, SALESPERSON, SUPPLIER)
+MEMBER_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 _STAGE_OF_TABLE = {
     CUSTOMER.table: extracts.CUSTOMER_STAGE,
     CITY.table: extracts.CUSTOMER_STAGE,
@@ -88,6 +89,14 @@ FACT_SCHEMA = """
     unit_price decimal(18,2), tax_rate decimal(18,3), total_before_tax decimal(18,2),
     total_after_tax decimal(18,2)"""
 REJECTS = "rejected_orders"
+# The lines that a retry turned into facts, with their keys and their last reason for rejection.
+RECOVERED = "recovered_lines"
+LINE_TABLES = {
+    FACTS: FACT_SCHEMA,
+    REJECTS: "order_id bigint, order_line_id bigint, order_date date, reason string, date_key int",
+    RECOVERED: f"""order_line_id bigint, {", ".join(f"{key} bigint" for key in MEMBER_KEYS)},
+        reason string, run_date date""",
+}
 
 
 def stage_of(dimension: Dimension) -> extracts.Stage:

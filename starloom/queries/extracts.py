@@ -60,7 +60,8 @@ def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Those are the days for which :func:`extract_orders` raises error 50001 and keeps the old stage.
     """
-    return audits.extract_size_per_day(orders.OrderFeed.of(Source.from_folder(spark, data_dir)))
+    feed = orders.OrderFeed.of(Source.from_folder(spark, data_dir))
+    return audits.extract_size_per_day(feed, Warehouse.temporary(spark))
 
 
 def check_stage_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import logging
 from contextlib import suppress
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import EmptyExtract, LoadStopped
 from starloom.functions import money
-from starloom.functions.dates import date_key, is_one_of
-from starloom.operators.joins import aliased
-from starloom.plans.sales import audits, reports
+from starloom.functions.dates import date_key, date_literal, date_of_key, is_one_of, key_of_day
+from starloom.operators.joins import aliased, lookup, union_all
+from starloom.plans.sales import audits, reports, summary, widths
 from starloom.plans.sales.live import LiveStar
 from starloom.plans.sales.mart import Mart
+from starloom.plans.sales.member_lookups import MemberLookups
 from starloom.plans.sales.orders import BUSINESS_NAMES, MEASURES, OrderFeed
 from starloom.plans.sales.star import (
     CITY,
     CUSTOMER,
-    DIMENSIONS,
     FACTS,
+    MEMBER_KEYS,
     ORDER_NAMES,
     PRODUCT,
+    RECOVERED,
     REJECTS,
     SALESPERSON,
     SUPPLIER,
@@ -43,10 +45,22 @@ DAY_LOADS = (
     (date(2013, 1, 2), date(2013, 1, 2)),
 )
 
+_VERSION_DETAILS = {
+    CUSTOMER: ("customer_name", "category_name", "start_date AS customer_start"),
+    PRODUCT: ("item_name", "color_name", "start_date AS product_start"),
+    SUPPLIER: ("supplier_name", "category_name AS supplier_category", "start_date AS supplier_start"),
+    CITY: ("city_name",),
+    SALESPERSON: ("logon_name",),
+}
+_VERSIONS = (
+    "customer_name", "customer_start", "item_name", "product_start",
+    "supplier_name", "supplier_start", "city_name", "logon_name", "total_after_tax",
+)
+
 
-def empty_mart(spark: SparkSession, data_dir: str) -> Mart:
+def empty_mart(spark: SparkSession, data_dir: str, **options: bool) -> Mart:
     """A mart with nothing in it yet, which lasts as long as this application."""
-    return Mart.at(spark, data_dir, scratch_path(spark, "mart"))
+    return Mart.at(spark, data_dir, scratch_path(spark, "mart"), **options)
 
 
 def loaded_mart(spark: SparkSession, data_dir: str) -> Mart:
@@ -59,10 +73,10 @@ def loaded_mart(spark: SparkSession, data_dir: str) -> Mart:
 def mart_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact of a first load, with the names that its keys lead to."""
     mart = loaded_mart(spark, data_dir)
-    keys = [dimension.key for dimension in DIMENSIONS]
+    keys = (*MEMBER_KEYS, "date_key")
     totals = ("total_before_tax", "total_after_tax")
     named = describe(mart.read(FACTS), mart, ORDER_NAMES)
-    return named.select("order_line_id", *keys, "date_key", *BUSINESS_NAMES, *MEASURES, *totals)
+    return named.select("order_line_id", *keys, *BUSINESS_NAMES, *MEASURES, *totals)
 
 
 def mart_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,27 +94,82 @@ def mart_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact after one run per snapshot, with the versions that were open in its run."""
     mart = empty_mart(spark, data_dir)
-    run_dates = mart.source.snapshot_dates("customer_snapshots") or [date.today()]
-    firsts = [None, *run_dates[1:]]
-    lasts = [*(day - timedelta(1) for day in run_dates[1:]), None]
-    for run_date, first, last in zip(run_dates, firsts, lasts):
-        mart.run_period(run_date, first, last)
-
-    details = {
-        CUSTOMER: ("customer_name", "category_name", "start_date AS customer_start"),
-        PRODUCT: ("item_name", "color_name", "start_date AS product_start"),
-        SUPPLIER: (
-            "supplier_name",
-            "category_name AS supplier_category",
-            "start_date AS supplier_start",
-        ),
-        CITY: ("city_name",),
-        SALESPERSON: ("logon_name",),
-    }
-    facts = mart.read(FACTS)
-    described = describe(facts, mart, details)
-    added = [name for name in described.columns if name not in facts.columns]
-    return described.select("order_line_id", "date_key", *added, "total_after_tax")
+    for period in _periods(mart):
+        mart.run_period(*period)
+    return _facts_with_versions(mart)
+
+
+def mart_load_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact after one run per snapshot, when a respelt member is still the same member."""
+    mart = empty_mart(spark, data_dir, ignore_case=True)
+    for period in _periods(mart):
+        mart.run_period(*period)
+    return _facts_with_versions(mart).select("order_line_id", "date_key", *_VERSIONS)
+
+
+def mart_catch_up_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact with the run that stored it, when each run sees only what was entered by its end.
+
+    A late line still gets the versions of its own period.
+    """
+    mart = empty_mart(spark, data_dir)
+    sightings = []
+    for run_date, first, last in _periods(mart):
+        until = last and datetime.combine(last + timedelta(1), time.min)
+        days = mart.run_period_and_catch_up(run_date, first, last, until)
+        written = mart.read(FACTS).where(F.col("date_key").isin(*map(key_of_day, days)))
+        sightings.append(written.select("order_line_id", date_literal(run_date).alias("run")))
+
+    loads = union_all(sightings).groupBy("order_line_id").agg(F.min("run").alias("loaded_run"))
+    period_run = mart.runs.run_date_of(date_of_key("date_key")).alias("period_run")
+    facts = _facts_with_versions(mart).join(loads, "order_line_id")
+    return facts.select("order_line_id", "date_key", period_run, "loaded_run", *_VERSIONS)
+
+
+def mart_retry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fate of every line when each run also retries the lines that earlier runs rejected."""
+    mart = empty_mart(spark, data_dir)
+    for period in _periods(mart):
+        mart.run_period(*period, retry_rejects=True)
+
+    recovered = mart.read(RECOVERED).select("order_line_id", "reason", "run_date")
+    first_run = mart.runs.run_date_of(date_of_key("date_key"))
+    facts = _facts_with_versions(mart).join(recovered, "order_line_id", "left")
+    facts = facts.withColumn("loaded_run", F.coalesce("run_date", first_run))
+    lines = union_all([facts, mart.read(REJECTS).where(F.isnotnull("order_line_id"))])
+    fate = (first_run.alias("first_run"), "loaded_run", "reason")
+    return lines.select("order_line_id", "date_key", *fate, *_VERSIONS)
+
+
+def mart_enforce_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each stage row and line when overlong text is kept out of a first load."""
+    mart = empty_mart(spark, data_dir, enforce_widths=True)
+    mart.first_load()
+    return widths.width_outcomes(mart)
+
+
+def mart_member_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of every member of every dimension, from the facts as sorted for its lookups."""
+    lookups = MemberLookups(loaded_mart(spark, data_dir).warehouse)
+    lookups.refresh()
+    return lookups.member_totals()
+
+
+def mart_monthly_summary(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2013, 4, 1)
+) -> DataFrame:
+    """The stored monthly sales after late rows have come, beside the figures published before."""
+    mart = empty_mart(spark, data_dir)
+    mart.refresh_dimensions()
+    mart.catch_up(until=cutoff)
+    summary.refresh_monthly_sales(mart.warehouse)
+    before = mart.read(summary.MONTHLY_SALES).selectExpr(
+        *summary.SUMMARY_GROUP, "fact_count AS facts_before", "total_after_tax AS total_before"
+    )
+    mart.catch_up()
+    months = summary.refresh_monthly_sales(mart.warehouse)
+    both = lookup(mart.read(summary.MONTHLY_SALES), before, summary.SUMMARY_GROUP, nulls_match=True)
+    return both.fillna(0).withColumn("refreshed", is_one_of("month_start", months))
 
 
 def mart_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +229,17 @@ def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Source.from_folder(spark, data_dir).read("order_lines")
     totals = aliased(money.line_totals(*map(F.col, MEASURES)))
     return lines.select("order_line_id", *MEASURES).distinct().select("order_line_id", *totals)
+
+
+def _periods(mart: Mart) -> list[tuple[date, date | None, date | None]]:
+    """A run per customer snapshot, with the order days up to the next; both outer ends are open."""
+    run_dates = mart.source.snapshot_dates("customer_snapshots") or [date.today()]
+    lasts = [day - timedelta(1) for day in run_dates[1:]]
+    return list(zip(run_dates, [None, *run_dates[1:]], [*lasts, None]))
+
+
+def _facts_with_versions(mart: Mart) -> DataFrame:
+    facts = mart.read(FACTS)
+    described = describe(facts, mart, _VERSION_DETAILS)
+    added = [name for name in described.columns if name not in facts.columns]
+    return described.select("order_line_id", "date_key", *added, "total_after_tax")

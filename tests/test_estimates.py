@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import datetime
 
 import numpy as np
 import pytest
 
-from starloom.errors import StarloomError
 from starloom.plans.sales.category_effect import fit_effects, with_typical_quantity
 from starloom.plans.sales.estimates import BUYER_SUMMARIES, add_buyer_summaries, distinct_buyers
 from starloom.plans.sales.orders import OrderFeed
@@ -17,6 +16,9 @@ from starloom.sources.tables import Source, literal_rows
 from tests.building import line, order, write_source
 from tests.comparing import assert_same_rows, sql_rows
 
+CELLS = """
+    supplier_category string, customer_category string, line_count long, mean_log_quantity double"""
+
 
 @pytest.fixture(params=["awkward_dir", "larger_dir"])
 def data_dir(request) -> str:
@@ -37,12 +39,15 @@ def test_distinct_buyers(spark, data_dir):
     assert np.mean([error <= max(0.05 * buyers, 2) for error, buyers in errors]) >= 0.99
 
 
-def test_summaries_merge_and_count_each_day_once(spark, awkward_dir, warehouse):
-    feed = OrderFeed.of(Source.from_folder(spark, awkward_dir))
-    for through in (date(2013, 1, 3), date(2013, 1, 3), None):
-        add_buyer_summaries(warehouse, feed, through)
-    merged = distinct_buyers(warehouse.read(BUYER_SUMMARIES))
-    assert_same_rows(merged, sql_rows(awkward_dir, estimates_sql.EXACT_BUYERS))
+def test_summaries_count_late_lines_once_and_leave_quiet_months_alone(spark, sample_dir, warehouse):
+    feed = OrderFeed.of(Source.from_folder(spark, sample_dir))
+    add_buyer_summaries(warehouse, feed, until=datetime(2013, 3, 1))
+    (december,) = (f for f in warehouse.folders(BUYER_SUMMARIES) if f.endswith("2012-12-01"))
+    for until in (datetime(2013, 3, 1), None):
+        add_buyer_summaries(warehouse, feed, until)
+    merged = distinct_buyers(warehouse.read(BUYER_SUMMARIES)).drop("buyers")
+    assert_same_rows(merged, [row[:3] for row in sql_rows(sample_dir, estimates_sql.EXACT_BUYERS)])
+    assert december in warehouse.folders(BUYER_SUMMARIES)
 
 
 def test_category_quantiles(spark, data_dir):
@@ -96,16 +101,24 @@ def test_category_effects_equal_a_fit_on_every_line(spark, data_dir):
 
 def test_categories_that_never_meet_or_are_very_rare_are_fitted_exactly(spark):
     observed = [("a", "x", 10**11, 1.0), ("a", "y", 1, 2.0), ("b", "z", 3, 5.0)]
-    schema = "supplier_category string, customer_category string, line_count long, "
-    cells = literal_rows(spark, observed, schema + "mean_log_quantity double")
+    cells = literal_rows(spark, observed, CELLS)
     for row in with_typical_quantity(cells, fit_effects(cells)).collect():
         assert row.typical_quantity == pytest.approx(np.exp(row.mean_log_quantity), rel=1e-8)
 
 
-def test_an_implausible_number_of_categories_is_not_collected(spark):
-    cells = spark.range(1001).selectExpr("id AS supplier_category", "id AS customer_category")
-    with pytest.raises(StarloomError, match="2002 categories"):
-        fit_effects(cells)
+def test_thousands_of_categories_fit_as_in_one_matrix(spark):
+    rng, size = np.random.default_rng(0), 1001
+    pairs = np.array([(a, b) for a in range(size) for b in {a, *rng.integers(size, size=12)}])
+    counts, means = rng.integers(1, 9, len(pairs)), rng.random(len(pairs))
+    design = np.hstack([np.eye(size)[levels] for levels in pairs.T])
+    weighted = design.T * counts
+    predicted = design @ np.linalg.lstsq(weighted @ design, weighted @ means)[0]
+
+    names = [tuple(map(str, pair)) for pair in pairs]
+    cells = literal_rows(spark, zip(*zip(*names), counts.tolist(), means.tolist()), CELLS)
+    fitted = with_typical_quantity(cells, fit_effects(cells)).collect()
+    found = {row[:2]: row.typical_quantity for row in fitted}
+    assert [found[pair] for pair in names] == pytest.approx(np.exp(predicted), rel=1e-9)
 
 
 def test_the_forecast_holds_up_on_held_out_days(spark, data_dir):

@@ -16,10 +16,15 @@ from starloom.plans.sales import audits, reports
 from starloom.plans.sales.extracts import CUSTOMER_STAGE, MEMBER_STAGES
 from starloom.plans.sales.live import LiveStar
 from starloom.plans.sales.mart import Mart
+from starloom.plans.sales.member_lookups import MemberLookups
 from starloom.plans.sales.order_report import order_facts_since, register_order_report
 from starloom.plans.sales.orders import ORDER_STAGE, OrderFeed
 from starloom.plans.sales.star import CITY, CUSTOMER, FACTS, PRODUCT, REJECTS, SALESPERSON, describe
+from starloom.plans.sales.summary import MONTHLY_SALES, refresh_monthly_sales
+from starloom.plans.sales.widths import width_outcomes
 from starloom.queries.mart import loaded_mart
+from starloom.sources.files import Folder
+from starloom.sources.scratch import application_folder
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
 from tests.building import FEB, JAN, line, order, shop, write_source
@@ -85,7 +90,7 @@ def test_a_shared_logon_goes_to_the_highest_salesperson(mart_over):
     assert [row.full_name for row in named.collect()] == ["Abe Two"] * 2
 
 
-def test_loading_a_day_again_replaces_it_and_no_other(mart_over):
+def test_loading_a_day_again_replaces_it_and_no_other(mart_over, no_broadcasts):
     mart = mart_over(**TWO_DAYS)
     mart.first_load()
     untouched = folders_of(mart, 20130103), mart.warehouse.folders(CUSTOMER.table)
@@ -132,6 +137,112 @@ def test_a_fact_keeps_the_version_that_was_open_in_its_run(mart_over):
     assert_same_rows(described.select("order_line_id", "category_name"), expected)
 
 
+def test_reloads_keep_old_facts_and_give_late_lines_their_own_period(mart_over, no_broadcasts):
+    tables = shop(JAN, FEB)
+    tables["customer_snapshots"][2]["category_id"] = 2
+    del tables["customer_snapshots"][3]
+    february = {"entered_at": datetime(2013, 2, 5)}
+    on_time = {
+        "order_headers": [order(1, 1), order(2, 1, customer_id=2)],
+        "order_lines": [line(1, 1), line(2, 2)],
+    }
+    mart = mart_over(**tables, **on_time)
+    mart.run_period(JAN, None, date(2013, 1, 31))
+    before = mart.read(FACTS).collect()
+
+    late_orders = [order(3, 9, **february), order(4, 1, order_date=FEB, **february)]
+    mart = mart_over(
+        **tables,
+        order_headers=on_time["order_headers"] + late_orders,
+        order_lines=on_time["order_lines"] + [line(n + 10, n, **february) for n in (1, 3, 4)],
+    )
+    mart.refresh_dimensions(FEB)
+    expected = [(1, "Kiosk"), (2, "Kiosk"), (11, "Kiosk"), (13, "Kiosk"), (14, "Chain")]
+    for reload in (mart.catch_up, mart.load_days):
+        reload()
+        assert_same_rows(mart.read(FACTS).where("order_line_id < 10"), before)
+        described = describe(mart.read(FACTS), mart, {CUSTOMER: ["category_name"]})
+        assert_same_rows(described.select("order_line_id", "category_name"), expected)
+
+
+def test_a_recovered_line_is_stored_once_and_survives_a_reload(mart_over):
+    tables = shop(JAN, FEB) | {"order_headers": [order(1, 1, customer_id=2), order(2, 1)]}
+    tables["order_lines"] = [line(1, 1), line(2, 1, item_id=9)]
+    del tables["customer_snapshots"][1]
+    mart = mart_over(**tables)
+    mart.run_period(JAN, None, None)
+    with pytest.raises(LoadStopped):
+        mart_over(stop_at=FACTS, **tables).retry_rejects(FEB)
+    assert stored_lines(mart) == []
+
+    for job in (mart.retry_rejects, mart.load_days, mart.retry_rejects):
+        job()
+        assert stored_lines(mart) == [1]
+    reasons = mart.read(REJECTS).select("order_line_id", "reason")
+    assert_same_rows(reasons, [(None, "no_lines"), (2, "product")])
+
+
+def test_a_respelt_customer_keeps_their_version_and_orders(mart_over):
+    tables = shop(JAN, FEB) | TWO_DAYS
+    tables["customer_snapshots"][2]["customer_name"] = "ADA "
+    exact = mart_over(**tables)
+    mart = Mart(exact.source, exact.warehouse, ignore_case=True)
+    mart.refresh_dimensions(JAN)
+    mart.run_period(FEB, None, None)
+    named = describe(mart.read(FACTS), mart, {CUSTOMER: ["customer_name", "start_date"]})
+    assert_same_rows(named.select("customer_name", "start_date"), [("Ada", JAN)] * 2)
+    with pytest.raises(StarloomError, match="ignore_case=True"):
+        exact.refresh_dimensions(FEB)
+
+
+def test_a_load_goes_through_even_if_no_row_of_a_stage_fits(mart_over):
+    (supplier,) = shop()["supplier_snapshots"]
+    plain = mart_over(supplier_snapshots=[supplier | {"fax": "9" * 21}], **TWO_DAYS)
+    mart = Mart(plain.source, plain.warehouse, enforce_widths=True)
+    for _ in range(2):
+        mart.first_load()
+    lost = [("line", line_id, "no_member", None) for line_id in (1, 2)]
+    outcomes = width_outcomes(mart).where("status != 'accepted'")
+    assert_same_rows(outcomes, [("supplier", 1, "too_long", "fax"), *lost])
+
+
+def test_summary_lookups_and_sql_report_follow_a_replaced_day(spark, mart_over):
+    feed = TWO_DAYS | {"order_headers": [order(1, 1), order(2, 1, order_date=FEB)]}
+    mart = mart_over(**feed)
+    mart.first_load()
+    warehouse, lookups = mart.warehouse, MemberLookups(mart.warehouse)
+    assert refresh_monthly_sales(warehouse) == [JAN, FEB]
+    lookups.refresh()
+    register_order_report(spark, mart)
+
+    mart.source = mart_over(**feed | {"order_lines": [line(3, 2), line(4, 2)]}).source
+    mart.load_days(FEB, FEB)
+    assert spark.sql("FROM order_facts_since(DATE '2013-01-01') SELECT *").count() == 3
+    assert [refresh_monthly_sales(warehouse) for _ in range(2)] == [[FEB], []]
+    assert_same_rows(mart.read(MONTHLY_SALES).select("fact_count", "customer_count"), [(1, 1), (2, 1)])
+    for copied_days in (1, 2):
+        found = lookups.facts_of(PRODUCT, item_name="Lamp")
+        assert_same_rows(found, mart.read(FACTS))
+        assert sum("by_product_key" in file for file in found.inputFiles()) == copied_days
+        lookups.refresh()
+    assert lookups.facts_on(JAN).count() == 1
+    assert lookups.facts_of(CUSTOMER, customer_name="Bo").isEmpty()
+
+
+def test_sizing_the_days_meets_the_error_of_an_empty_one(mart_over, warehouse):
+    sizes = audits.extract_size_per_day(OrderFeed.of(mart_over(**TWO_DAYS).source), warehouse)
+    assert_same_rows(sizes.select("staged_rows", "error_code"), [(1, None), (0, 50001), (1, None)])
+    assert warehouse.read(ORDER_STAGE).count() == 2
+    assert len(warehouse.unused_folders(ORDER_STAGE)) == 1
+
+
+def test_a_load_frees_its_working_space(spark, mart_over):
+    scratch = Folder(spark, application_folder(spark))
+    before = scratch.names()
+    mart_over(**TWO_DAYS).first_load()
+    assert scratch.names() == before
+
+
 def test_a_restart_keeps_stored_keys_and_hides_half_written_facts(mart_over, warehouse):
     with pytest.raises(LoadStopped):
         mart_over(stop_at=PRODUCT.table, **TWO_DAYS).first_load()

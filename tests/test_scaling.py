@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators import pruning, windows
+from starloom.operators.hierarchy import Forest
 from starloom.operators.joins import lookup
 from starloom.plans.sales.order_report import order_facts_since
-from starloom.plans.sales.orders import OrderFeed
+from starloom.plans.sales.orders import CITY_NAMES, OrderFeed, OrderLookups, extract_orders
 from starloom.plans.staff.lookups import register_lookups
 from starloom.queries.mart import loaded_mart
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source
 from tests.comparing import assert_same_rows
-from tests.plans import assert_scalable, plan_of
+from tests.plans import assert_scalable, checking_every_write, plan_of
 
 ROWS = 120_000
 
@@ -43,10 +45,13 @@ def whole_plans(configure) -> None:
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
 
+def rows_per_task(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage handles."""
-    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
-    return max(row[1] for row in per_task.collect()) / ROWS
+    return max((row[1] for row in rows_per_task(rows).collect()), default=0) / ROWS
 
 
 def test_a_lookup_in_a_grouped_table_splits_the_hot_key(skewed):
@@ -83,19 +88,59 @@ def test_a_day_extract_filters_both_scans(spark, sample_dir, whole_plans):
     assert "GreaterThanOrEqual(order_id," in of_lines and "unit_price" not in of_lines
 
 
-def test_a_large_batch_is_not_broadcast(spark, monkeypatch):
-    batch, table = spark.range(10, 20, 3), spark.range(100)
-    assert_same_rows(pruning.BatchIds(batch, "id").narrow(table), batch)
-    monkeypatch.setattr(pruning, "_MAX_BROADCAST_IDS", 3)
-    narrowed = pruning.BatchIds(batch, "id").narrow(table)
-    assert "Broadcast" not in plan_of(narrowed)
-    assert_same_rows(narrowed, spark.range(10, 20))
+@pytest.mark.parametrize("limit", [3, 1000])
+def test_a_batch_narrows_a_table_alike_at_any_size(spark, no_broadcasts, monkeypatch, limit):
+    monkeypatch.setattr(pruning, "_MAX_BROADCAST_IDS", limit)
+    batch = spark.range(10, 20, 3)
+    narrowed = pruning.BatchIds(batch.union(batch), "id").narrow(spark.range(100))
+    assert ("Broadcast" in plan_of(narrowed)) == (limit == 1000)
+    assert_same_rows(narrowed, batch)
+
+
+def test_one_old_id_does_not_widen_the_scan(spark, warehouse, whole_plans):
+    batch = spark.range(9000, 9010).union(spark.range(5, 6))
+    narrowed = pruning.BatchIds(batch, "id").narrow(warehouse.store("ids", spark.range(10_000)))
+    assert all(f in plan_of(narrowed) for f in ("LessThanOrEqual(id,5)", "ThanOrEqual(id,9000)"))
+    assert_same_rows(narrowed, batch)
+
+
+def test_the_order_extract_splits_a_hot_order_and_a_hot_item(spark, skewed):
+    lines = skewed.selectExpr(
+        "id AS order_line_id", "key AS order_id", "key AS item_id",
+        "hash(id) AS quantity", "hash(filler) AS unit_price", "0 AS tax_rate",
+    )
+    headers = skewed.selectExpr(
+        "id AS order_id", "DATE '2013-01-01' AS order_date", "id AS customer_id", "id salesperson_id"
+    )
+
+    def named(key: str, *names: str) -> DataFrame:
+        return skewed.selectExpr(f"id AS {key}", *(f"filler AS {name}" for name in names))
+
+    lookups = OrderLookups(
+        named("customer_id", "customer_name", *CITY_NAMES),
+        named("item_id", "item_name", "supplier_name"),
+        named("salesperson_id", "logon_name"),
+    )
+    staged = extract_orders(OrderFeed(headers, lines), lookups)
+    per_task = rows_per_task(staged)
+    assert max(row[1] for row in per_task.collect()) < 0.1 * ROWS
+    assert plan_of(per_task).count("skew=true") == 2
+
+
+def test_following_reporting_lines_splits_a_manager_of_very_many(skewed):
+    nodes = skewed.selectExpr("id", "if(id = 0, NULL, if(key = 0, 0, id - 1)) AS parent", "filler")
+    shares = []
+    with checking_every_write(lambda rows: shares.append(largest_task_share(rows))):
+        Forest(nodes, "id", "parent", trail=F.col("filler"))
+    assert len(shares) > 1 and max(shares) < 0.2
 
 
-def test_the_report_reads_only_the_days_it_covers(spark, awkward_dir, whole_plans):
-    plan = plan_of(order_facts_since(loaded_mart(spark, awkward_dir), date(2013, 3, 1)))
-    scans = [line for line in plan.splitlines() if "fact_orders" in line]
-    assert scans and all(">= 20130301" in scan.split("PartitionFilters")[1] for scan in scans)
+def test_the_report_reads_the_days_it_covers_once(spark, awkward_dir, whole_plans):
+    mart, plans = loaded_mart(spark, awkward_dir), []
+    with checking_every_write(lambda rows: plans.append(plan_of(rows))):
+        plans.append(plan_of(order_facts_since(mart, date(2013, 3, 1))))
+    (scan,) = (line for plan in plans for line in plan.splitlines() if "fact_orders" in line)
+    assert ">= 20130301" in scan.split("PartitionFilters")[1]
 
 
 def test_the_plan_check_notices_what_does_not_scale(spark):
@@ -103,3 +148,5 @@ def test_the_plan_check_notices_what_does_not_scale(spark):
     for unscalable in (rows.crossJoin(rows), rows.select(F.rank().over(Window.orderBy("id")))):
         with pytest.raises(AssertionError):
             assert_scalable(unscalable)
+        with pytest.raises(AssertionError), checking_every_write():
+            materialize(unscalable)
