@@ -2,31 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?"
-# Everything up to the next member whose value is a bare fraction, and that fraction.
-_UP_TO_FRACTION = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
+_RESPELT = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?|-0(?!\d))"
+# Everything up to the next member whose value is a bare fraction or minus zero, and that value.
+_UP_TO_RESPELT = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_RESPELT}))*+:\s*+)({_RESPELT})'
+# A bracket, or everything up to the next one that is not inside a string.
+_TOKEN = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'
+_MAY_NEST = r":\s*+[\[{]"
 
 
 def json_members(payload: Column) -> Column:
-    """A flat JSON object as a map of texts; null unless the payload is exactly one object.
+    """A JSON object as a map of texts; null unless the payload is exactly one object.
+
+    A value that is neither a string nor null keeps the very text that it was sent in. ``from_json``
+    would print such values anew, so those that it could change are quoted first.
+    """
+
+    def exactly(text: Column) -> Column:
+        return _only_object(F.regexp_replace(text, _UP_TO_RESPELT, '$1"$2"'))
+
+    nested = F.when(_only_object(payload).isNotNull(), _let(_with_nested_quoted(payload), exactly))
+    return F.when(payload.rlike(_MAY_NEST), nested).otherwise(exactly(payload))
+
+
+def _only_object(payload: Column) -> Column:
+    """``from_json`` ignores whatever follows the first value.
 
-    ``from_json`` alone falls short twice. It ignores whatever follows the first value, so the
-    payload is parsed in a list whose second element must be its own checksum. And it passes a bare
-    fraction through a double, so fractions are quoted first.
+    So the payload is parsed in a list whose second element must be its own checksum.
     """
-    exact = F.regexp_replace(payload, _UP_TO_FRACTION, '$1"$2"')
-    seal = F.crc32(payload.cast("binary")).cast("string")
-    sealed = F.concat(F.lit("["), exact, F.lit(',{"seal":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT)
 
-    def unsealed(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)["seal"] == seal, F.get(pair, 0))
+    def parse(text: Column) -> Column:
+        seal = F.crc32(text.cast("binary")).cast("string")
+        sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+        parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT)
+        return _let(parsed, lambda pair: F.when(F.get(pair, 1)["seal"] == seal, F.get(pair, 0)))
+
+    return _let(payload, parse)
+
+
+def _with_nested_quoted(payload: Column) -> Column:
+    """A valid object with each list or object in it turned into a string."""
+
+    def state(depth: Column, done: Column, pending: Column) -> Column:
+        return F.struct(depth.alias("depth"), done.alias("done"), pending.alias("pending"))
+
+    def step(before: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        depth = before["depth"] + opens.cast("int") - closes.cast("int")
+        pending = F.concat(before["pending"], token)
+        quoted = F.regexp_replace(F.to_json(F.array(pending)), r"\A\[|\]\z", "")
+        done = F.concat(before["done"], F.when(before["depth"] > 1, quoted).otherwise(token))
+        inside = state(depth, before["done"], pending)
+        return F.when(depth > 1, inside).otherwise(state(depth, done, F.lit("")))
+
+    tokens = F.regexp_extract_all(payload, F.lit(_TOKEN), 0)
+    return F.aggregate(tokens, state(F.lit(0), F.lit(""), F.lit("")), step)["done"]
+
 
-    # Going through a one-element array names the parsed value, so that it is parsed only once.
-    return F.transform(F.array(parsed), unsealed)[0]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Name a value by passing it through a one-element array, so that it is computed only once."""
+    return F.transform(F.array(value), use)[0]

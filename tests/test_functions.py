@@ -89,6 +89,11 @@ def test_a_payload_must_be_exactly_one_json_object(spark):
         "{}": {},
         '{"a":12345678.50,"b": -1e3,"c":true}': {"a": "12345678.50", "b": "-1e3", "c": "true"},
         r'{"a":"x\":1.5,","b":[1,2],"c":2.0}': {"a": 'x":1.5,', "b": "[1,2]", "c": "2.0"},
+        '{"a":-0,"b":-0.0,"c":0}': {"a": "-0", "b": "-0.0", "c": "0"},
+        '{"a": {"a": 1.50},"b":[1.50, 2]}': {"a": '{"a": 1.50}', "b": "[1.50, 2]"},
+        '{"a":": ["}': {"a": ": ["},
+        '{"a":[ {"é":"]\\""},\n[] ] ,"b":1.0}': {"a": '[ {"é":"]\\""},\n[] ]', "b": "1.0"},
+        **dict.fromkeys(['{"a":[1,]}', '{"a":{"b"}}', '{"a":[1}', '{"a":[1]} x', '{"a":-01}']),
         '{"a":"' + r"\\" * 50_000 + '"}': {"a": "\\" * 50_000},
         **dict.fromkeys([None, "", "null", "1", '[{"a":"1"}]', "{'a':'1'}", '{"a":NaN}']),
         **dict.fromkeys(['{"a":"1"', '{"a":"1",}', '{"a":"1"}}', '{"a":"1"} x', "{}{}", "{},{}"]),
