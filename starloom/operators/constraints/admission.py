@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints.checks import own_faults, shared_values, stored_cells
 from starloom.operators.constraints.declaration import Schema
 from starloom.operators.constraints.records import cells_of, typed_table
+from starloom.operators.constraints.typed import keys_touched_by
 from starloom.operators.joins import union_all
 from starloom.sources.scratch import materialize
 
@@ -15,8 +18,6 @@ LOADED = "loaded"
 DUPLICATE = "duplicate"
 FOREIGN_KEY = "foreign_key"
 
-_RECORD = ["entity", "record_id"]
-
 
 class Admission:
     """The verdict on each record, and the typed tables of those that pass.
@@ -25,53 +26,63 @@ class Admission:
     that an earlier faultless record has; ``foreign_key``, a link to a record that is absent or
     refused. The order of arrival plays no part in links.
 
-    ``stored`` holds the records that earlier loads admitted. They count as parents and as holders
-    of their keys, but are not handed out again.
+    ``stored`` holds the typed tables that earlier loads filled. Their rows count as parents and as
+    holders of their keys; ``stored_keys`` has the few key cells of them that the records touch.
     """
 
-    def __init__(self, records: DataFrame, schema: Schema, stored: DataFrame | None = None) -> None:
+    def __init__(
+        self, records: DataFrame, schema: Schema, stored: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self._schema = schema
-        # Sorted by entity, so that reading one table skips the pages of the others.
-        self._records = materialize(records.sortWithinPartitions("entity"))
-        known = self._records if stored is None else union_all([self._records, stored])
-        cells = stored_cells(cells_of(known, schema))
+        records = materialize(records)
+        cells = stored_cells(cells_of(records, schema))
+        self.stored_keys = cells.limit(0)
+        if stored:
+            self.stored_keys = materialize(keys_touched_by(cells, stored, schema))
+        cells = union_all([cells, self.stored_keys])
         unfit = materialize(_faulty_or_repeated(cells))
-        self._refusals = unfit.unionByName(_cut_off(cells.join(unfit, "record_id", "left_anti")))
+        cut_off = _cut_off(cells.join(unfit, "record_id", "left_anti"), schema)
+        judged = records.join(unfit.unionByName(cut_off), "record_id", "left")
+        # Sorted by entity, so that reading one table skips the pages of the others.
+        self.verdicts = materialize(judged.sortWithinPartitions("status", "entity"))
 
     def read(self, table: str) -> DataFrame:
         """The admitted rows of one table, under its declared types."""
-        admitted = self._records.join(self._refusals, _RECORD, "left_anti")
-        return typed_table(admitted, self._schema[table])
+        return typed_table(self.verdicts.where("status IS NULL"), self._schema[table])
 
     def refused(self) -> DataFrame:
         """The records that were not admitted, as they came, with their ``status``."""
-        return self._records.drop("members").join(self._refusals.drop("entity"), "record_id")
+        return self.verdicts.where("status IS NOT NULL").drop("members")
 
 
 def _faulty_or_repeated(cells: DataFrame) -> DataFrame:
-    faulty = own_faults(cells)
+    faulty = own_faults(cells).drop("entity")
     shared = shared_values(cells.join(faulty, "record_id", "left_anti"))
-    repeats = shared.where("record_id > first_record").select(_RECORD).distinct()
+    repeats = shared.where("record_id > first_record").select("record_id").distinct()
     return faulty.unionByName(repeats.withColumn("status", F.lit(DUPLICATE)))
 
 
-def _cut_off(candidates: DataFrame) -> DataFrame:
+def _cut_off(candidates: DataFrame, schema: Schema) -> DataFrame:
     """The records with a link to no candidate, and everything that hangs on them.
 
     One large join resolves every link to its parent's record. From there only refusals travel
-    down, one generation per pass.
+    down, one step per generation of tables, and further only if a table points at itself.
     """
     parents = candidates.where("role = 'primary_key'").selectExpr(
         "entity AS parent", "key", "record_id AS parent_record"
     )
     resolved = candidates.where("parent IS NOT NULL").join(parents, ["parent", "key"], "left")
-    links = materialize(resolved.select(*_RECORD, "parent_record"))
-
-    refused = wave = materialize(links.where("parent_record IS NULL").select(_RECORD).distinct())
-    while True:
-        lost = wave.selectExpr("record_id AS parent_record")
-        children = links.join(lost, "parent_record", "left_semi").select(_RECORD).distinct()
-        wave = materialize(children.join(refused, _RECORD, "left_anti"))
-        if wave.isEmpty():
-            return refused.withColumn("status", F.lit(FOREIGN_KEY))
-        refused = union_all([refused, wave])
+    links = materialize(resolved.select("record_id", "parent_record"))
+
+    def children_of(lost: DataFrame) -> DataFrame:
+        as_parents = lost.selectExpr("record_id AS parent_record")
+        return links.join(as_parents, "parent_record", "left_semi").select("record_id")
+
+    waves = [links.where("parent_record IS NULL").select("record_id")]
+    if any(table.name in table.parents for table in schema):
+        while not waves[-1].isEmpty():
+            waves.append(materialize(children_of(waves[-1]).subtract(union_all(waves))))
+    else:
+        for _ in schema.generations()[2:]:
+            waves.append(children_of(waves[-1]))
+    return union_all(waves).distinct().withColumn("status", F.lit(FOREIGN_KEY))

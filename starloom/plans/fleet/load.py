@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_for_each, run_together
-from starloom.errors import IntegrityError
+from starloom.errors import IntegrityError, StarloomError
 from starloom.operators.constraints import checks
 from starloom.operators.constraints.admission import DUPLICATE, FOREIGN_KEY, LOADED, Admission
 from starloom.operators.constraints.declaration import Table
-from starloom.operators.constraints.records import cells_of, read_feed, read_tables
+from starloom.operators.constraints.identity import id_of, with_drawn_ids
+from starloom.operators.constraints.records import cells_of, read_feed
+from starloom.operators.constraints.typed import first_violation
 from starloom.operators.joins import union_all
-from starloom.operators.keys import highest_key
 from starloom.plans.fleet.schema import FLEET
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Source
-from starloom.sources.warehouse import Load, Warehouse
+from starloom.sources.warehouse import Load, Warehouse, Written
 
 QUARANTINE = "fleet_quarantine"
+RECORD_IDS = "fleet_record_ids"
 AUDIT_REPORT = "fleet_audit"
 SOUND_BATCHES = "sound_batches"
 REFUSED_BATCHES = "refused_batches"
 
 _LAST_RECORD_MARK = "fleet.last_record"
+_DRAWN_MARK = "fleet.draws_ids"
+
+_Writer = Callable[[str, DataFrame], Written]
 
 
 def admit(feed: DataFrame, *tables: str) -> Admission:
@@ -35,51 +40,62 @@ def admit(feed: DataFrame, *tables: str) -> Admission:
     return Admission(records.drop("payload"), schema)
 
 
-def load_fleet_at(spark: SparkSession, source_folder: str, target_folder: str) -> Warehouse:
+def load_fleet_at(
+    spark: SparkSession, source_folder: str, target_folder: str, draw_ids: bool = False
+) -> Warehouse:
     """:func:`load_fleet` from the feed in one folder into the warehouse in another."""
     warehouse = Warehouse(spark, target_folder)
-    load_fleet(Source.from_folder(spark, source_folder).read("fleet_records"), warehouse)
+    load_fleet(Source.from_folder(spark, source_folder).read("fleet_records"), warehouse, draw_ids)
     return warehouse
 
 
-def load_fleet(feed: DataFrame, warehouse: Warehouse) -> None:
+def load_fleet(feed: DataFrame, warehouse: Warehouse, draw_ids: bool = False) -> None:
     """Replace the sixteen typed tables and the quarantine with what the feed gives.
 
     The tables are written parents first, read back and checked against every rule, and only then
     published, all at once. A rerun, or a restart after a stop, so gives the same tables.
+
+    A record that omits its id is refused, unless ``draw_ids`` gives it the next free one. Every
+    record's id is then also stored, with whether it was drawn.
     """
-    admission = Admission(read_feed(feed), FLEET)
-    with warehouse.load() as load:
-        _write(load, admission, kept={})
-        load.marks[_LAST_RECORD_MARK] = str(highest_key(feed, "record_id"))
+    with scratch_scope(warehouse.spark), warehouse.load() as load:
+        records = read_feed(feed)
+        admission = Admission(with_drawn_ids(records, FLEET) if draw_ids else records, FLEET)
+        _write(load, admission, load.replace, load.replace)
+        if draw_ids:
+            row_id = F.when(F.col("entity").isin(FLEET.names), id_of()).alias("row_id")
+            load.replace(RECORD_IDS, admission.verdicts.select("record_id", row_id, "id_drawn"))
+        load.marks[_DRAWN_MARK] = "yes" if draw_ids else ""
+        load.marks[_LAST_RECORD_MARK] = _last_record(feed)
 
 
 def load_new_records(feed: DataFrame, warehouse: Warehouse) -> None:
     """Add the records that arrived after the last load, with the result of loading all at once.
 
-    Stored rows are neither parsed nor written again. Quarantined records that were refused because
-    of other records are tried again, since a missing parent may have come.
+    Of the stored rows only the keys are read, and only those that the new records touch take part.
+    Quarantined records that were refused because of other records are tried again, since a missing
+    parent may have come.
     """
     last_record = warehouse.mark(_LAST_RECORD_MARK)
-    if last_record is None:
+    if not last_record:
         load_fleet(feed, warehouse)
         return
+    if warehouse.mark(_DRAWN_MARK):
+        raise StarloomError("drawn ids depend on the whole feed; load all of it again")
 
     new = feed.where(F.col("record_id") > int(last_record))
-    quarantine = warehouse.read(QUARANTINE)
-    depends_on_others = F.col("status").isin(DUPLICATE, FOREIGN_KEY)
-    offered = new.unionByName(quarantine.where(depends_on_others).drop("status"))
-    tables = {name: warehouse.read(name) for name in FLEET.names}
-    admission = Admission(read_feed(offered), FLEET, stored=read_tables(tables))
-    with warehouse.load() as load:
-        _write(load, admission, kept=tables | {QUARANTINE: quarantine.where(~depends_on_others)})
-        load.marks[_LAST_RECORD_MARK] = str(max(highest_key(new, "record_id"), int(last_record)))
-
-
-def require_no_violation(tables: Mapping[str, DataFrame]) -> None:
-    """Raise if the typed fleet tables break any declared rule."""
-    found = checks.violations(checks.stored_cells(cells_of(read_tables(tables), FLEET)))
-    if broken := found.agg(F.min(F.struct("record_id", "entity", "field", "rule"))).first()[0]:
+    with scratch_scope(warehouse.spark), warehouse.load() as load:
+        offered = new.unionByName(warehouse.read_active(QUARANTINE).drop("status"))
+        tables = dict(zip(FLEET.names, run_for_each(warehouse.spark, warehouse.read, FLEET.names)))
+        _write(load, Admission(read_feed(offered), FLEET, tables), load.append, load.replace_active)
+        load.marks[_LAST_RECORD_MARK] = _last_record(new) or last_record
+
+
+def require_no_violation(
+    tables: Mapping[str, DataFrame], other_keys: DataFrame | None = None
+) -> None:
+    """Raise if typed fleet rows break a declared rule, among themselves or with other keys."""
+    if broken := first_violation(tables, FLEET, other_keys):
         raise IntegrityError(
             f"{broken.entity}.{broken.field} breaks its {broken.rule} rule"
             f" in record {broken.record_id}"
@@ -126,25 +142,31 @@ def write_sound_batches(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _write(load: Load, admission: Admission, kept: Mapping[str, DataFrame]) -> None:
-    """Write the admitted rows, parents first, after those that are kept; then check the whole."""
+def _write(load: Load, admission: Admission, add: _Writer, set_waiting: _Writer) -> None:
+    """Write the admitted rows, parents first, and check them; meanwhile write the quarantine."""
     spark = load.warehouse.spark
 
-    def with_kept(table: str, rows: DataFrame) -> DataFrame:
-        return kept[table].unionByName(rows) if table in kept else rows
+    def write_table(table: Table) -> tuple[str, DataFrame]:
+        return table.name, add(table.name, admission.read(table.name)).rows
 
-    def write_table(table: Table) -> None:
-        write = load.append if table.name in kept else load.replace
-        write(table.name, admission.read(table.name))
+    def write_tables() -> None:
+        written = {}
+        for generation in FLEET.generations():
+            written.update(run_for_each(spark, write_table, generation))
+        require_no_violation(written, admission.stored_keys)
 
-    for generation in FLEET.generations():
-        run_for_each(spark, write_table, generation)
-    whole = {written.table: with_kept(written.table, written.rows) for written in load.writes}
-    run_together(
-        spark,
-        lambda: require_no_violation(whole),
-        lambda: load.replace(QUARANTINE, with_kept(QUARANTINE, admission.refused())),
-    )
+    def write_quarantine() -> None:
+        refused = admission.refused().drop("id_drawn")
+        depends_on_others = F.col("status").isin(DUPLICATE, FOREIGN_KEY)
+        set_waiting(QUARANTINE, refused.where(depends_on_others))
+        load.archive(QUARANTINE, refused.where(~depends_on_others))
+
+    run_together(spark, write_tables, write_quarantine)
+
+
+def _last_record(feed: DataFrame) -> str:
+    """The highest record id as text, which is empty if there is no record."""
+    return feed.agg(F.max("record_id").cast("string")).first()[0] or ""
 
 
 def _per_batch(records: DataFrame, name: str) -> DataFrame:

@@ -95,6 +95,43 @@ def pilot_address_history(fleet: Tables) -> DataFrame:
     return located.select("link_id", "pilot_id", "address_id", *parts, "start_date", end_date)
 
 
+def pilot_directory(fleet: Tables) -> DataFrame:
+    """Each pilot with their phones, present address, accounts, equipment and its repairs.
+
+    Every child table is reduced to one row per pilot before it is joined, so none multiplies another.
+    """
+    numbers = F.array_join(F.sort_array(F.collect_list("number")), ",").alias("phone_numbers")
+    phones = fleet.read("phone").groupBy("pilot_id").agg(numbers)
+
+    latest = F.max(F.struct("start_date", "id", "address_id"))["address_id"].alias("address_id")
+    homes = fleet.read("pilot_address").groupBy("pilot_id").agg(latest)
+    homes = attach(homes, "address_id", fleet.read("address"), "id", city="city", postal="postal")
+
+    held = fleet.read("pilot_account").select("pilot_id", "account_id").distinct()
+    accounts = (
+        attach(held, "account_id", fleet.read("account"), "id", balance="balance")
+        .groupBy("pilot_id")
+        .agg(F.count("*").alias("account_count"), F.sum("balance").cast(PAY_SUM).alias("balance"))
+    )
+
+    repairs = fleet.read("repair").groupBy("equipment_id").count()
+    equipment = (
+        attach(fleet.read("equipment"), "id", repairs, "equipment_id", repairs="count")
+        .groupBy("pilot_id")
+        .agg(F.count("*").alias("equipment_count"), F.sum("repairs").alias("repair_count"))
+    )
+
+    rows = fleet.read("pilot").withColumnRenamed("id", "pilot_id")
+    rows = attach(rows, "organisation_id", fleet.read("organisation"), "id", employer="name")
+    for details in (phones, homes, accounts, equipment):
+        rows = rows.join(details, "pilot_id", "left")
+    return rows.selectExpr(
+        "pilot_id", "first_name", "last_name", "employer AS organisation_name",
+        "phone_numbers", "city", "postal",
+        "account_count", "balance AS account_balance", "equipment_count", "repair_count",
+    ).fillna(0)
+
+
 def account_groups(fleet: Tables) -> DataFrame:
     """Accounts grouped through shared pilots, so that no balance is totalled twice.
 

@@ -111,3 +111,12 @@ FLEET = Schema(
         foreign_key("component_id", "component", required=True),
     ),
 )
+
+# The column by which each table is mostly looked up.
+LOOKUP_COLUMNS = {
+    "phone": "pilot_id",
+    "equipment": "pilot_id",
+    "pilot_account": "pilot_id",
+    "pilot_address": "pilot_id",
+    "repair": "equipment_id",
+}

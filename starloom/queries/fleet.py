@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.constraints import checks
 from starloom.operators.constraints.records import LINEAGE, cells_of, read_feed, read_tables
-from starloom.plans.fleet import load, reports
+from starloom.plans.fleet import load, lookups, reports
 from starloom.plans.fleet.schema import FLEET
 from starloom.plans.staff.schema import STAFF
 from starloom.sources.scratch import scratch_path
@@ -29,6 +29,20 @@ def fleet_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.record_statuses(warehouse)
 
 
+def fleet_draw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's id and status after a load that draws ids for the records that omit theirs."""
+    warehouse = load.load_fleet_at(spark, data_dir, scratch_path(spark, "fleet"), draw_ids=True)
+    rows = load.record_statuses(warehouse).join(warehouse.read(load.RECORD_IDS), "record_id")
+    return rows.select("record_id", "entity", "row_id", "id_drawn", "status")
+
+
+def fleet_pilot_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pilot's phones, address, accounts and equipment, from tables laid out for lookups."""
+    warehouse = load.load_fleet_at(spark, data_dir, scratch_path(spark, "fleet"))
+    lookups.cluster_for_lookups(warehouse)
+    return reports.pilot_directory(warehouse)
+
+
 def audit_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of violations of each declared rule."""
     return load.audit_feed(_feed(spark, data_dir), Warehouse.temporary(spark))

@@ -170,6 +170,47 @@ statuses AS MATERIALIZED (
 
 RECORD_STATUSES = f"{WITH_LOADED_TABLES} FROM statuses"
 
+DRAWN_IDS = rf"""
+WITH supplied_ids AS (
+    SELECT *, entity IN {FLEET.names} AND try(json_type(payload)) = 'OBJECT' AS is_readable,
+           (is_readable AND NOT list_contains(try(json_keys(payload)), 'id')) IS TRUE AS id_drawn,
+           if(is_readable, try(rtrim(json_extract_string(payload, 'id'), ' ')), NULL) AS id_text,
+           if(regexp_full_match(id_text, '-?\d+'), try_cast(id_text AS BIGINT), NULL) AS given
+    FROM main.fleet_records),
+numbered AS MATERIALIZED (
+    SELECT *, greatest(max(given) OVER (PARTITION BY entity), 0)::HUGEINT
+              + count(*) FILTER (id_drawn) OVER (PARTITION BY entity ORDER BY record_id) AS drawn
+    FROM supplied_ids),
+fleet_records AS (
+    SELECT record_id, batch_id, entity, entered_at,
+           if(id_drawn, try(json_merge_patch(payload, json_object('id', drawn::VARCHAR)))::VARCHAR,
+              payload) AS payload
+    FROM numbered)
+SELECT record_id, entity, if(id_drawn, try_cast(drawn AS BIGINT), given) AS row_id, id_drawn, status
+FROM numbered JOIN ({RECORD_STATUSES}) USING (record_id, entity)
+"""
+
+PILOT_DIRECTORY = f"""{WITH_LOADED_TABLES},
+homes AS (
+    SELECT pilot_id, city, postal FROM pilot_address l JOIN address ON address.id = address_id
+    QUALIFY row_number() OVER (PARTITION BY pilot_id ORDER BY start_date DESC, l.id DESC) = 1),
+held AS (
+    SELECT DISTINCT pilot_id, account_id, balance
+    FROM pilot_account JOIN account ON account.id = account_id)
+SELECT p.id AS pilot_id, first_name, last_name, o.name AS organisation_name,
+       (SELECT string_agg(number, ',' ORDER BY number) FROM phone WHERE pilot_id = p.id)
+           AS phone_numbers,
+       city, postal,
+       (SELECT count(*) FROM held WHERE pilot_id = p.id) AS account_count,
+       (SELECT coalesce(sum(balance), 0) FROM held WHERE pilot_id = p.id) AS account_balance,
+       (SELECT count(*) FROM equipment WHERE pilot_id = p.id) AS equipment_count,
+       (SELECT count(*) FROM repair JOIN equipment e ON e.id = equipment_id WHERE pilot_id = p.id)
+           AS repair_count
+FROM pilot p
+LEFT JOIN organisation o ON o.id = organisation_id
+LEFT JOIN homes ON homes.pilot_id = p.id
+"""
+
 TYPED_ACCOUNTS = f"{WITH_LOADED_TABLES} FROM account"
 
 EQUIPMENT_REGISTER = f"""{WITH_LOADED_TABLES}

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from starloom.errors import IntegrityError, LoadStopped
+from starloom.errors import IntegrityError, LoadStopped, StarloomError
 from starloom.operators.constraints import checks
 from starloom.operators.constraints.admission import Admission
 from starloom.operators.constraints.records import (
@@ -19,6 +19,7 @@ from starloom.operators.constraints.records import (
     typed_table,
 )
 from starloom.plans.fleet import load
+from starloom.plans.fleet.lookups import cluster_for_lookups, rows_with
 from starloom.plans.fleet.schema import FLEET
 from starloom.plans.staff.schema import STAFF
 from starloom.sources.tables import literal_rows
@@ -172,6 +173,65 @@ def test_a_later_delivery_frees_waiting_children_and_is_added_once(feed, warehou
     assert warehouse.folders("station")[:1] == stations
 
 
+def test_an_empty_first_delivery_hides_no_record(feed, warehouse):
+    load.load_new_records(feed(), warehouse)
+    records = feed(sound("station"), sound("manufacturer"))
+    load.load_new_records(records.withColumn("record_id", records.record_id - 2), warehouse)
+    assert_same_rows(load.record_statuses(warehouse).select("record_id"), [(-1,), (0,)])
+
+
+def test_a_delivery_meets_only_the_stored_keys_it_touches(feed):
+    stations = [sound("station", id=str(n), name=f"S{n}") for n in range(1, 50)]
+    records = read_feed(feed(*stations, sound("technician"), sound("station", id="70", name="S7")))
+    stored = {t.name: typed_table(records.where("record_id < 50"), t) for t in FLEET}
+    admission = Admission(records.where("record_id >= 50"), FLEET, stored)
+    assert_same_rows(admission.stored_keys.select("field", "key"), [("id", "1"), ("name", "S7")])
+    assert_same_rows(admission.refused().select("record_id", "status"), [(51, "duplicate")])
+
+
+def test_drawn_ids_follow_the_highest_supplied_one(feed, warehouse):
+    named = {"name": "N"}
+    outcomes = [
+        (("manufacturer", named), (8, True, "loaded")),
+        (("manufacturer", {"id": "7"}), (7, False, "not_null")),
+        (("manufacturer", {}), (9, True, "not_null")),
+        (("manufacturer", named | {"id": None}), (None, False, "not_null")),
+        (("manufacturer", named | {"id": "99x"}), (None, False, "type")),
+        (("model", named | {"id": "-4", "manufacturer_id": "9"}), (-4, False, "foreign_key")),
+        (("model", named | {"manufacturer_id": "8"}), (1, True, "loaded")),
+        (("address", {"id": str(2**63 - 1)}), (2**63 - 1, False, "loaded")),
+        (("address", {}), (None, True, "type")),
+        (("hangar", {"id": "1"}), (None, False, "unreadable")),
+    ]
+    rows = feed(*(record for record, _ in outcomes))
+    load.load_fleet(rows, warehouse, draw_ids=True)
+    found = warehouse.read(load.RECORD_IDS).join(load.record_statuses(warehouse), "record_id")
+    assert_same_rows(found.drop("entity"), [(n, *own) for n, (_, own) in enumerate(outcomes, 1)])
+    with pytest.raises(StarloomError, match="whole feed"):
+        load.load_new_records(rows, warehouse)
+
+
+def test_a_pilot_is_found_in_one_file_of_a_clustered_table(spark, warehouse, many_partitions):
+    warehouse.store("phone", spark.range(4000).selectExpr("id", "id % 1000 AS pilot_id"))
+    cluster_for_lookups(warehouse, {"phone": "pilot_id"})
+    found = rows_with(warehouse, "phone", "pilot_id", 0).selectExpr("input_file_name()").collect()
+    assert (len(found), len(set(found))) == (4, 1)
+    assert len(warehouse.read("phone").inputFiles()) == 8
+
+
+def test_typed_rows_are_held_to_every_kind_of_rule(feed):
+    for rule, records in {
+        "type": [sound("station", name="s" * 51)],
+        "not_null": [sound("station", name=None)],
+        "condition": [sound("station", max_capacity="-1")],
+        "unique": [sound("station"), sound("station", id="2")],
+        "primary_key": [sound("station"), sound("station", name="other")],
+    }.items():
+        stations = typed_table(read_feed(feed(*records)), FLEET["station"])
+        with pytest.raises(IntegrityError, match=f"breaks its {rule} rule"):
+            load.require_no_violation({"station": stations})
+
+
 def test_written_tables_that_break_a_rule_are_caught(feed):
     phones = typed_table(read_feed(feed(sound("phone"))), FLEET["phone"])
     with pytest.raises(IntegrityError, match="phone.pilot_id breaks its foreign_key"):
