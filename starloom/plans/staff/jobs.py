@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_for_each
+from starloom.concurrency import run_for_each, run_together
 from starloom.functions.conditions import first_that_applies
 from starloom.functions.money import PAY_SUM
 from starloom.operators.hierarchy import DANGLING, Endings
-from starloom.operators.joins import aliased, attach
+from starloom.operators.joins import aliased, attach, lookup, union_all
 from starloom.plans.staff import onboarding
 from starloom.plans.staff.pay import employees_by_commission, salary_ranking
 from starloom.plans.staff.reporting_lines import reporting_paths
@@ -20,7 +20,7 @@ from starloom.plans.staff.schema import (
     REFUSED_EMPLOYEES,
     STAFF,
 )
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
 
@@ -30,48 +30,66 @@ PATHS_REPORT = "report_paths"
 
 REPORTED_COMMISSION_FLOOR = 4500
 
+_MERGES_MARK = f"{EMPLOYEES}.merges"
+
 
 def load_checked(source: Source, warehouse: Warehouse) -> None:
     """Store departments and employees under their own ids, so that every declared rule holds.
 
-    Rows that break a rule go to quarantine tables with their ``status``, and so does everyone
-    below a refused manager. Ids drawn later continue above the highest one stored here. A
-    warehouse that has its staff already is left as it is.
+    Departments that break a rule go to a quarantine table. A warehouse that has its departments
+    already keeps them, and only takes the employees, as :func:`merge_employees` does.
     """
-    if warehouse.has(EMPLOYEES):
-        return
-    departments, employees = source.read_all("departments", "employees")
-    overlong = STAFF["department"].has_overlong_text()
-    sound_departments = departments.where(~overlong)
-    refused_departments = departments.where(overlong).withColumn("status", F.lit("too_long"))
-    assessed = materialize(with_load_status(employees, sound_departments))
-    sound_employees = assessed.where("status IS NULL").drop("status")
-    with warehouse.load() as load:
-        load.replace_all(
-            {
-                DEPARTMENTS: onboarding.as_stored_departments(sound_departments),
-                EMPLOYEES: onboarding.as_stored_employees(sound_employees),
-                REFUSED_DEPARTMENTS: refused_departments,
-                REFUSED_EMPLOYEES: assessed.where("status IS NOT NULL"),
-            }
+    if not warehouse.has(DEPARTMENTS):
+        departments, overlong = source.read("departments"), STAFF["department"].has_overlong_text()
+        refused = departments.where(overlong).withColumn("status", F.lit("too_long"))
+        sound = onboarding.as_stored_departments(departments.where(~overlong))
+        with warehouse.load() as load:
+            load.replace_all({DEPARTMENTS: sound, REFUSED_DEPARTMENTS: refused})
+    merge_employees(source.read("employees"), warehouse)
+
+
+def merge_employees(file: DataFrame, warehouse: Warehouse) -> None:
+    """Add a file of employees under their own ids to those stored, all or nothing.
+
+    Rows whose id is taken or that break a rule go to the quarantine with their ``status`` and the
+    number of this ``merge``, and so does everyone below a refused manager. Stored employees never
+    change, so a repeated file adds nobody. Ids drawn later continue above the highest one stored.
+    """
+    with scratch_scope(warehouse.spark), warehouse.load() as load:
+        stored = warehouse.read(EMPLOYEES, if_absent=file.schema)
+        assessed = materialize(with_load_status(file, stored, warehouse.read(DEPARTMENTS)))
+        sound = onboarding.as_stored_employees(assessed.where("status IS NULL").drop("status"))
+        merge = int(warehouse.mark(_MERGES_MARK) or 0) + 1
+        refused = assessed.where("status IS NOT NULL").withColumn("merge", F.lit(merge))
+        run_together(
+            warehouse.spark,
+            lambda: load.append(EMPLOYEES, sound),
+            lambda: load.append(REFUSED_EMPLOYEES, refused),
         )
+        load.marks[_MERGES_MARK] = str(merge)
 
 
-def with_load_status(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """Add ``status``: the first reason why an employee cannot be loaded, or null."""
+def with_load_status(employees: DataFrame, stored: DataFrame, departments: DataFrame) -> DataFrame:
+    """Add ``status``: the first reason why an employee cannot join the stored ones, or null."""
     found = F.lit(True)
     rows = attach(employees, "department_id", departments, "department_id", department=found)
-    rows = attach(rows, "manager_id", employees, "employee_id", manager=found)
+    rows = attach(rows, "employee_id", stored, "employee_id", taken=found)
+    managers = union_all([employees.select("employee_id"), stored.withColumn("old", found)])
+    managers = managers.groupBy("employee_id").agg((F.count("old") > 0).alias("manager_is_old"))
+    rows = lookup(rows, managers, {"manager_id": "employee_id"})
     faults = {
+        "id_taken": F.col("taken"),
         "negative_pay": STAFF["employee"].has_low_number(),
         "too_long": STAFF["employee"].has_overlong_text(),
         "unknown_department": F.isnotnull("department_id") & F.isnull("department"),
-        "unknown_manager": F.isnotnull("manager_id") & F.isnull("manager"),
+        "unknown_manager": F.isnotnull("manager_id") & F.isnull("manager_is_old"),
     }
-    checked = materialize(rows.select(*employees.columns, first_that_applies(faults).alias("own")))
+    in_file = F.when(~F.col("manager_is_old"), F.col("manager_id")).alias("manager_in_file")
+    own = first_that_applies(faults).alias("own")
+    checked = materialize(rows.select(*employees.columns, in_file, own))
 
     # With the faulty rows taken out, the line of everyone below one of them dangles.
-    lines = Endings(checked.where("own IS NULL"), "employee_id", "manager_id").lines()
+    lines = Endings(checked.where("own IS NULL"), "employee_id", "manager_in_file").lines()
     cut_off = lines.where(F.col("ending") == DANGLING)
     rows = attach(checked, "employee_id", cut_off, "node", inherited=F.lit("manager_refused"))
     return rows.select(*employees.columns, F.coalesce("own", "inherited").alias("status"))
@@ -105,9 +123,9 @@ def run_staff_job(source: Source, warehouse: Warehouse) -> None:
     """
     load_as_given(source, warehouse)
     requests = source.read("staff_requests")
-    with warehouse.load() as load:
+    with scratch_scope(warehouse.spark), warehouse.load() as load:
         onboarding.add_departments(load, requests)
-    with warehouse.load() as load:
+    with scratch_scope(warehouse.spark), warehouse.load() as load:
         onboarding.apply_requests(load, requests.where(f"NOT {onboarding.IS_DEPARTMENT}"))
     write_reports(warehouse)
 
@@ -121,7 +139,7 @@ def write_reports(warehouse: Warehouse) -> None:
         RANKING_REPORT: lambda: salary_ranking(employees, departments),
         PATHS_REPORT: lambda: reporting_paths(employees),
     }
-    with warehouse.load() as load:
+    with scratch_scope(warehouse.spark), warehouse.load() as load:
         run_for_each(warehouse.spark, lambda name: load.replace(name, reports[name]()), reports)
 
 

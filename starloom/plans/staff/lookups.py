@@ -1,15 +1,17 @@
 """Finding ids by name, for whole tables of requests and inside SQL expressions.
 
-Names match exactly and null matches nothing. Of namesakes, the highest id counts.
+Names match exactly or, with ``ignore_case``, regardless of case and trailing spaces. Null matches
+nothing. Of namesakes, the highest id counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.text import matching_forms
 from starloom.operators.joins import lookup
 
 # The views hold no null names. As in ``lookup``, ``<=>`` lets Spark split a name in great demand.
@@ -32,16 +34,19 @@ def highest_ids(table: DataFrame, names: Sequence[str], id_column: str) -> DataF
     return table.groupBy(*names).agg(F.max(id_column).alias(id_column))
 
 
-def with_department_id(rows: DataFrame, departments: DataFrame, name: str) -> DataFrame:
+def with_department_id(
+    rows: DataFrame, departments: DataFrame, name: str, ignore_case: bool = False
+) -> DataFrame:
     """Add the ``department_id`` for the name in a column; null if there is none."""
-    known = highest_ids(departments, ["department_name"], "department_id")
-    return lookup(rows, known, {name: "department_name"})
+    return _with_id(rows, departments, {name: "department_name"}, "department_id", ignore_case)
 
 
-def with_employee_id(rows: DataFrame, employees: DataFrame, first: str, last: str) -> DataFrame:
+def with_employee_id(
+    rows: DataFrame, employees: DataFrame, first: str, last: str, ignore_case: bool = False
+) -> DataFrame:
     """Add the ``employee_id`` for the first and last name in two columns; null if there is none."""
-    known = highest_ids(employees, ["first_name", "last_name"], "employee_id")
-    return lookup(rows, known, {first: "first_name", last: "last_name"})
+    names = {first: "first_name", last: "last_name"}
+    return _with_id(rows, employees, names, "employee_id", ignore_case)
 
 
 def register_lookups(departments: DataFrame, employees: DataFrame) -> None:
@@ -53,3 +58,11 @@ def register_lookups(departments: DataFrame, employees: DataFrame) -> None:
     employees.dropna(subset=["first_name", "last_name"]).createOrReplaceTempView("lookup_employees")
     for statement in _SQL_FUNCTIONS:
         employees.sparkSession.sql(statement)
+
+
+def _with_id(
+    rows: DataFrame, table: DataFrame, names: Mapping[str, str], id_column: str, ignore_case: bool
+) -> DataFrame:
+    sought, borne = matching_forms(names, ignore_case), matching_forms(names.values(), ignore_case)
+    known = highest_ids(table.withColumns(borne), list(borne), id_column)
+    return lookup(rows.withColumns(sought), known, list(sought)).drop(*sought)

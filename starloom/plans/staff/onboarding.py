@@ -12,17 +12,17 @@ Refused requests are set aside first, so they create nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.conditions import first_that_applies
 from starloom.functions.money import PAY
-from starloom.functions.text import concat_skip_null
-from starloom.operators.joins import lookup, union_all
+from starloom.functions.text import concat_skip_null, matching_forms
+from starloom.operators.joins import aliased, lookup, union_all
 from starloom.operators.keys import highest_key
 from starloom.operators.pruning import BatchIds
 from starloom.operators.windows import max_before, number_rows, sliced_window
@@ -45,6 +45,9 @@ _MANAGER_AS_PERSON = ("manager_first_name AS first_name", "manager_last_name AS
 # The order of events inside one request.
 _PARENT_ADDED, _PARENT_SOUGHT, _HIRE_ADDED = range(3)
 
+# The parts of a name in the form in which they are compared.
+_Name = Mapping[str, Column]
+
 
 def as_stored_departments(departments: DataFrame) -> DataFrame:
     """Supplied departments with the columns that tell them from those a request added."""
@@ -76,32 +79,35 @@ def add_departments(load: Load, requests: DataFrame) -> None:
     """Apply the department requests alone. This needs no employee table."""
     assessed = assess_requests(_undecided(load, requests.where(IS_DEPARTMENT)))
     stored = load.warehouse.read(DEPARTMENTS)
-    added = load.append(DEPARTMENTS, _new_departments(stored, assessed.where("reason IS NULL")))
+    valid, unit = assessed.where("reason IS NULL"), matching_forms(["department_name"], False)
+    added = load.append(DEPARTMENTS, _new_departments(stored, valid, unit))
     _record_outcomes(load, assessed, added.rows.select("request_id", "department_id"))
 
 
-def apply_requests(load: Load, requests: DataFrame) -> None:
+def apply_requests(load: Load, requests: DataFrame, ignore_case: bool = False) -> None:
     """Apply requests of both kinds in ``request_id`` order to the stored tables.
 
     Everything goes into the one load, so no request is ever half applied. Requests that already
-    have an outcome are skipped, so none is applied twice.
+    have an outcome are skipped, so none is applied twice. With ``ignore_case``, departments and
+    managers are found regardless of case and trailing spaces; stored text keeps its spelling.
     """
     warehouse = load.warehouse
     departments, employees = warehouse.read(DEPARTMENTS), warehouse.read(EMPLOYEES)
     assessed = assess_requests(_undecided(load, requests))
     valid = assessed.where("reason IS NULL")
     hires = valid.where(IS_HIRE)
+    unit, person = (matching_forms(parts, ignore_case) for parts in (["department_name"], _PERSON))
 
     def settle_departments() -> tuple[DataFrame, DataFrame]:
-        added = load.append(DEPARTMENTS, _new_departments(departments, valid)).rows
+        added = load.append(DEPARTMENTS, _new_departments(departments, valid, unit)).rows
         sought = hires.select("request_id", "department_name")
         events = added.withColumn("event", F.lit(_PARENT_ADDED))
-        return added, _highest_so_far(sought, departments, events, "department_id")
+        return added, _highest_so_far(sought, departments, events, unit, "department_id")
 
     def settle_people() -> tuple[DataFrame, DataFrame]:
-        added = _new_people(employees, hires)
+        added = _new_people(employees, hires, person)
         sought = hires.selectExpr("request_id", *_MANAGER_AS_PERSON)
-        return added, _highest_so_far(sought, employees, added, "employee_id")
+        return added, _highest_so_far(sought, employees, added, person, "employee_id")
 
     (new_departments, department_of), (new_people, manager_of) = run_together(
         warehouse.spark, settle_departments, settle_people
@@ -123,18 +129,14 @@ def _undecided(load: Load, requests: DataFrame) -> DataFrame:
     return requests if decided.isEmpty() else requests.join(decided, "request_id", "left_anti")
 
 
-def _new_departments(departments: DataFrame, valid: DataFrame) -> DataFrame:
+def _new_departments(departments: DataFrame, valid: DataFrame, name: _Name) -> DataFrame:
     """One department per department request, and one per unknown name that a hire uses first."""
     requested = valid.where(IS_DEPARTMENT).selectExpr(
         "request_id", "department_name", "department_desc", "'requested' AS origin"
     )
-    first_use = F.min(F.struct("request_id", "request_kind")).alias("first")
     implied = (
-        valid.groupBy("department_name")
-        .agg(first_use)
-        .select("department_name", "first.*")
+        _first_of_unknown(valid, departments, name, "request_id", "request_kind", "department_name")
         .where(IS_HIRE)
-        .join(departments.select("department_name").distinct(), "department_name", "left_anti")
         .selectExpr(
             "request_id",
             "department_name",
@@ -146,39 +148,40 @@ def _new_departments(departments: DataFrame, valid: DataFrame) -> DataFrame:
     return number_rows(requested.union(implied), ["request_id"], "department_id", above)
 
 
-def _new_people(employees: DataFrame, hires: DataFrame) -> DataFrame:
+def _new_people(employees: DataFrame, hires: DataFrame, name: _Name) -> DataFrame:
     """Every hire, and a manager with the hire's pay for each name that nobody has borne yet."""
     shared = ("request_id", "salary", "commission")
     hired = hires.selectExpr(*shared, *_PERSON, f"{_HIRE_ADDED} AS event")
     named = hires.selectExpr(*shared, *_MANAGER_AS_PERSON, f"{_PARENT_ADDED} AS event")
-    first_mention = F.min(F.struct("request_id", "event", "salary", "commission")).alias("first")
-    managers = (
-        hired.union(named)
-        .dropna(subset=list(_PERSON))
-        .groupBy(*_PERSON)
-        .agg(first_mention)
-        .select(*_PERSON, "first.*")
-        .where(F.col("event") == _PARENT_ADDED)
-        .join(employees.select(*_PERSON).distinct(), list(_PERSON), "left_anti")
-    )
+    mentions = hired.union(named).dropna(subset=list(_PERSON))
+    details = ("request_id", "event", "salary", "commission", *_PERSON)
+    firsts = _first_of_unknown(mentions, employees, name, *details)
+    managers = firsts.where(F.col("event") == _PARENT_ADDED)
     above = highest_key(employees, "employee_id")
     return number_rows(hired.unionByName(managers), ["request_id", "event"], "employee_id", above)
 
 
+def _first_of_unknown(mentions: DataFrame, stored: DataFrame, name: _Name, *order: str) -> DataFrame:
+    """For each name that no stored row bears, the columns ``order`` of its first mention."""
+    firsts = mentions.groupBy(aliased(name)).agg(F.min(F.struct(*order)).alias("first"))
+    known = stored.select(aliased(name)).distinct()
+    return firsts.join(known, list(name), "left_anti").select("first.*")
+
+
 def _highest_so_far(
-    sought: DataFrame, stored: DataFrame, added: DataFrame, id_column: str
+    sought: DataFrame, stored: DataFrame, added: DataFrame, name: _Name, id_column: str
 ) -> DataFrame:
     """Per request, the highest id under the name it seeks, of the rows that exist by then."""
-    names: Sequence[str] = sought.drop("request_id").columns
+    names, forms = list(name), aliased(name)
     events = union_all(
         [
-            sought.withColumn("event", F.lit(_PARENT_SOUGHT)),
-            added.select("request_id", "event", *names, F.col(id_column).alias("added_id")),
+            sought.select("request_id", F.lit(_PARENT_SOUGHT).alias("event"), *forms),
+            added.select("request_id", "event", *forms, F.col(id_column).alias("added_id")),
         ]
     ).dropna(subset=names)
     replayed = sliced_window(events, names, ["request_id", "event"], newest=max_before("added_id"))
     answered = replayed.where(F.col("event") == _PARENT_SOUGHT)
-    return lookup(answered, highest_ids(stored, names, id_column), names).select(
+    return lookup(answered, highest_ids(stored.withColumns(name), names, id_column), names).select(
         "request_id", F.coalesce("newest", id_column).alias(id_column)
     )
 

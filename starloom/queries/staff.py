@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import PAY
-from starloom.operators.joins import union_all
+from starloom.operators.joins import attach, union_all
 from starloom.plans.staff import jobs, lookups, onboarding, pay, reporting_lines
-from starloom.plans.staff.schema import DEPARTMENTS, EMPLOYEES, REFUSED_EMPLOYEES
+from starloom.plans.staff.schema import DEPARTMENTS, EMPLOYEES, REFUSED_EMPLOYEES, REQUEST_OUTCOMES
 from starloom.sources.scratch import scratch_path
 from starloom.sources.tables import Source, literal_rows
 from starloom.sources.warehouse import Warehouse
@@ -43,6 +43,38 @@ def onboard_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(EMPLOYEES).where(F.isnotnull("request_id"))
 
 
+def org_onboard_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's outcome when departments and managers are found under any spelling."""
+    source, warehouse = Source.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    jobs.load_as_given(source, warehouse)
+    with warehouse.load() as load:
+        onboarding.apply_requests(load, source.read("staff_requests"), ignore_case=True)
+
+    rows, departments, employees = map(warehouse.read, (REQUEST_OUTCOMES, DEPARTMENTS, EMPLOYEES))
+    unit = {"department_name": "department_name"}
+    manager = {"manager_first_name": "first_name", "manager_last_name": "last_name"}
+    rows = attach(rows, "department_id", departments, "department_id", **unit)
+    rows = attach(rows, "manager_id", employees, "employee_id", **manager)
+    outcome = ("request_id", "status", "department_id", *unit, "manager_id", *manager, "employee_id")
+    return rows.select(*outcome)
+
+
+def org_merge_employee_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the employee file when it is merged into a staff that was hired already."""
+    source, warehouse = Source.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    file = source.read("employees")
+    jobs.load_as_given(source.with_table("employees", file.limit(0)), warehouse)
+    with warehouse.load() as load:
+        onboarding.apply_requests(load, source.read("staff_requests").where(onboarding.IS_HIRE))
+    jobs.merge_employees(file, warehouse)
+
+    stored = warehouse.read(EMPLOYEES)
+    loaded = stored.where(F.isnull("request_id")).selectExpr("employee_id", "'loaded' AS status")
+    statuses = loaded.union(warehouse.read(REFUSED_EMPLOYEES).select(loaded.columns))
+    kept = {"stored_folder": "file_folder", "stored_manager_id": "manager_id"}
+    return attach(statuses, "employee_id", stored, "employee_id", **kept)
+
+
 def org_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department with its staff and pay after the whole staff job."""
     warehouse = jobs.run_staff_job_at(spark, data_dir, scratch_path(spark, "staff"))

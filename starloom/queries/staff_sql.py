@@ -78,6 +78,37 @@ def with_hires(departments: str = "FROM departments", employees: str = "FROM emp
 
 ADDED_EMPLOYEES = f"{with_hires()} FROM new_employees"
 
+MERGED_EMPLOYEES = f"""{with_hires(employees="FROM employees WHERE false")},
+checked AS (
+    SELECT employee_id, manager_id,
+           CASE WHEN employee_id IN (SELECT employee_id FROM new_employees) THEN 'id_taken'
+                WHEN salary < 0 OR commission < 0 THEN 'negative_pay'
+                WHEN length(rtrim(first_name, ' ')) > 50 OR length(rtrim(last_name, ' ')) > 50
+                     OR length(rtrim(file_folder, ' ')) > 256 THEN 'too_long'
+                WHEN department_id IS NOT NULL AND department_id NOT IN (
+                     SELECT department_id FROM known UNION SELECT department_id FROM new_departments
+                     ) THEN 'unknown_department'
+                WHEN manager_id NOT IN (
+                     SELECT employee_id FROM employees UNION SELECT employee_id FROM new_employees
+                     ) THEN 'unknown_manager'
+           END AS fault
+    FROM employees),
+refused AS (
+    SELECT employee_id FROM checked WHERE fault <> 'id_taken'
+    UNION
+    SELECT c.employee_id FROM checked c JOIN refused r ON c.manager_id = r.employee_id
+    WHERE fault IS NULL),
+statuses AS (
+    SELECT employee_id,
+           coalesce(fault, if(employee_id IN (FROM refused), 'manager_refused', 'loaded')) AS status
+    FROM checked),
+stored AS (
+    FROM new_employees UNION ALL BY NAME
+    FROM employees SEMI JOIN (FROM statuses WHERE status = 'loaded') USING (employee_id))
+SELECT employee_id, status, file_folder AS stored_folder, manager_id AS stored_manager_id
+FROM statuses LEFT JOIN stored USING (employee_id)
+"""
+
 DEPARTMENT_SUMMARY = f"""{with_hires(GROWN_DEPARTMENTS)},
 staff AS (FROM employees UNION ALL BY NAME FROM new_employees),
 reached AS (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -9,28 +10,41 @@ import pyarrow.parquet as pq
 
 def outcomes_one_by_one(data_dir: str) -> list[tuple]:
     """Per request: its id, status, department id, manager id and employee id."""
+    return _apply(data_dir, form=str)[0]
+
+
+def named_outcomes_ignoring_case(data_dir: str) -> list[tuple]:
+    """The outcomes under folded names, with the stored names after the two parents' ids."""
+    outcomes, units, people = _apply(data_dir, form=lambda part: part.rstrip(" ").lower())
+    return [
+        (*request, unit, *units.get(unit, [None]), manager, *people.get(manager, [None] * 2), hire)
+        for *request, unit, manager, hire in outcomes
+    ]
+
+
+def _apply(data_dir: str, form: Callable[[str], str]) -> tuple[list[tuple], dict, dict]:
     departments, employees, requests = (
         pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
         for table in ("departments", "employees", "staff_requests")
     )
-    units = {row["department_id"]: row["department_name"] for row in departments}
+    units = {row["department_id"]: (row["department_name"],) for row in departments}
     people = {row["employee_id"]: (row["first_name"], row["last_name"]) for row in employees}
 
     outcomes = []
     for request in sorted(requests, key=lambda row: row["request_id"]):
-        name = request["department_name"]
+        name = (request["department_name"],)
         if _is_refused(request):
             result = ("refused", None, None, None)
         elif request["request_kind"] == "department":
             result = ("applied", _add(units, name), None, None)
         else:
             boss = (request["manager_first_name"], request["manager_last_name"])
-            department = _find_or_add(units, name)
-            manager = None if None in boss else _find_or_add(people, boss)
+            department = _find_or_add(units, name, form)
+            manager = None if None in boss else _find_or_add(people, boss, form)
             hire = _add(people, (request["first_name"], request["last_name"]))
             result = ("applied", department, manager, hire)
         outcomes.append((request["request_id"], *result))
-    return outcomes
+    return outcomes, units, people
 
 
 def _is_refused(request: dict) -> bool:
@@ -47,6 +61,7 @@ def _add(table: dict, name: object) -> int:
     return new_id
 
 
-def _find_or_add(table: dict, name: object) -> int:
-    found = [row_id for row_id, known in table.items() if known == name]
+def _find_or_add(table: dict, name: tuple, form: Callable[[str], str]) -> int:
+    sought = list(map(form, name))
+    found = [n for n, known in table.items() if None not in known and [*map(form, known)] == sought]
     return max(found) if found else _add(table, name)

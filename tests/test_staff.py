@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from starloom.errors import LoadStopped
-from starloom.plans.staff import jobs, pay
+from starloom.plans.staff import jobs, lookups, pay
 from starloom.plans.staff.onboarding import apply_requests
 from starloom.plans.staff.schema import (
     DEPARTMENTS,
@@ -20,9 +20,9 @@ from starloom.plans.staff.schema import (
 from starloom.queries import staff
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
-from tests.building import write_source
+from tests.building import frame, write_source
 from tests.comparing import assert_same_rows
-from tests.one_by_one import outcomes_one_by_one
+from tests.one_by_one import named_outcomes_ignoring_case, outcomes_one_by_one
 
 
 def department(number: int, text: str = "Work") -> dict:
@@ -175,3 +175,30 @@ def test_a_checked_load_passes_refusals_down(spark, tmp_path, warehouse):
         8: "manager_refused",
         9: "unknown_manager",
     }
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_requests_under_folded_names_equal_requests_one_by_one(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = staff.org_onboard_ignoring_case(spark, data_dir)
+    assert_same_rows(found, named_outcomes_ignoring_case(data_dir))
+
+
+def test_a_folded_lookup_prefers_the_highest_id_to_the_exact_spelling(spark):
+    respelt = [department(1), department(2) | {"department_name": "d1 "}]
+    departments, sought = frame(spark, "departments", respelt), spark.sql("SELECT 'D1' AS name")
+    for ignore_case, expected in ((False, 1), (True, 2)):
+        found = lookups.with_department_id(sought, departments, "name", ignore_case)
+        assert_same_rows(found, [("D1", expected)])
+
+
+def test_a_second_file_is_merged_once_and_changes_nobody(spark, tmp_path, warehouse):
+    first = {"departments": [department(1)], "employees": [employee(1, 1, None)]}
+    jobs.load_checked(Source.from_folder(spark, write_source(tmp_path / "a", **first)), warehouse)
+    second = [employee(1, 9, 3, salary=5), employee(2, 1, 1), employee(3, 9, 2), employee(4, 1, 3)]
+    for _ in range(2):
+        jobs.merge_employees(frame(spark, "employees", second), warehouse)
+        stored = warehouse.read(EMPLOYEES).select("employee_id", "manager_id", "salary")
+        assert_same_rows(stored, [(1, None, 1), (2, 1, 1)])
+    refused = warehouse.read(REFUSED_EMPLOYEES).where("merge = 2").select("employee_id", "status")
+    assert dict(refused.collect()) == {1: "id_taken", 3: "unknown_department", 4: "manager_refused"}
