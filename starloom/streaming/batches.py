@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.operators.joins import union_all
-from starloom.operators.pruning import BatchIds
 from starloom.sources.schemas import SCHEMAS
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.warehouse import Load, Warehouse
@@ -50,14 +48,3 @@ def into_warehouse(
 def run_available(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop. The next start resumes from there."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def not_yet_stored(
-    rows: DataFrame, id_column: str, warehouse: Warehouse, *tables: str
-) -> DataFrame:
-    """One row per id that is in none of the tables. Rows with equal ids must be copies."""
-    arrived = rows.dropDuplicates([id_column])
-    stored = [warehouse.read(table).select(id_column) for table in tables if warehouse.has(table)]
-    if not stored:
-        return arrived
-    return arrived.join(BatchIds(rows, id_column).narrow(union_all(stored)), id_column, "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.concurrency import run_together
 from starloom.operators.constraints.checks import own_faults
 from starloom.operators.constraints.records import cells_of, read_feed
+from starloom.operators.layout import append_compacting
 from starloom.plans.fleet.schema import FLEET
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Load, Warehouse
@@ -36,10 +37,11 @@ def validate_records(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         )
         stored = warehouse.read(DAILY_OUTCOMES, if_absent=ones.schema)
         total = F.sum("record_count").alias("record_count")
+        accepted = batch.join(faults, "record_id", "left_anti")
         run_together(
             warehouse.spark,
-            lambda: load.append(ACCEPTED_RECORDS, batch.join(faults, "record_id", "left_anti")),
-            lambda: load.append(QUARANTINED_RECORDS, batch.join(faults, "record_id")),
+            lambda: append_compacting(load, ACCEPTED_RECORDS, accepted),
+            lambda: append_compacting(load, QUARANTINED_RECORDS, batch.join(faults, "record_id")),
             lambda: load.replace(DAILY_OUTCOMES, stored.union(ones).groupBy(group).agg(total)),
         )
 

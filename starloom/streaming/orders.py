@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.concurrency import run_together
-from starloom.functions.dates import is_one_of
-from starloom.operators.calendar import date_span, distinct_days, extend_calendar
+from starloom.functions.dates import key_of_day
+from starloom.operators.calendar import distinct_days, extend_calendar
 from starloom.operators.joins import union_all
-from starloom.operators.layout import gathered_by
+from starloom.operators.layout import append_compacting, gathered_by
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import facts
+from starloom.plans.sales.key_maps import single_days
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.orders import BUSINESS_NAMES, OrderFeed, extract_lines
-from starloom.plans.sales.star import FACTS
+from starloom.plans.sales.star import FACT_SCHEMA, FACTS
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Load, Warehouse
-from starloom.streaming.batches import into_warehouse, not_yet_stored
+from starloom.streaming.batches import into_warehouse
+from starloom.streaming.memory import Memory, unseen
 
 REFUSED_LINES = "refused_lines"
 COUNTED_ORDERS = "counted_orders"
@@ -31,22 +33,30 @@ MATCHED_LINES = "stage_matched_lines"
 def load_facts(lines: DataFrame, mart: Mart) -> DataStreamWriter:
     """Add each arriving line to the mart's facts, or to the refused lines, exactly once.
 
-    The mart's dimensions must be loaded, and its source must hold the order headers.
+    The mart's dimensions must be loaded, and its source must hold the order headers. A batch
+    looks for copies only among the facts of its own order days.
     """
     warehouse = mart.warehouse
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        new_lines = not_yet_stored(batch, "order_line_id", warehouse, FACTS, REFUSED_LINES)
-        headers = BatchIds(batch, "order_id").narrow(mart.source.read("order_headers"))
-        staged = extract_lines(OrderFeed(headers, new_lines), mart.key_maps(), keep_strays=True)
+        all_headers = mart.source.read("order_headers")
+        headers = materialize(BatchIds(batch, "order_id").narrow(all_headers))
+        days = distinct_days(headers, "order_date")
+        refused = Memory(load, REFUSED_LINES, "order_line_id")
+        of_days = warehouse.read_partitions(FACTS, map(key_of_day, days), if_absent=FACT_SCHEMA)
+        loaded = BatchIds(batch, "order_line_id").narrow(of_days)
+        feed = OrderFeed(headers, unseen(batch, "order_line_id", loaded, refused.recall(batch)))
+
+        staged = extract_lines(feed, mart.runs.serving(single_days(days)), keep_strays=True)
         assessed = materialize(facts.assess(staged).drop(*BUSINESS_NAMES))
-        extend_calendar(warehouse, *date_span(assessed, "order_date"))
-        new_facts = gathered_by(facts.facts_of(assessed), "date_key")
+        extend_calendar(warehouse, min(days, default=None), max(days, default=None))
+        new_facts = facts.laid_out(facts.facts_of(assessed))
         run_together(
             warehouse.spark,
-            lambda: load.append(FACTS, new_facts, "date_key"),
-            lambda: load.append(REFUSED_LINES, facts.rejects_of(assessed)),
+            lambda: append_compacting(load, FACTS, new_facts, "date_key"),
+            lambda: refused.add(facts.rejects_of(assessed)),
         )
+        load.marks |= mart.runs.claim(single_days(days))
 
     return into_warehouse(lines, warehouse, FACTS, apply_batch)
 
@@ -59,18 +69,18 @@ def count_daily_orders(headers: DataFrame, warehouse: Warehouse) -> DataStreamWr
     group = ["order_date", "salesperson_id"]
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        unseen = not_yet_stored(batch, "order_id", warehouse, COUNTED_ORDERS)
-        new_orders = load.append(COUNTED_ORDERS, unseen).rows
+        counted = Memory(load, COUNTED_ORDERS, "order_id")
+        new_orders = counted.add(unseen(batch, "order_id", counted.recall(batch)))
         increments = new_orders.selectExpr(
             *group,
             "1L AS order_count",
             "bigint(delay > 0) AS late_count",
             "delay AS max_delay_days",
         )
-        touched = is_one_of("order_date", distinct_days(new_orders, "order_date"))
-        stored = warehouse.read(DAILY_ORDERS, if_absent=increments.schema)
+        days = distinct_days(new_orders, "order_date")
+        stored = warehouse.read_partitions(DAILY_ORDERS, days, if_absent=increments.schema)
         counts = (
-            increments.unionByName(stored.where(touched))
+            increments.unionByName(stored)
             .groupBy(group)
             .agg(
                 F.sum("order_count").alias("order_count"),
@@ -101,28 +111,25 @@ def match_lines_to_orders(
     close_together = f"abs(entered_at - ordered_at) <= INTERVAL {within_hours} HOURS"
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        def store_new(table: str, rows: DataFrame) -> DataFrame:
-            return load.append(table, not_yet_stored(rows, rows.columns[0], warehouse, table)).rows
+        def old_and_new(table: str, arrived: DataFrame, id_column: str, flag: str) -> DataFrame:
+            memory = Memory(load, table, "order_id")
+            old = memory.recall(batch)
+            new = memory.add(unseen(arrived, id_column, old)).withColumn(flag, F.lit(True))
+            return new if old is None else union_all([old, new])
 
         is_line = F.isnotnull("order_line_id")
         of_order = ("order_date", "customer_id", "ordered_at")
-        new_lines, new_orders, order_ids = run_together(
+        arrived_lines = batch.where(is_line).drop(*of_order)
+        arrived_orders = batch.where(~is_line).select("order_id", *of_order)
+        known_lines, known_orders = run_together(
             warehouse.spark,
-            lambda: store_new(ARRIVED_LINES, batch.where(is_line).drop(*of_order)),
-            lambda: store_new(ARRIVED_ORDERS, batch.where(~is_line).select("order_id", *of_order)),
-            lambda: BatchIds(batch, "order_id"),
-        )
-
-        def old_and_new(table: str, new: DataFrame, flag: str) -> DataFrame:
-            old = order_ids.narrow(warehouse.read(table, if_absent=new.schema))
-            return union_all([old, new.withColumn(flag, F.lit(True))])
-
-        pairs = old_and_new(ARRIVED_LINES, new_lines, "new_line").join(
-            old_and_new(ARRIVED_ORDERS, new_orders, "new_order"), "order_id"
+            lambda: old_and_new(ARRIVED_LINES, arrived_lines, "order_line_id", "new_line"),
+            lambda: old_and_new(ARRIVED_ORDERS, arrived_orders, "order_id", "new_order"),
         )
+        pairs = known_lines.join(known_orders, "order_id")
         matched = pairs.where(f"(new_line OR new_order) AND {close_together}").select(
             "order_line_id", "order_id", "order_date", "customer_id", "item_id", "quantity"
         )
-        load.append(MATCHED_LINES, matched)
+        append_compacting(load, MATCHED_LINES, matched)
 
     return into_warehouse(arrivals, warehouse, MATCHED_LINES, apply_batch)

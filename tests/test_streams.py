@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.operators.layout import append_compacting
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.star import FACTS, PRODUCT
 from starloom.plans.staff.jobs import load_as_given
@@ -22,10 +23,10 @@ from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import fleet, orders, products, staff
 from starloom.streaming.batches import into_warehouse, read_stream, run_available
-from tests.building import FEB, JAN, arrow_table
+from tests.building import FEB, JAN, arrow_table, order
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.one_by_one import outcomes_one_by_one
-from tests.plans import plan_of
+from tests.plans import checking_every_write, plan_of
 
 
 class Inbox:
@@ -59,7 +60,7 @@ def thirds(awkward_dir) -> Callable[..., list[list[dict]]]:
 
 
 @pytest.fixture
-def run_with_a_stop(spark, warehouse):
+def run_with_a_stop(spark, warehouse, no_broadcasts):
     """Run a job on each delivery. The second is stopped just before it publishes, and resumed."""
 
     def run(job: Callable, deliveries: dict[Inbox, list[list[dict]]]) -> None:
@@ -116,6 +117,31 @@ def test_daily_counts_ignore_the_cut(awkward_dir, warehouse, inbox, thirds, run_
     assert_matches_sql(warehouse.read(orders.DAILY_ORDERS), awkward_dir, streams_sql.DAILY_ORDERS)
 
 
+def test_a_batch_reads_no_more_files_as_history_grows(spark, inbox, warehouse):
+    headers, batches, files_read = inbox("order_headers"), 20, []
+    for number in range(batches):
+        # Besides a new order, each batch has a late one and a copy from the very first.
+        headers.deliver([order((number + 1) << 20, 1), order(number + 1, 1), order(0, 1)])
+    one_by_one = read_stream(spark, headers.table, str(headers.folder), maxFilesPerTrigger="1")
+
+    def count_files(rows) -> None:
+        files_read.append(sum(orders.COUNTED_ORDERS in file for file in rows.inputFiles()))
+
+    with checking_every_write(count_files):
+        run_available(orders.count_daily_orders(one_by_one, warehouse))
+    assert warehouse.mark(f"stream.{orders.DAILY_ORDERS}.batch") == str(batches - 1)
+    assert 0 < max(files_read) <= 8
+    assert warehouse.read(orders.DAILY_ORDERS).first().order_count == 2 * batches + 1
+
+
+def test_small_appends_are_merged_without_losing_a_row(spark, warehouse):
+    for number in range(12):
+        with warehouse.load() as load:
+            append_compacting(load, "ids", spark.range(number, number + 1, numPartitions=1))
+    assert len(warehouse.folders("ids")) == 5
+    assert_same_rows(warehouse.read("ids"), spark.range(12))
+
+
 def test_lines_match_whichever_comes_first(awkward_dir, warehouse, inbox, thirds, run_with_a_stop):
     deliveries = {inbox(table): thirds(table) for table in ("order_lines", "order_headers")}
     run_with_a_stop(orders.match_lines_to_orders, deliveries)
