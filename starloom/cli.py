@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 from starloom.errors import StarloomError
 from starloom.plans.fleet.load import audit_feed, load_fleet, load_new_records
 from starloom.plans.sales.mart import Mart
+from starloom.plans.sales.member_lookups import MemberLookups
 from starloom.plans.sales.order_report import order_facts_since
+from starloom.plans.sales.summary import refresh_monthly_sales
 from starloom.plans.staff.jobs import load_checked, run_staff_job
 from starloom.queries.catalog import all_queries, purpose_of
 from starloom.session import build_session
@@ -36,20 +38,27 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    job("first-load", "fill an empty sales mart, or finish a load that was stopped")
+    first_load = job("first-load", "fill an empty sales mart, or finish a load that was stopped")
     refresh = job("refresh", "update the mart's dimensions from one day's snapshots")
+    parser.set_defaults(ignore_case=False, enforce_widths=False)
+    for staging in (first_load, refresh):
+        staging.add_argument("--ignore-case", action="store_true", help="also trailing spaces")
+        staging.add_argument("--enforce-widths", action="store_true", help="quarantine long text")
     refresh.add_argument("--run-date", **day, help="default: each table's latest snapshot")
     load_days = job("load-days", "replace the facts of a range of days")
     load_days.add_argument("--first", **day)
     load_days.add_argument("--last", **day)
     catch_up = job("catch-up", "reload the days touched by newly entered orders and lines")
     catch_up.add_argument("--until", type=datetime.fromisoformat, help="default: everything")
+    job("retry-rejects", "try the rejected order lines again on the latest dimensions")
+    job("derive", "bring the monthly summary and the sorted copies of the facts up to date")
     report = job("order-report", f"store the mart's main report as {ORDER_REPORT}")
     report.add_argument("--since", **day, required=True)
-    job("staff-load", "store departments and employees, setting aside what breaks a rule")
+    job("staff-load", "store or merge an employee file, setting aside what breaks a rule")
     job("staff-run", "apply the staff requests and write the three staff reports")
     job("fleet-audit", "count the fleet feed's violations of each rule")
-    job("fleet-load", "load the fleet feed into its sixteen tables")
+    fleet_load = job("fleet-load", "load the fleet feed into its sixteen tables")
+    fleet_load.add_argument("--draw-ids", action="store_true", help="for records that omit theirs")
     job("fleet-update", "add the fleet records that arrived after the last load")
     query = job("query", "store the result of a ready-to-run query under its name")
     queries = all_queries()
@@ -63,7 +72,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the parsed arguments name."""
     source = Source.from_folder(spark, arguments.source)
     warehouse = Warehouse(spark, arguments.target)
-    mart = Mart(source, warehouse)
+    mart = Mart(source, warehouse, arguments.ignore_case, arguments.enforce_widths)
     match arguments.job:
         case "first-load":
             mart.first_load()
@@ -73,6 +82,11 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
             mart.load_days(arguments.first, arguments.last)
         case "catch-up":
             log.info("reloaded %d days", len(mart.catch_up(arguments.until)))
+        case "retry-rejects":
+            mart.retry_rejects()
+        case "derive":
+            log.info("summarised %d months", len(refresh_monthly_sales(warehouse)))
+            MemberLookups(warehouse).refresh()
         case "order-report":
             warehouse.store(ORDER_REPORT, order_facts_since(mart, arguments.since))
         case "staff-load":
@@ -82,7 +96,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "fleet-audit":
             audit_feed(source.read("fleet_records"), warehouse)
         case "fleet-load":
-            load_fleet(source.read("fleet_records"), warehouse)
+            load_fleet(source.read("fleet_records"), warehouse, arguments.draw_ids)
         case "fleet-update":
             load_new_records(source.read("fleet_records"), warehouse)
         case "query":

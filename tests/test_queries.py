@@ -35,7 +35,7 @@ from starloom.queries import (
 )
 from starloom.queries.catalog import all_queries
 from tests.comparing import assert_matches_sql
-from tests.plans import assert_scalable
+from tests.plans import assert_scalable, checking_every_write
 
 SQL_OF = {
     dimensions.build_calendar: dimensions_sql.CALENDAR,
@@ -64,6 +64,8 @@ SQL_OF = {
     extracts.audit_source_keys: extracts_sql.BROKEN_FOREIGN_KEYS,
     fleet.fleet_load: fleet_sql.RECORD_STATUSES,
     fleet.fleet_incremental_load: fleet_sql.RECORD_STATUSES,
+    fleet.fleet_draw_ids: fleet_sql.DRAWN_IDS,
+    fleet.fleet_pilot_directory: fleet_sql.PILOT_DIRECTORY,
     fleet.audit_schema: fleet_sql.RULE_AUDIT,
     fleet.validated_write: fleet_sql.BATCH_VERDICTS,
     fleet.apply_defaults: fleet_sql.DEFAULTED_FIELDS,
@@ -96,6 +98,12 @@ SQL_OF = {
     mart.mart_refresh_history: mart_sql.FACTS_WITH_VERSIONS,
     mart.mart_restart_after_stop: mart_sql.STAR_USAGE,
     mart.mart_reload_late_days: mart_sql.RELOADED_DAYS,
+    mart.mart_retry_rejects: mart_sql.RETRIED_LINES,
+    mart.mart_catch_up_history: mart_sql.FACTS_WITH_LOADING_RUN,
+    mart.mart_load_ignoring_case: mart_sql.FACTS_UNDER_FOLDED_NAMES,
+    mart.mart_enforce_widths: mart_sql.WIDTH_OUTCOMES,
+    mart.mart_monthly_summary: mart_sql.RESTATED_MONTHS,
+    mart.mart_member_lookups: mart_sql.MEMBER_TOTALS,
     mart.fact_rejects: mart_sql.REJECTED_ORDERS,
     mart.mart_reconciliation: mart_sql.RECONCILIATION,
     mart.line_totals: mart_sql.LINE_TOTALS,
@@ -130,6 +138,7 @@ SQL_OF = {
     staff.org_initial_load: staff_sql.EMPLOYEE_LOAD_STATUS,
     staff.add_departments: staff_sql.GROWN_DEPARTMENTS,
     staff.onboard_employees: staff_sql.ADDED_EMPLOYEES,
+    staff.org_merge_employee_file: staff_sql.MERGED_EMPLOYEES,
     staff.org_full_run: staff_sql.DEPARTMENT_SUMMARY,
     staff.lookup_employee_id: staff_sql.MANAGER_IDS,
     staff.lookup_department_id: staff_sql.DEPARTMENT_IDS,
@@ -180,9 +189,10 @@ def comparisons(request, spark):
         assert_scalable(result)
         assert_matches_sql(result, data_dir, SQL_OF[query])
 
-    pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(compare, query) for query in selected}
-    pool.shutdown(cancel_futures=True)
+    with checking_every_write():
+        pool = ThreadPoolExecutor(4)
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
@@ -191,5 +201,6 @@ def test_query_matches_its_sql(comparisons, query):
 
 
 def test_only_estimates_and_mixed_onboarding_have_no_sql():
-    without_sql = set(all_queries().values()) - set(SQL_OF) - {streams.stream_onboarding}
+    mixed = {streams.stream_onboarding, staff.org_onboard_ignoring_case}
+    without_sql = set(all_queries().values()) - set(SQL_OF) - mixed
     assert {query.__module__ for query in without_sql} == {estimates.__name__}
