@@ -13,62 +13,110 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import Groups, changes
 from starloom.llm.blocks import Block, Blocks
-from starloom.llm.packets import KeySpace, Packet, row_by_row
+from starloom.llm.packets import (
+    PACKET_SCHEMA,
+    KeySpace,
+    Packet,
+    joined_rows,
+    pack,
+    row_by_row,
+    unpack,
+)
 from starloom.llm.words import Words, ascii_lowered, window_hashes
 
 # So many keys that fewer than one n-gram in a million shares its count with another.
 _KEYS_PER_BYTE = 1 << 20
 _FEWEST_KEYS, _MOST_KEYS = 1 << 48, 1 << 62
+_COUNTS_PER_SHARD = 1 << 21
+_NO_BLOCK = -1
+
+
+def ngram_counts(corpus: DataFrame, order: int = 3) -> DataFrame:
+    """The count tables of a whole corpus, to store and to score other documents with.
+
+    There is one row per order ``n`` and n-gram, with its 62-bit hash ``key`` and its ``count``. The
+    row of order 0 counts all words. Every row of the corpus counts, and a null text has no words.
+    """
+    blocks = Blocks.deal(corpus.select("doc_id", "text"))
+    space = KeySpace(_MOST_KEYS, blocks.count)
+
+    def sum_partition(rows: pa.Table) -> pa.Table:
+        packets = unpack(rows)
+        keys, counts = joined_rows([packet.columns for packet in packets])
+        same = Groups.of(keys)
+        summed = {
+            "n": np.full(len(same.starts), int(packets[0].topic), np.int32),
+            "key": same.first(keys) + packets[0].shard * space.shard_size,
+            "count": same.reduce(np.add, counts),
+        }
+        return pa.table(summed)
+
+    ngrams = blocks.requests(_Ngrams(order, space).count).groupBy("shard", "topic")
+    return ngrams.applyInArrow(sum_partition, "n int, key long, count long")
 
 
 def backoff_scores(
-    docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4
+    docs: DataFrame, counts: DataFrame | None = None, order: int = 3, backoff: float = 0.4
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_backoffs``, ``log10_score``, ``perplexity``.
+    """Per row: ``doc_id``, ``n_words``, ``n_backoffs``, ``log10_score`` and ``perplexity``.
 
     A word scores the count of the longest known n-gram that ends with it, up to ``order`` words,
     over the count of that n-gram's context. Each step to a shorter n-gram costs the factor
     ``backoff``, and an unknown word scores one step below a word seen once. Words lie between ASCII
     white space, with A to Z in lower case.
 
-    Counts come from all of ``corpus``. Without one, each row is scored on all other rows of
-    ``docs``, its copies included, since a text would otherwise predict itself. A text that is null
-    or has no words scores 0 and has no perplexity. Ids play no part and may be null or repeated.
+    ``counts`` are the :func:`ngram_counts` of a corpus. Without them, each row is scored on all
+    other rows of ``docs``, its copies included, since a text would otherwise predict itself. A text
+    that is null or has no words scores 0 and has no perplexity. Ids may be null or repeated.
     """
-    scored = Blocks.deal(docs.select("doc_id", "text"))
-    counted = scored if corpus is None else Blocks.deal(corpus.select("doc_id", "text"))
-    n_keys = min(max(counted.n_bytes * _KEYS_PER_BYTE, _FEWEST_KEYS), _MOST_KEYS)
-    model = _Model(order, backoff, KeySpace(n_keys, max(scored.count, counted.count)))
-
-    ngrams = counted.requests(model.count)
-    if corpus is not None:
-        probes = scored.requests(partial(model.count, weight=0))
-        ngrams = ngrams.withColumn("block", F.lit(-1)).unionByName(probes)
-    scores = scored.answered(ngrams, row_by_row(_joined_counts), model.space.shards).derive(
-        partial(model.score, leave_out_own=corpus is None),
+    blocks = Blocks.deal(docs.select("doc_id", "text"))
+    if counts is None:
+        # The same shuffled rows build the count tables and probe them.
+        n_keys = min(max(blocks.n_bytes * _KEYS_PER_BYTE, _FEWEST_KEYS), _MOST_KEYS)
+        ngrams = _Ngrams(order, KeySpace(n_keys, blocks.count))
+        both_sides = blocks.requests(ngrams.count)
+    else:
+        shards = max(blocks.count, counts.count() // _COUNTS_PER_SHARD)
+        ngrams = _Ngrams(order, KeySpace(_MOST_KEYS, shards))
+        tables = counts.select("n", "key", "count").mapInArrow(ngrams.deal_tables, PACKET_SCHEMA)
+        both_sides = tables.unionByName(blocks.requests(partial(ngrams.count, weight=0)))
+
+    joined = blocks.answered(both_sides, row_by_row(_joined_counts), ngrams.space.shards)
+    scores = joined.derive(
+        partial(ngrams.score, backoff=backoff, leave_out_own=counts is None),
         "n_words long, n_backoffs long, log10_score double",
     )
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
 
 
 @dataclass(frozen=True)
-class _Model:
+class _Ngrams:
+    """The n-grams up to an order. A packet's topic is the order of its table."""
+
     order: int
-    backoff: float
     space: KeySpace
 
     def count(self, block: Block, weight: int = 1) -> Iterator[Packet]:
         """The block's share of every count table."""
         for n, _, keys in self._explode(Words.of(ascii_lowered(block.texts))):
             distinct, counts = np.unique(keys, return_counts=True)
-            yield from self.space.packets(f"{n}-grams", block.number, distinct, counts * weight)
+            yield from self.space.packets(str(n), block.number, distinct, counts * weight)
+
+    def deal_tables(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stored counts as packets that want no reply."""
+        for batch in batches:
+            orders, keys, counts = (column.to_numpy() for column in batch.sort_by("key").columns)
+            for n in range(self.order + 1):
+                own = keys[orders == n], counts[orders == n]
+                yield from pack(self.space.packets(str(n), _NO_BLOCK, *own)).to_batches()
 
-    def score(self, block: Block, leave_out_own: bool) -> dict[str, np.ndarray]:
+    def score(self, block: Block, backoff: float, leave_out_own: bool) -> dict[str, np.ndarray]:
         words = Words.of(ascii_lowered(block.texts))
         rows = words.starts.spread(np.arange(len(words.starts), dtype=np.int32))
         ratios = np.ones(len(rows))
@@ -77,7 +125,7 @@ class _Model:
         contexts = np.zeros(len(rows), np.int64)
         for n, starts, keys in self._explode(words):
             same = Groups.of(keys)
-            counts = same.spread(block.replies(f"{n}-grams"))
+            counts = same.spread(block.replies(str(n)))
             if leave_out_own:
                 counts -= _own_counts(same, rows[starts])
             if n == 0:
@@ -95,7 +143,7 @@ class _Model:
         return {
             "n_words": words.counts,
             "n_backoffs": n_backoffs,
-            "log10_score": per_document(np.log10(ratios)) + n_backoffs * np.log10(self.backoff),
+            "log10_score": per_document(np.log10(ratios)) + n_backoffs * np.log10(backoff),
         }
 
     def _explode(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

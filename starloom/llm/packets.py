@@ -61,15 +61,18 @@ class KeySpace:
             yield Packet(topic, block, shard, [column[rows] for column in (gaps, *values)])
 
 
+def joined_rows(requests: list[Columns]) -> list[np.ndarray]:
+    """The rows of a :class:`KeySpace`'s packets: their keys within the shard, and their values."""
+    gaps, *values = zip(*requests)
+    return [np.concatenate([np.cumsum(part) for part in gaps]), *map(np.concatenate, values)]
+
+
 def row_by_row(reply: Callable[..., np.ndarray]) -> Responder:
-    """Respond to a :class:`KeySpace`'s packets by ``reply(keys, *values)``, one value per row."""
+    """Respond by ``reply(*joined_rows)``, which gives one value per row."""
 
     def respond(requests: list[Columns]) -> Iterator[Columns]:
-        gaps, *values = zip(*requests)
-        keys = np.concatenate([np.cumsum(part) for part in gaps])
-        replies = reply(keys, *map(np.concatenate, values))
-        bounds = offsets_of(np.array([len(part) for part in gaps]))
-        return ([part] for part in np.split(replies, bounds[1:-1]))
+        bounds = offsets_of(np.array([len(gaps) for gaps, *_ in requests]))
+        return ([part] for part in np.split(reply(*joined_rows(requests)), bounds[1:-1]))
 
     return respond
 

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from starloom.llm.language_model import backoff_scores
+from starloom.llm.language_model import backoff_scores, ngram_counts
+from starloom.sources.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import awkward_documents, frame
+from tests.llm.corpora import awkward_documents, bag, frame
 
 
 def assert_scores(result, docs, expected) -> None:
@@ -32,17 +33,20 @@ def test_each_document_is_scored_on_all_others(awkward_docs, awkward_rows, order
 
 
 def test_counts_can_come_from_another_corpus(spark, awkward_docs, awkward_rows):
-    corpus = awkward_documents(seed=1)[:90] + awkward_rows[35:60]
+    corpus = awkward_documents(seed=1) + awkward_rows[35:60]
     counts = brute_force.ngram_counts([text for _, text in corpus], 3)
-    result = backoff_scores(awkward_docs, frame(spark, corpus), backoff=0.3)
-    assert_scores(
-        result, awkward_rows, lambda text: brute_force.backoff_score(text, counts, Counter(), 3, 0.3)
-    )
+    tables = materialize(ngram_counts(frame(spark, corpus)))
+    assert bag(tables.select("n", "count")) == bag((len(gram), n) for gram, n in counts.items())
+
+    def expected(text: str | None) -> float:
+        return brute_force.backoff_score(text, counts, Counter(), 3, 0.3)
+
+    assert_scores(backoff_scores(awkward_docs, tables, backoff=0.3), awkward_rows, expected)
 
 
 def test_a_worked_example(spark, tiny_blocks):
-    corpus = frame(spark, [(1, "a b c"), (2, "A b d")])
-    scored = backoff_scores(frame(spark, [(1, "a b c z"), (2, None)]), corpus)
+    counts = ngram_counts(frame(spark, [(1, "a b c"), (2, "A b d")]))
+    scored = backoff_scores(frame(spark, [(1, "a b c z"), (2, None)]), counts)
     text, nothing = scored.orderBy("doc_id").collect()
     probability = 2 / 6 * 2 / 2 * 1 / 2 * 0.4**3 / 6
     assert (text.n_words, text.n_backoffs) == (4, 3)
@@ -53,5 +57,5 @@ def test_a_worked_example(spark, tiny_blocks):
 
 def test_empty_tables(spark, no_docs):
     assert backoff_scores(no_docs).collect() == []
-    (row,) = backoff_scores(frame(spark, [(1, "word")]), no_docs).collect()
+    (row,) = backoff_scores(frame(spark, [(1, "word")]), ngram_counts(no_docs)).collect()
     assert row.log10_score == pytest.approx(math.log10(0.4))
