@@ -7,7 +7,8 @@ by further edges, so a short line stays with the paragraphs around it and a long
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log
 from typing import NamedTuple
@@ -25,7 +26,12 @@ from starloom.llm.workers import in_portions
 
 _PROSE_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 _PART_TAGS = frozenset("blockquote dd dl li ol ul".split())
+_PAGE_TAGS = ("html", "body")
 _SENTENCE_ENDS = ".!?:\"”…。"
+# Headings that open a part of the page which is not the article.
+_APPENDIX_HEADING = re.compile(
+    r"(\d+ |reader |leave a )?(comments?|repl(y|ies)|responses|related \w+s)( \(\d+\))?", re.I
+)
 
 # Capacities are log odds in hundredths.
 _SCALE = 100
@@ -67,8 +73,8 @@ def fit_block_weights(
     """Fit the classifier to the blocks that the pages' own markup calls content or boilerplate.
 
     It then carries over to blocks and pages without such markup. The fit sees a bounded sample:
-    ``max_pages`` pages, chosen by the hash of ``page_id``, and ``max_blocks`` blocks spread over each.
-    ``prior_weight`` holds the result near the default weights, which it equals without any sample.
+    ``max_pages`` pages, chosen by the hash of ``page_id``, and ``max_blocks`` blocks spread over
+    each. ``prior_weight`` holds the result near the defaults, which it equals without any sample.
     """
 
     def examples(htmls: pa.Array) -> pa.Array:
@@ -78,7 +84,8 @@ def fit_block_weights(
 
     chosen = pages.join(sample_of(pages.select("page_id"), max_pages), "page_id")
     found = in_portions(pages.sparkSession, examples, F.col("html"), "binary").alias("examples")
-    rows = sorted(chosen.select("page_id", found).groupBy("page_id").agg(F.min("examples")).collect())
+    one_per_id = chosen.select("page_id", found).groupBy("page_id").agg(F.min("examples"))
+    rows = sorted(one_per_id.collect())
 
     prior = np.array(BlockWeights())
     table = np.frombuffer(b"".join(row[1] for row in rows)).reshape(-1, len(prior) + 1)
@@ -156,26 +163,39 @@ class Page:
     def _inherited_marks(self) -> dict[Element, Mark]:
         """Each element's mark, or that of the elements around it; furniture prevails.
 
-        A furniture mark is void on a wrapper of the page, such as ``class="with-sidebar"``, and on
-        the part of an article that holds its headline.
+        An article inside another, and a part headed like comments, count as furniture too. Such a
+        mark is void on a wrapper of the page, as in ``class="with-sidebar"``, and on the article or
+        the part of it that holds the headline.
         """
         lengths: dict[Element | None, int] = defaultdict(int)
         for block in self.blocks:
             lengths[block.element] += len(block.text)
+        first_children = {element.box: element for element in reversed(self.elements)}
+        appendices = {
+            block.element.box
+            for block in self.blocks
+            if block.element.tag in ("h2", "h3", "h4")
+            and first_children[block.element.box] is block.element
+            and _APPENDIX_HEADING.fullmatch(block.text)
+        }
         titled: set[Element | None] = set()
         for element in reversed(self.elements):
             lengths[element.box] += lengths[element]
             if element in titled or element.tag in ("h1", "main"):
                 titled.update((element, element.box))
 
-        marks = {None: Mark.NONE}
+        marks, in_article = {None: Mark.NONE}, set()
         for element in self.elements:
             around, own = marks[element.box], element.mark
-            if own is Mark.FURNITURE:
+            nested = element.tag == "article" and element.box in in_article
+            if element.tag == "article" or element.box in in_article:
+                in_article.add(element)
+            if own is Mark.FURNITURE or nested or element in appendices:
                 share = lengths[element] / max(lengths[None], 1)
-                leads = element in titled and (share > 0.5 or around is Mark.CONTENT)
-                if leads or (element.tag == "form" and share > 0.9):
-                    own = Mark.NONE
+                in_content = around is Mark.CONTENT or element.tag in ("article", "main")
+                leads = element in titled and (share > 0.5 or in_content)
+                wraps = share > 0.9 and (element.tag == "form" or own is not Mark.FURNITURE)
+                own = Mark.NONE if leads or wraps else Mark.FURNITURE
             decides = around is not Mark.FURNITURE and own in (Mark.CONTENT, Mark.FURNITURE)
             marks[element] = own if decides else around
         return marks
@@ -187,7 +207,7 @@ class Page:
         stands beside a headline.
         """
         prose: dict[Element, float] = defaultdict(float)
-        headed = set()
+        n_blocks, headed = Counter(), set()
         for block in self.blocks:
             element = block.element
             if self.marks[element] is not Mark.FURNITURE:
@@ -196,21 +216,33 @@ class Page:
                 length *= 3 if self.marks[element] is Mark.CONTENT else 1
                 prose[holder] += length
                 prose[holder.box or holder] += length / 2
-                if element.tag == "h1" and holder.tag not in ("html", "body"):
+                n_blocks[holder] += 1
+                if element.tag == "h1" and holder.tag not in _PAGE_TAGS:
                     headed.add(holder)
         if not prose:
             return set()
         best = max(prose, key=lambda holder: prose[holder] * (3 if holder in headed else 1))
+        if n_blocks[best] == 1 and best.tag == "div" and best.box.tag not in _PAGE_TAGS:
+            best = best.box
         while best.tag in _PART_TAGS:
             best = best.box
-        article = best
+        return self._around(best, prose_only=best.tag in _PAGE_TAGS and n_blocks[best] > 1)
+
+    def _around(self, core: Element, prose_only: bool) -> set[Element]:
+        """The article that holds an element, or else it and its siblings of the same kind.
+
+        ``prose_only`` is for paragraphs that stand directly on the page, among its other boxes.
+        """
+        article = core
         while article and article.tag != "article":
             article = article.box
+        named = core.attributes or core.tag == "section"
+        kind = (core.box, core.tag, core.attributes) if named else None
 
-        body = {article or best}
-        named = best.attributes or best.tag == "section"
-        kind = (best.box, best.tag, best.attributes) if named else None
+        body = {article or core}
         for element in self.elements:
-            if element.box in body or (element.box, element.tag, element.attributes) == kind:
+            foreign = prose_only and element.tag not in _PROSE_TAGS | _PART_TAGS
+            alike = (element.box, element.tag, element.attributes) == kind
+            if alike or (element.box in body and not foreign):
                 body.add(element)
         return body

@@ -17,13 +17,13 @@ from starloom.llm.arrays import portions
 from starloom.sources.files import Folder
 from starloom.sources.scratch import application_folder
 
-_ARCHIVE = "starloom.zip"
+_ARCHIVE = "starloom-for-workers.zip"
 _served_applications: set[str] = set()
 _lock = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so they need not have it installed."""
+    """Send the library to the executors, once per application, so they need no installation."""
     with _lock:
         if spark.sparkContext.applicationId in _served_applications:
             return

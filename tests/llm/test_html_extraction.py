@@ -27,12 +27,17 @@ LAYOUTS = {
     "no names": f"""<div>{LINKS}</div><div>We use cookies on this site.</div><div>{ARTICLE}</div>
         <div><h3>More</h3>{LINKS}</div><div>Copyright 2020. All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>Imprint and contact</table>",
-    "line breaks": f"<div>{LINKS}</div><div><h1>The title</h1>{FIRST}<br><br>Short<br> <br>{SECOND}",
+    "line breaks": f"{LINKS}<div><h1>The title</h1>{FIRST}<br><br>Short<br> <br>{SECOND}",
+    "flat": f"<body>{LINKS}<div>We use cookies on this site.</div>{ARTICLE}<div>Imprint</div>",
+    "wrapped paragraphs": f"""{LINKS}<h1>The title</h1><div><div><p>{FIRST}</div><div><p>Short</div>
+        <div><p>{SECOND}</div></div><div>Imprint</div>""",
+    "comments inside": f"""<article class="post has-comments">{ARTICLE}<article><p>{NOISE}</article>
+        <section><h2>Comments (2)</h2><p>{NOISE}<p>{NOISE}</section></article>""",
     "paragraphs as divs": f"""<div>{LINKS}</div><div><h1>The title</h1><div>{FIRST}</div>
         <div>Short</div><div>{SECOND}</div></div><div>Imprint</div>""",
     "furniture inside": f"""<article><header><h1>The title</h1></header><p>{FIRST}</p>
         <div class="ad-slot"><p>{NOISE}</div><p>Short<form><label>Your mail</label></form>
-        <p>{SECOND}</p><ins class=adsbygoogle>Buy now</ins>{LINKS}<footer>Filed</footer></article>""",
+        <p>{SECOND}</p><ins class=adsbygoogle>Buy now</ins>{LINKS}<footer>Filed</article>""",
     "long comments": f"""<article>{ARTICLE}</article>
         <section id="comments">{f"<article><p>{NOISE}</article>" * 30}</section>""",
     "unnamed comments": f"""<div>{ARTICLE}</div>
