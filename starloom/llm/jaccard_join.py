@@ -1,13 +1,11 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 Shingles are counted over the whole corpus, each document derives its :mod:`.prefix_signatures`,
-and documents that share one are verified on their sets. A group of copies never turns into all of
-its pairs:
+and documents that share one are verified on their sets. Equal sets take part as one *node*.
 
-- Equal sets take part as one *node*.
-- Each node is first compared with a single hub, which joins most of a group of near copies.
-- After that, only candidates from different components are compared. All of those are, so no link
-  that could change a component is lost.
+To find the components, a group of near copies need not turn into all of its pairs. Each node is
+first compared with a single hub, which joins most of such a group. After that, only candidates from
+different components are compared. All of those are, so no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ from starloom.llm.packets import KeySpace, Packet, row_by_row
 from starloom.llm.prefix_signatures import PrefixScheme
 from starloom.llm.words import Words, ascii_lowered, window_hashes
 from starloom.operators.components import connected_components
-from starloom.operators.joins import attach, lookup
+from starloom.operators.joins import attach, lookup, union_all
 
 # Shingles that share a key seem more frequent than they are, which costs time but no link.
 _KEYS_PER_BYTE = 1 << 6
@@ -39,85 +37,110 @@ _PROFILE = (
 )
 
 
-def similarity_classes(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    shingle: int = 5,
-    class_starts: tuple[int, ...] = PrefixScheme.class_starts,
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id its links lead to.
+class JaccardJoin:
+    """The documents prepared for the join. Making one reads them and stores their signatures.
 
-    A text's set is its distinct runs of ``shingle`` words, or its one shorter run. Words lie between
-    ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit hashes. Two
-    rows link if their similarity is ``threshold`` or more, in exact arithmetic. A text that is null
-    or has no words links with nothing. Rows link by their texts alone, so a repeated id joins
-    nothing, and a null id names a component only if it has no other.
+    A text's set is its distinct runs of ``shingle`` words, or its one shorter run. Words lie
+    between ASCII white space, with A to Z in lower case, and shingles are compared by 64-bit
+    hashes. Two rows link if their similarity is ``threshold`` or more, in exact arithmetic. A text
+    that is null or has no words links with nothing. Rows link by their texts alone, so a repeated
+    id joins nothing, and a null id names a group of rows only if it has no other.
 
-    ``class_starts`` tunes the :class:`.PrefixScheme` and never changes the result.
+    ``class_starts`` tunes the :class:`.PrefixScheme` and never changes a result.
     """
-    scheme = PrefixScheme(_as_fraction(threshold), class_starts)
-    members = _members(docs.select("doc_id", "text"), scheme, shingle)
-    names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = lookup(members, names, ["component"])
-    return named.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
-
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
-    """One unchanged row of ``docs`` for each of the :func:`similarity_classes`.
-
-    It is the row with the smallest id; a null id comes last. Of rows that agree in id and text,
-    any one stays.
-    """
-    text_hash = F.xxhash64("text").alias("text_hash")
-    scheme = PrefixScheme(_as_fraction(threshold))
-    members = _members(docs.select("doc_id", "text", text_hash), scheme, shingle)
-    precedence = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
-    firsts = members.groupBy("component").agg(F.min(precedence).alias("first"))
-
-    key = ["doc_id", "text_hash"]
-    kept = firsts.select(F.struct(*(f"first.{name}" for name in key)).alias("key"))
-    rows = docs.select(F.struct("doc_id", text_hash).alias("key"), F.struct("*").alias("row"))
-    unique = rows.repartition("key").dropDuplicates(["key"])
-    return unique.join(kept, "key", "left_semi").select("row.*")
-
-
-def _members(docs: DataFrame, scheme: PrefixScheme, shingle: int) -> DataFrame:
-    """The rows without their text, with the ``size`` of their set and their ``component``."""
-    blocks = Blocks.deal(docs)
-    profiler = _Profiler(shingle, scheme, KeySpace(blocks.n_bytes * _KEYS_PER_BYTE, blocks.count))
-    counted = blocks.exchange(profiler.count_shingles, row_by_row(_frequency_bands))
-    profiles = settle(counted.derive(profiler.profile, _PROFILE))
-
-    linkable = profiles.where(F.col("digest").isNotNull())
-    nodes = settle(
-        linkable.groupBy("digest").agg(
-            F.min("node").alias("node"),
-            *(F.first(name).alias(name) for name in ("size", "signatures", "reaches")),
-        )
-    )
-    entries = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
-    postings = nodes.select("node", "size", entries)
-    sets = linkable.select("node", "size", "shared")
-
-    links = _verified(_hub_pairs(postings), sets, scheme.threshold)
-    labels = settle(connected_components(links, "node", "other"))
-    more = _verified(_pairs_across(_labelled(nodes, labels), entries), sets, scheme.threshold)
-    if not more.isEmpty():
-        known = labels.withColumnRenamed("component", "other")
-        labels = connected_components(known.unionByName(more), "node", "other")
-
-    by_digest = _labelled(nodes, labels).select("digest", "component")
-    rows = profiles.drop("shared", "signatures", "reaches")
-    alone = rows.where(F.col("digest").isNull()).withColumn("component", F.col("node"))
-    linked = rows.join(by_digest, "digest")
-    return settle(alone.unionByName(linked).drop("node", "digest"))
-
-
-def _hub_pairs(postings: DataFrame) -> DataFrame:
+    def __init__(
+        self,
+        docs: DataFrame,
+        threshold: float = 0.8,
+        shingle: int = 5,
+        class_starts: tuple[int, ...] = PrefixScheme.class_starts,
+    ) -> None:
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        self._docs = docs
+        self._threshold = Fraction(threshold).limit_denominator(1_000_000)
+        blocks = Blocks.deal(docs.select("doc_id", "text", _text_hash()))
+        space = KeySpace(blocks.n_bytes * _KEYS_PER_BYTE, blocks.count)
+        profiler = _Profiler(shingle, PrefixScheme(self._threshold, class_starts), space)
+        counted = blocks.exchange(profiler.count_shingles, row_by_row(_frequency_bands))
+        self._profiles = settle(counted.derive(profiler.profile, _PROFILE))
+
+        alike = (F.first(name).alias(name) for name in ("size", "signatures", "reaches"))
+        firsts = (F.min(name).alias(name) for name in ("node", "doc_id"))
+        linkable = self._profiles.dropna(subset="digest")
+        self._nodes = settle(linkable.groupBy("digest").agg(*firsts, *alike))
+
+    def classes(self) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to."""
+        members = self._components()
+        names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+        named = lookup(members, names, ["group"])
+        return named.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+    def one_per_class(self) -> DataFrame:
+        """Of each component one unchanged row of the documents: that with the smallest id.
+
+        A null id comes last. Of rows that agree in id and text, any one stays.
+        """
+        precedence = F.struct(F.isnull("doc_id"), F.struct("doc_id", "text_hash").alias("key"))
+        kept = self._components().groupBy("group").agg(F.min(precedence)["key"].alias("key"))
+        key = F.struct(F.col("doc_id").alias("doc_id"), _text_hash()).alias("key")
+        rows = self._docs.select(key, F.struct("*").alias("row"))
+        unique = rows.repartition("key").dropDuplicates(["key"])
+        return unique.join(kept, "key", "left_semi").select("row.*")
+
+    def representatives(self) -> DataFrame:
+        """Per row: ``doc_id`` and ``representative_id``, the smallest id with the same set."""
+        members = self._members(self._nodes, "doc_id")
+        return members.select("doc_id", F.col("group").alias("representative_id"))
+
+    def links(self) -> DataFrame:
+        """Every link between two representatives once: ``doc_id``, ``other_id``, ``similarity``.
+
+        Near copies that are all alike have quadratically many; :meth:`classes` needs few of them.
+        """
+        found = self._verified(_pairs_across(self._nodes.withColumn("component", F.col("node"))))
+        for end in ("node", "other"):
+            found = attach(found, end, self._nodes, "node", **{f"{end}_id": "doc_id"})
+        ids = F.array_sort(F.array("node_id", "other_id"))
+        return found.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity")
+
+    def _components(self) -> DataFrame:
+        def linked(pairs: DataFrame) -> DataFrame:
+            return settle(self._verified(pairs).drop("similarity"))
+
+        links = linked(_hub_pairs(self._nodes))
+        labels = settle(connected_components(links, "node", "other"))
+        more = linked(_pairs_across(_labelled(self._nodes, labels)))
+        if not more.isEmpty():
+            known = labels.withColumnRenamed("component", "other")
+            labels = connected_components(union_all([known, more]), "node", "other")
+        return settle(self._members(_labelled(self._nodes, labels), "component", alone="node"))
+
+    def _members(self, nodes: DataFrame, label: str, alone: str = "doc_id") -> DataFrame:
+        """Each row with the ``label`` of its node as ``group``, or else with its own ``alone``."""
+        rows = self._profiles.select("doc_id", "text_hash", "size", "node", "digest")
+        linked = rows.join(nodes.select("digest", F.col(label).alias("group")), "digest")
+        return rows.where("digest IS NULL").withColumn("group", F.col(alone)).unionByName(linked)
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        sets = self._profiles.dropna(subset="digest")
+        both = attach(pairs, "node", sets, "node", size="size", shared="shared")
+        both = attach(both, "other", sets, "node", other_size="size", other_shared="shared")
+        overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
+        union = F.col("size") + F.col("other_size") - overlap
+        part, whole = self._threshold.as_integer_ratio()
+        similar = both.where(overlap * (part + whole) >= F.expr("size + other_size") * part)
+        return similar.select("node", "other", (overlap / union).alias("similarity"))
+
+
+def _hub_pairs(nodes: DataFrame) -> DataFrame:
     """For each node one partner: the node that is the hub of most of its signatures.
 
     A signature's hub is the node with the most room to spare, as an original has among its copies.
     """
+    postings = _postings(nodes)
     spare = (F.col("reach") - F.col("size")).alias("spare")
     hub = F.max(F.struct(spare, *_as_other("node", "size", "reach"))).alias("hub")
     hubs = postings.groupBy("signature").agg(hub, F.count("*").alias("members"))
@@ -132,13 +155,13 @@ def _hub_pairs(postings: DataFrame) -> DataFrame:
     return votes.groupBy("node").agg(favourite.alias("other"))
 
 
-def _pairs_across(nodes: DataFrame, entries: Column) -> DataFrame:
+def _pairs_across(nodes: DataFrame) -> DataFrame:
     """All candidate pairs whose nodes are in different components.
 
     The smaller node of a pair must reach its own size. These nodes are pooled by signature,
     component and size, and a pool is opened only for a node that could link with it.
     """
-    postings = nodes.select("node", "size", "component", entries)
+    postings = _postings(nodes, "component")
     mixed = (
         postings.groupBy("signature")
         .agg((F.min("component") < F.max("component")).alias("mixed"))
@@ -165,13 +188,9 @@ def _pairs_across(nodes: DataFrame, entries: Column) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    both = attach(pairs, "node", sets, "node", size="size", shared="shared")
-    both = attach(both, "other", sets, "node", other_size="size", other_shared="shared")
-    overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    part, whole = threshold.as_integer_ratio()
-    similar = overlap * (part + whole) >= (F.col("size") + F.col("other_size")) * part
-    return settle(both.where(similar).select("node", "other"))
+def _postings(nodes: DataFrame, *kept: str) -> DataFrame:
+    entries = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
+    return nodes.select("node", "size", *kept, entries)
 
 
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -186,10 +205,8 @@ def _within_reach() -> Column:
     return (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
 
 
-def _as_fraction(threshold: float) -> Fraction:
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    return Fraction(threshold).limit_denominator(1_000_000)
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
 
 
 @dataclass(frozen=True)

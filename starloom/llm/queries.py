@@ -1,7 +1,7 @@
 """Each operator applied to a whole table, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<table>.parquet``. Texts
-and id lists are reported by their digests, so that runs are cheap to compare.
+``data_dir`` holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<table>.parquet``.
+Texts and id lists are reported by their digests, so that runs are cheap to compare.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import find_contamination
 from starloom.llm.html_extraction import extract_main_text, fit_block_weights
-from starloom.llm.jaccard_join import similarity_classes
+from starloom.llm.jaccard_join import JaccardJoin
 from starloom.llm.language_model import backoff_scores
 from starloom.llm.quality import fit_quality_model, with_quality
 from starloom.llm.sentence_pieces import encode_pieces
@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the first one that a chain of 80% similar documents leads to."""
-    return similarity_classes(_texts(spark, data_dir))
+    return JaccardJoin(_texts(spark, data_dir)).classes()
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

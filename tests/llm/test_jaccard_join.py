@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from starloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from starloom.llm.jaccard_join import JaccardJoin
 from starloom.llm.prefix_signatures import PrefixScheme
 from tests.llm import brute_force
 from tests.llm.corpora import bag, frame, prose, with_clashing_columns
@@ -42,23 +42,30 @@ def test_one_frequent_token_is_no_signature_but_one_rare_token_is():
 
 @pytest.mark.parametrize("class_starts", [(5, 10), (1, 3)])
 def test_classes_match_brute_force(awkward_docs, awkward_rows, class_starts):
-    found = similarity_classes(awkward_docs, class_starts=class_starts)
+    found = JaccardJoin(awkward_docs, class_starts=class_starts).classes()
     assert bag(found) == bag(brute_force.similarity_classes(awkward_rows, 0.8, 5))
 
 
 def test_links_that_pass_no_hub_are_found(spark):
     rng = random.Random(2)
-    docs = [(n, " ".join(rng.sample("abcdefghijklmnopqrst", rng.randint(6, 12)))) for n in range(250)]
+    texts = [" ".join(rng.sample("abcdefghijklmnopqrst", rng.randint(6, 12))) for _ in range(250)]
+    docs = list(enumerate(texts + texts[:5]))
     expected = brute_force.similarity_classes(docs, 0.7, 1)
     assert 20 < len({component for *_, component in expected}) < 230
-    assert bag(similarity_classes(frame(spark, docs), 0.7, shingle=1)) == bag(expected)
+    join = JaccardJoin(frame(spark, docs), 0.7, shingle=1)
+    assert bag(join.classes()) == bag(expected)
+
+    sets = {frozenset(text.split()): doc_id for doc_id, text in reversed(docs)}
+    assert bag(join.representatives()) == bag((n, sets[frozenset(t.split())]) for n, t in docs)
+    pairs = [(sets[a], sets[b], len(a & b) / len(a | b)) for a in sets for b in sets]
+    assert bag(join.links()) == bag(pair for pair in pairs if pair[0] < pair[1] and pair[2] >= 0.7)
 
 
 def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     text = [f"w{n}" for n in range(60)]
     chain = [(9 - n, " ".join(text[n : n + 13])) for n in range(9)]
     docs = [*chain, (20, " ".join(text[10:23]))]
-    found = similarity_classes(frame(spark, docs))
+    found = JaccardJoin(frame(spark, docs)).classes()
     assert bag(found) == bag([*((doc_id, 9, 1) for doc_id, _ in chain), (20, 9, 20)])
 
 
@@ -67,9 +74,9 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     first, second, third = (prose(rng, 80) for _ in range(3))
     kept = [(2, first), (2, second), (None, third), (7, None), (8, None), (9, "")]
     dropped = [(3, first + " more"), (None, first), (2, second), (None, third)]
-    result = drop_near_duplicates(with_clashing_columns(frame(spark, kept + dropped)))
+    result = JaccardJoin(with_clashing_columns(frame(spark, kept + dropped))).one_per_class()
     assert bag(result) == bag(with_clashing_columns(frame(spark, kept)))
 
 
 def test_an_empty_table_gives_no_rows(no_docs):
-    assert similarity_classes(no_docs).collect() == []
+    assert JaccardJoin(no_docs).classes().collect() == []
