@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.frames import settle
-from starloom.llm.jaccard_join import drop_near_duplicates
+from starloom.llm.jaccard_join import JaccardJoin
 from starloom.llm.quality import drop_low_quality, fit_quality_model
 from starloom.llm.queries import PIECE_MODEL, read_table
 from starloom.llm.sentence_pieces import encode_pieces
@@ -21,13 +21,13 @@ from starloom.llm.suffix_dedup import remove_repeated_spans
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels`` rejects. Without usable labels, all rows stay."""
+    """Drop what a classifier trained on ``labels`` rejects. Without usable labels, all stay."""
     return drop_low_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies, keep the row with the smallest id. Texts without words all stay."""
-    return drop_near_duplicates(docs)
+    return JaccardJoin(docs).one_per_class()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's SentencePiece ``ids``, ``n_tokens``, and whether the ids decode to its text."""
+    """Add each row's SentencePiece ``ids``, ``n_tokens``, and whether they decode to its text."""
     encoded = encode_pieces(docs, PIECE_MODEL, verify=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
