@@ -20,6 +20,11 @@ def prose(rng: random.Random, n_words: int) -> str:
     return " ".join("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(n_words))
 
 
+def junk(rng: random.Random, n_words: int) -> str:
+    """Text that is spoilt on purpose."""
+    return " ".join(word + rng.choice(["###", " |", "!!"]) for word in prose(rng, n_words).split())
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     own = text.split(" ")
     for _ in range(edits):

@@ -10,16 +10,11 @@ from starloom.llm.arrays import Ragged
 from starloom.llm.byte_cnn import CHUNK, WIDTH, ByteCnn, chunks_of
 from starloom.llm.quality import drop_low_quality, fit_quality_model, with_quality
 from tests.llm import brute_force
-from tests.llm.corpora import bag, frame, prose
+from tests.llm.corpora import bag, frame, junk, prose
 
 LABELS = "doc_id long, quality int"
 
 
-def junk(rng: random.Random, n_words: int) -> str:
-    """Text that is spoilt on purpose, for the test."""
-    return " ".join(word + rng.choice(["###", " |", "!!"]) for word in prose(rng, n_words).split())
-
-
 def labelled_texts(seed: int, count: int) -> list[tuple[int, str]]:
     """Good texts under odd ids and junk under even ones."""
     rng = random.Random(seed)
