@@ -130,6 +130,8 @@ class Blocks:
         by_block = self.rows.groupBy("block")
         if not self.replies:
             return by_block.applyInArrow(lambda rows: step(Block(rows.sort_by(order))), schema)
-        return by_block.cogroup(union_all(self.replies).groupBy("block")).applyInArrow(
+        # A union forgets its partitioning, and Spark would shuffle the documents again to match it.
+        inboxes = union_all(self.replies).repartitionById(self.count, "block")
+        return by_block.cogroup(inboxes.groupBy("block")).applyInArrow(
             lambda rows, inbox: step(Block(rows.sort_by(order), inbox)), schema
         )

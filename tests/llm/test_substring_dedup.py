@@ -35,7 +35,7 @@ def test_the_texts_are_shuffled_once_for_all_three_passes(awkward_docs):
     result = remove_repeated_windows(awkward_docs)
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1
+    assert plan.count("FileScan") == 1 and "ENSURE_REQUIREMENTS" not in plan
 
 
 def test_an_empty_table_gives_no_rows(no_docs):
