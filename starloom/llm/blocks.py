@@ -123,7 +123,8 @@ class Blocks:
         kept = {name.lower(): F.col("others")[name].alias(name) for name in self.columns}
         if "text" not in new.names:
             del kept["text"]
-        return self._apply(widen, schema).select(*(kept | {n: F.col(n) for n in new.names}).values())
+        in_order = kept | {name: F.col(name) for name in new.names}
+        return self._apply(widen, schema).select(*in_order.values())
 
     def _apply(self, step: Callable[[Block], pa.Table], schema: StructType | str) -> DataFrame:
         order = [("doc_id", "ascending"), ("text", "ascending")]

@@ -31,12 +31,13 @@ def find_contamination(
     split at ASCII punctuation and white space, and A to Z count as lower case. ``gram`` is the
     number of words under one fingerprint; it changes the cost and never the result.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``item_ids``
-    (of the items those windows come from, as sorted strings) and ``contaminated``. A null text has
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence of a window),
+    ``item_ids`` (of those windows' items, as sorted strings) and ``contaminated``. A null text has
     no words. Rows with a null or repeated ``doc_id`` are each judged on their own text. An item
     without an id marks words but is not listed, and a repeated ``item_id`` is listed once.
     """
     hit_words = F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
+    n_hit = F.size(F.array_distinct(F.flatten(hit_words)))
     per_document = (
         shared_windows(docs, benchmark, window, gram)
         .groupBy("document")
@@ -44,7 +45,7 @@ def find_contamination(
             F.collect_set(F.struct("start", "length")).alias("spans"),
             F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
         )
-        .select("document", "item_ids", F.size(F.array_distinct(F.flatten(hit_words))).alias("n_hit"))
+        .select("document", "item_ids", n_hit.alias("n_hit"))
     )
     n_words = F.size(words_of(F.col("text"), _WORD)).cast("long")
     counted = docs.select("doc_id", _identity(docs).alias("document"), n_words.alias("n_words"))

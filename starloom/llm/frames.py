@@ -25,6 +25,6 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def sample_of(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct narrow rows, the same on every run, marked for a broadcast join."""
+    """At most ``limit`` distinct narrow rows, the same on every run, marked for broadcast."""
     shuffled = rows.distinct().orderBy(F.xxhash64(*rows.columns), *rows.columns)
     return F.broadcast(shuffled.limit(limit))

@@ -72,7 +72,7 @@ class JaccardJoin:
         self._nodes = settle(linkable.groupBy("digest").agg(*firsts, *alike))
 
     def classes(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to."""
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
         members = self._components()
         names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
         named = lookup(members, names, ["group"])

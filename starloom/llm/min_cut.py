@@ -15,7 +15,8 @@ def source_side(leanings: Sequence[int], edges: Iterable[tuple[int, int, int]])
     excess = list(leanings)
     residual: list[dict[int, int]] = [{} for _ in excess]
     for first, second, capacity in edges:
-        residual[first][second] = residual[second][first] = residual[first].get(second, 0) + capacity
+        total = residual[first].get(second, 0) + capacity
+        residual[first][second] = residual[second][first] = total
 
     cut_off = [False] * len(excess)
     for start in range(len(excess)):

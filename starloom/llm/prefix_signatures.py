@@ -2,8 +2,8 @@
 
 Plain prefix filtering indexes single tokens, so a frequent token pairs up all sets that have it.
 Here tokens fall into classes by frequency, and class ``k`` is indexed by combinations of ``k``
-tokens, which far fewer sets share. The prefix grows to make up for it. (Wang, Xiao, Qin, Wang, Zhang
-and Ishikawa, "Local similarity search for unstructured text", 2016.)
+tokens, which far fewer sets share. The prefix grows to make up for it. (Wang, Xiao, Qin, Wang,
+Zhang and Ishikawa, "Local similarity search for unstructured text", 2016.)
 """
 
 from __future__ import annotations

@@ -18,10 +18,10 @@ def fit_quality_model(
 ) -> ByteCnn:
     """Train the network on the texts of ``docs`` and the ``quality`` of ``labels``, 0 or 1.
 
-    The fit sees a bounded sample: ``max_examples`` labelled rows, chosen by hash, and ``max_chunks``
-    chunks spread evenly over each, which is under 50 MB by default. Labels with a null id or another
-    value are ignored, repeated labels count once, and a null text is an empty one. Without any
-    example, every text gets the score 0.5.
+    The fit sees a bounded sample: ``max_examples`` labelled rows, chosen by hash, and up to
+    ``max_chunks`` chunks spread evenly over each, which is under 50 MB by default. Labels with a
+    null id or another value are ignored, repeated labels count once, and a null text is an empty
+    one. Without any example, every text gets the score 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     chosen = sample_of(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), max_examples)
@@ -43,7 +43,7 @@ def fit_quality_model(
 
 
 def with_quality(docs: DataFrame, model: ByteCnn) -> DataFrame:
-    """Add each row's ``score``: the probability of label 1, from its whole ``text`` and nothing else.
+    """Add each row's ``score``: the probability of label 1, from its whole ``text`` alone.
 
     A null text scores as an empty one, and equal texts score the same.
     """

@@ -160,7 +160,7 @@ class PieceModel:
 
     @cached_property
     def _never_joined(self) -> np.ndarray:
-        """By pair of bytes: whether they are different characters that no piece has side by side."""
+        """By pair of bytes: whether they are of two characters that no piece has side by side."""
         apart = np.ones((256, 256), bool)
         apart[:, 0x80:0xC0] = False
         for first, second in {pair for p in map(str.encode, self._ids) for pair in zip(p, p[1:])}:

@@ -65,7 +65,9 @@ def likeness(first: Column, second: Column) -> Column:
     return 1 - distance(first, second) / BITS
 
 
-def close_pairs(rows: DataFrame, radius: int = 3, key_blocks: int = 3, tile: int = 1024) -> DataFrame:
+def close_pairs(
+    rows: DataFrame, radius: int = 3, key_blocks: int = 3, tile: int = 1024
+) -> DataFrame:
     """All pairs ``low < high`` of the distinct values of ``fingerprint`` within ``radius`` bits.
 
     The bits are cut into ``radius + key_blocks`` blocks, so a close pair agrees on ``key_blocks``
@@ -137,7 +139,7 @@ def _elected_bit(bit: int) -> Column:
 
 
 def _table_masks(n_blocks: int, key_blocks: int) -> list[Column]:
-    """Masking the chosen blocks groups fingerprints as permuting them to the front and sorting does."""
+    """A mask groups fingerprints just as permuting its blocks to the front and sorting would."""
     blocks = [sum(1 << bit for bit in range(first, BITS, n_blocks)) for first in range(n_blocks)]
     masks = (sum(chosen).to_bytes(BITS // 8) for chosen in combinations(blocks, key_blocks))
     return [F.lit(int.from_bytes(mask, signed=True)).cast("long") for mask in masks]

@@ -48,7 +48,7 @@ def find_repeated_spans(
 ) -> DataFrame:
     """Find each byte under ``min_length`` UTF-8 bytes that a document with a smaller id has too.
 
-    In place of ``text`` come ``n_bytes``, the maximal ``spans`` (``start`` and exclusive ``end``) and
+    In place of ``text`` come ``n_bytes``, the maximal ``spans`` (``start``, exclusive ``end``) and
     the ``kept`` bytes. Strings are judged on the input and never cross documents; null is empty.
     Rows with one id take nothing from each other, and a null id is greater than all others.
 

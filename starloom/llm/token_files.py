@@ -2,8 +2,9 @@
 
 A folder of token files holds:
 
-- ``documents/``, Parquet files in ascending ``doc_id``. A row has a document's ``n_tokens``, its coded
-  ``payload``, the bit ``checkpoints`` of its blocks, and its ``offset`` in tokens within its ``part``.
+- ``documents/``, Parquet files in ascending ``doc_id``. A row has a document's ``n_tokens``, its
+  coded ``payload``, the bit ``checkpoints`` of its blocks, and its ``offset`` in tokens within its
+  ``part``.
 - ``header.json``, with the code lengths, the block size and the token at which each part starts.
   It is written last, so a folder without it is unfinished.
 """
@@ -43,7 +44,7 @@ def write_token_files(
     max_bits: int = 18,
     block: int = 128,
 ) -> None:
-    """Tokenize each whole ``text``, append ``end_id``, and store the ids in the new folder ``path``.
+    """Tokenize each whole ``text``, append ``end_id``, and store the ids in a new folder.
 
     The code is built from the counts of all ids, has at most ``max_bits`` bits per id and a
     checkpoint every ``block`` ids. A null or empty text is just the end id. Every row is stored:

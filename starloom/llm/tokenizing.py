@@ -58,7 +58,7 @@ class TextTokenizer:
 
     @cached_property
     def _library(self) -> Tokenizer:
-        # A Spark task owns one core, and the library would start a thread for each of the machine's.
+        # A Spark task owns one core, and the library would use all of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = Tokenizer.from_buffer(self._definition)
         library.no_truncation()

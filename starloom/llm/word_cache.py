@@ -17,7 +17,7 @@ _MOST_IDS = 10_000_000
 
 
 def read_vocabulary(name: str) -> bytes:
-    """The content of a tokenizer's file. A relative name is taken from ``TOKENIZER_DIR``, if set."""
+    """The content of a tokenizer's file. A relative name lies in ``TOKENIZER_DIR``, if set."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), name).read_bytes()
 
 

@@ -25,7 +25,7 @@ _FIRST_BYTES = np.array([(1 << 8 * min(n, 8)) - 1 for n in range(_SHORT_WORD + 1
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, as positions in their joined bytes. ``starts`` has a row per text."""
+    """The words of some texts, as places in their joined bytes. ``starts`` has a row per text."""
 
     data: bytes
     starts: Ragged

@@ -21,7 +21,7 @@ from starloom.llm.word_cache import read_vocabulary
 from tests.llm.corpora import bag, frame
 
 EXAMPLES = settings(max_examples=200, deadline=None, database=None)
-FRAGMENTS = ["a", "The", "'s", ".", ",", " ", "\n", "\x1c", "\xa0", "́", "Σ", "7", "<|endoftext|>"]
+FRAGMENTS = ["The", "'s", "<|endoftext|>", *"a.,7Σ \n\x1c\xa0\u0301"]
 
 
 @EXAMPLES
