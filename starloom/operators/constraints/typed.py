@@ -17,8 +17,8 @@ def first_violation(
 ) -> Row | None:
     """The ``record_id``, ``entity``, ``field`` and ``rule`` of one broken rule, if there is any.
 
-    ``other_keys`` are key cells of further rows, which count as holders and as parents. Sound tables
-    take one aggregation: every value that a row holds or names must have exactly one holder.
+    ``other_keys`` are key cells of further rows, which count as holders and as parents. Sound
+    tables take one aggregation: every value that a row holds or names must have exactly one holder.
     """
     parts = [_cells(rows, name, schema[name].fields) for name, rows in tables.items()]
     cells = union_all([*parts, *([] if other_keys is None else [other_keys])])

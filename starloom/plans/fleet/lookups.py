@@ -14,7 +14,7 @@ from starloom.sources.warehouse import Warehouse
 def cluster_for_lookups(warehouse: Warehouse, columns: Mapping[str, str] = LOOKUP_COLUMNS) -> None:
     """Rewrite the tables, all or nothing, so that each file covers a narrow range of its column.
 
-    Ties are sorted by id, so a pilot or a piece of equipment with very many rows fills several files.
+    Ties are sorted by id, so a value with very many rows fills several files.
     """
     with warehouse.load() as load:
         load.replace_all({t: warehouse.read(t).orderBy(by, "id") for t, by in columns.items()})

@@ -98,7 +98,7 @@ def pilot_address_history(fleet: Tables) -> DataFrame:
 def pilot_directory(fleet: Tables) -> DataFrame:
     """Each pilot with their phones, present address, accounts, equipment and its repairs.
 
-    Every child table is reduced to one row per pilot before it is joined, so none multiplies another.
+    Every child table is reduced to one row per pilot first, so none multiplies another.
     """
     numbers = F.array_join(F.sort_array(F.collect_list("number")), ",").alias("phone_numbers")
     phones = fleet.read("phone").groupBy("pilot_id").agg(numbers)

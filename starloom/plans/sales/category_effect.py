@@ -47,7 +47,7 @@ def category_cells(source: Source) -> DataFrame:
 
 
 def fit_effects(cells: DataFrame) -> DataFrame:
-    """Fit the model by conjugate gradients: one row per ``factor`` and ``level``, with its ``effect``.
+    """Fit by conjugate gradients: one row per ``factor`` and ``level``, with its ``effect``.
 
     Each step reads ``cells`` once, and weighs a category by its lines, so a rare one stays accurate
     beside one with billions. Groups of categories that never meet need no special care.

@@ -31,7 +31,7 @@ from starloom.sources.warehouse import Warehouse
 
 
 class MemberLookups:
-    """Lookups on a stored mart. They are always current, and fast for the days that were refreshed."""
+    """Lookups on a stored mart. They are always current, and fast for refreshed days."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
@@ -80,8 +80,8 @@ class MemberLookups:
             named = describe(totals, self._warehouse, {dimension: names})
             kind = F.lit(dimension.table.removeprefix("dim_"))
             kinds.append(named.withColumns({"member_kind": kind, "member_name": F.col(names[0])}))
-        members = union_all(kinds).groupBy("member_kind", "member_name", "state_name", "country_name")
-        return members.agg(
+        member = ("member_kind", "member_name", "state_name", "country_name")
+        return union_all(kinds).groupBy(*member).agg(
             F.sum("facts").alias("fact_count"),
             F.min(date_of_key("first_day")).alias("first_date"),
             F.max(date_of_key("last_day")).alias("last_date"),

@@ -1,4 +1,4 @@
-"""A stored summary of sales by month, product and customer category, kept in step with the facts."""
+"""A stored summary of sales by month, product and customer category, in step with the facts."""
 
 from __future__ import annotations
 

@@ -47,11 +47,11 @@ def width_outcomes(mart: Tables) -> DataFrame:
             rows = mart.read(table)
             outcomes.append(_outcome(rows, stage.member_kind, rows.columns[1], f"'{status}'"))
 
-    held_back = mart.read(SALESPERSON_STAGE.quarantine).selectExpr("logon_name", "true AS held_back")
+    logons = mart.read(SALESPERSON_STAGE.quarantine).selectExpr("logon_name", "true AS held_back")
     lost = mart.read(ORDER_STAGE).dropna(subset=["order_line_id", "reason"])
     gaps = any_of(map(F.isnull, (*BUSINESS_NAMES, "total_before_tax", "total_after_tax")))
     faulty = gaps | (F.isnull(SALESPERSON.key) & F.isnull("held_back"))
-    lost = lookup(lost, held_back.distinct(), ["logon_name"]).withColumn("faulty", faulty)
+    lost = lookup(lost, logons.distinct(), ["logon_name"]).withColumn("faulty", faulty)
     outcomes.append(_outcome(lost, "line", "order_line_id", "if(faulty, 'rejected', 'no_member')"))
     outcomes.append(_outcome(mart.read(FACTS), "line", "order_line_id", "'loaded'"))
     return union_all(outcomes)

@@ -161,7 +161,9 @@ def _new_people(employees: DataFrame, hires: DataFrame, name: _Name) -> DataFram
     return number_rows(hired.unionByName(managers), ["request_id", "event"], "employee_id", above)
 
 
-def _first_of_unknown(mentions: DataFrame, stored: DataFrame, name: _Name, *order: str) -> DataFrame:
+def _first_of_unknown(
+    mentions: DataFrame, stored: DataFrame, name: _Name, *order: str
+) -> DataFrame:
     """For each name that no stored row bears, the columns ``order`` of its first mention."""
     firsts = mentions.groupBy(aliased(name)).agg(F.min(F.struct(*order)).alias("first"))
     known = stored.select(aliased(name)).distinct()

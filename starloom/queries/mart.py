@@ -48,7 +48,11 @@ DAY_LOADS = (
 _VERSION_DETAILS = {
     CUSTOMER: ("customer_name", "category_name", "start_date AS customer_start"),
     PRODUCT: ("item_name", "color_name", "start_date AS product_start"),
-    SUPPLIER: ("supplier_name", "category_name AS supplier_category", "start_date AS supplier_start"),
+    SUPPLIER: (
+        "supplier_name",
+        "category_name AS supplier_category",
+        "start_date AS supplier_start",
+    ),
     CITY: ("city_name",),
     SALESPERSON: ("logon_name",),
 }

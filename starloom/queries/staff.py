@@ -55,8 +55,8 @@ def org_onboard_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     manager = {"manager_first_name": "first_name", "manager_last_name": "last_name"}
     rows = attach(rows, "department_id", departments, "department_id", **unit)
     rows = attach(rows, "manager_id", employees, "employee_id", **manager)
-    outcome = ("request_id", "status", "department_id", *unit, "manager_id", *manager, "employee_id")
-    return rows.select(*outcome)
+    parents = ("department_id", *unit, "manager_id", *manager)
+    return rows.select("request_id", "status", *parents, "employee_id")
 
 
 def org_merge_employee_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,7 +219,8 @@ def test_summary_lookups_and_sql_report_follow_a_replaced_day(spark, mart_over):
     mart.load_days(FEB, FEB)
     assert spark.sql("FROM order_facts_since(DATE '2013-01-01') SELECT *").count() == 3
     assert [refresh_monthly_sales(warehouse) for _ in range(2)] == [[FEB], []]
-    assert_same_rows(mart.read(MONTHLY_SALES).select("fact_count", "customer_count"), [(1, 1), (2, 1)])
+    counts = mart.read(MONTHLY_SALES).select("fact_count", "customer_count")
+    assert_same_rows(counts, [(1, 1), (2, 1)])
     for copied_days in (1, 2):
         found = lookups.facts_of(PRODUCT, item_name="Lamp")
         assert_same_rows(found, mart.read(FACTS))

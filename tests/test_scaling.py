@@ -110,7 +110,8 @@ def test_the_order_extract_splits_a_hot_order_and_a_hot_item(spark, skewed):
         "hash(id) AS quantity", "hash(filler) AS unit_price", "0 AS tax_rate",
     )
     headers = skewed.selectExpr(
-        "id AS order_id", "DATE '2013-01-01' AS order_date", "id AS customer_id", "id salesperson_id"
+        "id AS order_id", "DATE '2013-01-01' AS order_date",
+        "id AS customer_id", "id AS salesperson_id",
     )
 
     def named(key: str, *names: str) -> DataFrame:
