@@ -18,6 +18,8 @@ import zstandard
 from starloom.llm.arrays import offsets_of
 
 PACKET_SCHEMA = "topic string, block int, shard int, columns array<binary>"
+# A column starts with the number of its byte planes, or with this.
+_PLAIN_BYTES = b"\0"
 
 Columns = Sequence[np.ndarray]
 # From all the packets that a shard got on one topic to a reply for each.
@@ -25,7 +27,7 @@ Responder = Callable[[list[Columns]], Iterable[Columns]]
 
 
 class Packet(NamedTuple):
-    """Integer columns on their way between a block and a shard. They arrive as ``int64``."""
+    """Columns between a block and a shard. Bytes arrive as bytes, other integers as ``int64``."""
 
     topic: str
     block: int
@@ -94,6 +96,8 @@ def unpack(rows: pa.Table) -> list[Packet]:
 
 def _compress(codec: zstandard.ZstdCompressor, values: np.ndarray) -> bytes:
     """All lowest bytes, then all second bytes and so on, since high bytes compress far better."""
+    if values.dtype == np.uint8:
+        return _PLAIN_BYTES + codec.compress(values.tobytes())
     wide = values.astype("<u8")
     width = max(-(-int(wide.max(initial=0)).bit_length() // 8), 1)
     stream = codec.compressobj(width * len(wide))
@@ -104,7 +108,10 @@ def _compress(codec: zstandard.ZstdCompressor, values: np.ndarray) -> bytes:
 
 
 def _decompress(codec: zstandard.ZstdDecompressor, packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(codec.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    data = np.frombuffer(codec.decompress(packed[1:]), np.uint8)
+    if packed.startswith(_PLAIN_BYTES):
+        return data
+    planes = data.reshape(packed[0], -1)
     wide = np.zeros((planes.shape[1], 8), np.uint8)
     for place, plane in enumerate(planes):
         wide[:, place] = plane
