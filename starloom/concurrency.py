@@ -22,9 +22,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step runs to its end before the first failure is raised.
     """
-    in_job_group = inheritable_thread_target(spark)
+    # Each step needs a wrapper of its own: Spark keeps a running query's id in the wrapper's state.
+    in_job_group = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(copy_context().run, in_job_group(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in in_job_group]
     return [future.result() for future in running]
 
 

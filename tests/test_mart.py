@@ -268,6 +268,7 @@ def test_a_restart_keeps_stored_keys_and_hides_half_written_facts(mart_over, war
 
 def test_no_facts_are_loaded_against_a_half_finished_refresh(mart_over):
     tables = shop(JAN, FEB) | TWO_DAYS
+    tables["stock_item_snapshots"][1]["brand"] = "Lumen"
     mart = mart_over(**tables)
     mart.refresh_dimensions(JAN)
     with pytest.raises(LoadStopped):
