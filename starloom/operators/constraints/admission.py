@@ -12,6 +12,7 @@ from starloom.operators.constraints.declaration import Schema
 from starloom.operators.constraints.records import cells_of, typed_table
 from starloom.operators.constraints.typed import keys_touched_by
 from starloom.operators.joins import union_all
+from starloom.operators.layout import gathered_by
 from starloom.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -43,8 +44,9 @@ class Admission:
         unfit = materialize(_faulty_or_repeated(cells))
         cut_off = _cut_off(cells.join(unfit, "record_id", "left_anti"), schema)
         judged = records.join(unfit.unionByName(cut_off), "record_id", "left")
-        # Sorted by entity, so that reading one table skips the pages of the others.
-        self.verdicts = materialize(judged.sortWithinPartitions("status", "entity"))
+        # Gathered by entity, so that reading one table skips the files and pages of the others.
+        by_entity = gathered_by(judged, "entity").sortWithinPartitions("entity", "status")
+        self.verdicts = materialize(by_entity)
 
     def read(self, table: str) -> DataFrame:
         """The admitted rows of one table, under its declared types."""

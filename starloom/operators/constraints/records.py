@@ -31,7 +31,13 @@ _TODAY = "string(date(entered_at))"
 
 
 def read_feed(feed: DataFrame) -> DataFrame:
-    """The records of a feed whose ``payload`` should be a flat JSON object."""
+    """The records of a feed whose ``payload`` should be a flat JSON object.
+
+    Parsing costs far more than reading, so a feed in few files is first spread over all cores.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores // 2:
+        feed = feed.repartition(cores, "record_id")
     return _computed_once(feed, "members", json_members(F.col("payload")))
 
 
