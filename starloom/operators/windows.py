@@ -108,6 +108,9 @@ def number_rows(
     The numbers don't depend on how the input is split. Only one count per slice is collected.
     """
     sliced = _cut_into_slices(rows, order)
+    if len(sliced.inputFiles()) == 1:
+        # The first slice always gets a file, so here it is the only one and its index starts at 0.
+        return sliced.select(*rows.columns, (F.col(_INDEX) + above + 1).alias(name))
     slices = sliced.groupBy(_SLICE).agg(F.min(_INDEX), F.count("*")).collect()
     shifts = [0] * (max((row[_SLICE] for row in slices), default=0) + 1)
     for slice_id, first_index, size in sorted(slices):
@@ -137,6 +140,39 @@ def with_rank(
     return lookup(rows, ranks(rows, group, by, name, descending), [*group, *by], nulls_match=True)
 
 
+def store_and_rank(
+    rows: DataFrame, group: Sequence[str], by: Sequence[str], name: str, spread: str
+) -> tuple[DataFrame, DataFrame]:
+    """A stored copy of the rows, and that copy with SQL's ascending ``RANK``.
+
+    Unlike :func:`with_rank` this needs no join, which suits rows that are costly to compute and
+    seldom tie. Ties are sorted by ``spread``, so a common value still fills several slices.
+    """
+    sliced = _cut_into_slices(rows, [*group, *by, spread])
+    value, across = F.struct(*by), Window.partitionBy(*group).orderBy(_SLICE)
+    last_tie = F.max(F.struct(value.alias("value"), (-F.col(_INDEX)).alias("minus_start")))
+    summaries = sliced.groupBy(_SLICE, *group).agg(
+        F.count("*").alias("_rows"),
+        last_tie["value"].alias("_last"),
+        (1 - last_tie["minus_start"] - F.min(_INDEX)).alias("_rank"),
+    )
+    before = F.sum("_rows").over(across) - F.col("_rows")
+    last_rank = F.min(F.col("_before") + F.col("_rank")).over(Window.partitionBy(*group, "_last"))
+    carried = (
+        summaries.withColumn("_before", before)
+        .withColumn("_rank", last_rank)
+        .withColumn("_previous", F.lag(F.struct("_last", "_rank")).over(across))
+        .where("_before > 0")
+    )
+    # Only a slice's first group began in an earlier slice: one row per slice at most.
+    placed = _one_task_per_slice(sliced)
+    joined = lookup(placed, F.broadcast(carried), [_SLICE, *group], nulls_match=True)
+    inside = F.rank().over(Window.partitionBy(_SLICE, *group).orderBy(*by))
+    continued = F.when(value == F.col("_previous._last"), F.col("_previous._rank"))
+    rank = F.coalesce(continued, F.coalesce("_before", F.lit(0)) + inside)
+    return sliced.select(rows.columns), joined.select(*rows.columns, rank.alias(name))
+
+
 def top_ranked(rows: DataFrame, group: Sequence[str], by: str, name: str, top: int) -> DataFrame:
     """The rows whose rank by falling ``by`` is at most ``top``, with that rank; ties all stay.
 

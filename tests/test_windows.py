@@ -58,6 +58,15 @@ def test_ties_share_a_rank_and_a_running_sum(rows, descending):
     assert_same_rows(summed, rows.select("team", "score", F.sum("id").over(plain)).distinct())
 
 
+@pytest.mark.parametrize("group", ["team", "id < 0"], ids=["grouped", "one group"])
+def test_a_tie_that_fills_several_slices_keeps_one_rank(rows, group):
+    rows = rows.withColumn("team", F.expr(group))
+    stored, ranked = windows.store_and_rank(rows, ["team"], ["score"], "rank", spread="id")
+    assert_same_rows(stored, rows)
+    plain = Window.partitionBy("team").orderBy("score")
+    assert_same_rows(ranked, rows.select("*", F.rank().over(plain)))
+
+
 @pytest.mark.parametrize("top", [1, 30])
 def test_the_top_ranks_keep_all_ties(rows, top):
     plain = F.rank().over(Window.partitionBy("team").orderBy(F.desc("score")))
