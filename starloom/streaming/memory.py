@@ -10,7 +10,7 @@ from starloom.operators.pruning import BatchIds
 from starloom.sources.warehouse import Load
 
 _BUCKET = "id_bucket"
-# Runs of about a million consecutive ids go round a fixed number of buckets.
+# Runs of about a million consecutive ids are dealt in turn to a fixed number of buckets.
 _RUN_BITS = 20
 _BUCKETS = 4096
 
