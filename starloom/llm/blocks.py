@@ -4,6 +4,7 @@ The documents are shuffled once, into *blocks* of a few megabytes. A block aggre
 to say per key and sends that to the key's shard, so a key that is in every document still arrives
 only once per block. The replies are co-grouped with the same shuffled documents for the next pass.
 A block's content and order follow from the rows alone, so a lost task is simply computed again.
+Copies of a text are spread by their ids; only rows that agree in both id and text share a block.
 """
 
 from __future__ import annotations
