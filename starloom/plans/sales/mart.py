@@ -38,7 +38,7 @@ from starloom.plans.sales.star import (
     offers_to,
     stage_of,
 )
-from starloom.plans.sales.widths import write_fitting_stage
+from starloom.plans.sales.widths import require_fitting_dimensions, write_fitting_stage
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.tables import Source, on_snapshot_date
 from starloom.sources.warehouse import Warehouse
@@ -230,6 +230,8 @@ class Mart:
             refresh_dimension(warehouse, matched, offers, days[stage])
 
         run_for_each(spark, refresh, [d for d in DIMENSIONS if not is_done(d.table)])
+        if self.enforce_widths:
+            require_fitting_dimensions(warehouse)
         if not all(map(is_done, key_maps.TABLES.values())):
             self._store_key_maps(days)
 

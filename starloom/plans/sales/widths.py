@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.errors import EmptyExtract
+from starloom.errors import EmptyExtract, IntegrityError
 from starloom.functions.conditions import any_of, first_that_applies
 from starloom.functions.text import stored_length
 from starloom.operators.joins import lookup, union_all
 from starloom.plans.sales.extracts import MEMBER_STAGES, SALESPERSON_STAGE, Stage
 from starloom.plans.sales.orders import BUSINESS_NAMES, ORDER_STAGE
-from starloom.plans.sales.star import FACTS, SALESPERSON
+from starloom.plans.sales.star import CITY, DIMENSIONS, FACTS, SALESPERSON, stage_of
 from starloom.sources.warehouse import Tables, Warehouse
 
 
@@ -35,6 +35,18 @@ def write_fitting_stage(warehouse: Warehouse, stage: Stage, rows: DataFrame, day
             raise EmptyExtract(stage.table)
 
 
+def require_fitting_dimensions(warehouse: Warehouse) -> None:
+    """Raise if a current dimension row holds text beyond its declared width."""
+    overlong = []
+    for dimension in DIMENSIONS:
+        widths, prefix = stage_of(dimension).widths, "delivery_" if dimension is CITY else ""
+        too_long = any_of(stored_length(name) > widths[prefix + name] for name in dimension.columns)
+        rows = warehouse.read_active(dimension.table).where(too_long)
+        overlong.append(rows.select(F.lit(dimension.table).alias("table")))
+    if table := union_all(overlong).agg(F.min("table")).first()[0]:
+        raise IntegrityError(f"{table} holds text beyond its declared width")
+
+
 def width_outcomes(mart: Tables) -> DataFrame:
     """What became of each stage row and order line in a first load under enforced widths.
 

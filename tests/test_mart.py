@@ -205,6 +205,10 @@ def test_a_load_goes_through_even_if_no_row_of_a_stage_fits(mart_over):
     outcomes = width_outcomes(mart).where("status != 'accepted'")
     assert_same_rows(outcomes, [("supplier", 1, "too_long", "fax"), *lost])
 
+    mart.warehouse.store(CITY.table, mart.read(CITY.table).withColumn("state_code", F.lit("x" * 6)))
+    with pytest.raises(IntegrityError, match="dim_city holds text"):
+        mart.first_load()
+
 
 def test_summary_lookups_and_sql_report_follow_a_replaced_day(spark, mart_over):
     feed = TWO_DAYS | {"order_headers": [order(1, 1), order(2, 1, order_date=FEB)]}
