@@ -4,7 +4,7 @@ Shingles are counted over the whole corpus, each document derives its :mod:`.pre
 and documents that share one are verified on their sets. Equal sets take part as one *node*.
 
 To find the components, a group of near copies need not turn into all of its pairs. Each node is
-first compared with a single hub, which joins most of such a group. After that, only candidates from
+first compared with a hub or two, which joins most of such a group. After that, only candidates from
 different components are compared. All of those are, so no link that matters is lost.
 """
 
@@ -31,6 +31,7 @@ from starloom.operators.joins import attach, lookup, union_all
 
 # Shingles that share a key seem more frequent than they are, which costs time but no link.
 _KEYS_PER_BYTE = 1 << 6
+_CROWD = 8
 _PROFILE = (
     "node long, size long, digest binary, shared array<long>, "
     "signatures array<long>, reaches array<long>"
@@ -136,23 +137,32 @@ class JaccardJoin:
 
 
 def _hub_pairs(nodes: DataFrame) -> DataFrame:
-    """For each node one partner: the node that is the hub of most of its signatures.
+    """For each node two partners at most: of each kind, the hub of most of its signatures.
 
-    A signature's hub is the node with the most room to spare, as an original has among its copies.
+    A signature's first hub has the most room to spare, as an original has among its copies. That
+    may also be a longer text which quotes them all, so a crowded signature gets a second hub, drawn
+    by hash, that is likely to be one of the crowd.
     """
     postings = _postings(nodes)
-    spare = (F.col("reach") - F.col("size")).alias("spare")
-    hub = F.max(F.struct(spare, *_as_other("node", "size", "reach"))).alias("hub")
-    hubs = postings.groupBy("signature").agg(hub, F.count("*").alias("members"))
-    hubs = hubs.where("members > 1").select("signature", "hub.*")
+    spare = F.col("reach") - F.col("size")
+    member = F.struct(*_as_other("node", "size", "reach")).alias("member")
+    hubs = postings.groupBy("signature").agg(
+        F.count("*").alias("members"),
+        F.max(F.struct(spare, member))["member"].alias("central"),
+        F.max(F.struct(spare >= 0, F.xxhash64("node"), member))["member"].alias("drawn"),
+    )
+    both = F.array("central", F.when(F.col("members") >= _CROWD, F.col("drawn")))
+    hubs = hubs.where("members > 1").select("signature", both.alias("hubs"))
     votes = (
         lookup(postings, hubs, ["signature"], "inner")
+        .select("node", "size", "reach", F.posexplode("hubs").alias("kind", "hub"))
+        .select("*", "hub.*")
         .where((F.col("node") != F.col("other")) & _within_reach())
-        .groupBy("node", "other")
+        .groupBy("node", "kind", "other")
         .count()
     )
-    favourite = F.max(F.struct("count", "other"))["other"]
-    return votes.groupBy("node").agg(favourite.alias("other"))
+    favourite = F.max(F.struct("count", "other"))["other"].alias("other")
+    return votes.groupBy("node", "kind").agg(favourite).drop("kind")
 
 
 def _pairs_across(nodes: DataFrame) -> DataFrame:

@@ -44,6 +44,11 @@ def test_no_shard_gets_much_more_than_its_share(docs, monkeypatch, operator):
 
 
 def test_the_join_compares_each_copy_about_once(docs, monkeypatch):
+    # The others get a notice. A copy with that notice shares the copies' rarest shingles and has
+    # the most room to spare, but is too long to link with them.
+    noticed = docs.withColumn("text", F.concat("text", F.lit(f" {prose(random.Random(1), 70)}")))
+    quoting = noticed.where("doc_id = 0").withColumn("doc_id", F.lit(3 * COPIES))
+    docs = docs.where("doc_id % 3 = 0").union(noticed.where("doc_id % 3 > 0")).union(quoting)
     verified, compared = JaccardJoin._verified, []
 
     def count_and_verify(join: JaccardJoin, pairs: DataFrame) -> DataFrame:
