@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PORTION_SIZE = 4 << 20
+PORTION_SIZE = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -80,7 +80,7 @@ class PieceModel:
         data = marked.values
         begins = np.ones(len(data), bool)
         begins[1:] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        ids = self._cache.encode(Words.cut_before(marked, begins))
+        ids = self._cache.encode(Words.cut_before(marked, begins), self._encode_new)
         if self._spec.trainer_spec.byte_fallback:
             return ids
         # A run of unknown characters is one unknown piece.
@@ -156,7 +156,7 @@ class PieceModel:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_new)
+        return WordCache()
 
     @cached_property
     def _never_joined(self) -> np.ndarray:

@@ -38,7 +38,7 @@ class TextTokenizer:
         return Ragged.of_lists(pa.array(self._through_library(whole), pa.list_(pa.int32())))
 
     def _by_word(self, texts: pa.Array) -> Ragged:
-        return self._cache.encode(Words.of(Ragged.of_texts(texts)))
+        return self._cache.encode(Words.of(Ragged.of_texts(texts)), self._encode_new)
 
     def _through_library(self, texts: list[bytes]) -> list[list[int]]:
         decoded = [text.decode(errors="replace") for text in texts]
@@ -67,7 +67,7 @@ class TextTokenizer:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_new)
+        return WordCache()
 
     @cached_property
     def _works_by_word(self) -> bool:

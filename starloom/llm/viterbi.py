@@ -13,7 +13,7 @@ from math import inf
 
 # What SentencePiece charges for an unknown character, below the score of the rarest piece.
 _UNKNOWN_PENALTY = 10.0
-_CACHE_SIZE = 1 << 18
+_CACHE_SIZE = 1 << 17
 
 # At a trie node: its forward score, the last piece of its best split, and the longest end of its
 # prefix that could still grow into a piece.
@@ -29,11 +29,10 @@ class Segmenter:
     """
 
     def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
-        self._scores, self._merges = scores, merges
-        self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._openings = {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
-        self._pieces_ending = lru_cache(_CACHE_SIZE)(self._find_pieces_ending)
-        self._may_follow = lru_cache(_CACHE_SIZE)(self._merge_apart)
+        pieces = _Pieces(scores)
+        self._merges = merges
+        self._pieces_ending = lru_cache(_CACHE_SIZE)(pieces.ending)
+        self._may_follow = lru_cache(_CACHE_SIZE)(pieces.merge_apart)
 
     def split(self, words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word; a character that no piece covers stands alone.
@@ -66,7 +65,16 @@ class Segmenter:
             previous = word
             yield _backtrack(branch)
 
-    def _find_pieces_ending(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
+
+class _Pieces:
+    """Questions about a vocabulary whose answers are worth remembering."""
+
+    def __init__(self, scores: Mapping[str, float]) -> None:
+        self._scores = scores
+        self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        self._openings = {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
+
+    def ending(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
         """The longest end of the text that opens a piece, and the pieces it ends with.
 
         Those come longest first, each with its offset from the end and its score.
@@ -76,7 +84,7 @@ class Segmenter:
         scored = [(p, -len(p), self._scores.get(p, self._unknown_score)) for p in pieces]
         return next(end for end in ends if end in self._openings), scored
 
-    def _merge_apart(self, left: str, right: str) -> bool:
+    def merge_apart(self, left: str, right: str) -> bool:
         """Whether byte-pair merging turns the characters of two pieces into these pieces."""
         parts = list(left + right)
         score_of = self._scores.get

@@ -15,6 +15,8 @@ from starloom.llm.words import Words
 _SLOT_BITS = 21
 _MOST_IDS = 10_000_000
 
+_Encoder = Callable[[list[bytes]], Iterable[list[int]]]
+
 
 def read_vocabulary(name: str) -> bytes:
     """The content of a tokenizer's file. A relative name lies in ``TOKENIZER_DIR``, if set."""
@@ -22,18 +24,19 @@ def read_vocabulary(name: str) -> bytes:
 
 
 class WordCache:
-    """Remembers the ids of recent words, in under 150 MB whatever the corpus.
+    """Remembers the ids of recent words, in about 100 MB whatever the corpus.
 
     A word is known by a 128-bit hash and has one possible slot, which the latest word takes.
-    ``encode_new`` gets a batch's distinct unknown words in sorted order and gives the ids of each.
     """
 
-    def __init__(self, encode_new: Callable[[list[bytes]], Iterable[list[int]]]) -> None:
-        self._encode_new = encode_new
+    def __init__(self) -> None:
         self._forget()
 
-    def encode(self, words: Words) -> Ragged:
-        """The ids of each text: those of its words, one after the other."""
+    def encode(self, words: Words, encode_new: _Encoder) -> Ragged:
+        """The ids of each text: those of its words, one after the other.
+
+        ``encode_new`` gets the distinct unknown words in sorted order and gives the ids of each.
+        """
         if len(self._ids) > _MOST_IDS:
             self._forget()
         first, second = words.hashes(1), words.hashes(2)
@@ -43,27 +46,27 @@ class WordCache:
 
         same = Groups.of(first[missed], second[missed])
         new = same.first(missed)
-        learned = np.column_stack([first[new], second[new], self._learn(words.spellings(new))])
+        places = self._learn(words.spellings(new), encode_new)
+        learned = np.column_stack([first[new], second[new], places])
         entries[missed] = learned[same.spread(np.arange(len(new)))]
         takes_slot = changes(slots[new])
         self._slots[slots[new][takes_slot]] = learned[takes_slot]
 
-        starts, counts = entries.view(np.int64).T[2:]
-        per_word = Ragged(self._ids.take(ranges(starts, counts)), offsets_of(counts))
-        return per_word.regrouped(words.starts.offsets)
+        starts, counts = entries.view(np.int32).T[4:]
+        ids = np.frombuffer(self._ids, np.int32).take(ranges(starts, counts))
+        return Ragged(ids, offsets_of(counts)).regrouped(words.starts.offsets)
 
-    def _learn(self, spellings: list[bytes]) -> np.ndarray:
-        """Store the ids of new words, and give where those of each start and how many they are."""
+    def _learn(self, spellings: list[bytes], encode_new: _Encoder) -> np.ndarray:
+        """Store the ids of new words. Where a word's ids start and their count make one number."""
         order = sorted(range(len(spellings)), key=spellings.__getitem__)
-        ids, ends = array("i"), array("q", [0])
-        for own in self._encode_new([spellings[place] for place in order]):
-            ids.fromlist(own)
-            ends.append(len(ids))
-        places = np.empty((len(order), 2), np.uint64)
-        places[order] = np.column_stack([np.array(ends)[:-1] + len(self._ids), np.diff(ends)])
-        self._ids = np.concatenate([self._ids, np.array(ids, np.int32)])
-        return places
+        ends = array("i", [len(self._ids)])
+        for ids in encode_new([spellings[place] for place in order]):
+            self._ids.fromlist(ids)
+            ends.append(len(self._ids))
+        places = np.empty((len(order), 2), np.int32)
+        places[order] = np.column_stack([ends[:-1], np.diff(ends)])
+        return places.view(np.uint64)
 
     def _forget(self) -> None:
-        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
-        self._ids = np.empty(0, np.int32)
+        self._slots = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
+        self._ids = array("i")

@@ -46,6 +46,7 @@ def in_portions(
     """
 
     def apply(batch: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([kernel(batch[rows]) for rows in portions(batch)])
 
     ship_library(spark)
