@@ -84,12 +84,13 @@ class JaccardJoin:
 
         A null id comes last. Of rows that agree in id and text, any one stays.
         """
-        precedence = F.struct(F.isnull("doc_id"), F.struct("doc_id", "text_hash").alias("key"))
+        # With a plain key, the grouping and the join below share one shuffle of the texts.
+        key = F.concat_ws(" ", "doc_id", "text_hash").alias("key")
+        precedence = F.struct(F.isnull("doc_id"), "doc_id", key)
         kept = self._components().groupBy("group").agg(F.min(precedence)["key"].alias("key"))
-        key = F.struct(F.col("doc_id").alias("doc_id"), _text_hash()).alias("key")
-        rows = self._docs.select(key, F.struct("*").alias("row"))
-        unique = rows.repartition("key").dropDuplicates(["key"])
-        return unique.join(kept, "key", "left_semi").select("row.*")
+        rows = self._docs.select("doc_id", _text_hash(), F.struct("*").alias("row"))
+        unique = rows.select(key, "row").dropDuplicates(["key"])
+        return unique.join(kept.select("key").distinct(), "key").select("row.*")
 
     def representatives(self) -> DataFrame:
         """Per row: ``doc_id`` and ``representative_id``, the smallest id with the same set."""

@@ -10,6 +10,7 @@ from starloom.llm.jaccard_join import JaccardJoin
 from starloom.llm.prefix_signatures import PrefixScheme
 from tests.llm import brute_force
 from tests.llm.corpora import bag, frame, prose, with_clashing_columns
+from tests.plans import plan_of
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
@@ -69,13 +70,14 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     assert bag(found) == bag([*((doc_id, 9, 1) for doc_id, _ in chain), (20, 9, 20)])
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, no_broadcasts):
     rng = random.Random(3)
     first, second, third = (prose(rng, 80) for _ in range(3))
     kept = [(2, first), (2, second), (None, third), (7, None), (8, None), (9, "")]
-    dropped = [(3, first + " more"), (None, first), (2, second), (None, third)]
+    dropped = [(3, first + " more"), (None, first), (2, second), (None, third), (7, None)]
     result = JaccardJoin(with_clashing_columns(frame(spark, kept + dropped))).one_per_class()
     assert bag(result) == bag(with_clashing_columns(frame(spark, kept)))
+    assert plan_of(result).split("== Initial Plan ==")[1].count("hashpartitioning(key") == 2
 
 
 def test_an_empty_table_gives_no_rows(no_docs):
