@@ -38,18 +38,20 @@ def find_contamination(
     """
     hit_words = F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
     n_hit = F.size(F.array_distinct(F.flatten(hit_words)))
-    per_document = (
-        shared_windows(docs, benchmark, window, gram)
+    windows = materialize(_item_windows(benchmark, window))
+    hit = materialize(
+        _occurrences(docs, windows, window, gram)
         .groupBy("document")
         .agg(
             F.collect_set(F.struct("start", "length")).alias("spans"),
-            F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
+            F.sort_array(F.collect_set("digest")).alias("digests"),
         )
-        .select("document", "item_ids", n_hit.alias("n_hit"))
+        .select("document", "digests", _digest("digests").alias("selection"), n_hit.alias("n_hit"))
     )
     n_words = F.size(words_of(F.col("text"), _WORD)).cast("long")
     counted = docs.select("doc_id", _identity(docs).alias("document"), n_words.alias("n_words"))
-    return lookup(counted, per_document, ["document"]).select(
+    judged = lookup(counted, hit.drop("digests"), ["document"])
+    return lookup(judged, _items_by_selection(hit, windows), ["selection"]).select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -62,13 +64,28 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`find_contamination` finds clean."""
-    hit = materialize(shared_windows(docs, benchmark, window, gram).select("document").distinct())
+    windows = materialize(_item_windows(benchmark, window))
+    hit = materialize(_occurrences(docs, windows, window, gram).select("document").distinct())
     return docs.join(hit, _identity(docs) == hit["document"], "left_anti")
 
 
-def shared_windows(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """Each occurrence of an item's window: ``document``, ``start``, ``length`` and ``item_id``."""
-    windows = materialize(_item_windows(benchmark, window))
+def _items_by_selection(hit: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` of each ``selection``: a set of windows that some document has.
+
+    Documents with the same windows share one list, so a passage that stands in many documents and
+    in many items does not turn into all of their pairs.
+    """
+    selections = hit.select("selection", "digests").distinct()
+    return (
+        selections.select("selection", F.explode("digests").alias("digest"))
+        .join(windows.select("digest", "item_id"), "digest")
+        .groupBy("selection")
+        .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+    )
+
+
+def _occurrences(docs: DataFrame, windows: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each occurrence of a window: ``document``, ``start``, ``length`` and its ``digest``."""
     counts = dict(windows.groupBy("length").count().collect())
     small = sum(counts.values()) <= _MAX_BROADCAST_FINGERPRINTS
 
@@ -82,8 +99,8 @@ def shared_windows(docs: DataFrame, benchmark: DataFrame, window: int, gram: int
         _extended_hits(texts, wanted, shortest, min(gram, shortest), window, small)
         for shortest, wanted in by_shortest.items()
     ]
-    passages = windows.select(F.array_join("words", " ").alias("passage"), "item_id")
-    return union_all(candidates).join(passages, "passage").drop("passage")
+    passages = windows.select(F.array_join("words", " ").alias("passage"), "digest").distinct()
+    return lookup(union_all(candidates), passages, ["passage"], "inner").drop("passage")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -98,6 +115,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
             F.slice("words", F.col("start") + 1, length).alias("words"),
         )
         .distinct()
+        .withColumn("digest", _digest("words"))
     )
 
 
@@ -157,6 +175,10 @@ def winnow(rows: DataFrame, span: int, gram: int) -> DataFrame:
     )
 
 
+def _digest(strings: Column | str) -> Column:
+    return F.sha2(F.array_join(strings, " "), 256)
+
+
 def _words(text: Column) -> Column:
     return words_of(ascii_lower(text), _WORD)
 

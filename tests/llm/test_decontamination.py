@@ -42,6 +42,23 @@ def test_ties_between_equal_hashes_lose_no_window(spark):
     assert bag(found) == bag(brute_force.contamination(docs, items, 10))
 
 
+def test_a_passage_in_many_documents_and_items_makes_one_list(spark, monkeypatch):
+    rng = random.Random(3)
+    instruction = prose(rng, 12)
+    docs = [(n, f"document{n} {instruction} {n}") for n in range(300)]
+    items = [(n, f"{instruction} item{n}") for n in range(200)]
+    list_items, lists = decontamination._items_by_selection, []
+
+    def list_and_keep(*arguments):
+        lists.append(list_items(*arguments))
+        return lists[-1]
+
+    monkeypatch.setattr(decontamination, "_items_by_selection", list_and_keep)
+    found = find_contamination(frame(spark, docs), spark.createDataFrame(items, ITEMS))
+    assert bag(found) == bag(brute_force.contamination(docs, items, 10))
+    assert [rows.count() for rows in lists] == [1]
+
+
 def test_few_fingerprints_cover_every_window(spark):
     text = spark.createDataFrame([(prose(random.Random(2), 2000).split(),)], "words array<string>")
     kept = sorted(row.position for row in winnow(text, 10, 4).select("position").collect())
