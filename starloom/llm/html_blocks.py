@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import Enum
-from functools import lru_cache
 from html import unescape
 
+from starloom.llm.html_marks import HEADINGS, Mark, mark_of
+
 # Tags by the way a browser treats them.
 _BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -16,9 +16,7 @@ _BLOCK = frozenset(
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends. Every block also ends a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -29,19 +27,6 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in a class, id or role, by which authors mark the parts of a page.
-_CONTENT_TAGS = frozenset({"article", "main"})
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_CONTENT_WORDS = re.compile("article|articlebody|entry|main|post|story")
-_FURNITURE_WORDS = re.compile(
-    "ads?|adsbygoogle|advert.*|alert|alertdialog|aside|banner|breadcrumbs?|comments?|commentlist|"
-    "complementary|consent|contentinfo|cookies?|copyright|crumbs|dialog|discussion|disqus|foot|"
-    "footer|gdpr|header|legal|login|masthead|menu|menubar|modal|nav|navbar|navigation|newsletter|"
-    "notices?|overlay|pager|pagination|paywall|popup|promo.*|recommend.*|related|replies|reply|"
-    "respond|search|share|sharing|side|sidebar|signup|social|sponsor.*|subscribe|tags|toolbar|"
-    "topbar|trending|widgets?"
-)
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -50,26 +35,31 @@ _MARKUP = re.compile(
             | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-class Mark(Enum):
-    """What an element's own markup says about it."""
-
-    NONE, CONTENT, FURNITURE, HIDDEN = range(4)
+_TITLE = re.compile(r"<title[^<>]*+>([^<]*+)", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``box`` is the nearest enclosing element that is laid out as a block."""
+    """An element that is laid out as a block. ``box`` is the nearest such one around it.
+
+    It holds the page's text blocks from number ``first`` up to ``end``.
+    """
 
     tag: str
     attributes: str
     mark: Mark
     box: Element | None
     depth: int
+    first: int = 0
+    end: int = 0
+
+    @property
+    def numbers(self) -> range:
+        return range(self.first, self.end)
+
+    @property
+    def kind(self) -> tuple[str, str]:
+        return self.tag, self.attributes
 
 
 @dataclass(slots=True)
@@ -89,7 +79,7 @@ def read_page(html: str) -> tuple[list[Element], list[TextBlock]]:
     line break is white space, and two in a row end a block.
     """
     reader = _Reader()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
     reader.text(parts[0])
     for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
         if tag and tag[0] == "/":
@@ -98,10 +88,17 @@ def read_page(html: str) -> tuple[list[Element], list[TextBlock]]:
             reader.start(tag.lower(), attributes)
         if text:
             reader.text(text)
-    reader.end_block()
+    while reader.box:
+        reader.close_box()
     return reader.elements, reader.blocks
 
 
+def title_of(html: str) -> str:
+    """The text of the page's title, which is empty if it has none."""
+    found = _TITLE.search(html)
+    return " ".join(unescape(found[1]).split()) if found else ""
+
+
 class _Reader:
     def __init__(self) -> None:
         self.box = Element("html", "", Mark.NONE, None, 0)
@@ -128,31 +125,37 @@ class _Reader:
                 self._line_break(ends_block=tag == "hr" or self.after_break)
             return
 
-        mark = _mark_of(tag, attributes)
+        mark = mark_of(tag, attributes)
         hides = mark is Mark.HIDDEN
         # A marked inline element between blocks, such as an advert in a span, is a box too.
-        boxed = tag in _BLOCK or (mark is Mark.FURNITURE and not self._in_running_text())
+        apart = mark in (Mark.HEADER, Mark.FURNITURE) and not self._in_running_text()
+        boxed = tag in _BLOCK or apart
         self.open.append((tag, boxed, hides))
         self.open_counts[tag] += 1
         self.hidden += hides
         if boxed:
             self.end_block()
-            self.box = Element(tag, attributes, mark, self.box, self.box.depth + 1)
+            depth = self.box.depth + 1
+            self.box = Element(tag, attributes, mark, self.box, depth, len(self.blocks))
             self.elements.append(self.box)
 
     def end(self, tag: str) -> None:
-        if tag in _HEADINGS and self.box.tag in _HEADINGS:
+        if tag in HEADINGS and self.box.tag in HEADINGS:
             tag = self.box.tag
         closed = None
         while closed != tag and self.open_counts.get(tag):
             closed, boxed, hides = self.open.pop()
             self.open_counts[closed] -= 1
             if boxed:
-                self.end_block()
-                self.box = self.box.box
+                self.close_box()
                 self.shallowest = min(self.shallowest, self.box.depth)
             self.hidden -= hides
 
+    def close_box(self) -> None:
+        self.end_block()
+        self.box.end = len(self.blocks)
+        self.box = self.box.box
+
     def text(self, raw: str) -> None:
         blank = raw.isspace()
         if self.hidden or (blank and not self.pieces):
@@ -182,27 +185,4 @@ class _Reader:
         self.after_break = True
 
     def _in_running_text(self) -> bool:
-        return bool(self.pieces) or self.box.tag in _HEADINGS or self.box.tag in ("p", "pre")
-
-
-@lru_cache(1 << 12)
-def _mark_of(tag: str, attributes: str) -> Mark:
-    values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    if tag in ("html", "body"):
-        return Mark.NONE
-    if (
-        tag in _INVISIBLE
-        or "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(values.get("style", ""))
-    ):
-        return Mark.HIDDEN
-    # A heading's id repeats its words, which say nothing about its part in the page.
-    naming = ("class", "role", "itemprop") + (() if tag in _HEADINGS else ("id",))
-    names = " ".join(values.get(name, "") for name in naming)
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
-    if tag in _FURNITURE_TAGS or any(map(_FURNITURE_WORDS.fullmatch, words)):
-        return Mark.FURNITURE
-    if tag in _CONTENT_TAGS or any(map(_CONTENT_WORDS.fullmatch, words)):
-        return Mark.CONTENT
-    return Mark.NONE
+        return bool(self.pieces) or self.box.tag in HEADINGS or self.box.tag in ("p", "pre")

@@ -8,7 +8,6 @@ by further edges, so a short line stays with the paragraphs around it and a long
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log
 from typing import NamedTuple
@@ -20,18 +19,18 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import Ragged
 from starloom.llm.frames import sample_of
-from starloom.llm.html_blocks import Element, Mark, read_page
+from starloom.llm.html_blocks import Element
+from starloom.llm.html_layout import PROSE_TAGS, Layout
+from starloom.llm.html_marks import Mark
 from starloom.llm.min_cut import source_side
 from starloom.llm.workers import in_portions
 
-_PROSE_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
-_PART_TAGS = frozenset("blockquote dd dl li ol ul".split())
-_PAGE_TAGS = ("html", "body")
 _SENTENCE_ENDS = ".!?:\"”…。"
-# Headings that open a part of the page which is not the article.
-_APPENDIX_HEADING = re.compile(
-    r"(\d+ |reader |leave a )?(comments?|repl(y|ies)|responses|related \w+s)( \(\d+\))?", re.I
-)
+# Stock phrases of legal notices and of appeals to the reader, and the most such a notice runs to.
+_NOTICE = re.compile("©|all rights reserved|(we use|uses) cookies|privacy policy|our newsletter")
+_NOTICE_LENGTH = 300
+# Lengths count relative to this, or a fit would use their weight as a second, looser bias.
+_USUAL_LENGTH = 100
 
 # Capacities are log odds in hundredths.
 _SCALE = 100
@@ -43,13 +42,14 @@ _SIBLING_TIE = 50
 class BlockWeights(NamedTuple):
     """What each feature adds to a block's log odds. The defaults are the prior of a fit."""
 
-    bias: float = -4.2
+    bias: float = -2.6
     log_length: float = 0.35
     link_share: float = -5.0
     ends_sentence: float = 0.4
     prose_tag: float = 0.6
     headline: float = 4.0
     in_body: float = 3.8
+    notice: float = -3.4
 
 
 def extract_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights()) -> DataFrame:
@@ -105,27 +105,23 @@ def _pages(htmls: pa.Array) -> Iterator[Page]:
 
 
 class Page:
-    """A page's text blocks, with what their place in the tree says about them."""
+    """A page's text blocks as the nodes of a graph."""
 
     def __init__(self, html: str) -> None:
-        self.elements, self.blocks = read_page(html)
-        self.marks = self._inherited_marks()
+        self.layout = Layout(html)
+        self.blocks, self.marks = self.layout.blocks, self.layout.marks
 
     def main_text(self, weights: BlockWeights) -> str:
         if not self.blocks:
             return ""
         odds = (np.array(self._features()) * weights).sum(axis=1) * _SCALE
-        leanings = [
-            own + _MARK_ODDS[self.marks[block.element]]
-            for own, block in zip(odds.astype(int).tolist(), self.blocks)
-        ]
+        leanings = [int(own) + _MARK_ODDS[mark] for own, mark in zip(odds.tolist(), self.marks)]
         content = source_side(leanings, self._ties())
         return "\n\n".join(block.text for block, kept in zip(self.blocks, content) if kept)
 
     def marked_examples(self) -> list[tuple[float, ...]]:
         """The features of each block that the markup decides, followed by 1 for content or 0."""
-        marks = (self.marks[block.element] for block in self.blocks)
-        labelled = zip(self._features(), marks)
+        labelled = zip(self._features(), self.marks)
         return [(*own, mark is Mark.CONTENT) for own, mark in labelled if mark is not Mark.NONE]
 
     def _ties(self) -> Iterator[tuple[int, int, int]]:
@@ -140,109 +136,16 @@ class Page:
 
     def _features(self) -> list[tuple[float, ...]]:
         """Per block, the values that :class:`BlockWeights` weighs."""
-        body = self._body()
-        headline = None
-        for block in self.blocks:
-            if block.element.tag == "h1" and self.marks[block.element] is not Mark.FURNITURE:
-                headline = block
-            if block.element in body:
-                break
         return [
             (
                 1.0,
-                log(len(block.text)),
+                log(len(block.text) / _USUAL_LENGTH),
                 block.link_share**2,
                 block.text[-1] in _SENTENCE_ENDS,
-                block.element.tag in _PROSE_TAGS,
-                block is headline,
-                block.element in body,
+                block.element.tag in PROSE_TAGS,
+                number == self.layout.headline,
+                number in self.layout.body,
+                len(block.text) <= _NOTICE_LENGTH and bool(_NOTICE.search(block.text.lower())),
             )
-            for block in self.blocks
+            for number, block in enumerate(self.blocks)
         ]
-
-    def _inherited_marks(self) -> dict[Element, Mark]:
-        """Each element's mark, or that of the elements around it; furniture prevails.
-
-        An article inside another, and a part headed like comments, count as furniture too. Such a
-        mark is void on a wrapper of the page, as in ``class="with-sidebar"``, and on the article or
-        the part of it that holds the headline.
-        """
-        lengths: dict[Element | None, int] = defaultdict(int)
-        for block in self.blocks:
-            lengths[block.element] += len(block.text)
-        first_children = {element.box: element for element in reversed(self.elements)}
-        appendices = {
-            block.element.box
-            for block in self.blocks
-            if block.element.tag in ("h2", "h3", "h4")
-            and first_children[block.element.box] is block.element
-            and _APPENDIX_HEADING.fullmatch(block.text)
-        }
-        titled: set[Element | None] = set()
-        for element in reversed(self.elements):
-            lengths[element.box] += lengths[element]
-            if element in titled or element.tag in ("h1", "main"):
-                titled.update((element, element.box))
-
-        marks, in_article = {None: Mark.NONE}, set()
-        for element in self.elements:
-            around, own = marks[element.box], element.mark
-            nested = element.tag == "article" and element.box in in_article
-            if element.tag == "article" or element.box in in_article:
-                in_article.add(element)
-            if own is Mark.FURNITURE or nested or element in appendices:
-                share = lengths[element] / max(lengths[None], 1)
-                in_content = around is Mark.CONTENT or element.tag in ("article", "main")
-                leads = element in titled and (share > 0.5 or in_content)
-                wraps = share > 0.9 and (element.tag == "form" or own is not Mark.FURNITURE)
-                own = Mark.NONE if leads or wraps else Mark.FURNITURE
-            decides = around is not Mark.FURNITURE and own in (Mark.CONTENT, Mark.FURNITURE)
-            marks[element] = own if decides else around
-        return marks
-
-    def _body(self) -> set[Element]:
-        """The elements of the article's body: around the most prose, with its sibling sections.
-
-        Prose counts half from one level further down, and threefold if it is marked as content or
-        stands beside a headline.
-        """
-        prose: dict[Element, float] = defaultdict(float)
-        n_blocks, headed = Counter(), set()
-        for block in self.blocks:
-            element = block.element
-            if self.marks[element] is not Mark.FURNITURE:
-                holder = element.box if element.tag in _PROSE_TAGS else element
-                length = len(block.text) * (1 - block.link_share)
-                length *= 3 if self.marks[element] is Mark.CONTENT else 1
-                prose[holder] += length
-                prose[holder.box or holder] += length / 2
-                n_blocks[holder] += 1
-                if element.tag == "h1" and holder.tag not in _PAGE_TAGS:
-                    headed.add(holder)
-        if not prose:
-            return set()
-        best = max(prose, key=lambda holder: prose[holder] * (3 if holder in headed else 1))
-        if n_blocks[best] == 1 and best.tag == "div" and best.box.tag not in _PAGE_TAGS:
-            best = best.box
-        while best.tag in _PART_TAGS:
-            best = best.box
-        return self._around(best, prose_only=best.tag in _PAGE_TAGS and n_blocks[best] > 1)
-
-    def _around(self, core: Element, prose_only: bool) -> set[Element]:
-        """The article that holds an element, or else it and its siblings of the same kind.
-
-        ``prose_only`` is for paragraphs that stand directly on the page, among its other boxes.
-        """
-        article = core
-        while article and article.tag != "article":
-            article = article.box
-        named = core.attributes or core.tag == "section"
-        kind = (core.box, core.tag, core.attributes) if named else None
-
-        body = {article or core}
-        for element in self.elements:
-            foreign = prose_only and element.tag not in _PROSE_TAGS | _PART_TAGS
-            alike = (element.box, element.tag, element.attributes) == kind
-            if alike or (element.box in body and not foreign):
-                body.add(element)
-        return body

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations, product
 
 import pytest
@@ -10,43 +11,8 @@ import pytest
 from starloom.llm.html_blocks import read_page
 from starloom.llm.html_extraction import BlockWeights, Page, extract_main_text, fit_block_weights
 from starloom.llm.min_cut import source_side
-from tests.llm.corpora import bag, prose, with_clashing_columns
-
-_rng = random.Random(0)
-FIRST, SECOND, NOISE = (prose(_rng, n_words) + "." for n_words in (60, 40, 70))
-MAIN_TEXT = f"The title\n\n{FIRST}\n\nShort\n\n{SECOND}"
-PARAGRAPHS = f"<p>{FIRST}<p>Short<p>{SECOND}</p>"
-ARTICLE = f"<h1>The title</h1>{PARAGRAPHS}"
-LINKS = "<ul>" + '<li><a href="/">Some other page</a>' * 5 + "</ul>"
-
-LAYOUTS = {
-    "landmarks": f"""<header><h1>Site</h1>{LINKS}</header><main><article>{ARTICLE}</article></main>
-        <aside><p>{NOISE}</aside><footer>{NOISE}</footer>""",
-    "class names": f"""<div class="cookieBanner"><p>{NOISE}</div><div id=x>{ARTICLE}</div>
-        <div class='right-sidebar'><p>{NOISE}<p>{NOISE}</div>""",
-    "no names": f"""<div>{LINKS}</div><div>We use cookies on this site.</div><div>{ARTICLE}</div>
-        <div><h3>More</h3>{LINKS}</div><div>Copyright 2020. All rights reserved.</div>""",
-    "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>Imprint and contact</table>",
-    "line breaks": f"{LINKS}<div><h1>The title</h1>{FIRST}<br><br>Short<br> <br>{SECOND}",
-    "flat": f"<body>{LINKS}<div>We use cookies on this site.</div>{ARTICLE}<div>Imprint</div>",
-    "wrapped paragraphs": f"""{LINKS}<h1>The title</h1><div><div><p>{FIRST}</div><div><p>Short</div>
-        <div><p>{SECOND}</div></div><div>Imprint</div>""",
-    "comments inside": f"""<article class="post has-comments">{ARTICLE}<article><p>{NOISE}</article>
-        <section><h2>Comments (2)</h2><p>{NOISE}<p>{NOISE}</section></article>""",
-    "paragraphs as divs": f"""<div>{LINKS}</div><div><h1>The title</h1><div>{FIRST}</div>
-        <div>Short</div><div>{SECOND}</div></div><div>Imprint</div>""",
-    "furniture inside": f"""<article><header><h1>The title</h1></header><p>{FIRST}</p>
-        <div class="ad-slot"><p>{NOISE}</div><p>Short<form><label>Your mail</label></form>
-        <p>{SECOND}</p><ins class=adsbygoogle>Buy now</ins>{LINKS}<footer>Filed</article>""",
-    "long comments": f"""<article>{ARTICLE}</article>
-        <section id="comments">{f"<article><p>{NOISE}</article>" * 30}</section>""",
-    "unnamed comments": f"""<div>{ARTICLE}</div>
-        <div><h3>6 replies</h3>{f"<div><b>Reader</b><p>{NOISE}</div>" * 6}</div>""",
-    "wrappers": f"""<body class="has-comments"><form><div class="with-sidebar"><nav>{LINKS}</nav>
-        <div>{ARTICLE}</div></div></form>""",
-    "sections": f"""<nav>{LINKS}</nav><h1>The title</h1><div class=a><p>{FIRST}<p>Short</div>
-        <div class=b>{LINKS}</div><div class=a><p>{SECOND}</div>""",
-}
+from tests.llm.corpora import bag, with_clashing_columns
+from tests.llm.web_pages import FIRST, LAYOUTS, LINKS, MAIN_TEXT, REMARK, SECOND, interrupted_by
 
 
 def test_the_cut_is_the_cheapest_labelling():
@@ -69,6 +35,39 @@ def test_only_the_article_is_left(layout):
     assert Page(LAYOUTS[layout]).main_text(BlockWeights()) == MAIN_TEXT
 
 
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        ("<h2>A heading</h2><ul><li>One<li>Two</ul>", ["A heading", "One", "Two"]),
+        ("<table><tr><th>Comments<th>Day<tr><td>4<td>2</table>", ["Comments", "Day", "4", "2"]),
+        (f"<blockquote><p>{REMARK}</blockquote><pre>x  = 1</pre>", [REMARK, "x = 1"]),
+        (f"<ol>{f'<li><b>A step</b><p>{REMARK}' * 3}</ol>", ["A step", REMARK] * 3),
+        ("<p>The court read the privacy policy.", ["The court read the privacy policy."]),
+        (f"<h2>Advertising</h2><p>{REMARK}", ["Advertising", REMARK]),
+        (f"<div class='hidden md:block'><p>{REMARK}</div>", [REMARK]),
+    ],
+)
+def test_parts_of_the_article_stay(part, blocks):
+    expected = ["The title", FIRST, *blocks, "Short", SECOND]
+    assert Page(interrupted_by(part)).main_text(BlockWeights()).split("\n\n") == expected
+
+
+def test_a_page_of_furniture_has_no_text():
+    html = f"<header><h1>Site</h1><p>Our motto.</p>{LINKS}</header><footer>Imprint</footer>"
+    assert Page(html).main_text(BlockWeights()) == ""
+
+
+def test_shuffled_markup_gives_some_of_its_blocks_in_order():
+    rng = random.Random(0)
+    pieces = re.split("(?=<)", "".join(LAYOUTS.values()))
+    for _ in range(2000):
+        html = "".join(rng.choices(pieces, k=rng.randint(0, 40)))
+        page = Page(html)
+        blocks = (block.text for block in page.blocks)
+        kept = filter(None, page.main_text(BlockWeights()).split("\n\n"))
+        assert all(text in blocks for text in kept)
+
+
 def test_neighbours_keep_a_block_that_would_go_alone():
     html = f"<article><p>{FIRST}<p><a href=x>The source of this claim.</a><p>{SECOND}</article>"
     assert "The source" in Page(html).main_text(BlockWeights())
