@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
@@ -46,6 +47,8 @@ from starloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _CUTOFF_MARK = f"{FACTS}.entered_before"
+# Until there is a cutoff: how much of the feed each day had when it was loaded.
+_TALLIES_MARK = f"{FACTS}.day_tallies"
 # Set while the order stage holds the whole feed, to the moment at which that ended.
 _FULL_STAGE_MARK = f"{ORDER_STAGE}.whole_feed_before"
 _MATCHING_MARK = "mart.ignores_case"
@@ -118,9 +121,16 @@ class Mart:
         Both ends are included and ``None`` is unbounded. A range without any order raises
         :class:`EmptyExtract` and changes nothing.
         """
-        span = [(first or date.min, last or date.max)]
-        self._stage_orders(OrderFeed.of(self.source).between(first, last), span)
-        self._load_stage(span, marks={})
+        feed = OrderFeed.of(self.source).between(first, last)
+        first, last = first or date.min, last or date.max
+        tallies, _ = run_together(
+            self.warehouse.spark,
+            lambda: {} if self.cutoff() else feed.tallies(),
+            lambda: self._stage_orders(feed, [(first, last)]),
+        )
+        tallies |= {day: own for day, own in self._tallies().items() if not first <= day <= last}
+        noted = json.dumps({day.isoformat(): own for day, own in sorted(tallies.items())})
+        self._load_stage([(first, last)], {_TALLIES_MARK: noted})
 
     def run_period(
         self, run_date: date, first: date | None, last: date | None, retry_rejects: bool = False
@@ -145,7 +155,7 @@ class Mart:
         feed = OrderFeed.of(self.source)
         until = max(until or feed.end(), self.cutoff() or datetime.min)
         feed = feed.entered_before(until)
-        late = [day for day in feed.days_touched_since(self.cutoff()) if day < (first or date.min)]
+        late = [day for day in self._days_behind(feed) if day < (first or date.min)]
         days = [*late, *feed.days_between(first, last)]
         self._reload(feed.on_days(days), days, until)
         return days
@@ -155,7 +165,7 @@ class Mart:
 
         Only rows entered before ``until`` are seen; by default all are. The new cutoff is
         published with the facts, so a failed run leaves its rows to the next. A mart that was only
-        loaded by days has no cutoff yet, and its first call reloads them all.
+        loaded by days has no cutoff yet; its first call loads the new and the changed days.
         """
         feed = OrderFeed.of(self.source)
         until = until or feed.end()
@@ -164,8 +174,8 @@ class Mart:
             return []
 
         feed = feed.entered_before(until)
-        days = feed.days_touched_since(since)
-        self._reload(feed.on_days(days) if since else feed, days, until)
+        days = self._days_behind(feed)
+        self._reload(feed.on_days(days) if since or self._tallies() else feed, days, until)
         return days
 
     def retry_rejects(self, run_date: date | None = None) -> None:
@@ -199,6 +209,16 @@ class Mart:
                 lambda: facts.require_known_keys(passed, self),
             )
 
+    def _days_behind(self, feed: OrderFeed) -> list[date]:
+        """The days for which the feed has other rows than were loaded."""
+        if loaded := self._tallies():
+            return sorted(day for day, own in feed.tallies().items() if own != loaded.get(day))
+        return feed.days_touched_since(self.cutoff())
+
+    def _tallies(self) -> dict[date, str]:
+        noted = None if self.cutoff() else self.warehouse.mark(_TALLIES_MARK)
+        return {date.fromisoformat(day): own for day, own in json.loads(noted or "{}").items()}
+
     def _begin_period(self, run_date: date, first: date | None, last: date | None) -> None:
         self.refresh_dimensions(run_date)
         if last:

@@ -94,6 +94,19 @@ class OrderFeed:
         with_new_lines = BatchIds(self.lines.where(recent), "order_id").narrow(self.headers)
         return distinct_days(self.headers.where(recent).unionByName(with_new_lines), "order_date")
 
+    def tallies(self) -> dict[date, str]:
+        """Per order day, its number of rows and its latest entry, which a new row changes."""
+        columns = ("order_id", "entered_at")
+        per_order = (
+            self.headers.select(*columns)
+            .union(self.lines.select(*columns))
+            .groupBy("order_id")
+            .agg(F.count("*").alias("rows"), F.max("entered_at").alias("latest"))
+        )
+        dated = per_order.join(self.distinct_orders("order_date").dropna(), "order_id")
+        tally = F.concat_ws(" ", F.sum("rows"), F.max("latest"))
+        return dict(dated.groupBy("order_date").agg(tally).collect())
+
     def _of_orders(self, condition: Column) -> OrderFeed:
         """Lines carry no date, so they are narrowed by the ids of the chosen orders."""
         headers = self.headers.where(condition)

@@ -315,6 +315,21 @@ def test_catching_up_rewrites_only_touched_days_and_then_moves_the_cutoff(mart_o
     assert mart.catch_up(quiet_until) == [] and mart.cutoff() == quiet_until
 
 
+def test_the_first_catch_up_leaves_alone_the_loaded_days_that_gained_no_row(mart_over):
+    headers, lines = [order(1, 1), order(2, 2), order(3, 3)], [line(1, 1), line(2, 2), line(3, 3)]
+    mart = mart_over(order_headers=headers, order_lines=lines)
+    mart.refresh_dimensions()
+    mart.load_days(JAN, JAN)
+    mart.load_days(SECOND, SECOND)
+    untouched = folders_of(mart, 20130101)
+
+    mart = mart_over(order_headers=headers, order_lines=[*lines, line(4, 2)])
+    assert mart.catch_up() == [SECOND, THIRD]
+    assert stored_lines(mart) == [1, 2, 3, 4]
+    assert folders_of(mart, 20130101) == untouched
+    assert mart.catch_up() == []
+
+
 def test_the_report_counts_only_facts_since_its_date(mart_over):
     mart = mart_over(
         order_headers=[order(1, 1), order(2, 2)],
