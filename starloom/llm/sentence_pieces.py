@@ -22,6 +22,8 @@ from starloom.llm.workers import in_portions
 # The model's mark for a space. Here a plain space stands for it, in pieces and texts alike.
 _MARK = "▁"
 _Kind = ModelProto.SentencePiece
+# What a unigram model scores a user-defined piece for each byte after its first.
+_USER_PIECE_BONUS = 0.1
 
 
 def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
@@ -68,10 +70,8 @@ class PieceModel:
         training = spec.trainer_spec
         if training.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
             raise ValueError("only unigram and byte-pair models are supported")
-        if training.treat_whitespace_as_suffix or any(
-            piece.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for piece in spec.pieces
-        ):
-            raise ValueError("trailing marks and user-defined or unused pieces are not supported")
+        if training.treat_whitespace_as_suffix or any(p.type == _Kind.UNUSED for p in spec.pieces):
+            raise ValueError("trailing marks and unused pieces are not supported")
         self._serialized = serialized
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -146,13 +146,22 @@ class PieceModel:
 
     @cached_property
     def _ids(self) -> dict[str, int]:
-        pieces = enumerate(self._spec.pieces)
-        return {p.piece.replace(_MARK, " "): n for n, p in pieces if p.type == _Kind.NORMAL}
+        return {
+            own.piece.replace(_MARK, " "): n
+            for n, own in enumerate(self._spec.pieces)
+            if own.type in (_Kind.NORMAL, _Kind.USER_DEFINED) and " " not in own.piece
+        }
 
     @cached_property
     def _segmenter(self) -> Segmenter:
-        scores = {piece: self._spec.pieces[n].score for piece, n in self._ids.items()}
-        return Segmenter(scores, merges=self._spec.trainer_spec.model_type == TrainerSpec.BPE)
+        """A byte-pair model cuts user-defined pieces out first; a unigram model favours them."""
+        pieces = {piece: self._spec.pieces[n] for piece, n in self._ids.items()}
+        scores = {piece: own.score for piece, own in pieces.items() if own.type == _Kind.NORMAL}
+        user_defined = pieces.keys() - scores.keys()
+        if self._spec.trainer_spec.model_type == TrainerSpec.BPE:
+            return Segmenter(scores, merges=True, fixed=user_defined)
+        bonuses = {piece: _USER_PIECE_BONUS * (len(piece.encode()) - 1) for piece in user_defined}
+        return Segmenter(scores | bonuses, merges=False)
 
     @cached_property
     def _cache(self) -> WordCache:

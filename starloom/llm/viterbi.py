@@ -7,7 +7,8 @@ word pays only for the characters that it does not share with the word before.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import lru_cache
 from math import inf
 
@@ -26,10 +27,16 @@ class Segmenter:
     A unigram model wants the highest sum of ``scores``. A byte-pair model merges neighbours in the
     order of the scores, and its result is the one split in which every two neighbouring pieces
     would on their own merge into just those two. Allowing no other step leaves that single path.
+
+    ``fixed`` pieces are taken as they stand, leftmost and longest first, and the rest is split.
     """
 
-    def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
+    def __init__(
+        self, scores: Mapping[str, float], merges: bool, fixed: Collection[str] = ()
+    ) -> None:
         pieces = _Pieces(scores)
+        longest_first = "|".join(map(re.escape, sorted(fixed, key=len, reverse=True)))
+        self._fixed = re.compile(f"({longest_first})") if fixed else None
         self._merges = merges
         self._pieces_ending = lru_cache(_CACHE_SIZE)(pieces.ending)
         self._may_follow = lru_cache(_CACHE_SIZE)(pieces.merge_apart)
@@ -39,6 +46,18 @@ class Segmenter:
 
         Any order of words gives the same splits, and sorted order shares the most work.
         """
+        return self._split_around_fixed(words) if self._fixed else self._traverse(words)
+
+    def _split_around_fixed(self, words: Iterable[str]) -> Iterator[list[str]]:
+        cut = [self._fixed.split(word) for word in words]
+        between = self._traverse(part for parts in cut for part in parts[::2])
+        for parts in cut:
+            pieces = next(between)
+            for fixed in parts[1::2]:
+                pieces += [fixed, *next(between)]
+            yield pieces
+
+    def _traverse(self, words: Iterable[str]) -> Iterator[list[str]]:
         pieces_ending, may_follow, merges = self._pieces_ending, self._may_follow, self._merges
         branch: list[_Node] = [(0.0, "", "")]
         previous = ""

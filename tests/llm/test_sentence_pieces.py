@@ -45,6 +45,26 @@ def test_both_directions_agree_with_the_library(ours_and_library, texts):
     assert ours.decode(ids).to_strings().to_pylist() == decoded
 
 
+@pytest.mark.parametrize("unigram", [False, True])
+def test_user_defined_pieces_are_found_as_the_library_finds_them(unigram):
+    # Made-up markers, among them ones that overlap each other and ordinary pieces.
+    markers = ["<turn>", "<turn>>", "n><", "\n", "\n\n", "▁<b>", "ehé", "a b"]
+    plain = made_up_unigram_model() if unigram else read_vocabulary(PIECE_MODEL)
+    model = ModelProto.FromString(plain)
+    for marker in markers:
+        model.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+    ours = PieceModel(model.SerializeToString())
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+
+    rng = random.Random(0)
+    parts = [*markers, *"abehnrst <>é語", "<b>", "the", "<tur"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(2000)]
+    ids = ours.encode(pa.array(texts))
+    assert ids.to_lists().to_pylist() == [library.encode(text) for text in texts]
+    decoded = [library.decode(row.tolist()) for row in ids]
+    assert ours.decode(ids).to_strings().to_pylist() == decoded
+
+
 def test_a_shared_prefix_is_scored_once():
     segmenter = Segmenter({"a": -3.0, "b": -3.0, "ab": -4.0, "bb": -1.0}, merges=False)
     splits = list(segmenter.split(["ab", "abb", "abz"]))
