@@ -8,6 +8,8 @@ empty table stays empty. The operators' docstrings say what becomes of ties and
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starloom.llm.quality import drop_low_quality, fit_quality_model
 from starloom.llm.queries import PIECE_MODEL, read_table
 from starloom.llm.sentence_pieces import encode_pieces
 from starloom.llm.suffix_dedup import remove_repeated_spans
+from starloom.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a job, locally or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
