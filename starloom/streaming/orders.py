@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.concurrency import run_together
+from starloom.concurrency import run_for_each, run_together
 from starloom.functions.dates import key_of_day
 from starloom.operators.calendar import distinct_days, extend_calendar
 from starloom.operators.joins import union_all
@@ -100,7 +100,8 @@ def match_lines_to_orders(
 ) -> DataStreamWriter:
     """Stage each line with its order if the two were entered close together in time.
 
-    Both sides are kept, and a pair is staged by the batch that brings the later of the two.
+    A pair is staged by the batch that brings the later of the two. A line that comes before its
+    order is kept whole; of any other only the ids are, by which its copies are known.
     """
     arrivals = union_all(
         [
@@ -109,27 +110,33 @@ def match_lines_to_orders(
         ]
     ).where(F.isnotnull("order_id"))
     close_together = f"abs(entered_at - ordered_at) <= INTERVAL {within_hours} HOURS"
+    of_line = ("item_id", "quantity", "entered_at")
+    of_order = ("order_date", "customer_id", "ordered_at")
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        def old_and_new(table: str, arrived: DataFrame, id_column: str, flag: str) -> DataFrame:
-            memory = Memory(load, table, "order_id")
-            old = memory.recall(batch)
-            new = memory.add(unseen(arrived, id_column, old)).withColumn(flag, F.lit(True))
-            return new if old is None else union_all([old, new])
-
+        order_memory = Memory(load, ARRIVED_ORDERS, "order_id")
+        line_memory = Memory(load, ARRIVED_LINES, "order_id")
+        old_orders, old_lines = run_for_each(
+            warehouse.spark, lambda memory: memory.recall(batch), [order_memory, line_memory]
+        )
         is_line = F.isnotnull("order_line_id")
-        of_order = ("order_date", "customer_id", "ordered_at")
-        arrived_lines = batch.where(is_line).drop(*of_order)
         arrived_orders = batch.where(~is_line).select("order_id", *of_order)
-        known_lines, known_orders = run_together(
-            warehouse.spark,
-            lambda: old_and_new(ARRIVED_LINES, arrived_lines, "order_line_id", "new_line"),
-            lambda: old_and_new(ARRIVED_ORDERS, arrived_orders, "order_id", "new_order"),
-        )
-        pairs = known_lines.join(known_orders, "order_id")
-        matched = pairs.where(f"(new_line OR new_order) AND {close_together}").select(
+        new_orders = order_memory.add(unseen(arrived_orders, "order_id", old_orders))
+        known_orders = new_orders if old_orders is None else new_orders.unionByName(old_orders)
+        new_lines = unseen(batch.where(is_line).drop(*of_order), "order_line_id", old_lines)
+
+        pairs = materialize(new_lines.join(known_orders, "order_id", "left"))
+        details = [F.when(F.isnull("ordered_at"), F.col(name)).alias(name) for name in of_line]
+        remembered = pairs.select("order_line_id", "order_id", *details)
+        if old_lines is not None:
+            pairs = pairs.unionByName(old_lines.join(new_orders, "order_id"))
+        matched = pairs.where(close_together).select(
             "order_line_id", "order_id", "order_date", "customer_id", "item_id", "quantity"
         )
-        append_compacting(load, MATCHED_LINES, matched)
+        run_together(
+            warehouse.spark,
+            lambda: line_memory.add(remembered),
+            lambda: append_compacting(load, MATCHED_LINES, matched),
+        )
 
     return into_warehouse(arrivals, warehouse, MATCHED_LINES, apply_batch)

@@ -23,7 +23,7 @@ from starloom.sources.tables import Source
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import fleet, orders, products, staff
 from starloom.streaming.batches import into_warehouse, read_stream, run_available
-from tests.building import FEB, JAN, arrow_table, order
+from tests.building import FEB, JAN, arrow_table, line, order
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.one_by_one import outcomes_one_by_one
 from tests.plans import checking_every_write, plan_of
@@ -148,6 +148,18 @@ def test_lines_match_whichever_comes_first(awkward_dir, warehouse, inbox, thirds
     assert_matches_sql(warehouse.read(orders.MATCHED_LINES), awkward_dir, streams_sql.MATCHED_LINES)
 
 
+def test_only_a_line_that_has_to_wait_is_kept_whole(spark, warehouse, inbox):
+    lines, headers = inbox("order_lines"), inbox("order_headers")
+    for order_id in (1, 2):
+        lines.deliver([line(1, 1), line(2, 2)])
+        headers.deliver([order(order_id, 1)])
+        streams = (read_stream(spark, box.table, str(box.folder)) for box in (lines, headers))
+        run_available(orders.match_lines_to_orders(*streams, warehouse))
+    kept = warehouse.read(orders.ARRIVED_LINES).selectExpr("order_line_id", "isnotnull(item_id)")
+    assert_same_rows(kept, [(1, False), (2, True)])
+    assert_same_rows(warehouse.read(orders.MATCHED_LINES).select("order_line_id"), [(1,), (2,)])
+
+
 def test_no_fleet_record_is_lost(spark, awkward_dir, warehouse, inbox, thirds, run_with_a_stop):
     run_with_a_stop(fleet.validate_records, {inbox("fleet_records"): thirds("fleet_records")})
     counts = warehouse.read(fleet.DAILY_OUTCOMES)
