@@ -8,15 +8,19 @@ compared word by word. (Schleimer, Wilkerson and Aiken, "Winnowing", 2003.)
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import ascii_lower, gram_hash, positions, words_of
+from starloom.llm.words import gram_hash, positions, words_of
 from starloom.operators.joins import lookup, union_all
 from starloom.sources.scratch import materialize
 
-# Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of digits, ASCII letters and everything beyond ASCII.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# Java looks up single characters in a table, several times faster than it tests ranges.
+_WORD = "[^" + "".join(f"\\x{ord(character):02X}" for character in _SEPARATORS) + "]+"
 _POSITION_BITS = 31
 # At 16 bytes a row, 32 MB. More fingerprints than this are joined by a shuffle.
 _MAX_BROADCAST_FINGERPRINTS = 2_000_000
@@ -180,7 +184,13 @@ def _digest(strings: Column | str) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return words_of(ascii_lower(text), _WORD)
+    """The words with A to Z in lower case. One translation both lowers and separates them."""
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _identity(docs: DataFrame) -> Column:

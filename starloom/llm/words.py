@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,11 +111,6 @@ def ascii_lowered(texts: Ragged) -> Ragged:
     return Ragged(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets)
 
 
-def ascii_lower(text: Column) -> Column:
-    """:func:`ascii_lowered` as a Spark expression."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def words_of(text: Column, pattern: str = WORD) -> Column:
     """The matches of ``pattern`` as an array, which is empty for a null text."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)

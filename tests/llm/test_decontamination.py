@@ -59,6 +59,14 @@ def test_a_passage_in_many_documents_and_items_makes_one_list(spark, monkeypatch
     assert [rows.count() for rows in lists] == [1]
 
 
+def test_each_character_joins_or_separates_words_as_in_brute_force(spark):
+    characters = [*map(chr, range(256)), *"İ\u212a\u2003語😀"]
+    docs = [(n, f"{own}Left{own}{own}right {own}") for n, own in enumerate(characters)]
+    items = [(1, "left right"), (2, "k"), (3, "é"), (4, "😀")]
+    found = find_contamination(frame(spark, docs), spark.createDataFrame(items, ITEMS))
+    assert bag(found) == bag(brute_force.contamination(docs, items, 10))
+
+
 def test_few_fingerprints_cover_every_window(spark):
     text = spark.createDataFrame([(prose(random.Random(2), 2000).split(),)], "words array<string>")
     kept = sorted(row.position for row in winnow(text, 10, 4).select("position").collect())
