@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ROWS_PER_PART = 200_000
+# Any further key has under 1% of the rows, and is left to adaptive execution.
+_MAX_SPREAD_KEYS = 100
+PART = "_part"
+
 
 def lookup(
     rows: DataFrame,
@@ -32,6 +37,27 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def parts_of_key(rows: DataFrame, key: str) -> Column | None:
+    """Into how many parts each value's rows should be cut for a join; ``None`` if none is common.
+
+    Adaptive execution splits a partition only once it is both large and several times the median.
+    """
+    counts = rows.select(key).dropna().groupBy(key).count().where(F.col("count") > _ROWS_PER_PART)
+    common = counts.orderBy(F.desc("count")).take(_MAX_SPREAD_KEYS)
+    cases = [F.when(F.col(key) == value, count // _ROWS_PER_PART + 1) for value, count in common]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
+def in_parts(
+    rows: DataFrame, table: DataFrame, parts: Column, spread: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add :data:`PART` to join on: a row gets one by its ``spread``, and the table's rows all."""
+    return (
+        rows.withColumn(PART, F.pmod(F.hash(spread), parts)),
+        table.withColumn(PART, F.explode(F.sequence(F.lit(0), parts - 1))),
+    )
+
+
 def attach(
     rows: DataFrame, foreign_key: str, parent: DataFrame, key: str, **columns: Column | str
 ) -> DataFrame:

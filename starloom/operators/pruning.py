@@ -23,7 +23,7 @@ class BatchIds:
         if self._count and highest - lowest > 2 * self._count:
             shift = max((highest - lowest).bit_length() - _STRETCH_BITS, 0)
             stretches = self._ids.groupBy(F.shiftright(column, shift)).agg(*self._bounds())
-            self._ranges = sorted(row[1:] for row in stretches.collect())
+            self._ranges = _joined(sorted(stretches.collect()))
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """Exactly the table's rows that have one of the batch's ids, whatever the batch's size.
@@ -31,11 +31,26 @@ class BatchIds:
         The ids' ranges become a constant filter, by which Parquet skips most files where ids rise
         over time, even if the batch has a few old ones. The count only chooses the join.
         """
-        spans = [f"`{self._column}` BETWEEN {low} AND {high}" for low, high in self._ranges]
-        in_range = table.where(" OR ".join(spans) or "false")
         small = self._count <= _MAX_BROADCAST_IDS
         ids = F.broadcast(self._ids) if small else self._ids.distinct()
-        return lookup(in_range, ids, [self._column], "left_semi")
+        return lookup(self._in_range(table), ids, [self._column], "left_semi")
+
+    def prune(self, table: DataFrame) -> DataFrame:
+        """As much of :meth:`narrow` as needs no shuffle, so rows with other ids may remain."""
+        return self.narrow(table) if self._count <= _MAX_BROADCAST_IDS else self._in_range(table)
+
+    def _in_range(self, table: DataFrame) -> DataFrame:
+        spans = [f"`{self._column}` BETWEEN {low} AND {high}" for low, high in self._ranges]
+        return table.where(" OR ".join(spans) or "false")
 
     def _bounds(self) -> list[Column]:
         return [F.min(self._column), F.max(self._column)]
+
+
+def _joined(stretches: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """One range for each series of neighbouring stretches: a filter of dozens of ranges is slow."""
+    ranges, previous = [], None
+    for number, low, high in stretches:
+        ranges.append((ranges.pop()[0] if previous == number - 1 else low, high))
+        previous = number
+    return ranges

@@ -16,6 +16,7 @@ from starloom.functions.conditions import any_of, first_that_applies
 from starloom.functions.dates import date_key
 from starloom.functions.money import line_totals
 from starloom.functions.text import matching_forms
+from starloom.operators.broadcasts import broadcast_if_fit
 from starloom.operators.dimensions import Dimension, current_rows
 from starloom.operators.joins import aliased, lookup, one_per_key, union_all
 from starloom.operators.layout import gathered_by
@@ -100,6 +101,7 @@ def rejects_of(assessed: DataFrame) -> DataFrame:
 def with_recovered_keys(staged: DataFrame, recovered: DataFrame) -> DataFrame:
     """Give the lines that a retry recovered the keys they got then."""
     keys = recovered.select("order_line_id", F.struct(*MEMBER_KEYS).alias("recovered"))
+    (keys,) = broadcast_if_fit(keys)
     rows = staged.join(keys, "order_line_id", "left")
     restored = {key: F.coalesce(f"recovered.{key}", key) for key in MEMBER_KEYS}
     return rows.withColumns(restored).select(staged.columns)

@@ -6,13 +6,14 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_for_each
 from starloom.functions.dates import date_literal, is_one_of, moment_literal
+from starloom.operators.broadcasts import fit_to_broadcast
 from starloom.operators.calendar import distinct_days
-from starloom.operators.joins import attach, union_all
+from starloom.operators.joins import PART, attach, in_parts, parts_of_key, union_all
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import extracts
 from starloom.sources.tables import Source, on_snapshot_date
@@ -25,16 +26,23 @@ BUSINESS_NAMES = ("customer_name", *CITY_NAMES, "item_name", "logon_name", "supp
 RUN = "run"
 
 _OF_LINE = ("order_id", "item_id", *MEASURES)
+# An order with more rows than this is not brought together in one task.
+_MAX_GATHERED_LINES = 20_000
 
 SnapshotDates = Mapping[extracts.Stage, date | None]
 
 
 @dataclass(frozen=True)
 class OrderFeed:
-    """Order headers and lines as delivered: at least once, so any row may have exact copies."""
+    """Order headers and lines as delivered: at least once, so any row may have exact copies.
+
+    ``pruned_lines``, if given, are the lines and perhaps some of other orders. They are cheaper to
+    read, and as good wherever a join with the headers follows.
+    """
 
     headers: DataFrame
     lines: DataFrame
+    pruned_lines: DataFrame | None = None
 
     @classmethod
     def of(cls, source: Source) -> OrderFeed:
@@ -99,7 +107,7 @@ class OrderFeed:
         columns = ("order_id", "entered_at")
         per_order = (
             self.headers.select(*columns)
-            .union(self.lines.select(*columns))
+            .union(self.for_joining().lines.select(*columns))
             .groupBy("order_id")
             .agg(F.count("*").alias("rows"), F.max("entered_at").alias("latest"))
         )
@@ -107,10 +115,15 @@ class OrderFeed:
         tally = F.concat_ws(" ", F.sum("rows"), F.max("latest"))
         return dict(dated.groupBy("order_date").agg(tally).collect())
 
+    def for_joining(self) -> OrderFeed:
+        """The feed for a job that drops the lines of unknown orders anyway."""
+        return self if self.pruned_lines is None else OrderFeed(self.headers, self.pruned_lines)
+
     def _of_orders(self, condition: Column) -> OrderFeed:
         """Lines carry no date, so they are narrowed by the ids of the chosen orders."""
         headers = self.headers.where(condition)
-        return OrderFeed(headers, BatchIds(headers, "order_id").narrow(self.lines))
+        ids = BatchIds(headers, "order_id")
+        return OrderFeed(headers, ids.narrow(self.lines), ids.prune(self.for_joining().lines))
 
 
 @dataclass(frozen=True)
@@ -165,13 +178,19 @@ def extract_lines(feed: OrderFeed, lookups: OrderLookups, keep_strays: bool = Fa
 
     With ``keep_strays`` the lines of unknown and undated orders stay, with a null ``order_date``.
     """
-    lines = feed.distinct_lines(*_OF_LINE)
-    return _named(lines, feed, lookups, "left" if keep_strays else "inner")
+    if keep_strays:
+        return _named(feed.distinct_lines(*_OF_LINE), feed, lookups, "left")
+    feed = feed.for_joining()
+    lines = feed.distinct_lines(*_OF_LINE) if _has_huge_order(feed) else _gathered_lines(feed)
+    return _named(lines, feed, lookups, "inner")
 
 
 def extract_orders(feed: OrderFeed, lookups: OrderLookups) -> DataFrame:
     """The order stage: :func:`extract_lines`, plus a row for each dated order without lines."""
-    return _named(_lines_or_blanks(feed, *_OF_LINE), feed, lookups, "inner")
+    feed = feed.for_joining()
+    if _has_huge_order(feed):
+        return _named(_lines_or_blanks(feed, *_OF_LINE), feed, lookups, "inner")
+    return _named(_gathered_lines(feed), feed, lookups, "right")
 
 
 def extract_order_ids(feed: OrderFeed) -> DataFrame:
@@ -181,6 +200,19 @@ def extract_order_ids(feed: OrderFeed) -> DataFrame:
     )
 
 
+def _has_huge_order(feed: OrderFeed) -> bool:
+    sizes = feed.lines.select("order_id").dropna().groupBy("order_id").count()
+    return (sizes.agg(F.max("count")).first()[0] or 0) > _MAX_GATHERED_LINES
+
+
+def _gathered_lines(feed: OrderFeed) -> DataFrame:
+    """The distinct lines that name an order, from the shuffle and sort that their join needs."""
+    lines = feed.lines.select("order_line_id", *_OF_LINE).where(F.isnotnull("order_id"))
+    of_order = Window.partitionBy("order_id").orderBy(lines.drop("order_id").columns)
+    is_first = F.row_number().over(of_order) == F.rank().over(of_order)
+    return lines.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def _lines_or_blanks(feed: OrderFeed, *columns: str) -> DataFrame:
     """The distinct lines, and a blank one for each order that has none.
 
@@ -197,17 +229,25 @@ def _lines_or_blanks(feed: OrderFeed, *columns: str) -> DataFrame:
 
 def _named(lines: DataFrame, feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
     run = {} if lookups.run_of_order is None else {RUN: lookups.run_of_order}
+    people, items = lookups.people, lookups.items
+    people_fit, items_fit = fit_to_broadcast(people, items)
     orders = (
         feed.distinct_orders("order_date", "customer_id", "salesperson_id")
-        .where(F.isnotnull("order_date"))
+        .where(F.isnotnull("order_id") & F.isnotnull("order_date"))
         .withColumns(run)
-        .join(lookups.people, ["salesperson_id", *run], "left")
+        .join(F.broadcast(people) if people_fit else people, ["salesperson_id", *run], "left")
         .join(lookups.customers, ["customer_id", *run], "left")
         .drop("salesperson_id", "customer_id")
     )
     # Neither side is small next to the other; broadcasting one would leave few tasks to do it all.
     rows = lines.join(orders.hint("merge"), "order_id", how)
-    rows = rows.join(lookups.items, ["item_id", *run], "left")
+    on = ["item_id", *run]
+    if items_fit:
+        items = F.broadcast(items)
+    elif (parts := parts_of_key(feed.lines, "item_id")) is not None:
+        rows, items = in_parts(rows, items, parts, "order_line_id")
+        on.append(PART)
+    rows = rows.join(items, on, "left").drop(PART)
     leading = ["order_id", "order_line_id", "order_date", *MEASURES, *BUSINESS_NAMES]
     return rows.select(*leading, *rows.drop("item_id", *run, *leading).columns)
 

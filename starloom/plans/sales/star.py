@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.operators.broadcasts import fit_to_broadcast
 from starloom.operators.calendar import CALENDAR
 from starloom.operators.dimensions import Dimension
 from starloom.plans.sales import extracts
@@ -121,9 +123,24 @@ def describe(rows: DataFrame, star: Tables, wanted: Mapping[Dimension, Sequence[
     """Join dimensions to rows that hold their keys, adding the listed columns of each.
 
     A column may be renamed as in SQL: ``"phone AS supplier_phone"``. Dimensions grow with the
-    business, so none is hinted: Spark broadcasts those that it measures as small.
+    business, so each is measured; see :func:`join_members`.
     """
-    for dimension, columns in wanted.items():
-        members = star.read(dimension.table).selectExpr(dimension.key, *columns)
-        rows = rows.join(members, dimension.key)
-    return rows
+    members = {d.key: star.read(d.table).selectExpr(d.key, *names) for d, names in wanted.items()}
+    return join_members(rows, members)
+
+
+def join_members(rows: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """Join each table on the key that it is listed under, broadcasting those that fit in memory.
+
+    The others are joined first, while the rows that they make Spark shuffle are still narrow.
+    """
+    columns = rows.columns
+    for key, table in members.items():
+        columns = [key, *(name for name in (*columns, *table.columns) if name != key)]
+    small = [key for key, fits in zip(members, fit_to_broadcast(*members.values())) if fits]
+    for key, table in members.items():
+        if key not in small:
+            rows = rows.join(table, key)
+    for key in small:
+        rows = rows.join(F.broadcast(members[key]), key)
+    return rows.select(columns)

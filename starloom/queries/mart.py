@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.errors import EmptyExtract, LoadStopped
 from starloom.functions import money
 from starloom.functions.dates import date_key, date_literal, date_of_key, is_one_of, key_of_day
+from starloom.operators.broadcasts import broadcast_if_fit
 from starloom.operators.joins import aliased, lookup, union_all
 from starloom.plans.sales import audits, reports, summary, widths
 from starloom.plans.sales.live import LiveStar
@@ -56,6 +57,13 @@ _VERSION_DETAILS = {
     CITY: ("city_name",),
     SALESPERSON: ("logon_name",),
 }
+_VERSION_NAMES = {
+    CUSTOMER: ("customer_name", "start_date AS customer_start"),
+    PRODUCT: ("item_name", "start_date AS product_start"),
+    SUPPLIER: ("supplier_name", "start_date AS supplier_start"),
+    CITY: ("city_name",),
+    SALESPERSON: ("logon_name",),
+}
 _VERSIONS = (
     "customer_name", "customer_start", "item_name", "product_start",
     "supplier_name", "supplier_start", "city_name", "logon_name", "total_after_tax",
@@ -137,8 +145,10 @@ def mart_retry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         mart.run_period(*period, retry_rejects=True)
 
     recovered = mart.read(RECOVERED).select("order_line_id", "reason", "run_date")
+    (recovered,) = broadcast_if_fit(recovered)
     first_run = mart.runs.run_date_of(date_of_key("date_key"))
-    facts = _facts_with_versions(mart).join(recovered, "order_line_id", "left")
+    facts = mart.read(FACTS).join(recovered, "order_line_id", "left")
+    facts = describe(facts, mart, _VERSION_NAMES)
     facts = facts.withColumn("loaded_run", F.coalesce("run_date", first_run))
     lines = union_all([facts, mart.read(REJECTS).where(F.isnotnull("order_line_id"))])
     fate = (first_run.alias("first_run"), "loaded_run", "reason")

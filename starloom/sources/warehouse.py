@@ -274,7 +274,7 @@ class Load:
     ) -> Written:
         folder = f"{prefix}{uuid4().hex}"
         path = f"{self.warehouse.root}/{table}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
         folders = [folder]
         if partition_by:
             names = Folder(self.warehouse.spark, path).names()

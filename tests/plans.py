@@ -18,6 +18,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle that is planned, the names of the columns that it moves."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", listed)) for listed in inputs]
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No product of two tables, no Python per row and no window in a single task."""
     plan = plan_of(rows)
