@@ -230,6 +230,9 @@ def _lines_or_blanks(feed: OrderFeed, *columns: str) -> DataFrame:
 def _named(lines: DataFrame, feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
     run = {} if lookups.run_of_order is None else {RUN: lookups.run_of_order}
     people, items = lookups.people, lookups.items
+    if run:
+        # Most items are the same from run to run, so this stays near the size of one run's table.
+        items = items.groupBy(items.drop(RUN).columns).agg(F.collect_set(RUN).alias("_runs"))
     people_fit, items_fit = fit_to_broadcast(people, items)
     orders = (
         feed.distinct_orders("order_date", "customer_id", "salesperson_id")
@@ -241,13 +244,17 @@ def _named(lines: DataFrame, feed: OrderFeed, lookups: OrderLookups, how: str) -
     )
     # Neither side is small next to the other; broadcasting one would leave few tasks to do it all.
     rows = lines.join(orders.hint("merge"), "order_id", how)
-    on = ["item_id", *run]
+    on = ["item_id"]
     if items_fit:
         items = F.broadcast(items)
     elif (parts := parts_of_key(feed.lines, "item_id")) is not None:
         rows, items = in_parts(rows, items, parts, "order_line_id")
         on.append(PART)
-    rows = rows.join(items, on, "left").drop(PART)
+    renamed = {name: f"_of_item_{name}" for name in on}
+    matches = [F.col(own) == F.col(other) for own, other in renamed.items()]
+    matches += [F.array_contains("_runs", F.col(name)) for name in run]
+    rows = rows.join(items.withColumnsRenamed(renamed), matches, "left")
+    rows = rows.drop(PART, "_runs", *renamed.values())
     leading = ["order_id", "order_line_id", "order_date", *MEASURES, *BUSINESS_NAMES]
     return rows.select(*leading, *rows.drop("item_id", *run, *leading).columns)
 

@@ -134,7 +134,7 @@ def mart_catch_up_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     loads = union_all(sightings).groupBy("order_line_id").agg(F.min("run").alias("loaded_run"))
     period_run = mart.runs.run_date_of(date_of_key("date_key")).alias("period_run")
-    facts = _facts_with_versions(mart).join(loads, "order_line_id")
+    facts = describe(mart.read(FACTS).join(loads, "order_line_id"), mart, _VERSION_NAMES)
     return facts.select("order_line_id", "date_key", period_run, "loaded_run", *_VERSIONS)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators import broadcasts, joins, pruning
 from starloom.plans.sales import facts, orders, star
@@ -83,3 +84,18 @@ def test_a_common_item_is_joined_in_parts_if_items_do_not_fit(
     assert any({"order_line_id", joins.PART} <= columns for columns in shuffles_of(staged))
     expected = [(1, 1, "Lamp"), (1, 2, "Lamp"), (1, 3, "Lamp"), (3, None, None)]
     assert_same_rows(staged.select("order_id", "order_line_id", "item_name"), expected)
+
+
+def test_lines_of_many_runs_are_shuffled_once_and_get_their_own_keys(mart, monkeypatch):
+    monkeypatch.setattr(broadcasts, "_MAX_BYTES", 1000)
+    maps, runs = mart.key_maps(), F.explode(F.sequence(F.lit(1), F.lit(31)))
+    lookups = orders.OrderLookups(
+        maps.customers.withColumn(orders.RUN, runs),
+        maps.items.withColumn(orders.RUN, runs).withColumn("product_key", F.expr("run DIV 20")),
+        maps.people.withColumn(orders.RUN, runs),
+        run_of_order=F.dayofmonth("order_date") + 19,
+    )
+    staged = orders.extract_lines(orders.OrderFeed.of(mart.source), lookups)
+    assert len(shuffles_with("order_line_id", lambda: staged)) == 1
+    expected = [(1, 1), (2, 1), (3, 1), (4, None)]
+    assert_same_rows(staged.select("order_line_id", "product_key"), expected)
