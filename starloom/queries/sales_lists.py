@@ -135,7 +135,8 @@ def customer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 def described_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale that a first load would store, named through all six dimensions."""
     star = LiveStar(Source.from_folder(spark, data_dir))
-    rows = lookup(describe(star.read(FACTS), star, ORDER_NAMES), star.read(CALENDAR), ["date_key"])
+    named = describe(star.read(FACTS), star, ORDER_NAMES)
+    rows = lookup(named, F.broadcast(star.read(CALENDAR)), ["date_key"])
     return rows.select("order_line_id", "date_value", *BUSINESS_NAMES, "total_after_tax")
 
 

@@ -12,6 +12,7 @@ from starloom.operators import broadcasts, joins, pruning
 from starloom.plans.sales import facts, orders, star
 from starloom.plans.sales.mart import Mart
 from starloom.queries import mart as mart_queries
+from starloom.queries import sales_lists
 from tests.building import JAN, line, order, shop, write_source
 from tests.comparing import assert_same_rows
 from tests.plans import checking_every_write, plan_of, shuffles_of
@@ -99,3 +100,8 @@ def test_lines_of_many_runs_are_shuffled_once_and_get_their_own_keys(mart, monke
     assert len(shuffles_with("order_line_id", lambda: staged)) == 1
     expected = [(1, 1), (2, 1), (3, 1), (4, None)]
     assert_same_rows(staged.select("order_line_id", "product_key"), expected)
+
+
+def test_naming_live_facts_takes_one_shuffle_of_the_lines(spark, shop_dir):
+    (moved,) = shuffles_with("order_line_id", lambda: sales_lists.described_sales(spark, shop_dir))
+    assert moved.isdisjoint(orders.BUSINESS_NAMES)
