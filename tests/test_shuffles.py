@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import broadcasts, joins, pruning
-from starloom.plans.sales import facts, orders, star
+from starloom.plans.sales import facts, order_report, orders, star
 from starloom.plans.sales.mart import Mart
 from starloom.queries import mart as mart_queries
 from starloom.queries import sales_lists
@@ -105,3 +105,8 @@ def test_lines_of_many_runs_are_shuffled_once_and_get_their_own_keys(mart, monke
 def test_naming_live_facts_takes_one_shuffle_of_the_lines(spark, shop_dir):
     (moved,) = shuffles_with("order_line_id", lambda: sales_lists.described_sales(spark, shop_dir))
     assert moved.isdisjoint(orders.BUSINESS_NAMES)
+
+
+def test_the_report_is_ranked_and_sorted_before_it_gets_its_names(mart):
+    moved = shuffles_with("order_line_id", lambda: order_report.order_facts_since(mart, JAN))
+    assert moved and all(columns.isdisjoint(orders.BUSINESS_NAMES) for columns in moved)
