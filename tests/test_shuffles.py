@@ -17,6 +17,10 @@ from tests.building import JAN, line, order, shop, write_source
 from tests.comparing import assert_same_rows
 from tests.plans import checking_every_write, plan_of, shuffles_of
 
+LIVE_REPORTS = [
+    mart_queries.mart_reconciliation,
+]
+
 
 @pytest.fixture(autouse=True)
 def above_sparks_limit(configure) -> None:
@@ -110,3 +114,9 @@ def test_naming_live_facts_takes_one_shuffle_of_the_lines(spark, shop_dir):
 def test_the_report_is_ranked_and_sorted_before_it_gets_its_names(mart):
     moved = shuffles_with("order_line_id", lambda: order_report.order_facts_since(mart, JAN))
     assert moved and all(columns.isdisjoint(orders.BUSINESS_NAMES) for columns in moved)
+
+
+@pytest.mark.parametrize("report", LIVE_REPORTS, ids=lambda report: report.__name__)
+def test_a_live_report_does_not_gather_the_lines_of_an_item(spark, shop_dir, report):
+    moved = shuffles_with("item_id", lambda: report(spark, shop_dir))
+    assert moved and not [columns for columns in moved if "order_date" in columns]
