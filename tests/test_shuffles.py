@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators import broadcasts, joins, pruning
 from starloom.plans.sales import facts, order_report, orders, star
 from starloom.plans.sales.mart import Mart
-from starloom.queries import estimates, sales_lists
+from starloom.queries import estimates, sales, sales_lists
 from starloom.queries import mart as mart_queries
 from tests.building import JAN, line, order, shop, write_source
 from tests.comparing import assert_same_rows
@@ -20,6 +20,7 @@ from tests.plans import checking_every_write, plan_of, shuffles_of
 LIVE_REPORTS = [
     mart_queries.mart_reconciliation,
     estimates.approx_category_quantiles,
+    sales.sales_by_supplier_category,
 ]
 
 
