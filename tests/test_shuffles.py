@@ -21,6 +21,7 @@ LIVE_REPORTS = [
     mart_queries.mart_reconciliation,
     estimates.approx_category_quantiles,
     sales.sales_by_supplier_category,
+    sales.top_products_per_category,
 ]
 
 
