@@ -22,6 +22,7 @@ LIVE_REPORTS = [
     estimates.approx_category_quantiles,
     sales.sales_by_supplier_category,
     sales.top_products_per_category,
+    sales_lists.sales_ranked_in_category,
 ]
 
 
