@@ -23,6 +23,7 @@ LIVE_REPORTS = [
     sales.sales_by_supplier_category,
     sales.top_products_per_category,
     sales_lists.sales_ranked_in_category,
+    sales_lists.sales_with_running_mean,
 ]
 
 
