@@ -24,6 +24,7 @@ LIVE_REPORTS = [
     sales.top_products_per_category,
     sales_lists.sales_ranked_in_category,
     sales_lists.sales_with_running_mean,
+    sales.sales_rollup_geography,
 ]
 
 
