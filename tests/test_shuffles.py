@@ -25,6 +25,7 @@ LIVE_REPORTS = [
     sales_lists.sales_ranked_in_category,
     sales_lists.sales_with_running_mean,
     sales.sales_rollup_geography,
+    sales.salesperson_monthly_ranking,
 ]
 
 
