@@ -75,12 +75,19 @@ class Dimension:
 
 def members_of(stage: DataFrame, dimension: Dimension, per: Sequence[str] = ()) -> DataFrame:
     """One row per member that the stage offers, or per member and value of ``per``."""
+    return _identified_members(stage, dimension, per).drop(_MEMBER)
+
+
+def _identified_members(
+    stage: DataFrame, dimension: Dimension, per: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`members_of` with ``_member``, by which they can be joined without another shuffle."""
     offers = stage.select(*per, dimension.precedence, *dimension.columns)
     if not dimension.allows_null_names:
         offers = offers.dropna(subset=list(dimension.business_key))
     identified = offers.select("*", dimension.identity())
     members = one_per_key(identified, [*per, _MEMBER], dimension.precedence)
-    return members.select(*per, *dimension.columns)
+    return members.select(*per, *dimension.columns, _MEMBER)
 
 
 def refresh_dimension(
@@ -93,7 +100,7 @@ def refresh_dimension(
     ever changed, dropped or reused.
     """
     run_date = run_date or date.today()
-    members = members_of(stage, dimension)
+    members = _identified_members(stage, dimension)
     with scratch_scope(warehouse.spark), warehouse.load() as load:
         last_run = last_run_date(warehouse, dimension)
         if last_run and run_date < last_run:
@@ -102,7 +109,7 @@ def refresh_dimension(
         if warehouse.has(dimension.table):
             _apply_changes(load, dimension, members, run_date)
         else:
-            keyed = number_rows(members, dimension.business_key, dimension.key)
+            keyed = number_rows(members.drop(_MEMBER), dimension.business_key, dimension.key)
             row = _new_row(dimension, F.struct(*dimension.columns), run_date, F.col(dimension.key))
             load.replace(dimension.table, keyed.select(row))
         load.marks[_run_mark(dimension)] = run_date.isoformat()
@@ -125,7 +132,8 @@ def prepare_changes(
     """The rows to upsert: changed ones under their stored key and new ones under a null key."""
     name = dimension.identity()
     before = current_rows(stored, dimension).select(name, F.struct("*").alias("old"))
-    after = members.select(name, F.struct("*").alias("new"))
+    offered = F.struct(*dimension.columns).alias("new")
+    after = members.select(_MEMBER if _MEMBER in members.columns else name, offered)
     old, new = F.col("old"), F.col("new")
     changed = dimension.differs(old.getField, new.getField)
     pairs = after.join(before, _MEMBER, "full" if dimension.keeps_history else "left")

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators import broadcasts, joins, pruning
+from starloom.operators import broadcasts, dimensions, joins, pruning
 from starloom.plans.sales import facts, order_report, orders, star
 from starloom.plans.sales.mart import Mart
 from starloom.queries import estimates, sales, sales_lists
 from starloom.queries import mart as mart_queries
-from tests.building import JAN, line, order, shop, write_source
+from tests.building import FEB, JAN, line, order, shop, write_source
 from tests.comparing import assert_same_rows
 from tests.plans import checking_every_write, plan_of, shuffles_of
 
@@ -127,3 +127,12 @@ def test_the_report_is_ranked_and_sorted_before_it_gets_its_names(mart):
 def test_a_live_report_does_not_gather_the_lines_of_an_item(spark, shop_dir, report):
     moved = shuffles_with("item_id", lambda: report(spark, shop_dir))
     assert moved and not [columns for columns in moved if "order_date" in columns]
+
+
+def test_a_refresh_shuffles_the_offered_and_the_stored_members_once_each(mart, warehouse):
+    offers = mart.read(star.stage_of(star.PRODUCT).table)
+    dimensions.refresh_dimension(warehouse, star.PRODUCT, offers, JAN)
+    moved = shuffles_with(
+        "_member", lambda: dimensions.refresh_dimension(warehouse, star.PRODUCT, offers, FEB)
+    )
+    assert len(moved) == 2
