@@ -109,7 +109,12 @@ def with_recovered_keys(staged: DataFrame, recovered: DataFrame) -> DataFrame:
 
 def laid_out(facts: DataFrame, by: Dimension = CUSTOMER) -> DataFrame:
     """Arrange facts for a write by day, sorted so that a lookup of one member skips most pages."""
-    return gathered_by(facts, "date_key").sortWithinPartitions("date_key", by.key)
+    return sorted_within_days(gathered_by(facts, "date_key"), by)
+
+
+def sorted_within_days(facts: DataFrame, by: Dimension) -> DataFrame:
+    """:func:`laid_out` without the shuffle, for facts that are read from files of single days."""
+    return facts.sortWithinPartitions("date_key", by.key)
 
 
 def require_known_keys(facts: DataFrame, star: Tables) -> None:

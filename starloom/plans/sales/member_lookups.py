@@ -18,7 +18,7 @@ from starloom.operators.derived import DerivedTable
 from starloom.operators.dimensions import Dimension
 from starloom.operators.joins import union_all
 from starloom.operators.pruning import BatchIds
-from starloom.plans.sales.facts import laid_out
+from starloom.plans.sales.facts import sorted_within_days
 from starloom.plans.sales.star import (
     CUSTOMER,
     DIMENSIONS,
@@ -45,7 +45,9 @@ class MemberLookups:
         """Sort the days that were loaded since the last call into each copy."""
 
         def refresh_copy(dimension: Dimension) -> None:
-            self._copies[dimension].refresh(lambda days: laid_out(self._of(FACTS, days), dimension))
+            self._copies[dimension].refresh(
+                lambda days: sorted_within_days(self._of(FACTS, days), dimension)
+            )
 
         run_for_each(self._warehouse.spark, refresh_copy, self._copies)
 

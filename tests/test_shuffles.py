@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators import broadcasts, dimensions, joins, pruning
 from starloom.plans.sales import facts, order_report, orders, star
 from starloom.plans.sales.mart import Mart
+from starloom.plans.sales.member_lookups import MemberLookups
 from starloom.queries import estimates, sales, sales_lists
 from starloom.queries import mart as mart_queries
 from tests.building import FEB, JAN, line, order, shop, write_source
@@ -136,3 +137,9 @@ def test_a_refresh_shuffles_the_offered_and_the_stored_members_once_each(mart, w
         "_member", lambda: dimensions.refresh_dimension(warehouse, star.PRODUCT, offers, FEB)
     )
     assert len(moved) == 2
+
+
+def test_the_copies_for_lookups_are_sorted_without_a_shuffle(mart):
+    lookups = MemberLookups(mart.warehouse)
+    assert not shuffles_with("order_line_id", lookups.refresh)
+    assert_same_rows(lookups.sorted_by(star.PRODUCT), mart.read(star.FACTS))
