@@ -116,7 +116,8 @@ def mart_load_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = empty_mart(spark, data_dir, ignore_case=True)
     for period in _periods(mart):
         mart.run_period(*period)
-    return _facts_with_versions(mart).select("order_line_id", "date_key", *_VERSIONS)
+    facts = describe(mart.read(FACTS), mart, _VERSION_NAMES)
+    return facts.select("order_line_id", "date_key", *_VERSIONS)
 
 
 def mart_catch_up_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,8 @@ def test_the_copies_for_lookups_are_sorted_without_a_shuffle(mart):
     lookups = MemberLookups(mart.warehouse)
     assert not shuffles_with("order_line_id", lookups.refresh)
     assert_same_rows(lookups.sorted_by(star.PRODUCT), mart.read(star.FACTS))
+
+
+def test_a_run_that_ignores_case_shuffles_its_facts_once(spark, shop_dir):
+    run = mart_queries.mart_load_ignoring_case
+    assert len(shuffles_with("total_after_tax", lambda: run(spark, shop_dir))) == 1
