@@ -11,7 +11,15 @@ from starloom.functions.dates import day_of_key, month_of_key
 from starloom.functions.money import AMOUNT_SUM
 from starloom.operators.derived import DerivedTable
 from starloom.operators.layout import gathered_by
-from starloom.plans.sales.star import CUSTOMER, FACT_SCHEMA, FACTS, PRODUCT, REJECTS, describe
+from starloom.plans.sales.star import (
+    CUSTOMER,
+    FACT_SCHEMA,
+    FACTS,
+    PRODUCT,
+    REJECTS,
+    join_members,
+    with_first_key,
+)
 from starloom.sources.warehouse import Warehouse
 
 MONTHLY_SALES = "monthly_sales"
@@ -27,15 +35,23 @@ def refresh_monthly_sales(warehouse: Warehouse) -> list[date]:
     def summarise(months: list[str]) -> DataFrame:
         days = [day for day in warehouse.partitions(FACTS) if _month_of(day) in months]
         facts = warehouse.read_partitions(FACTS, days, if_absent=FACT_SCHEMA)
-        names = {PRODUCT: ["item_name"], CUSTOMER: ["customer_name", "category_name"]}
-        rows = describe(facts, warehouse, names).withColumn("month_start", month_of_key("date_key"))
-        totals = rows.groupBy(*SUMMARY_GROUP).agg(
+        products = with_first_key(warehouse, PRODUCT, "product")
+        customers = with_first_key(warehouse, CUSTOMER, "customer")
+        members = {
+            PRODUCT.key: products.select(PRODUCT.key, "product"),
+            CUSTOMER.key: customers.select(CUSTOMER.key, "customer", "category_name"),
+        }
+        rows = join_members(facts, members).withColumn("month_start", month_of_key("date_key"))
+        totals = rows.groupBy("month_start", "product", "category_name").agg(
             F.count("*").alias("fact_count"),
-            F.count_distinct("customer_name").alias("customer_count"),
+            F.count_distinct("customer").alias("customer_count"),
             F.sum("quantity").alias("quantity"),
             F.sum("total_after_tax").cast(AMOUNT_SUM).alias("total_after_tax"),
         )
-        return gathered_by(totals, "month_start")
+        names = products.select(F.col(PRODUCT.key).alias("product"), "item_name")
+        named = join_members(totals, {"product": names})
+        figures = named.drop("product", *SUMMARY_GROUP).columns
+        return gathered_by(named.select(*SUMMARY_GROUP, *figures), "month_start")
 
     summary = DerivedTable(warehouse, MONTHLY_SALES, "month_start", (FACTS, REJECTS), _month_of)
     return [date.fromisoformat(month) for month in summary.refresh(summarise)]

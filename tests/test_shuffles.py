@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import broadcasts, dimensions, joins, pruning
-from starloom.plans.sales import facts, order_report, orders, star
+from starloom.plans.sales import facts, order_report, orders, star, summary
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.member_lookups import MemberLookups
 from starloom.queries import estimates, sales, sales_lists
@@ -148,3 +148,9 @@ def test_the_copies_for_lookups_are_sorted_without_a_shuffle(mart):
 def test_a_run_that_ignores_case_shuffles_its_facts_once(spark, shop_dir):
     run = mart_queries.mart_load_ignoring_case
     assert len(shuffles_with("total_after_tax", lambda: run(spark, shop_dir))) == 1
+
+
+def test_the_summary_counts_customers_without_shuffling_their_names(mart):
+    moved = shuffles_with("month_start", lambda: summary.refresh_monthly_sales(mart.warehouse))
+    assert moved and not [columns for columns in moved if "customer_name" in columns]
+    assert_same_rows(mart.read(summary.MONTHLY_SALES), [(JAN, "Lamp", "Kiosk", 3, 1, 3, 30)])
