@@ -12,7 +12,7 @@ from starloom.operators import broadcasts, dimensions, joins, pruning
 from starloom.plans.sales import facts, order_report, orders, star, summary
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.member_lookups import MemberLookups
-from starloom.queries import estimates, sales, sales_lists
+from starloom.queries import estimates, extracts, sales, sales_lists
 from starloom.queries import mart as mart_queries
 from tests.building import FEB, JAN, line, order, shop, write_source
 from tests.comparing import assert_same_rows
@@ -154,3 +154,8 @@ def test_the_summary_counts_customers_without_shuffling_their_names(mart):
     moved = shuffles_with("month_start", lambda: summary.refresh_monthly_sales(mart.warehouse))
     assert moved and not [columns for columns in moved if "customer_name" in columns]
     assert_same_rows(mart.read(summary.MONTHLY_SALES), [(JAN, "Lamp", "Kiosk", 3, 1, 3, 30)])
+
+
+def test_the_order_stage_takes_one_shuffle_of_the_lines(spark, shop_dir):
+    (moved,) = shuffles_with("order_line_id", lambda: extracts.extract_orders(spark, shop_dir))
+    assert moved.isdisjoint(orders.BUSINESS_NAMES)
