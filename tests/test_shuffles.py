@@ -159,3 +159,10 @@ def test_the_summary_counts_customers_without_shuffling_their_names(mart):
 def test_the_order_stage_takes_one_shuffle_of_the_lines(spark, shop_dir):
     (moved,) = shuffles_with("order_line_id", lambda: extracts.extract_orders(spark, shop_dir))
     assert moved.isdisjoint(orders.BUSINESS_NAMES)
+
+
+def test_loading_very_many_orders_shuffles_lines_once_and_facts_once(mart, monkeypatch):
+    monkeypatch.setattr(pruning, "_MAX_BROADCAST_IDS", 0)
+    before = mart.read(star.FACTS)
+    assert len(shuffles_with("quantity", lambda: mart.load_days(JAN, JAN))) == 2
+    assert_same_rows(mart.read(star.FACTS), before)
