@@ -166,3 +166,10 @@ def test_loading_very_many_orders_shuffles_lines_once_and_facts_once(mart, monke
     before = mart.read(star.FACTS)
     assert len(shuffles_with("quantity", lambda: mart.load_days(JAN, JAN))) == 2
     assert_same_rows(mart.read(star.FACTS), before)
+
+
+def test_very_many_orders_are_tallied_without_first_matching_their_lines(mart, no_broadcasts):
+    whole = orders.OrderFeed.of(mart.source)
+    feed = whole.between(None, JAN)
+    assert not shuffles_of(feed.for_joining().lines)
+    assert feed.tallies() == {JAN: whole.tallies()[JAN]}
