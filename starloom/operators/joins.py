@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROWS_PER_PART = 200_000
-# Any further key has under 1% of the rows, and is left to adaptive execution.
+# So many rows with a few names each take about 100 MB while they are sorted.
+_ROWS_PER_TASK = 500_000
+# Any further key has under 1% of the rows, and is joined in one part.
 _MAX_SPREAD_KEYS = 100
 PART = "_part"
 
@@ -41,10 +43,11 @@ def parts_of_key(rows: DataFrame, key: str) -> Column | None:
     """Into how many parts each value's rows should be cut for a join; ``None`` if none is common.
 
     Adaptive execution splits a partition only once it is both large and several times the median.
+    Null counts as a value, since an outer join shuffles its rows too.
     """
-    counts = rows.select(key).dropna().groupBy(key).count().where(F.col("count") > _ROWS_PER_PART)
+    counts = rows.groupBy(key).count().where(F.col("count") > _ROWS_PER_PART)
     common = counts.orderBy(F.desc("count")).take(_MAX_SPREAD_KEYS)
-    cases = [F.when(F.col(key) == value, count // _ROWS_PER_PART + 1) for value, count in common]
+    cases = [F.when(F.col(key).eqNullSafe(value), n // _ROWS_PER_PART + 1) for value, n in common]
     return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
@@ -58,6 +61,17 @@ def in_parts(
     )
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Shuffle rows for a join on ``keys``, if the session's partitions are too few for so many.
+
+    Adaptive execution merges small partitions, but leaves evenly large ones to spill in their sort.
+    """
+    tasks = row_count // _ROWS_PER_TASK + 1
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 def attach(
     rows: DataFrame, foreign_key: str, parent: DataFrame, key: str, **columns: Column | str
 ) -> DataFrame:

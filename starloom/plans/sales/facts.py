@@ -87,9 +87,15 @@ def assess(staged: DataFrame) -> DataFrame:
     return priced.withColumn("reason", first_that_applies(obstacles))
 
 
-def facts_of(assessed: DataFrame) -> DataFrame:
-    """The assessed rows that are facts, in the fact table's columns."""
-    return assessed.where(F.isnull("reason")).select(as_struct(FACT_SCHEMA).names)
+def facts_of(assessed: DataFrame, *also: str) -> DataFrame:
+    """The assessed rows that are facts, in the fact table's columns and any in ``also``.
+
+    These are the rows without a ``reason``. Asking for each value by itself lets Spark test it
+    before the joins, so that a key which a report does not use is never shuffled with the lines.
+    """
+    needed = ("order_date", "order_line_id", *MEMBER_KEYS, "total_before_tax", "total_after_tax")
+    complete = assessed.where(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+    return complete.select(*as_struct(FACT_SCHEMA).names, *also)
 
 
 def rejects_of(assessed: DataFrame) -> DataFrame:

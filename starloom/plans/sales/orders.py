@@ -13,7 +13,14 @@ from starloom.concurrency import run_for_each
 from starloom.functions.dates import date_literal, is_one_of, moment_literal
 from starloom.operators.broadcasts import fit_to_broadcast
 from starloom.operators.calendar import distinct_days
-from starloom.operators.joins import PART, attach, in_parts, parts_of_key, union_all
+from starloom.operators.joins import (
+    PART,
+    attach,
+    in_bounded_tasks,
+    in_parts,
+    parts_of_key,
+    union_all,
+)
 from starloom.operators.pruning import BatchIds
 from starloom.plans.sales import extracts
 from starloom.sources.tables import Source, on_snapshot_date
@@ -179,55 +186,24 @@ def extract_lines(feed: OrderFeed, lookups: OrderLookups, keep_strays: bool = Fa
     With ``keep_strays`` the lines of unknown and undated orders stay, with a null ``order_date``.
     """
     if keep_strays:
-        return _named(feed.distinct_lines(*_OF_LINE), feed, lookups, "left")
-    feed = feed.for_joining()
-    lines = feed.distinct_lines(*_OF_LINE) if _has_huge_order(feed) else _gathered_lines(feed)
-    return _named(lines, feed, lookups, "inner")
+        return _extract(feed, lookups, "left")
+    return _extract(feed.for_joining(), lookups, "inner")
 
 
 def extract_orders(feed: OrderFeed, lookups: OrderLookups) -> DataFrame:
     """The order stage: :func:`extract_lines`, plus a row for each dated order without lines."""
-    feed = feed.for_joining()
-    if _has_huge_order(feed):
-        return _named(_lines_or_blanks(feed, *_OF_LINE), feed, lookups, "inner")
-    return _named(_gathered_lines(feed), feed, lookups, "right")
+    return _extract(feed.for_joining(), lookups, "right")
 
 
 def extract_order_ids(feed: OrderFeed) -> DataFrame:
     """The rows of :func:`extract_orders` with only their ids and dates, which needs no lookups."""
-    return _lines_or_blanks(feed, "order_id").join(
+    return _with_blanks(feed.distinct_lines("order_id"), feed).join(
         feed.distinct_orders("order_date").dropna(), "order_id"
     )
 
 
-def _has_huge_order(feed: OrderFeed) -> bool:
-    sizes = feed.lines.select("order_id").dropna().groupBy("order_id").count()
-    return (sizes.agg(F.max("count")).first()[0] or 0) > _MAX_GATHERED_LINES
-
-
-def _gathered_lines(feed: OrderFeed) -> DataFrame:
-    """The distinct lines that name an order, from the shuffle and sort that their join needs."""
-    lines = feed.lines.select("order_line_id", *_OF_LINE).where(F.isnotnull("order_id"))
-    of_order = Window.partitionBy("order_id").orderBy(lines.drop("order_id").columns)
-    is_first = F.row_number().over(of_order) == F.rank().over(of_order)
-    return lines.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-
-
-def _lines_or_blanks(feed: OrderFeed, *columns: str) -> DataFrame:
-    """The distinct lines, and a blank one for each order that has none.
-
-    An outer join from orders to lines would do the same, but Spark could not split it where one
-    order has a large share of the lines.
-    """
-    ids = feed.headers.selectExpr("order_id", "false AS is_line").union(
-        feed.lines.selectExpr("order_id", "true AS is_line")
-    )
-    sightings = ids.groupBy("order_id").agg(F.bool_or("is_line").alias("has_lines"))
-    blanks = sightings.where("NOT has_lines").select("order_id")
-    return union_all([feed.distinct_lines(*columns), blanks])
-
-
-def _named(lines: DataFrame, feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
+def _extract(feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
+    """The distinct lines, joined to the dated orders as ``how`` says, with all their lookups."""
     run = {} if lookups.run_of_order is None else {RUN: lookups.run_of_order}
     people, items = lookups.people, lookups.items
     if run:
@@ -242,21 +218,85 @@ def _named(lines: DataFrame, feed: OrderFeed, lookups: OrderLookups, how: str) -
         .join(lookups.customers, ["customer_id", *run], "left")
         .drop("salesperson_id", "customer_id")
     )
+
+    line_count, largest_order = (0, 0) if how == "left" else _line_counts(feed)
+    gathers = how != "left" and largest_order <= _MAX_GATHERED_LINES
+    if gathers:
+        lines = feed.lines.select("order_line_id", *_OF_LINE).where(F.isnotnull("order_id"))
+    else:
+        lines = feed.distinct_lines(*_OF_LINE)
+    # A shuffle by item comes while the lines are narrow, unless the order's run decides the item.
+    items_first = not (items_fit or run)
+    if items_first:
+        lines, items = _common_items_in_parts(lines, items, feed)
+        if gathers:
+            lines = _without_copies(lines, line_count, _item_key(items))
+        lines = _with_items(lines, items)
+    if gathers and items_first:
+        lines = in_bounded_tasks(lines, line_count, "order_id")
+    elif gathers:
+        lines = _without_copies(lines, line_count, ["order_id"])
+    elif how == "right":
+        lines, how = _with_blanks(lines, feed), "inner"
     # Neither side is small next to the other; broadcasting one would leave few tasks to do it all.
     rows = lines.join(orders.hint("merge"), "order_id", how)
-    on = ["item_id"]
     if items_fit:
-        items = F.broadcast(items)
-    elif (parts := parts_of_key(feed.lines, "item_id")) is not None:
-        rows, items = in_parts(rows, items, parts, "order_line_id")
-        on.append(PART)
-    renamed = {name: f"_of_item_{name}" for name in on}
+        rows = _with_items(rows, F.broadcast(items))
+    elif run:
+        rows = _with_items(*_common_items_in_parts(rows, items, feed))
+
+    leading = ["order_id", "order_line_id", "order_date", *MEASURES, *BUSINESS_NAMES]
+    offered = rows.drop("item_id", "_runs", *run).columns
+    return rows.select(sorted(offered, key=[*leading, *orders.columns, *items.columns].index))
+
+
+def _line_counts(feed: OrderFeed) -> tuple[int, int]:
+    """How many rows of lines name an order, and how many name the largest one."""
+    sizes = feed.lines.select("order_id").dropna().groupBy("order_id").count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
+def _without_copies(lines: DataFrame, line_count: int, on: list[str]) -> DataFrame:
+    """The distinct lines, from the shuffle and sort that a join on the given columns needs."""
+    alike = Window.partitionBy(on).orderBy(lines.drop(*on).columns)
+    is_first = F.row_number().over(alike) == F.rank().over(alike)
+    gathered = in_bounded_tasks(lines, line_count, *on)
+    return gathered.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
+def _with_blanks(lines: DataFrame, feed: OrderFeed) -> DataFrame:
+    """The lines, and a blank one for each order of the feed that has none.
+
+    An outer join from orders to lines would do the same, but Spark could not split it where one
+    order has a large share of the lines.
+    """
+    ids = feed.headers.selectExpr("order_id", "false AS is_line").union(
+        feed.lines.selectExpr("order_id", "true AS is_line")
+    )
+    sightings = ids.groupBy("order_id").agg(F.bool_or("is_line").alias("has_lines"))
+    blanks = sightings.where("NOT has_lines").select("order_id")
+    return union_all([lines, blanks])
+
+
+def _common_items_in_parts(
+    rows: DataFrame, items: DataFrame, feed: OrderFeed
+) -> tuple[DataFrame, DataFrame]:
+    parts = parts_of_key(feed.lines, "item_id")
+    return (rows, items) if parts is None else in_parts(rows, items, parts, "order_line_id")
+
+
+def _item_key(items: DataFrame) -> list[str]:
+    return ["item_id", PART] if PART in items.columns else ["item_id"]
+
+
+def _with_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    renamed = {name: f"_of_item_{name}" for name in _item_key(items)}
     matches = [F.col(own) == F.col(other) for own, other in renamed.items()]
-    matches += [F.array_contains("_runs", F.col(name)) for name in run]
+    if "_runs" in items.columns:
+        matches.append(F.array_contains("_runs", F.col(RUN)))
     rows = rows.join(items.withColumnsRenamed(renamed), matches, "left")
-    rows = rows.drop(PART, "_runs", *renamed.values())
-    leading = ["order_id", "order_line_id", "order_date", *MEASURES, *BUSINESS_NAMES]
-    return rows.select(*leading, *rows.drop("item_id", *run, *leading).columns)
+    return rows.drop(PART, *renamed.values())
 
 
 def _ordered_between(first: date | None, last: date | None) -> Column:

@@ -64,6 +64,13 @@ def shuffles_with(column: str, job: Callable[[], object]) -> list[set[str]]:
     return [columns for columns in found if column in columns]
 
 
+def keys_on_lines(job: Callable[[], object]) -> set[str]:
+    """The names and member keys that a job shuffles with the measures of single lines."""
+    moved = shuffles_with("unit_price", job)
+    assert moved
+    return set().union(*moved) & {*orders.BUSINESS_NAMES, *star.MEMBER_KEYS}
+
+
 def test_facts_get_names_and_recovered_keys_without_a_shuffle(mart):
     stored = mart.read(star.FACTS)
     assert not shuffles_of(star.describe(stored, mart, star.ORDER_NAMES))
@@ -173,3 +180,25 @@ def test_very_many_orders_are_tallied_without_first_matching_their_lines(mart, n
     feed = whole.between(None, JAN)
     assert not shuffles_of(feed.for_joining().lines)
     assert feed.tallies() == {JAN: whole.tallies()[JAN]}
+
+
+def test_the_reconciliation_shuffles_no_names_with_the_lines(spark, shop_dir, no_broadcasts):
+    assert not keys_on_lines(lambda: mart_queries.mart_reconciliation(spark, shop_dir))
+
+
+def test_more_lines_get_more_tasks(mart, configure, no_broadcasts, monkeypatch):
+    feed = orders.OrderFeed.of(mart.source)
+    expected = orders.extract_orders(feed, mart.key_maps())
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 2)
+    staged = orders.extract_orders(feed, mart.key_maps())
+    assert len(shuffles_with("order_line_id", lambda: staged)) == 2
+    assert staged.rdd.getNumPartitions() == 4
+    assert_same_rows(staged, expected)
+
+
+def test_many_rows_without_a_key_are_cut_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_PART", 10)
+    rows = spark.range(30).selectExpr("if(id < 25, NULL, id) AS key")
+    parts = joins.parts_of_key(rows, "key")
+    assert_same_rows(rows.select(F.isnull("key"), parts).distinct(), [(True, 3), (False, 1)])
