@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_start
 from starloom.functions.money import AMOUNT, sum_or_zero
 from starloom.operators.joins import union_all
+from starloom.plans.sales.live import facts_with_customer
 from starloom.plans.sales.orders import OrderFeed
-from starloom.plans.sales.star import CUSTOMER, FACTS, describe
 from starloom.sources.tables import Source
 from starloom.sources.warehouse import Tables, Warehouse
 
@@ -72,7 +72,7 @@ def category_quantiles(star: Tables, percentiles: Sequence[int]) -> DataFrame:
 
     The sketch holds whole cents, so an estimate is always a total that really occurs.
     """
-    rows = describe(star.read(FACTS), star, {CUSTOMER: ["category_name"]})
+    rows = facts_with_customer(star, "category_name")
     cents = (F.col("total_after_tax") * 100).cast("bigint")
     partial = rows.groupBy("category_name", _merge_group()).agg(
         F.count("*").alias("facts"),

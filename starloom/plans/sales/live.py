@@ -11,6 +11,7 @@ from starloom.operators.dimensions import Dimension, members_of
 from starloom.operators.joins import lookup, one_per_key
 from starloom.plans.sales import facts
 from starloom.plans.sales.orders import (
+    BUSINESS_NAMES,
     OrderFeed,
     OrderLookups,
     business_names,
@@ -19,15 +20,19 @@ from starloom.plans.sales.orders import (
     latest_snapshot_dates,
 )
 from starloom.plans.sales.star import (
+    CUSTOMER,
     DIMENSIONS,
     FACTS,
+    MEMBER_KEYS,
     ORDER_NAMES,
     REJECTS,
     SALESPERSON,
+    describe,
     extract_offers,
     stage_of,
 )
 from starloom.sources.tables import Source, on_snapshot_date
+from starloom.sources.warehouse import Tables
 
 _DIMENSION_OF_TABLE = {dimension.table: dimension for dimension in DIMENSIONS}
 
@@ -46,13 +51,29 @@ class LiveStar:
     def read(self, table: str) -> DataFrame:
         """The facts, the rejects, the calendar or a dimension."""
         if table == FACTS:
-            return facts.facts_of(facts.assess(extract_lines(self._feed, self._lookups())))
+            return self.read_facts()
         if table == REJECTS:
             return facts.rejects_of(facts.assess(extract_orders(self._feed, self._lookups())))
         if table == CALENDAR:
             return build_calendar(self._source.spark, *date_span(self._feed.headers, "order_date"))
         return self._members(_DIMENSION_OF_TABLE[table])
 
+    def read_facts(self, *of_customer: str) -> DataFrame:
+        """The facts, with any columns of their customer's dimension row.
+
+        Those are joined once per customer, before the orders, so no fact is shuffled for them.
+        """
+        named = self._lookups()
+        # The keys repeat the names, which would count twice against the broadcast budget.
+        customers, items, people = (
+            table.drop(*BUSINESS_NAMES) for table in (named.customers, named.items, named.people)
+        )
+        if of_customer:
+            customers = describe(customers, self, {CUSTOMER: of_customer})
+        added = customers.drop("customer_id", *MEMBER_KEYS).columns
+        lines = extract_lines(self._feed, OrderLookups(customers, items, people))
+        return facts.facts_of(facts.assess(lines), *added)
+
     def _members(self, dimension: Dimension) -> DataFrame:
         latest = self._dates[stage_of(dimension)]
         offers = on_snapshot_date(extract_offers(self._source, dimension), latest)
@@ -71,6 +92,13 @@ class LiveStar:
         return facts.add_keys(business_names(self._source, self._dates), add_key)
 
 
+def facts_with_customer(star: Tables, *columns: str) -> DataFrame:
+    """A stored or live star's facts with columns of their customer, as :func:`describe` gives."""
+    if isinstance(star, LiveStar):
+        return star.read_facts(*columns)
+    return describe(star.read(FACTS), star, {CUSTOMER: columns})
+
+
 def _name_as_key(dimension: Dimension) -> Column:
     names = ORDER_NAMES[dimension]
     if len(names) == 1:

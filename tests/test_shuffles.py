@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import broadcasts, dimensions, joins, pruning
-from starloom.plans.sales import facts, order_report, orders, star, summary
+from starloom.plans.sales import facts, live, order_report, orders, star, summary
 from starloom.plans.sales.mart import Mart
 from starloom.plans.sales.member_lookups import MemberLookups
 from starloom.queries import estimates, extracts, sales, sales_lists
 from starloom.queries import mart as mart_queries
+from starloom.sources.tables import Source
 from tests.building import FEB, JAN, line, order, shop, write_source
 from tests.comparing import assert_same_rows
 from tests.plans import checking_every_write, plan_of, shuffles_of
@@ -71,6 +72,12 @@ def keys_on_lines(job: Callable[[], object]) -> set[str]:
     return set().union(*moved) & {*orders.BUSINESS_NAMES, *star.MEMBER_KEYS}
 
 
+def gathers_sales_by_customer(job: Callable[[], object]) -> bool:
+    """Whether a job shuffles amounts together with the key of their customer."""
+    amounts = {"unit_price", "total_before_tax", "total_after_tax"}
+    return any(columns & amounts for columns in shuffles_with(star.CUSTOMER.key, job))
+
+
 def test_facts_get_names_and_recovered_keys_without_a_shuffle(mart):
     stored = mart.read(star.FACTS)
     assert not shuffles_of(star.describe(stored, mart, star.ORDER_NAMES))
@@ -202,3 +209,18 @@ def test_many_rows_without_a_key_are_cut_in_parts(spark, monkeypatch):
     rows = spark.range(30).selectExpr("if(id < 25, NULL, id) AS key")
     parts = joins.parts_of_key(rows, "key")
     assert_same_rows(rows.select(F.isnull("key"), parts).distinct(), [(True, 3), (False, 1)])
+
+
+def test_the_quantiles_do_not_gather_a_customers_sales(spark, shop_dir, no_broadcasts):
+    report = estimates.approx_category_quantiles
+    assert not gathers_sales_by_customer(lambda: report(spark, shop_dir))
+
+
+def test_describing_customers_first_gives_the_same_facts(spark, awkward_dir, configure):
+    tables = live.LiveStar(Source.from_folder(spark, awkward_dir))
+    wanted = ["customer_name", "category_name AS category"]
+    expected = star.describe(tables.read(star.FACTS), tables, {star.CUSTOMER: wanted})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = expected.drop(star.CITY.key).columns
+    found = live.facts_with_customer(tables, *wanted)
+    assert_same_rows(found.select(columns), expected.select(columns))
