@@ -13,6 +13,7 @@ from starloom.functions.dates import month_of_key
 from starloom.functions.money import AMOUNT_SUM, share
 from starloom.operators.calendar import CALENDAR
 from starloom.operators.windows import top_ranked, with_rank
+from starloom.plans.sales.live import facts_with_customer
 from starloom.plans.sales.star import (
     CITY,
     CUSTOMER,
@@ -63,7 +64,7 @@ def sales_rollup_geography(star: Tables) -> DataFrame:
 
 def sales_by_supplier_category(star: Tables) -> DataFrame:
     """Sales per supplier category and customer category, with the share within the latter."""
-    facts = describe(star.read(FACTS), star, {CUSTOMER: ["category_name AS customer_category"]})
+    facts = facts_with_customer(star, "category_name AS customer_category")
     totals = _totals(facts, "customer_category", SUPPLIER.key)
     details = {SUPPLIER: ["supplier_name", "category_name AS supplier_category"]}
     rows = describe(totals, star, details)
