@@ -41,7 +41,7 @@ def daily_totals(star: Tables) -> DataFrame:
 def sales_rollup_geography(star: Tables) -> DataFrame:
     """Monthly sales per delivery city, with subtotals per state and country and a grand total."""
     places = ["country_name", "state_name", "city_name"]
-    totals = _totals(_monthly_facts(star), "month_start", CITY.key, CUSTOMER.key)
+    totals = _totals(_with_month(star.read(FACTS)), "month_start", CITY.key, CUSTOMER.key)
     rows = describe(totals, star, {CUSTOMER: ["customer_name"], CITY: places})
     levels = [["month_start", *places[:depth]] for depth in range(len(places) + 1)]
     level = (
@@ -80,7 +80,7 @@ def sales_by_supplier_category(star: Tables) -> DataFrame:
 
 def top_products_per_category(star: Tables, top: int = 10) -> DataFrame:
     """The best-selling products before tax of each month and customer category; ties all stay."""
-    facts = describe(_monthly_facts(star), star, {CUSTOMER: ["category_name"]})
+    facts = _with_month(facts_with_customer(star, "category_name"))
     totals = _totals(facts, "month_start", "category_name", PRODUCT.key)
     rows = describe(totals, star, {PRODUCT: ["item_name"]})
     products = rows.groupBy("month_start", "category_name", "item_name").agg(
@@ -92,7 +92,7 @@ def top_products_per_category(star: Tables, top: int = 10) -> DataFrame:
 
 def salesperson_monthly_ranking(star: Tables) -> DataFrame:
     """Each logon's monthly revenue after tax, its rank, the month before and the running total."""
-    totals = _totals(_monthly_facts(star), "month_start", SALESPERSON.key)
+    totals = _totals(_with_month(star.read(FACTS)), "month_start", SALESPERSON.key)
     rows = describe(totals, star, {SALESPERSON: ["logon_name"]})
     months = rows.groupBy("logon_name", "month_start").agg(
         F.sum("fact_count").alias("fact_count"), _amount("total_after_tax", "revenue")
@@ -110,8 +110,8 @@ def salesperson_monthly_ranking(star: Tables) -> DataFrame:
     )
 
 
-def _monthly_facts(star: Tables) -> DataFrame:
-    return star.read(FACTS).withColumn("month_start", month_of_key("date_key"))
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("month_start", month_of_key("date_key"))
 
 
 def _totals(facts: DataFrame, *keys: str) -> DataFrame:

@@ -229,3 +229,8 @@ def test_describing_customers_first_gives_the_same_facts(spark, awkward_dir, con
 def test_supplier_shares_do_not_gather_a_customers_sales(spark, shop_dir, no_broadcasts):
     report = sales.sales_by_supplier_category
     assert not gathers_sales_by_customer(lambda: report(spark, shop_dir))
+
+
+def test_top_products_do_not_gather_a_customers_sales(spark, shop_dir, no_broadcasts):
+    report = sales.top_products_per_category
+    assert not gathers_sales_by_customer(lambda: report(spark, shop_dir))
