@@ -13,9 +13,9 @@ from starloom.operators.dimensions import members_of
 from starloom.operators.joins import attach, lookup
 from starloom.operators.windows import with_group_totals
 from starloom.plans.sales import extracts, history, order_report
-from starloom.plans.sales.live import LiveStar
+from starloom.plans.sales.live import LiveStar, facts_with_customer
 from starloom.plans.sales.orders import BUSINESS_NAMES, CITY_NAMES
-from starloom.plans.sales.star import CITY, CUSTOMER, FACTS, ORDER_NAMES, describe, extract_offers
+from starloom.plans.sales.star import CITY, FACTS, ORDER_NAMES, describe, extract_offers
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import Source
 
@@ -157,5 +157,5 @@ def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def _sales_with(spark: SparkSession, data_dir: str, of_customer: str) -> DataFrame:
     star = LiveStar(Source.from_folder(spark, data_dir))
-    rows = describe(star.read(FACTS), star, {CUSTOMER: [of_customer]})
+    rows = facts_with_customer(star, of_customer)
     return materialize(rows.select("order_line_id", of_customer, "date_key", "total_after_tax"))

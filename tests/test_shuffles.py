@@ -234,3 +234,8 @@ def test_supplier_shares_do_not_gather_a_customers_sales(spark, shop_dir, no_bro
 def test_top_products_do_not_gather_a_customers_sales(spark, shop_dir, no_broadcasts):
     report = sales.top_products_per_category
     assert not gathers_sales_by_customer(lambda: report(spark, shop_dir))
+
+
+def test_category_ranks_do_not_gather_a_customers_sales(spark, shop_dir, no_broadcasts):
+    report = sales_lists.sales_ranked_in_category
+    assert not gathers_sales_by_customer(lambda: report(spark, shop_dir))
