@@ -239,3 +239,8 @@ def test_top_products_do_not_gather_a_customers_sales(spark, shop_dir, no_broadc
 def test_category_ranks_do_not_gather_a_customers_sales(spark, shop_dir, no_broadcasts):
     report = sales_lists.sales_ranked_in_category
     assert not gathers_sales_by_customer(lambda: report(spark, shop_dir))
+
+
+def test_running_means_do_not_gather_a_customers_sales(spark, shop_dir, no_broadcasts):
+    report = sales_lists.sales_with_running_mean
+    assert not gathers_sales_by_customer(lambda: report(spark, shop_dir))
