@@ -244,3 +244,7 @@ def test_category_ranks_do_not_gather_a_customers_sales(spark, shop_dir, no_broa
 def test_running_means_do_not_gather_a_customers_sales(spark, shop_dir, no_broadcasts):
     report = sales_lists.sales_with_running_mean
     assert not gathers_sales_by_customer(lambda: report(spark, shop_dir))
+
+
+def test_the_rollup_shuffles_no_names_with_the_lines(spark, shop_dir, no_broadcasts):
+    assert not keys_on_lines(lambda: sales.sales_rollup_geography(spark, shop_dir))
