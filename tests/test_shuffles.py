@@ -248,3 +248,7 @@ def test_running_means_do_not_gather_a_customers_sales(spark, shop_dir, no_broad
 
 def test_the_rollup_shuffles_no_names_with_the_lines(spark, shop_dir, no_broadcasts):
     assert not keys_on_lines(lambda: sales.sales_rollup_geography(spark, shop_dir))
+
+
+def test_ranking_salespeople_shuffles_no_names_with_the_lines(spark, shop_dir, no_broadcasts):
+    assert not keys_on_lines(lambda: sales.salesperson_monthly_ranking(spark, shop_dir))
