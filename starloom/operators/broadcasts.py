@@ -31,14 +31,18 @@ def broadcast_budget(spark: SparkSession) -> int:
     return min(int(heap * _SHARE_OF_HEAP), _MAX_BYTES)
 
 
-def fit_to_broadcast(*tables: DataFrame) -> list[bool]:
-    """For each table, whether it is among the smallest ones that together keep to the budget."""
-    fits = [False] * len(tables)
+def fit_to_broadcast(*tables: DataFrame, in_order: bool = False) -> list[bool]:
+    """For each table, whether it is among the smallest ones that together keep to the budget.
+
+    With ``in_order`` the earlier tables have the first claim on the budget, not the smaller ones.
+    """
+    fits, places = [False] * len(tables), range(len(tables))
     if tables and (left := broadcast_budget(tables[0].sparkSession)):
         sizes = run_for_each(tables[0].sparkSession, _bytes_in_memory, tables)
-        for place in sorted(range(len(tables)), key=sizes.__getitem__):
-            left -= sizes[place]
-            fits[place] = left >= 0
+        for place in places if in_order else sorted(places, key=sizes.__getitem__):
+            if sizes[place] <= left:
+                fits[place] = True
+                left -= sizes[place]
     return fits
 
 

@@ -209,7 +209,8 @@ def _extract(feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
     if run:
         # Most items are the same from run to run, so this stays near the size of one run's table.
         items = items.groupBy(items.drop(RUN).columns).agg(F.collect_set(RUN).alias("_runs"))
-    people_fit, items_fit = fit_to_broadcast(people, items)
+    # Broadcast items spare the lines a shuffle; broadcast people spare only the far fewer orders.
+    items_fit, people_fit = fit_to_broadcast(items, people, in_order=True)
     orders = (
         feed.distinct_orders("order_date", "customer_id", "salesperson_id")
         .where(F.isnotnull("order_id") & F.isnotnull("order_date"))

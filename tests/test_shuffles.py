@@ -252,3 +252,16 @@ def test_the_rollup_shuffles_no_names_with_the_lines(spark, shop_dir, no_broadca
 
 def test_ranking_salespeople_shuffles_no_names_with_the_lines(spark, shop_dir, no_broadcasts):
     assert not keys_on_lines(lambda: sales.salesperson_monthly_ranking(spark, shop_dir))
+
+
+def test_the_order_stage_shuffles_lines_without_their_orders_names(spark, shop_dir, no_broadcasts):
+    moved = keys_on_lines(lambda: extracts.extract_orders(spark, shop_dir))
+    assert moved == {"item_name", "supplier_name"}
+
+
+def test_items_claim_the_broadcast_budget_before_people(mart, monkeypatch):
+    maps = mart.key_maps()
+    monkeypatch.setattr(broadcasts, "_MAX_BYTES", 150)
+    assert broadcasts.fit_to_broadcast(maps.items, maps.people) == [False, True]
+    staged = orders.extract_orders(orders.OrderFeed.of(mart.source), maps)
+    assert len(shuffles_with("order_line_id", lambda: staged)) == 1
