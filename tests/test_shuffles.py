@@ -265,3 +265,10 @@ def test_items_claim_the_broadcast_budget_before_people(mart, monkeypatch):
     assert broadcasts.fit_to_broadcast(maps.items, maps.people) == [False, True]
     staged = orders.extract_orders(orders.OrderFeed.of(mart.source), maps)
     assert len(shuffles_with("order_line_id", lambda: staged)) == 1
+
+
+def test_a_day_load_shuffles_lines_without_their_orders_names(mart, no_broadcasts):
+    before = mart.read(star.FACTS)
+    moved = keys_on_lines(lambda: mart.load_days(JAN, JAN))
+    assert moved == {"item_name", "supplier_name", *star.MEMBER_KEYS}
+    assert_same_rows(mart.read(star.FACTS), before)
