@@ -272,3 +272,11 @@ def test_a_day_load_shuffles_lines_without_their_orders_names(mart, no_broadcast
     moved = keys_on_lines(lambda: mart.load_days(JAN, JAN))
     assert moved == {"item_name", "supplier_name", *star.MEMBER_KEYS}
     assert_same_rows(mart.read(star.FACTS), before)
+
+
+def test_a_range_with_a_huge_order_keeps_its_lines_narrow(mart, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(orders, "_MAX_GATHERED_LINES", 1)
+    before = mart.read(star.REJECTS)
+    moved = keys_on_lines(lambda: mart.load_days(JAN, None))
+    assert moved == {"item_name", "supplier_name", *star.MEMBER_KEYS}
+    assert_same_rows(mart.read(star.REJECTS), before)
