@@ -216,9 +216,9 @@ def _extract(feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
         .where(F.isnotnull("order_id") & F.isnotnull("order_date"))
         .withColumns(run)
         .join(F.broadcast(people) if people_fit else people, ["salesperson_id", *run], "left")
-        .join(lookups.customers, ["customer_id", *run], "left")
-        .drop("salesperson_id", "customer_id")
     )
+    orders = _with_members(orders, lookups.customers, feed, "customer_id", *run)
+    orders = orders.drop("salesperson_id", "customer_id")
 
     line_count, largest_order = (0, 0) if how == "left" else _line_counts(feed)
     gathers = how != "left" and largest_order <= _MAX_GATHERED_LINES
@@ -251,6 +251,17 @@ def _extract(feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
     return rows.select(sorted(offered, key=[*leading, *orders.columns, *items.columns].index))
 
 
+def _with_members(
+    orders: DataFrame, members: DataFrame, feed: OrderFeed, key: str, *also_on: str
+) -> DataFrame:
+    """Add a lookup's columns to all orders; a member with very many is joined in several tasks."""
+    parts = parts_of_key(feed.headers, key)
+    if parts is None:
+        return orders.join(members, [key, *also_on], "left")
+    orders, members = in_parts(orders, members, parts, "order_id")
+    return orders.join(members, [key, *also_on, PART], "left").drop(PART)
+
+
 def _line_counts(feed: OrderFeed) -> tuple[int, int]:
     """How many rows of lines name an order, and how many name the largest one."""
     sizes = feed.lines.select("order_id").dropna().groupBy("order_id").count()

@@ -51,6 +51,20 @@ def shop_dir(spark, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def busy_dir(spark, tmp_path_factory) -> str:
+    """Most orders share one customer and salesperson; some name none, or an unknown one."""
+    others = [{"customer_id": 2}, {"customer_id": 9}, {"salesperson_id": 9}]
+    others += [{"customer_id": None}, {"salesperson_id": None}] * 4
+    headers = [order(number, 1, **own) for number, own in enumerate([{}] * 12 + others)]
+    return write_source(
+        tmp_path_factory.mktemp("busy"),
+        **shop(),
+        order_headers=[*headers, headers[0]],
+        order_lines=[line(number, number) for number in range(len(headers))],
+    )
+
+
 @pytest.fixture(scope="module")
 def mart(spark, shop_dir) -> Mart:
     return mart_queries.loaded_mart(spark, shop_dir)
@@ -280,3 +294,13 @@ def test_a_range_with_a_huge_order_keeps_its_lines_narrow(mart, no_broadcasts, m
     moved = keys_on_lines(lambda: mart.load_days(JAN, None))
     assert moved == {"item_name", "supplier_name", *star.MEMBER_KEYS}
     assert_same_rows(mart.read(star.REJECTS), before)
+
+
+def test_a_busy_customers_orders_are_joined_in_parts(spark, busy_dir, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_PART", 3)
+    moved = []
+    with checking_every_write(lambda rows: moved.extend(shuffles_of(rows))):
+        means = sales_lists.sales_with_running_mean(spark, busy_dir)
+    assert {"order_id", "order_date", "customer_id", joins.PART} in moved
+    expected = [*((number, "Ada", 10) for number in range(12)), (12, "Bo", 10)]
+    assert_same_rows(means.select("order_line_id", "customer_name", "avg_by_date"), expected)
