@@ -44,16 +44,18 @@ def sales_rollup_geography(star: Tables) -> DataFrame:
     totals = _totals(_with_month(star.read(FACTS)), "month_start", CITY.key, CUSTOMER.key)
     rows = describe(totals, star, {CUSTOMER: ["customer_name"], CITY: places})
     levels = [["month_start", *places[:depth]] for depth in range(len(places) + 1)]
-    level = (
-        F.when(F.grouping("city_name") == 0, "city")
-        .when(F.grouping("state_name") == 0, "state")
-        .when(F.grouping("country_name") == 0, "country")
-        .otherwise("all")
-    )
-    rolled_up = rows.groupingSets(levels, "month_start", *places).agg(
-        level.alias("geo_level"),
+    # A distinct count would shuffle every customer once per level. Marking their first row in each
+    # place takes one shuffle, and the marks add up like the other measures.
+    by_place = Window.partitionBy("month_start", "customer_name").orderBy(*places)
+    firsts = {
+        f"_first_in_{level[-1]}": ~F.lag(F.struct(level)).over(by_place).eqNullSafe(F.struct(level))
+        for level in levels
+    }
+    customers = [F.count(F.when(F.col(first), F.col("customer_name"))) for first in firsts]
+    rolled_up = rows.withColumns(firsts).groupingSets(levels, "month_start", *places).agg(
+        _per_level(*map(F.lit, ("all", "country", "state", "city"))).alias("geo_level"),
         F.sum("fact_count").alias("fact_count"),
-        F.count_distinct("customer_name").alias("customer_count"),
+        _per_level(*customers).alias("customer_count"),
         F.sum("quantity").alias("quantity"),
         _amount("total_before_tax"),
         _amount("total_after_tax"),
@@ -110,6 +112,15 @@ def salesperson_monthly_ranking(star: Tables) -> DataFrame:
     )
 
 
+def _per_level(overall: Column, country: Column, state: Column, city: Column) -> Column:
+    return (
+        F.when(F.grouping("city_name") == 0, city)
+        .when(F.grouping("state_name") == 0, state)
+        .when(F.grouping("country_name") == 0, country)
+        .otherwise(overall)
+    )
+
+
 def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month_start", month_of_key("date_key"))
 

@@ -304,3 +304,18 @@ def test_a_busy_customers_orders_are_joined_in_parts(spark, busy_dir, no_broadca
     assert {"order_id", "order_date", "customer_id", joins.PART} in moved
     expected = [*((number, "Ada", 10) for number in range(12)), (12, "Bo", 10)]
     assert_same_rows(means.select("order_line_id", "customer_name", "avg_by_date"), expected)
+
+
+def test_the_rollup_counts_customers_without_a_copy_per_level(spark, tmp_path):
+    tables = shop()
+    alder, ada = tables["place_snapshots"][-1], tables["customer_snapshots"][0]
+    tables["place_snapshots"].append(alder | {"place_id": 4, "place_name": "Birch"})
+    tables["customer_snapshots"].append(ada | {"customer_id": 3, "delivery_city_id": 4})
+    tables["order_headers"] = [order(number, number, customer_id=number) for number in (1, 2, 3)]
+    tables["order_lines"] = [line(number, number) for number in (1, 2, 3)]
+    rollup = sales.sales_rollup_geography(spark, write_source(tmp_path, **tables))
+    assert not any({"customer_name", "spark_grouping_id"} <= moved for moved in shuffles_of(rollup))
+    expected = [("city", "Alder", 2, 2), ("city", "Birch", 1, 1)]
+    expected += [(level, None, 3, 2) for level in ("state", "country", "all")]
+    counts = rollup.select("geo_level", "city_name", "fact_count", "customer_count")
+    assert_same_rows(counts, expected)
