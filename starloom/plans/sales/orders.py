@@ -215,8 +215,11 @@ def _extract(feed: OrderFeed, lookups: OrderLookups, how: str) -> DataFrame:
         feed.distinct_orders("order_date", "customer_id", "salesperson_id")
         .where(F.isnotnull("order_id") & F.isnotnull("order_date"))
         .withColumns(run)
-        .join(F.broadcast(people) if people_fit else people, ["salesperson_id", *run], "left")
     )
+    if people_fit:
+        orders = orders.join(F.broadcast(people), ["salesperson_id", *run], "left")
+    else:
+        orders = _with_members(orders, people, feed, "salesperson_id", *run)
     orders = _with_members(orders, lookups.customers, feed, "customer_id", *run)
     orders = orders.drop("salesperson_id", "customer_id")
 

@@ -319,3 +319,17 @@ def test_the_rollup_counts_customers_without_a_copy_per_level(spark, tmp_path):
     expected += [(level, None, 3, 2) for level in ("state", "country", "all")]
     counts = rollup.select("geo_level", "city_name", "fact_count", "customer_count")
     assert_same_rows(counts, expected)
+
+
+def test_a_busy_salespersons_orders_are_joined_in_parts(
+    spark, busy_dir, no_broadcasts, monkeypatch
+):
+    tables = live.LiveStar(Source.from_folder(spark, busy_dir))
+    rejects = tables.read(star.REJECTS)
+    monkeypatch.setattr(joins, "_ROWS_PER_PART", 3)
+    moved = []
+    with checking_every_write(lambda rows: moved.extend(shuffles_of(rows))):
+        ranking = sales.salesperson_monthly_ranking(spark, busy_dir)
+    assert any({"order_id", "salesperson_id", joins.PART} <= columns for columns in moved)
+    assert_same_rows(ranking.select("logon_name", "fact_count", "revenue"), [("sam", 13, 130)])
+    assert_same_rows(tables.read(star.REJECTS), rejects)
