@@ -16,6 +16,7 @@ from starloom.functions.conditions import any_of, first_that_applies
 from starloom.functions.dates import date_key
 from starloom.functions.money import line_totals
 from starloom.functions.text import matching_forms
+from starloom.operators.bitmaps import BITS, WORD, bitmap_of, lowest_value
 from starloom.operators.broadcasts import broadcast_if_fit
 from starloom.operators.dimensions import Dimension, current_rows
 from starloom.operators.joins import aliased, lookup, one_per_key, union_all
@@ -126,14 +127,19 @@ def sorted_within_days(facts: DataFrame, by: Dimension) -> DataFrame:
 def require_known_keys(facts: DataFrame, star: Tables) -> None:
     """Raise if a fact points at a missing dimension row.
 
-    The facts are read once, and only their distinct keys are shuffled.
+    The facts are read once, and their keys are shuffled as bitmaps. Distinct keys would grow faster
+    than the facts, since the larger a dimension is, the less often a task meets a key again.
     """
     names = list(KEY_OF_TABLE.values())
-    used = facts.select(F.posexplode(F.array(*names)).alias("place", "key")).distinct()
+    used = facts.select(F.posexplode(F.array(*names)).alias("place", "key"))
     known = [
         star.read(table).selectExpr(f"{place} AS place", f"bigint({key}) AS key")
         for place, (table, key) in enumerate(KEY_OF_TABLE.items())
     ]
-    unknown = used.join(union_all(known), ["place", "key"], "left_anti")
-    if example := unknown.agg(F.min(F.struct("place", "key"))).first()[0]:
-        raise IntegrityError(f"a fact has the unknown {names[example.place]} {example.key}")
+    wanted, stored = (bitmap_of(keys, F.col("key"), "place") for keys in (used, union_all(known)))
+    words = wanted.join(stored.withColumnRenamed(BITS, "stored"), ["place", WORD], "left")
+    missing = words.selectExpr("place", WORD, f"{BITS} & ~coalesce(stored, 0) AS missing")
+    unknown = missing.where("missing IS DISTINCT FROM 0")
+    if example := unknown.agg(F.min(F.struct("place", WORD, "missing"))).first()[0]:
+        place, word, bits = example
+        raise IntegrityError(f"a fact has the unknown {names[place]} {lowest_value(word, bits)}")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import IntegrityError
 from starloom.operators import broadcasts, dimensions, joins, pruning
 from starloom.plans.sales import facts, live, order_report, orders, star, summary
 from starloom.plans.sales.mart import Mart
@@ -333,3 +334,24 @@ def test_a_busy_salespersons_orders_are_joined_in_parts(
     assert any({"order_id", "salesperson_id", joins.PART} <= columns for columns in moved)
     assert_same_rows(ranking.select("logon_name", "fact_count", "revenue"), [("sam", 13, 130)])
     assert_same_rows(tables.read(star.REJECTS), rejects)
+
+
+def test_the_key_check_shuffles_no_single_keys(mart, no_broadcasts, monkeypatch):
+    stored, moved = mart.read(star.FACTS), []
+    first = type(stored).first
+
+    def note_and_run(rows: DataFrame) -> object:
+        moved.extend(shuffles_of(rows))
+        return first(rows)
+
+    monkeypatch.setattr(type(stored), "first", note_and_run)
+    facts.require_known_keys(stored, mart)
+    assert moved and not [columns for columns in moved if "key" in columns]
+
+
+@pytest.mark.parametrize("key", [0, 2, 63, 65, -1, 2**63 - 1, None])
+def test_the_key_check_names_an_unknown_key_among_known_ones(mart, key):
+    stored = mart.read(star.FACTS)
+    strays = stored.withColumn(star.PRODUCT.key, F.lit(key).cast("long"))
+    with pytest.raises(IntegrityError, match=f"unknown product_key {key}$"):
+        facts.require_known_keys(stored.union(strays), mart)
