@@ -17,6 +17,11 @@ def bitmap_of(rows: DataFrame, value: Column, *per: str) -> DataFrame:
     return rows.groupBy(*per, _word(value).alias(WORD)).agg(F.bit_or(_bit(value)).alias(BITS))
 
 
+def holds(value: Column) -> Column:
+    """Whether a row of a bitmap has the value, as a condition for an equi-join."""
+    return (F.col(WORD) == _word(value)) & (F.col(BITS).bitwiseAND(_bit(value)) != 0)
+
+
 def lowest_value(word: int | None, bits: int | None) -> int | None:
     """The least of the values in one row of a bitmap."""
     return None if word is None else 64 * word + (bits & -bits).bit_length() - 1

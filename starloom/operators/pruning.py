@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.bitmaps import bitmap_of, holds
 from starloom.operators.joins import lookup
+from starloom.sources.scratch import materialize
 
 # A million ids are 8 MB of values, which is in line with Spark's own broadcast limit.
 _MAX_BROADCAST_IDS = 1_000_000
+# So many bits make about a million rows. A prime, so that evenly spaced ids use them all.
+_BITMAP_BITS = 67_108_859
 # The span of a batch's ids is cut into about 2**5 stretches, and the empty ones are skipped.
 _STRETCH_BITS = 5
 
@@ -36,8 +40,15 @@ class BatchIds:
         return lookup(self._in_range(table), ids, [self._column], "left_semi")
 
     def prune(self, table: DataFrame) -> DataFrame:
-        """As much of :meth:`narrow` as needs no shuffle, so rows with other ids may remain."""
-        return self.narrow(table) if self._count <= _MAX_BROADCAST_IDS else self._in_range(table)
+        """:meth:`narrow` without a shuffle of the table, so rows with other ids may remain.
+
+        Ids too many to broadcast go as a bitmap of bounded size, in which distant ones share a bit.
+        """
+        if self._count <= _MAX_BROADCAST_IDS:
+            return self.narrow(table)
+        place = F.pmod(F.col(self._column), F.lit(_BITMAP_BITS))
+        bitmap = materialize(bitmap_of(self._ids, place))
+        return self._in_range(table).join(F.broadcast(bitmap), holds(place), "left_semi")
 
     def _in_range(self, table: DataFrame) -> DataFrame:
         spans = [f"`{self._column}` BETWEEN {low} AND {high}" for low, high in self._ranges]

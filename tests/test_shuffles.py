@@ -355,3 +355,18 @@ def test_the_key_check_names_an_unknown_key_among_known_ones(mart, key):
     strays = stored.withColumn(star.PRODUCT.key, F.lit(key).cast("long"))
     with pytest.raises(IntegrityError, match=f"unknown product_key {key}$"):
         facts.require_known_keys(stored.union(strays), mart)
+
+
+def test_a_large_range_leaves_the_lines_of_other_days_behind(mart, no_broadcasts):
+    lines = orders.OrderFeed.of(mart.source).between(None, JAN).for_joining().lines
+    assert not shuffles_of(lines)
+    assert_same_rows(lines.select("order_line_id"), [(1,), (1,), (2,), (3,)])
+
+
+def test_pruning_loses_no_id_when_ids_share_a_bit(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(pruning, "_BITMAP_BITS", 131)
+    batch = range(-1000, 1000, 37)
+    ids = pruning.BatchIds(spark.range(batch.start, batch.stop, batch.step), "id")
+    kept = [row.id for row in ids.prune(spark.range(-2000, 2000)).collect()]
+    assert len(kept) == len(set(kept)) and set(batch) < set(kept)
+    assert {value % 131 for value in kept} == {value % 131 for value in batch}
